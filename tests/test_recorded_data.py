@@ -1,0 +1,13 @@
+"""Every query that plain SQL can state gives that result on the recorded data."""
+
+import pytest
+
+from tests.comparison import assert_matches_sql
+from weatherstream.queries import plain_sql
+from weatherstream.queries.catalogue import all_queries
+
+
+@pytest.mark.parametrize("name", plain_sql.names())
+def test_query_equals_its_plain_sql(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(all_queries()[name](spark, str(data_dir)), name, data_dir)
