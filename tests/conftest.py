@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import awkward_data
 from weatherstream.deployment import Deployment
+from weatherstream.operators import components, joins, two_way_fit
 from weatherstream.session import build_session
 from weatherstream.settings import Settings
 
@@ -36,6 +38,23 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data set full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_data.write(folder)
+    return folder
+
+
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Lower the size limits, so that a few rows take the ways that are meant for very many."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 2)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
+    monkeypatch.setattr(two_way_fit, "DIRECT_PERIODS", 0)
+
+
 @pytest.fixture
 def site(tmp_path: Path) -> Deployment:
     """An empty installation."""
