@@ -51,7 +51,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that a few rows take the ways that are meant for very many."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 2)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 50)
     monkeypatch.setattr(two_way_fit, "DIRECT_PERIODS", 0)
 
 

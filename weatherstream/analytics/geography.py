@@ -1,22 +1,15 @@
-"""What lies near what: neighbouring cities, agglomerations, and checks against nearby readings."""
+"""Which cities lie near each other."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherstream.analytics.observations import per_site
 from weatherstream.functions import geo
-from weatherstream.functions.clock import hour_start, utc_time
-from weatherstream.functions.weather import trusted_celsius
-from weatherstream.operators.dedupe import keep_last
 from weatherstream.operators.joins import lookup_join
 from weatherstream.operators.linkage import with_clusters
 from weatherstream.operators.neighbours import nearest_candidates
 from weatherstream.schemas import CITY_KEY
 from weatherstream.scratch import materialise
 
-# How much cooler air is with each metre of height in the standard atmosphere, in °C.
-STANDARD_LAPSE_PER_M = 0.0065
-
 
 def nearest_cities(cities: DataFrame, count: int = 5) -> DataFrame:
     """Each city's `count` nearest other cities, in whole metres, ties by name and country.
@@ -79,115 +72,3 @@ def agglomerations(cities: DataFrame, link_metres: float = 10_000) -> DataFrame:
     grouped = lookup_join(members, figures, ["cluster"], CITY_KEY)
     alone = cities.where(~located).select(*CITY_KEY, *CITY_KEY, F.lit(1), population)
     return grouped.select(*CITY_KEY, *figures.drop("cluster").columns).union(alone)
-
-
-def neighbour_disagreements(
-    readings: DataFrame, radius_m: float = 50_000, tolerance: int = 8, min_neighbours: int = 3
-) -> DataFrame:
-    """Readings whose sea-level temperature is over `tolerance` °C from their neighbours' median.
-
-    Neighbours are the other sites within `radius_m` at the same UTC time. Temperature histograms
-    of the surroundings clear nearly all readings, and only the rest meet their neighbours.
-    """
-    sea_level = trusted_celsius() + STANDARD_LAPSE_PER_M * F.col("elevation")
-    at, side = geo.position("latitude", "longitude"), 2 * radius_m
-    sites = materialise(
-        per_site(readings, "city", sea_level.alias("sea_level_temp"))
-        .dropna(subset="sea_level_temp")
-        .withColumn("cube", geo.cube_of(at, side))
-    )
-    around = F.explode(geo.cubes_around(at, radius_m, side))
-    suspects = materialise(
-        _not_cleared(sites, sites.withColumn("cube", around), radius_m, tolerance, min_neighbours)
-    )
-    neighbours = sites.selectExpr(
-        "utc_time", "cube", "id AS other", "latitude AS lat", "longitude AS lng",
-        "sea_level_temp AS other_temp",
-    )
-    return (
-        lookup_join(neighbours, suspects.withColumn("cube", around), ["utc_time", "cube"], ["other"])
-        .where(F.col("other") != F.col("id"))
-        .where(geo.great_circle_m("latitude", "longitude", "lat", "lng") <= radius_m)
-        .groupBy("id", "city", "utc_time", "sea_level_temp")
-        .agg(F.median("other_temp").alias("neighbour_median"), F.count("*").alias("neighbours"))
-        .where(F.col("neighbours") >= min_neighbours)
-        .where(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")) > tolerance)
-    )
-
-
-def estimate_missing_cities(
-    readings: DataFrame, cities: DataFrame, radius_m: float = 50_000
-) -> DataFrame:
-    """For cities without a reading at a full UTC hour: the distance-weighted mean around them.
-
-    Distances are only taken for the places and hours that lack a reading.
-    """
-    side = 2 * radius_m
-    usable = materialise(
-        readings.where(geo.valid_coordinates() & trusted_celsius().isNotNull())
-        .select("id", "city", "latitude", "longitude", "temperature_2m", utc_time().alias("utc_hour"))
-        .where(F.col("utc_hour") == hour_start(F.col("utc_hour")))
-        .withColumn("cube", geo.cube_of(geo.position("latitude", "longitude"), side))
-    )
-    around = F.explode(geo.cubes_around(geo.position("lat", "lng"), radius_m, side))
-    places = cities.where(geo.valid_coordinates("lat", "lng")).select(*CITY_KEY, "lat", "lng")
-    busy = materialise(usable.select("cube", "utc_hour").distinct())
-    missing = materialise(
-        lookup_join(places.withColumn("cube", around), busy, ["cube"], CITY_KEY)
-        .drop("cube")
-        .distinct()
-        .join(usable.select("city", "utc_hour").distinct(), ["city", "utc_hour"], "left_anti")
-    )
-
-    wanted = ["lat", "lng", "utc_hour"]
-    searches = missing.select(*wanted).distinct().withColumn("cube", around)
-    sources = keep_last(usable.drop("city"), ["latitude", "longitude", "utc_hour"], ["id"])
-    weight = F.pow(F.greatest(F.col("metres") / 1000, F.lit(1.0)), -2)
-    estimates = materialise(
-        lookup_join(sources, searches, ["utc_hour", "cube"], ["id"])
-        .withColumn("metres", geo.great_circle_m("lat", "lng", "latitude", "longitude"))
-        .where(F.col("metres") <= radius_m)
-        .groupBy(*wanted)
-        .agg(
-            F.count("*").alias("sources"),
-            (F.sum(weight * F.col("temperature_2m")) / F.sum(weight)).alias("estimated_temp"),
-        )
-    )
-    estimated = lookup_join(missing, estimates, wanted, CITY_KEY)
-    return estimated.select(*CITY_KEY, "utc_hour", "sources", "estimated_temp")
-
-
-def _not_cleared(
-    sites: DataFrame, reaching: DataFrame, radius_m: float, tolerance: int, min_neighbours: int
-) -> DataFrame:
-    """The sites of which half the neighbours might be over `tolerance` colder, or warmer.
-
-    `reaching` lists each site under every cube in which it can have a neighbour, which gives an
-    upper bound for those that disagree. The sites in the same small patch are surely neighbours,
-    which gives a lower bound for how many there are.
-    """
-    area = ["utc_time", "cube"]
-    degree = F.floor("sea_level_temp").alias("degree")
-    colder, warmer = (
-        F.sum("count").over(
-            Window.partitionBy(*area).orderBy(order).rangeBetween(Window.unboundedPreceding, -tolerance)
-        )
-        for order in (F.asc("degree"), F.desc("degree"))
-    )
-    contested = materialise(
-        reaching.groupBy(*area, degree)
-        .count()
-        .select(*area, "degree", F.greatest(colder, warmer).alias("against"))
-        .where(2 * F.col("against") >= min_neighbours)
-    )
-    patch = ["utc_time", "patch"]
-    sites = sites.select(
-        "*", degree, geo.cube_of(geo.position("latitude", "longitude"), radius_m / 2).alias("patch")
-    )
-    crowds = materialise(sites.groupBy(*patch).count().where(F.col("count") - 1 > min_neighbours))
-    doubted = lookup_join(sites, contested, [*area, "degree"], ["id"])
-    return (
-        lookup_join(doubted, crowds, patch, ["id"], "left")
-        .where(2 * F.col("against") >= F.coalesce(F.col("count") - 1, F.lit(0)))
-        .drop("degree", "patch", "against", "count")
-    )

@@ -83,19 +83,17 @@ def with_stopping_points(bad: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The fields and JSON types that occur on the topic, and whether the consumer knows them.
 
-    Documents are reduced to their shape and counted first. Shapes are few, so listing fields
-    costs next to nothing.
+    Documents are reduced to their shape and counted first. Shapes are few, so parsing them and
+    listing their fields costs next to nothing.
     """
-    text = utf8_text(F.col("msg_value"))
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = (
-        messages.where(is_object(text))
-        .withColumns({"first_seen": F.col("sent_at"), "last_seen": F.col("sent_at")})
-        .groupBy(shape_of(text).alias("value"))
+    shapes = materialise(
+        messages.withColumns({"first_seen": F.col("sent_at"), "last_seen": F.col("sent_at")})
+        .groupBy(shape_of(utf8_text(F.col("msg_value"))).alias("value"))
         .agg(F.count("*").alias("messages"), *seen)
         .withColumns({"shape_id": F.sha2("value", 256), "field_name": F.lit("top")})
     )
-    top = materialise(_fields_inside(shapes))
+    top = _fields_inside(shapes.where(is_object(F.col("value"))))
     is_section = F.col("field_name").isin(*ENVELOPE_SECTIONS) & F.col("value").startswith("{")
     fields = top.unionByName(_fields_inside(top.where(is_section)))
 
@@ -171,7 +169,7 @@ def _fields_inside(objects: DataFrame) -> DataFrame:
 def _json_type(shaped: Column) -> Column:
     return (
         F.when(shaped.isNull(), "null")
-        .when(shaped == "", "string")
+        .when(shaped == " 0", "string")
         .when(shaped == "0", "number")
         .when(shaped.startswith("{"), "object")
         .when(shaped.startswith("["), "array")

@@ -2,7 +2,7 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,11 +121,11 @@ def name_conflicts(cities: DataFrame) -> DataFrame:
 
 
 def _folded(name: Column) -> Column:
-    """Spark has no Unicode normalisation, so names beyond ASCII are composed in Python."""
+    """A name in lower case and Unicode form NFC; Spark has no function for the latter."""
 
-    @F.pandas_udf("string")
-    def compose(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+    @F.arrow_udf("string")
+    def fold(names: pa.Array) -> pa.Array:
+        folded = [unicodedata.normalize("NFC", text.lower()) for text in names.to_pylist()]
+        return pa.array(folded, pa.string())
 
-    lowered = F.lower(F.trim(name))
-    return F.coalesce(compose(F.when(lowered.rlike(r"\P{ASCII}"), lowered)), lowered)
+    return fold(F.trim(name))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from weatherstream.deployment import Deployment
+from weatherstream.functions.clock import utc_now
 from weatherstream.plans import dashboard
 from weatherstream.plans.cities import load_new_cities
 from weatherstream.sources import files
@@ -39,6 +40,6 @@ def run_chain(
         finished = site.settings.path(f"progress/chain/{name}/{stage}")
         if not files.exists(spark, finished):
             run()
-            files.mark(spark, finished)
+            files.write_note(spark, finished, str(utc_now()))
             ran.append(stage)
     return ran

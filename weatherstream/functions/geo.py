@@ -53,6 +53,16 @@ def chord_of_arc(metres: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(metres / (2 * EARTH_RADIUS_M))
 
 
+def arc_of_chord(chord: Column) -> Column:
+    """The inverse of `chord_of_arc`."""
+    return 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))
+
+
+def grid_index(point: Column, side: float) -> Column:
+    """The whole-number x, y and z of the grid cube that holds `point`; itself usable as a point."""
+    return F.struct(*[F.floor(point[axis] / side).alias(axis) for axis in AXES])
+
+
 def cube_of(point: Column, side: Column | float) -> Column:
     """A key for the grid cube that holds `point`."""
     return F.xxhash64(*[F.floor(point[axis] / side) for axis in AXES])

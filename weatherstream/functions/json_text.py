@@ -11,7 +11,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "rejected",
 }
 _SPACE = r"[ \t\r\n]*+"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_CONTENT = r'[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![-+.\deE])"
 
 # The JSON values that hold nothing: {}, [], null, "", false and every spelling of zero.
 _EMPTY_VALUE = rf'\{{{_SPACE}\}}|\[{_SPACE}\]|null|""|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?'
@@ -71,14 +72,19 @@ def set_field(text: Column, name: str, value: Column) -> Column:
     """
     member = F.substr(F.to_json(F.struct(value.alias(name))), F.lit(2))
     others = F.map_filter(F.from_json(text, "map<string,variant>"), lambda key, _: key != name)
-    has_field = F.array_contains(F.json_object_keys(text), name)
+    might_name_it = text.contains(name) | text.contains("\\u")
+    has_field = might_name_it & F.array_contains(F.json_object_keys(text), name)
     without_field = F.coalesce(F.when(has_field, F.to_json(others)), text)
     left_open = F.regexp_replace(without_field, rf"\}}{_SPACE}\z", ",")
     return F.concat(left_open, member)
 
 
 def shape_of(text: Column) -> Column:
-    """Valid JSON with every string value emptied and every number made 0; names stay."""
-    name_or_string = rf'("{_STRING_CONTENT}"{_SPACE}:)|("){_STRING_CONTENT}(")'
-    up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++)*+)[-\d][-+.\deE]*+'
-    return F.regexp_replace(F.regexp_replace(text, name_or_string, "$1$2$3"), up_to_number, r"$1\0")
+    """JSON text with every number made `0` and every string value `" 0"`; names stay.
+
+    Everything from the first malformed token on is left as it is, so a shape is valid JSON
+    exactly if its text was.
+    """
+    names_and_punctuation = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"{_SPACE}:)*+'
+    up_to_value = rf'\G({names_and_punctuation})(?:("){_STRING_CONTENT}(")|{_NUMBER})'
+    return F.regexp_replace(text, up_to_value, "$1$2 0$3")

@@ -21,16 +21,18 @@ def exceeds_limits(limits: Mapping[str, int]) -> Column:
 
 
 def csv_fields(line: Column, count: int) -> Column:
-    """The `count` fields of a CSV line, empty ones as null; null for any other line.
+    """The `count` fields of a CSV line without their quotes; null for any other line.
 
-    `from_csv` mends broken quoting silently, so the line is matched against the grammar here.
+    `from_csv` mends broken quoting silently, so a line with quotes is matched against the
+    grammar here.
     """
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_CSV_FIELD}),"), 1)
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
+    plain = F.split(line, ",")
+    terminated = F.concat(line, F.lit(","))
     complete = terminated.rlike(rf"\A(?:(?:{_CSV_FIELD}),){{{count}}}\z")
-    return F.when(complete, F.transform(fields, unquote))
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_CSV_FIELD}),"), 1), unquote)
+    return F.when(~line.contains('"'), F.when(F.size(plain) == count, plain)).when(complete, quoted)

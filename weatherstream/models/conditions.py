@@ -19,6 +19,7 @@ from weatherstream.functions.weather import (
     to_kmh,
 )
 from weatherstream.models.training import feature_vector, fit_and_save
+from weatherstream.scratch import materialise
 from weatherstream.sources import files
 
 _LABELS = list(CONDITION_CODES)
@@ -35,13 +36,28 @@ def in_training_set(cut_off: datetime) -> Column:
 
 
 def train(readings: DataFrame, cut_off: datetime, location: str) -> None:
-    """Fit the tree on the training set and save it."""
+    """Fit the tree on the training set and save it.
+
+    One pass counts how often each combination of rounded measures has each label. The tree's
+    many passes then go over those counts, which stop growing once all weathers have been seen.
+    """
     label = (F.array_position(F.lit(_LABELS), condition_label()) - 1).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "vals": _LABELS}}
-    examples = readings.where(in_training_set(cut_off))
-    # Leaves of twenty rows or more can't single out one reading and its copies.
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=128, minInstancesPerNode=20, seed=0)
-    fit_and_save(tree, examples.select(_features(), label.alias("label", metadata=classes)), location)
+    measures = _rounded_measures()
+    frequencies = materialise(
+        readings.where(in_training_set(cut_off))
+        .groupBy(label.alias("label"), *[value.alias(name) for name, value in measures.items()])
+        .count()
+    )
+    examples = frequencies.select(
+        feature_vector({name: F.col(name) for name in measures}),
+        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": _LABELS}}),
+        "count",
+    )
+    # A leaf needs several combinations, so it can't single out one reading and its copies.
+    tree = DecisionTreeClassifier(
+        maxDepth=7, maxBins=128, minInstancesPerNode=20, weightCol="count", seed=0
+    )
+    fit_and_save(tree, examples, location)
 
 
 def predict(readings: DataFrame, location: str) -> DataFrame:
@@ -49,18 +65,22 @@ def predict(readings: DataFrame, location: str) -> DataFrame:
     predicted = F.lit(_UNTRAINED_GUESS)
     if files.exists(readings.sparkSession, location):
         tree = DecisionTreeClassificationModel.load(location)
-        readings = tree.transform(readings.select("id", "weathercode", _features()))
+        features = feature_vector(_rounded_measures())
+        readings = tree.transform(readings.select("id", "weathercode", features))
         predicted = F.get(F.lit(_LABELS), F.col("prediction").cast("int"))
     return readings.select(
         "id", condition_label().alias("condition_label"), predicted.alias("predicted_label")
     )
 
 
-def _features() -> Column:
-    as_stored = "precipitation rain showers snowfall cloud_cover relative_humidity_2m is_day"
+def _rounded_measures() -> dict[str, Column]:
+    """The features, in steps that are about as fine as the thresholds between conditions."""
+    amounts = ("precipitation", "rain", "showers", "snowfall")
     measures = {
-        **{name: F.col(name) for name in as_stored.split()},
-        "celsius": to_celsius(F.col("temperature_2m")),
-        "wind": to_kmh(F.col("wind_speed_10m")),
+        **{name: F.rint(3 * F.cbrt(name)) for name in amounts},
+        "cloud_cover": F.col("cloud_cover"),
+        "humidity": F.rint("relative_humidity_2m"),
+        "warmth": F.rint(to_celsius(F.col("temperature_2m")) / 10 - 0.5),
+        "wind": F.rint(to_kmh(F.col("wind_speed_10m")) / 10),
     }
-    return feature_vector({name: F.coalesce(m, F.lit(_MISSING)) for name, m in measures.items()})
+    return {name: F.coalesce(value, F.lit(_MISSING)) for name, value in measures.items()}

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from weatherstream.operators.joins import lookup_join
 from weatherstream.scratch import materialise
 
-EDGES_PER_TASK = 1_000_000
+MAX_EDGES_PER_TASK = 500_000
+MIN_EDGES_PER_TASK = 50_000
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _labels(edges: DataFrame, depth: int) -> DataFrame:
     edges = materialise(edges.select("a", "b"))
-    tasks = max(1, math.ceil(2 * edges.count() / EDGES_PER_TASK))
+    tasks = _task_count(edges)
     if tasks > 1:
         # With both directions, a task sees all neighbours of the nodes in its range.
         edges = edges.union(edges.select("b", "a"))
@@ -50,6 +51,13 @@ def _labels(edges: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _task_count(edges: DataFrame) -> int:
+    """One task per core, as far as that gives each a worthwhile share that fits in memory."""
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    share = min(max(count / cores, MIN_EDGES_PER_TASK), MAX_EDGES_PER_TASK)
+    return max(1, math.ceil(count / share))
+
+
 def _local_roots(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name one root for each component of a task's edges."""
     parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from weatherstream.errors import EmptyKeyList, fail_on_first
 from weatherstream.functions.clock import to_micros
-from weatherstream.operators.dedupe import keep_last
 from weatherstream.plans import lookups, publishing
 from weatherstream.scratch import materialise
 from weatherstream.sources.landing import Landing
@@ -53,14 +52,12 @@ class Collection:
 
     def fetch(self, cities: DataFrame, service: WeatherService, runs: DataFrame) -> None:
         """Ask `service` for every city, land the answers and record each lookup's outcome."""
-        requests = lookups.plan_requests(cities, runs)
-        assessed = materialise(lookups.assess_calls(service.call(requests)))
-        outcomes = lookups.outcomes(requests, assessed)
+        outcomes = materialise(lookups.look_up(cities, service, runs))
         if self.strict:
-            failed = outcomes.where(F.col("cause").isNotNull())
-            fail_on_first(failed, "city without weather", ["run_at", "city", "country", "cause"])
-        documents = lookups.documents(cities, assessed)
-        self.landing.put(documents.withColumns({"load_no": load_no(), "put_id": F.col("request_id")}))
+            details = ["run_at", "city", "country", "cause"]
+            fail_on_first(lookups.failures(outcomes), "city without weather", details)
+        answers = outcomes.where(F.col("cause").isNull())
+        self.landing.put(answers.withColumns({"load_no": load_no(), "put_id": F.col("request_id")}))
         self.lookups.replace(outcomes)
 
     def key_list(self, runs: DataFrame) -> DataFrame:
@@ -71,8 +68,7 @@ class Collection:
     def publish(self, runs: DataFrame) -> DataFrame:
         """Publish each run's objects as they stood at its end; the service is not called."""
         key_list = self.key_list(runs)
-        version = ["object_key", "load_no"]
-        objects = keep_last(self.landing.versions(key_list), version, ["put_id"])
+        objects, version = self.landing.as_loaded(key_list), ["object_key", "load_no"]
         return publishing.publish(
             key_list, objects, self.topic, self.quarantine, self.strict, on=version
         )
@@ -90,27 +86,22 @@ class Collection:
         """Fetch and publish, and report per run how many cities, objects and messages it had."""
         runs = materialise(runs)
         self.fetch(cities, service, runs)
-        published = self.publish_answered(runs)
-
-        key_list = self.key_list(runs)
-        first_loads = self.landing.versions(key_list).groupBy("object_key").agg(
-            F.min("load_no").alias("first_load")
-        )
-        asked = self.lookups.read_around(runs).groupBy("run_at").agg(
-            F.count("*").alias("cities_asked"), F.count("cause").alias("cities_failed")
-        )
-        written = (
-            key_list.drop("country")
-            .distinct()
-            .join(first_loads, "object_key")
+        sent = self.publish_answered(runs).groupBy("run_at").count()
+        report = runs.join(self._lookup_totals(runs), "run_at", "left").join(sent, "run_at", "left")
+        return report.withColumnRenamed("count", "messages_published").fillna(0)
+
+    def _lookup_totals(self, runs: DataFrame) -> DataFrame:
+        outcomes = self.lookups.read_around(runs)
+        failed = F.col("object_key").isNull()
+        return (
+            outcomes.groupBy("run_at", "object_key")
+            .agg(F.count("*").alias("cities"))
+            .join(self.landing.first_loads(outcomes), "object_key", "left")
             .groupBy("run_at")
             .agg(
-                F.count("*").alias("objects_written"),
-                F.count_if(F.col("load_no") == F.col("first_load")).alias("objects_new"),
+                F.sum("cities").alias("cities_asked"),
+                F.sum(F.when(failed, F.col("cities"))).alias("cities_failed"),
+                F.count("object_key").alias("objects_written"),
+                F.count_if(F.col("first_load") == load_no()).alias("objects_new"),
             )
         )
-        sent = published.groupBy("run_at").agg(F.count("*").alias("messages_published"))
-        report = runs
-        for figures in (asked, written, sent):
-            report = report.join(figures, "run_at", "left")
-        return report.fillna(0)

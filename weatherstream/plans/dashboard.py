@@ -12,10 +12,12 @@ from weatherstream.functions.weather import condition_label
 from weatherstream.scratch import materialise
 from weatherstream.sources.tables import Layout
 
-AREA = Layout("area", {"date": "timestamp_ntz", "total_records": "bigint"})
-COMBO = Layout("combo", {"time": "timestamp_ntz", "temp": "double", "rain_intensity": "double"})
-GAUGE = Layout("gauge", {"avg_temp": "double"})
-PIE = Layout("pie", {"condition_label": "string", "city_count": "bigint"})
+AREA = Layout("area", {"date": "timestamp_ntz", "total_records": "bigint"}, packed=False)
+COMBO = Layout(
+    "combo", {"time": "timestamp_ntz", "temp": "double", "rain_intensity": "double"}, packed=False
+)
+GAUGE = Layout("gauge", {"avg_temp": "double"}, packed=False)
+PIE = Layout("pie", {"condition_label": "string", "city_count": "bigint"}, packed=False)
 
 _STACKED_NAMES = {
     "date": "bucket",
@@ -66,4 +68,6 @@ def read_stacked(spark: SparkSession, folder: str) -> DataFrame:
         for layout in (AREA, COMBO, GAUGE, PIE)
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), panels)
-    return stacked.select("panel", "bucket", "condition_label", "row_count", "temp", "rain_intensity")
+    return stacked.select(
+        "panel", "bucket", "condition_label", "row_count", "temp", "rain_intensity"
+    )

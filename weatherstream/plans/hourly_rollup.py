@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import hour_start
 from weatherstream.operators.envelopes import is_observation, storable_readings
-from weatherstream.plans.merging import INCREMENTS, add_totals
+from weatherstream.plans.merging import INCREMENTS, add_totals, plus
 from weatherstream.sources.tables import Layout, Table, by_day
 
 FIGURES = {
@@ -26,13 +26,13 @@ HOURLY_ROLLUP = Layout(
 
 _KEY = ("city", "hour_start")
 _TOTALS = {
-    "readings": F.sum,
-    "new_readings": F.sum,
-    "temp_sum": F.sum,
-    "temp_count": F.sum,
-    "min_temp": F.min,
-    "max_temp": F.max,
-    "precipitation_sum": F.sum,
+    "readings": plus,
+    "new_readings": plus,
+    "temp_sum": plus,
+    "temp_count": plus,
+    "min_temp": F.least,
+    "max_temp": F.greatest,
+    "precipitation_sum": plus,
 }
 
 

@@ -1,4 +1,4 @@
-"""Match the calls of a collection run with the cities that they were made for."""
+"""Look up the weather of every city, and match the calls with the cities they were made for."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,12 +10,11 @@ from weatherstream.functions.clock import wall_clock
 from weatherstream.functions.evaluation import once
 from weatherstream.functions.json_text import set_field, string_field
 from weatherstream.functions.object_keys import object_key
-from weatherstream.operators.dedupe import keep_first
 from weatherstream.operators.joins import lookup_join, spread_join
 from weatherstream.operators.running import with_row_numbers
 from weatherstream.schemas import CITY_KEY
 from weatherstream.scratch import materialise
-from weatherstream.sources.service import HTTP_OK, REQUEST_KEY
+from weatherstream.sources.service import HTTP_OK, REQUEST_KEY, WeatherService
 
 
 def runs_at(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
@@ -36,42 +35,14 @@ def plan_requests(cities: DataFrame, runs: DataFrame) -> DataFrame:
     return lookup_join(wanted, numbered, ["run_no"], CITY_KEY).drop("run_no")
 
 
-def assess_calls(calls: DataFrame) -> DataFrame:
-    """Add `observed_time`, the text of `current.time`, to the calls that gave a usable answer."""
-    answered = F.col("http_status") == HTTP_OK
-    observed = F.when(answered, string_field(F.col("body_text"), "current", "time"))
-    return calls.select(
-        *REQUEST_KEY, "request_id", "http_status", "body_text", once(observed).alias("observed_time")
-    )
-
-
-def documents(cities: DataFrame, assessed: DataFrame) -> DataFrame:
-    """Each city's first usable answer in every run, with the city's name and its landing key."""
-    usable = assessed.where(F.col("observed_time").isNotNull()).drop("http_status")
-    answers = keep_first(usable, REQUEST_KEY, ["request_id"])
-    places = cities.select(*CITY_KEY, "lat", "lng")
-    return spread_join(places, answers, ["lat", "lng"], CITY_KEY).select(
-        "run_at",
-        *CITY_KEY,
-        "request_id",
-        object_key(F.col("city"), F.col("observed_time")).alias("object_key"),
-        set_field(F.col("body_text"), "city", F.col("city")).alias("body_text"),
-    )
-
+def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> DataFrame:
+    """Ask `service` for every city in each of `runs`, and say what came of it.
 
-def outcomes(requests: DataFrame, assessed: DataFrame) -> DataFrame:
-    """What became of each request: its `object_key` if it was answered, else a `cause`."""
-    answer_id = F.when(F.col("observed_time").isNotNull(), F.col("request_id"))
-    per_place = (
-        assessed.drop("body_text")
-        .distinct()
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.count("*").alias("calls"),
-            F.max_by("http_status", "request_id").alias("last_status"),
-            F.min_by("observed_time", answer_id).alias("observed_time"),
-        )
-    )
+    An answered lookup has the `request_id` of its first usable call, that call's document with
+    the city's name added as `body_text`, and its `object_key`. Any other lookup has a `cause`.
+    """
+    requests = plan_requests(cities, runs)
+    per_place = _calls_per_place(service.call(requests))
     cause = (
         F.when(F.col("observed_time").isNotNull(), None)
         .when(F.col("lat").isNull() | F.col("lng").isNull(), "no_coordinates")
@@ -86,5 +57,31 @@ def outcomes(requests: DataFrame, assessed: DataFrame) -> DataFrame:
         F.coalesce("calls", F.lit(0)).alias("calls"),
         "last_status",
         cause.alias("cause"),
+        "request_id",
         object_key(F.col("city"), F.col("observed_time")).alias("object_key"),
+        set_field(F.col("body_text"), "city", F.col("city")).alias("body_text"),
+    )
+
+
+def failures(lookups: DataFrame) -> DataFrame:
+    """The lookups that got no usable weather."""
+    failed = lookups.where(F.col("cause").isNotNull())
+    return failed.select("run_at", *CITY_KEY, "calls", "last_status", "cause")
+
+
+def _calls_per_place(calls: DataFrame) -> DataFrame:
+    """Per run and coordinates: the number of calls, how the last ended, and the first answer."""
+    succeeded = F.col("http_status") == HTTP_OK
+    observed_time = F.when(succeeded, string_field(F.col("body_text"), "current", "time"))
+    answer_id = F.when(F.col("observed_time").isNotNull(), F.col("request_id"))
+    return (
+        calls.withColumn("observed_time", once(observed_time))
+        .groupBy(*REQUEST_KEY)
+        .agg(
+            F.count_distinct("request_id").alias("calls"),
+            F.max_by("http_status", "request_id").alias("last_status"),
+            F.min(answer_id).alias("request_id"),
+            F.min_by("observed_time", answer_id).alias("observed_time"),
+            F.min_by("body_text", answer_id).alias("body_text"),
+        )
     )

@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherstream.scratch import materialise
 from weatherstream.sources.tables import Table
 
 # The column in which a row of totals names the increments that it contains.
@@ -16,38 +15,37 @@ def upsert_with_report(table: Table, source: DataFrame, keys: Sequence[str]) ->
     """Let each `source` row replace or join the table, and return the table with what happened.
 
     `action` is `inserted`, `updated`, `unchanged` (equal on both sides) or `kept` (not in the
-    source); `changed_columns` names what an update changed. Partitions in which nothing changes
-    are not rewritten.
+    source); `changed_columns` names what an update changed. Partitions without source rows are
+    neither shuffled nor rewritten.
     """
-    columns = list(table.layout.columns)
-    values = [name for name in columns if name not in keys]
-    source = materialise(source.select(*columns))
-    table.recover(source.sparkSession)
-    stored = table.read_around(source).select(*keys, F.struct(*values).alias("stored"))
-
-    differing = F.concat_ws(
-        ",", *[F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in values]
-    )
+    values = [name for name in table.layout.columns if name not in keys]
+    old, new = F.col("old"), F.col("new")
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("differing") == "", "unchanged")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "kept")
+        .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    compared = materialise(
-        source.join(stored, list(keys), "left")
-        .withColumn("differing", differing)
-        .withColumn("action", action)
-        .withColumn("changed_columns", F.when(F.col("action") == "updated", F.col("differing")))
-        .drop("stored", "differing")
-    )
-    table.upsert(compared.where(F.col("action") != "unchanged"), keys)
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in values]
+    changed_columns = F.when(old != new, F.concat_ws(",", *differing))
 
-    outcomes = compared.select(*keys, "action", "changed_columns")
-    return (
-        table.read(source.sparkSession)
-        .join(outcomes, list(keys), "left")
-        .select(*columns, F.coalesce("action", F.lit("kept")).alias("action"), "changed_columns")
-    )
+    def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return (
+            stored.select(*keys, F.struct(*values).alias("old"))
+            .join(changes.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
+            .withColumn("row", F.coalesce(new, old))
+            .withColumns({"action": action, "changed_columns": changed_columns})
+            .select(*keys, "row.*", "action", "changed_columns")
+        )
+
+    merged = table.merge(source.select(*table.layout.columns), overlay)
+    untouched = table.read_beyond(merged).withColumn("action", F.lit("kept"))
+    return untouched.unionByName(merged, allowMissingColumns=True)
+
+
+def plus(a: Column, b: Column) -> Column:
+    """The sum of two partial sums, of which either may be null for want of values."""
+    return F.coalesce(a + b, a, b)
 
 
 def add_totals(
@@ -55,27 +53,31 @@ def add_totals(
     increment: DataFrame,
     increment_id: str,
     keys: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Mapping[str, Callable[[Column, Column], Column]],
     derived: Mapping[str, Column],
 ) -> None:
     """Fold an `increment`, one row per key, into a table of running `totals`.
 
-    Each stored row lists the increments that it contains, so one that is applied again, in
-    whole or in part, counts once. `derived` columns are recomputed from the new totals.
+    Each total comes with the function that combines its stored and its new value. A stored row
+    lists the increments that it contains, so one that is applied again, in whole or in part,
+    counts once. `derived` columns are recomputed from the new totals.
     """
+    is_counted = F.array_contains("increments", increment_id).eqNullSafe(True)
+    listed = F.array_append(F.coalesce("increments", F.array()), increment_id)
+    folded = {
+        **{name: F.coalesce(name, f"new.{name}") for name in keys},
+        **{name: combine(F.col(name), F.col("new")[name]) for name, combine in totals.items()},
+        "increments": F.when(F.col("new").isNull(), F.col("increments")).otherwise(listed),
+    }
 
-    def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counted = stored.where(F.array_contains("increments", increment_id))
-        same_key = [new[name].eqNullSafe(counted[name]) for name in keys]
+    def fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [F.col(name).eqNullSafe(F.col("new")[name]) for name in keys]
         return (
-            stored.select(*new.columns)
-            .unionByName(new.join(counted, same_key, "left_anti"))
-            .groupBy(*keys)
-            .agg(
-                *[combine(name).alias(name) for name, combine in totals.items()],
-                F.flatten(F.collect_list("increments")).alias("increments"),
-            )
+            stored.join(changes.select(F.struct(*keys, *totals).alias("new")), same_key, "full")
+            .withColumn("new", F.when(~is_counted, F.col("new")))
+            .withColumns(folded)
             .withColumns(dict(derived))
+            .drop("new")
         )
 
-    table.merge(increment.select(*keys, *totals, F.lit([increment_id]).alias("increments")), fold)
+    table.merge(increment, fold)

@@ -2,9 +2,11 @@
 
 import operator
 import uuid
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
@@ -15,7 +17,6 @@ from weatherstream.schemas import (
     MESSAGE_POSITION,
     OBSERVATION_KEY,
     READING_COLUMNS,
-    READING_LIMITS,
     SENDING_ORDER,
     STORED_READING_COLUMNS,
 )
@@ -24,18 +25,22 @@ from weatherstream.sources.landing import OBJECT_COLUMNS
 from weatherstream.sources.tables import BY_LOAD, Layout, Table, by_day
 
 # The append-only table that the consumer fills. The position is null for back-filled rows.
+# Its many loads would swamp a catalog, so text limits are checked when envelopes are decoded.
 READINGS = Layout(
     "weather_readings",
     {**READING_COLUMNS, **MESSAGE_POSITION, "event_date": "date", "load_id": "string"},
     [by_day("event_time", "event_date"), BY_LOAD],
-    READING_LIMITS,
+    packed=False,
 )
 KEYED_READINGS = Layout("keyed_readings", READING_COLUMNS, [by_day("event_time")])
-UNIQUE_READINGS = Layout("unique_readings", {**STORED_READING_COLUMNS, "copies": "bigint"})
-CLEAN_READINGS = Layout("clean_readings", STORED_READING_COLUMNS)
+UNIQUE_READINGS = Layout(
+    "unique_readings", {**STORED_READING_COLUMNS, "copies": "bigint"}, packed=False
+)
+CLEAN_READINGS = Layout("clean_readings", STORED_READING_COLUMNS, packed=False)
 IMPOSSIBLE_READINGS = Layout("impossible_readings", STORED_READING_COLUMNS)
 UNUSABLE_OBJECTS = Layout("unusable_objects", {**OBJECT_COLUMNS, "reason": "string"})
 
+_MAX_TOPIC_PARTITIONS = 1 << 14
 _NOT_NEGATIVE = (0, float("inf"))
 
 # The least and greatest value that each measure can physically have.
@@ -55,6 +60,28 @@ POSSIBLE_RANGES = {
 }
 
 
+def with_ids(readings: DataFrame) -> DataFrame:
+    """The rows of a `READINGS` table with the `id` by which reports tell the last revision.
+
+    Ids rise with the offset in a topic partition, and the replays of a message share its id.
+    Rows that didn't come through the topic get negative ids, so that any message overrules them.
+    """
+    from_position = F.col("offset_no") * _MAX_TOPIC_PARTITIONS + F.col("partition_no")
+    from_content = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*READING_COLUMNS), 1))
+    return readings.withColumn("id", F.coalesce(from_position, from_content))
+
+
+def compact_days(spark: SparkSession, readings: Table, days: Sequence[date]) -> None:
+    """Turn the many small loads of each of `days` in a `READINGS` table into one.
+
+    No consumer may write to those days meanwhile, or have an unfinished batch for them.
+    """
+    for day in days:
+        readings.partition(day).rewrite(
+            spark, lambda rows: rows.withColumn("load_id", F.lit("compacted"))
+        )
+
+
 def split_impossible(readings: DataFrame, clean: Table, quarantine: Table) -> None:
     """Write each reading to `quarantine` if it has an impossible value, else to `clean`."""
     any_impossible = reduce(operator.or_, map(_is_impossible, POSSIBLE_RANGES))
@@ -99,23 +126,19 @@ def backfill(objects: DataFrame, readings: Table, quarantine: Table) -> DataFram
         .withColumn("reason", reason)
         .withColumn("body_text", F.when(F.col("reason").isNotNull(), F.col("body_text")))
     )
-    no_position = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_POSITION.items()}
     with cached(decoded):
         unusable = decoded.where(F.col("reason").isNotNull())
         quarantine.insert_missing(unusable, ["object_key", "put_id"])
         usable = decoded.where(F.col("reason").isNull()).select("put_id", *READING_COLUMNS)
         landed = keep_last(usable, OBSERVATION_KEY, ["put_id"])
-        readings.insert_missing(
-            landed.withColumns({**no_position, "load_id": F.lit(load_id)}), OBSERVATION_KEY
-        )
+        readings.insert_missing(_as_load(landed, load_id), OBSERVATION_KEY)
     added = readings.read(objects.sparkSession).where(F.col("load_id") == load_id)
     return added.select(*READING_COLUMNS)
 
 
 def import_readings(stored: DataFrame, readings: Table, load_id: str = "import") -> None:
     """Copy readings from another store into a `READINGS` table, as one replaceable load."""
-    no_position = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_POSITION.items()}
-    readings.replace(stored.withColumns({**no_position, "load_id": F.lit(load_id)}))
+    readings.replace(_as_load(stored, load_id))
 
 
 def build_keyed_table(stored: DataFrame, keyed: Table) -> None:
@@ -130,6 +153,11 @@ def merge_messages(messages: DataFrame, keyed: Table) -> DataFrame:
     return upsert_with_report(keyed, newest, OBSERVATION_KEY).drop("changed_columns")
 
 
+def _as_load(rows: DataFrame, load_id: str) -> DataFrame:
+    no_position = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_POSITION.items()}
+    return rows.withColumns({**no_position, "load_id": F.lit(load_id)})
+
+
 def _is_impossible(measure: str) -> Column:
     outside = ~F.col(measure).between(*POSSIBLE_RANGES[measure])
     if measure == "temperature_2m":

@@ -21,8 +21,7 @@ SECOND_LOAD_FROM = datetime(2025, 10, 26, 1)
 def weather_fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every city in every recorded run, land the answers, and read the landing area."""
     data, collection = Dataset(spark, data_dir), sandbox(spark, "fetch").collection
-    service = data.service()
-    collection.fetch(data.cities(), service, service.runs())
+    collection.fetch(data.cities(), data.service(), data.runs())
     return collection.landing.objects(spark).select(
         "object_key",
         F.get_json_object("body_text", "$.city").alias("city"),
@@ -35,9 +34,7 @@ def weather_fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that got no usable weather in a run, and why."""
     data = Dataset(spark, data_dir)
-    requests = lookups.plan_requests(data.cities(), data.service().runs())
-    outcomes = lookups.outcomes(requests, lookups.assess_calls(data.calls()))
-    return outcomes.where(F.col("cause").isNotNull()).drop("object_key")
+    return lookups.failures(lookups.look_up(data.cities(), data.service(), data.runs()))
 
 
 def landing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +51,14 @@ def landing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, land and publish every recorded run, and count what each of them did."""
     data = Dataset(spark, data_dir)
-    service = data.service()
-    return sandbox(spark, "cycle").collection.cycle(data.cities(), service, service.runs())
+    return sandbox(spark, "cycle").collection.cycle(data.cities(), data.service(), data.runs())
 
 
 def city_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the city files and recorded calls, and chart its readings by hour."""
     data, site = Dataset(spark, data_dir), sandbox(spark, "chain")
-    service = data.service()
     site.cities.append(data.cities())
-    run_chain(site, data.city_lines(), service, service.runs(), "recorded")
+    run_chain(site, data.city_lines(), data.service(), data.runs(), "recorded")
     return (
         site.readings.read(spark)
         .groupBy(hour_start(F.col("event_time")).alias("time"))

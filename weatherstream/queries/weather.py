@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherstream.analytics import city_match, city_weather, geography, maps, regions, timelines
+from weatherstream.analytics import (
+    city_match,
+    city_weather,
+    maps,
+    nearby_readings,
+    regions,
+    timelines,
+)
 from weatherstream.sources.dataset import Dataset
 
 
@@ -76,13 +83,13 @@ def coverage_adjusted_temperature(spark: SparkSession, data_dir: str) -> DataFra
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that contradict those within 50 km at the same moment."""
-    return geography.neighbour_disagreements(Dataset(spark, data_dir).readings())
+    return nearby_readings.disagreements(Dataset(spark, data_dir).readings())
 
 
 def missing_city_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperatures for cities without a reading, from the readings within 50 km."""
     data = Dataset(spark, data_dir)
-    return geography.estimate_missing_cities(data.readings(), data.cities())
+    return nearby_readings.estimate_missing_cities(data.readings(), data.cities())
 
 
 def weather_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

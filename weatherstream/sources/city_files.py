@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = {name: F.get("_fields", place) for place, name in enumerate(CITY_COLUMNS)}
     unreadable = [
-        fields[name].isNotNull() & F.col(name).isNull()
+        (fields[name] != "") & F.col(name).isNull()
         for name, kind in CITY_COLUMNS.items()
         if kind in _NUMBER_FORMS
     ]
@@ -73,4 +73,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _typed(field: Column, kind: str) -> Column:
     if kind in _NUMBER_FORMS:
         return F.when(field.rlike(_NUMBER_FORMS[kind]), field.try_cast(kind))
-    return field
+    return F.when(field != "", field)

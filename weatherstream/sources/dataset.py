@@ -1,5 +1,6 @@
 """A recorded data set: one folder with a Parquet table for each stage of the collection."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherstream import schemas
 from weatherstream.sources import files
 from weatherstream.sources.service import RecordedService
-from weatherstream.sources.topic import FolderTopic
+
+TABLES = {
+    "city_file_lines": schemas.CITY_LINE_COLUMNS,
+    "cities": schemas.CITY_COLUMNS,
+    "api_responses": schemas.CALL_COLUMNS,
+    "landing_puts": schemas.PUT_COLUMNS,
+    "topic_messages": schemas.MESSAGE_COLUMNS,
+    "weather_readings": schemas.STORED_READING_COLUMNS,
+}
 
 
 @dataclass(frozen=True)
@@ -19,43 +28,63 @@ class Dataset:
 
     def city_lines(self) -> DataFrame:
         """The lines of the downloaded city files."""
-        return self._read("city_file_lines", schemas.CITY_LINE_COLUMNS)
+        return _on_all_cores(self._read("city_file_lines"), "file_id", "line_no")
 
     def cities(self) -> DataFrame:
         """The cities that were stored before those files arrived."""
-        return self._read("cities", schemas.CITY_COLUMNS)
+        return self._read("cities")
 
     def calls(self) -> DataFrame:
         """The calls that were made to the weather service."""
-        return self._read("api_responses", schemas.CALL_COLUMNS)
+        return self._read("api_responses")
+
+    def runs(self) -> DataFrame:
+        """The collection runs in which those calls were made."""
+        return self.calls().select("run_at").distinct()
 
     def service(self) -> RecordedService:
         """The weather service as it answered at the time."""
-        return RecordedService(self.calls())
+        return RecordedService(_on_all_cores(self.calls()))
 
     def puts(self) -> DataFrame:
         """The writes to the landing area."""
-        return self._read("landing_puts", schemas.PUT_COLUMNS)
+        return _on_all_cores(self._read("landing_puts"), "put_id")
 
     def put_stream(self) -> DataFrame:
         """The writes to the landing area, as a stream."""
-        schema = schemas.ddl(schemas.PUT_COLUMNS)
-        return files.stream_parquet(self.spark, self._location("landing_puts"), schema)
+        return self._stream("landing_puts", "put_id")
 
     def messages(self) -> DataFrame:
         """The topic's log."""
-        return FolderTopic(self._location("topic_messages")).read(self.spark)
+        return _on_all_cores(self._read("topic_messages"), "partition_no", "offset_no")
 
     def message_stream(self) -> DataFrame:
         """The topic's log, as a stream."""
-        return FolderTopic(self._location("topic_messages")).stream(self.spark)
+        return self._stream("topic_messages", "partition_no", "offset_no")
 
     def readings(self) -> DataFrame:
         """The stored readings, with their ids."""
-        return self._read("weather_readings", schemas.STORED_READING_COLUMNS)
+        return self._read("weather_readings")
 
     def _location(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def _read(self, table: str, columns: schemas.Columns) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(self._location(table))
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
+
+    def _stream(self, table: str, *row_key: str) -> DataFrame:
+        stream = files.stream_parquet(self.spark, self._location(table), schemas.ddl(TABLES[table]))
+        return _dealt_out(stream, row_key) if _leaves_cores_idle(self._read(table)) else stream
+
+
+def _on_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Parsing text costs far more than moving it, so a table of very few splits is dealt out."""
+    return _dealt_out(scan, row_key) if _leaves_cores_idle(scan) else scan
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _dealt_out(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_key)

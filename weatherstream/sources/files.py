@@ -1,14 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-SUCCESS_MARK = "_SUCCESS"
-
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -31,26 +27,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         system.mkdirs(path)
 
 
-def mark(spark: SparkSession, location: str) -> None:
-    """Create an empty file."""
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Store a few words in a file."""
     system, path = _resolve(spark, location)
-    system.create(path).close()
-
-
-@contextmanager
-def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
-    """Write `rows` to a new folder under `parent` and yield them as read from there.
-
-    The new folder is removed when the block succeeds, and left for recovery when it fails.
-    """
-    spark = rows.sparkSession
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    yield spark.read.schema(rows.schema).parquet(folder)
-    # The mark goes first, so that a half-removed folder never looks complete.
-    for made_here in (f"{folder}/{SUCCESS_MARK}", folder):
-        system, path = _resolve(spark, made_here)
-        system.delete(path, True)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text that `write_note` stored, or None."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def stream_parquet(

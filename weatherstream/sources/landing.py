@@ -58,25 +58,35 @@ class Landing:
         winners = keep_last(objects, ["object_key", "load_no"], ["put_id"])
         self._table.insert_missing(winners, ["object_key", "load_no", "put_id"])
 
-    def objects(self, spark: SparkSession) -> DataFrame:
-        """The current object of every key."""
-        return _newest(self._table.read(spark))
+    def objects(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
+        """The current object of every key, or of every key that names one of `days`."""
+        if days is None:
+            return _newest(self._table.read(spark))
+        return _newest(self._table.read_partitions(spark, days))
 
     def get(self, keys: DataFrame) -> DataFrame:
         """The current objects of the `object_key`s in `keys`; only their days are read."""
-        return _newest(self.versions(keys))
-
-    def versions(self, keys: DataFrame) -> DataFrame:
-        """Every stored version of the `object_key`s in `keys`."""
         wanted = keys.select("object_key").distinct()
-        return self._table.read_around(keys).join(wanted, "object_key", "left_semi")
+        return _newest(self._table.read_around(keys).join(wanted, "object_key", "left_semi"))
+
+    def as_loaded(self, entries: DataFrame) -> DataFrame:
+        """One object per `object_key` and `load_no`, among them those that `entries` name.
+
+        Other days are not listed, and Parquet statistics skip the files of other loads.
+        """
+        first, last = entries.agg(F.min("load_no"), F.max("load_no")).first()
+        loaded = self._table.read_around(entries).where(F.col("load_no").between(first, last))
+        return keep_last(loaded, ["object_key", "load_no"], ["put_id"])
+
+    def first_loads(self, keys: DataFrame) -> DataFrame:
+        """The `first_load` that wrote each key, for all keys of the days that `keys` name."""
+        versions = self._table.read_around(keys)
+        return versions.groupBy("object_key").agg(F.min("load_no").alias("first_load"))
 
     def drop_replaced(self, spark: SparkSession, days: Sequence[date]) -> None:
         """Rewrite `days` with their current objects only, in few files."""
-        probes = spark.range(1).select(
-            F.explode(F.lit([f"/{day.isoformat()}" for day in days])).alias("object_key")
-        )
-        self._table.merge(probes, lambda stored, _: _newest(stored))
+        for day in days:
+            self._table.partition(day).rewrite(spark, _newest)
 
 
 def _newest(versions: DataFrame) -> DataFrame:

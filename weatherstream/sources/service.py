@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from weatherstream.operators.joins import lookup_join
 from weatherstream.schemas import CALL_COLUMNS, MEASURES, ddl
 from weatherstream.scratch import materialise
 
@@ -38,7 +37,7 @@ class WeatherService(Protocol):
     """Anything that can answer requests for the current weather."""
 
     def call(self, requests: DataFrame) -> DataFrame:
-        """The calls, failed ones included, that serve `requests` (`run_at`, `lat`, `lng`)."""
+        """A log with every call, failed or not, for `requests` (`run_at`, `lat`, `lng`)."""
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,9 @@ class RecordedService:
 
     calls: DataFrame
 
-    def runs(self) -> DataFrame:
-        """The runs that the log covers."""
-        return self.calls.select("run_at").distinct()
-
     def call(self, requests: DataFrame) -> DataFrame:
-        """The recorded calls of the runs that occur in `requests`."""
-        runs = materialise(requests.select("run_at").distinct())
-        return lookup_join(self.calls, runs, ["run_at"], ["request_id"], "left_semi")
+        """The recorded log, in which each request finds its calls by run and coordinates."""
+        return self.calls
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -98,7 +92,7 @@ class LiveService:
     def call(self, requests: DataFrame) -> DataFrame:
         """One row per attempt. Cities on the same coordinates share their calls.
 
-        Every evaluation of the result calls the service, so callers materialise it.
+        The calls are made at once and saved, so no later step or lost executor repeats them.
         """
         schema = StructType.fromDDL(ddl(CALL_COLUMNS))
         arrow_schema = to_arrow_schema(schema)
@@ -110,7 +104,8 @@ class LiveService:
                 yield pa.RecordBatch.from_pylist(calls, schema=arrow_schema)
 
         places = requests.select(*REQUEST_KEY).dropna().distinct()
-        return places.repartition(self.connections, "lat", "lng").mapInArrow(work_through, schema)
+        shares = places.repartition(self.connections, "lat", "lng")
+        return materialise(shares.mapInArrow(work_through, schema))
 
     def attempts(self, places: Iterable[dict], connection: int) -> Iterator[dict]:
         """Make one connection's calls at its share of the rate, and yield each of them."""

@@ -4,7 +4,7 @@ A table has one writer at a time. Readers need nothing but a Parquet reader.
 """
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,9 @@ from weatherstream.scratch import cached
 from weatherstream.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_RECOVERED_MARK = "_RECOVERED"
+
+# The target of a swap that replaces whichever partitions its rows fall into.
+_TOUCHED_PARTITIONS = "*"
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,17 @@ class Layout:
     """What a table holds, wherever it lies.
 
     Partitions that are not among the `columns` only arrange the files and are not read back.
+    A table with text `limits` is declared in the session's catalog, which enforces them.
+
+    Writes to a `packed` table shuffle their rows into few files of even size. Tables whose rows
+    arrive in suitable portions anyway go without that shuffle.
     """
 
     name: str
     columns: Columns
     partitions: Sequence[Partition] = ()
     limits: Mapping[str, int] = field(default_factory=dict)
+    packed: bool = True
 
     def at(self, location: str) -> "Table":
         """The table with this layout in the folder `location`."""
@@ -79,60 +86,61 @@ class Table:
     layout: Layout
     location: str
 
-    def create(self, spark: SparkSession) -> str:
-        """Declare the table in the session's catalog if it is absent, and return its SQL name.
+    @property
+    def sql_name(self) -> str:
+        """The name under which a table with text limits is found in the catalog."""
+        return f"{self.layout.name}_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
-        Text limits become VARCHAR types, which Spark enforces on every insert.
-        """
-        layout = self.layout
-        name = f"{layout.name}_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
-        if spark.catalog.tableExists(name):
-            return name
-        limited = {column: f"varchar({limit})" for column, limit in layout.limits.items()}
-        folders = ", ".join(self._partition_names)
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl({**layout.stored_columns, **limited})}) "
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            + (f"PARTITIONED BY ({folders}) " if folders else "")
-            + f"LOCATION '{location}'"
-        )
-        if folders and self.exists(spark):
-            spark.catalog.recoverPartitions(name)
-        return name
+    def create(self, spark: SparkSession) -> None:
+        """Create the table if it is absent; text limits become VARCHAR types."""
+        if not self.layout.limits:
+            files.make_folder(spark, self.location)
+        elif not spark.catalog.tableExists(self.sql_name):
+            self._declare(spark)
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether the table has been written."""
+        """Whether the table's folder is there."""
         return files.exists(spark, self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, as of now."""
         return self._scan(spark, [self.location] if self.exists(spark) else [])
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those top-level partitions into which `rows` fall.
+    def read_partitions(self, spark: SparkSession, values: Iterable[object]) -> DataFrame:
+        """The rows of the top-level partitions with these `values`; others aren't even listed."""
+        wanted = {f"{self.location}/{self._folder_name(value)}" for value in values}
+        return self._scan(spark, [folder for folder in wanted if files.exists(spark, folder)])
 
-        Other partitions are not even listed. One value per touched folder is collected.
-        """
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those top-level partitions into which `rows` fall."""
         spark = rows.sparkSession
         if not self.layout.partitions or not self.exists(spark):
             return self.read(spark)
-        top = self.layout.partitions[0]
-        value = F.coalesce(top.value().cast("string"), F.lit(_NULL_PARTITION))
-        values = rows.select(value).distinct().collect()
-        touched = [f"{self.location}/{top.name}={row[0]}" for row in values]
-        return self._scan(spark, [folder for folder in touched if files.exists(spark, folder)])
+        return self.read_partitions(spark, self._touched_by(rows))
+
+    def read_beyond(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that `read_around` leaves out."""
+        spark = rows.sparkSession
+        if not self.layout.partitions:
+            return self.layout.no_rows(spark)
+        touched = {self._folder_name(value) for value in self._touched_by(rows)}
+        prefix = f"{self.layout.partitions[0].name}="
+        stored = {name for name in files.children(spark, self.location) if name.startswith(prefix)}
+        return self._scan(spark, [f"{self.location}/{name}" for name in stored - touched])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
+        self.recover(rows.sparkSession)
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall, or all of an unpartitioned table."""
+        self.recover(rows.sparkSession)
         self._write(rows, "overwrite")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose key is not stored yet; doing so again adds nothing."""
+        self.recover(rows.sparkSession)
         if not self.exists(rows.sparkSession):
             self.append(rows)
             return
@@ -152,39 +160,83 @@ class Table:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    ) -> DataFrame:
         """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`.
 
-        Swapping folders is not atomic, so the combined rows are staged beside the table first.
-        If the job stops during the swap, the next merge finishes it from there.
+        Returns the combined rows with any extra columns; they can be read until the next merge.
         """
         spark = changes.sparkSession
         self.recover(spark)
         if not self.exists(spark):
-            self.replace(combine(self.read(spark), changes))
-            return
+            combined = combine(self.layout.no_rows(spark), changes)
+            self.replace(combined)
+            return combined
         with cached(changes):
-            combined = combine(self.read_around(changes), changes)
-            with files.staged(combined, self._staging) as safe_copy:
-                self.replace(safe_copy)
+            return self._swap_in(combine(self.read_around(changes), changes), _TOUCHED_PARTITIONS)
+
+    def rewrite_partition(
+        self, spark: SparkSession, value: object, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace everything in one top-level partition with `change(its rows)`, in few files."""
+        self.recover(spark)
+        folder = self._folder_name(value)
+        if files.exists(spark, f"{self.location}/{folder}"):
+            self._swap_in(change(self.read_partitions(spark, [value])), folder)
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish a merge that stopped after its rows were staged."""
-        for name in files.children(spark, self._staging):
-            folder = f"{self._staging}/{name}"
-            complete = files.exists(spark, f"{folder}/{files.SUCCESS_MARK}")
-            if complete and not files.exists(spark, f"{folder}/{_RECOVERED_MARK}"):
-                self.replace(spark.read.parquet(folder))
-                files.mark(spark, f"{folder}/{_RECOVERED_MARK}")
+        """Finish a merge or rewrite that stopped halfway. Every write does this first."""
+        if target := files.read_note(spark, self._staging("pending")):
+            self._finish_swap(spark.read.parquet(self._staging("rows")), target)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.location}.staging"
+    def _swap_in(self, rows: DataFrame, target: str) -> DataFrame:
+        """Swapping folders isn't atomic, so rows derived from them are saved elsewhere first."""
+        spark = rows.sparkSession
+        rows.write.mode("overwrite").parquet(self._staging("rows"))
+        files.write_note(spark, self._staging("pending"), target)
+        staged = spark.read.schema(rows.schema).parquet(self._staging("rows"))
+        self._finish_swap(staged, target)
+        return staged
+
+    def _finish_swap(self, staged: DataFrame, target: str) -> None:
+        if target == _TOUCHED_PARTITIONS:
+            self._write(staged, "overwrite")
+        else:
+            top, *lower = self._partition_names
+            writer = self._as_stored(staged).drop(top).hint("rebalance").write.partitionBy(*lower)
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.location}/{target}")
+        files.write_note(staged.sparkSession, self._staging("pending"), "")
+
+    def _staging(self, entry: str) -> str:
+        return f"{self.location}.staging/{entry}"
 
     @property
     def _partition_names(self) -> list[str]:
         return [partition.name for partition in self.layout.partitions]
 
+    def _touched_by(self, rows: DataFrame) -> list[str | None]:
+        """One value per top-level folder into which `rows` fall."""
+        value = self.layout.partitions[0].value().alias("value")
+        values = rows.select(value).distinct().select(F.col("value").cast("string"))
+        return [row.value for row in values.collect()]
+
+    def _folder_name(self, value: object) -> str:
+        return f"{self.layout.partitions[0].name}={_NULL_PARTITION if value is None else value}"
+
+    def _declare(self, spark: SparkSession) -> None:
+        limited = {name: f"varchar({limit})" for name, limit in self.layout.limits.items()}
+        columns = ddl({**self.layout.stored_columns, **limited})
+        folders = ", ".join(self._partition_names)
+        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns}) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            + (f"PARTITIONED BY ({folders}) " if folders else "")
+            + f"LOCATION '{location}'"
+        )
+        if folders and self.exists(spark):
+            spark.catalog.recoverPartitions(self.sql_name)
+
     def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.layout.no_rows(spark)
@@ -192,16 +244,22 @@ class Table:
         stored = reader.option("basePath", self.location).parquet(*folders)
         return stored.select(*self.layout.columns)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        layout, folders = self.layout, self._partition_names
-        if folders:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        layout = self.layout
+        if layout.partitions:
             rows = rows.withColumns({level.name: level.value() for level in layout.partitions})
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in layout.stored_columns.items()]
-        # Rebalancing packs small partitions into few files and splits large ones over many tasks.
-        rows = rows.selectExpr(*typed).hint("rebalance", *folders)
+        return rows.selectExpr(*typed)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows, folders = self._as_stored(rows), self._partition_names
+        if self.layout.packed:
+            # This gathers small partitions in one task each, and splits large ones over many.
+            rows = rows.hint("rebalance", *folders)
         writer = rows.write.mode(mode)
-        if layout.limits:
-            writer.insertInto(self.create(rows.sparkSession))
+        if self.layout.limits:
+            self.create(rows.sparkSession)
+            writer.insertInto(self.sql_name)
         else:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
             writer.parquet(self.location)

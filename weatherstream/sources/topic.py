@@ -14,6 +14,9 @@ from weatherstream.functions.clock import utc_now, wall_clock
 from weatherstream.schemas import MESSAGE_COLUMNS, ddl
 from weatherstream.sources import files
 
+# How many values `monotonically_increasing_id` reserves for each task.
+_ROW_IDS_PER_TASK = 1 << 33
+
 
 class Topic(Protocol):
     """An append-only log of keyed messages."""
@@ -96,10 +99,14 @@ class FolderTopic:
         next_offset = 0
         if files.exists(spark, self.location):
             next_offset = self.read(spark).agg(F.max("offset_no") + 1).first()[0] or 0
+        # Tasks take offsets in turn, which keeps them unique and close together without a sort.
+        tasks = max(1, records.rdd.getNumPartitions())
+        row_in_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
+        offset = row_in_task * tasks + F.spark_partition_id() + next_offset
         self.append(
-            records.select(
+            records.coalesce(tasks).select(
                 F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition_no"),
-                (F.monotonically_increasing_id() + next_offset).alias("offset_no"),
+                offset.alias("offset_no"),
                 wall_clock(utc_now()).alias("sent_at"),
                 F.col("key").alias("msg_key"),
                 F.col("value").alias("msg_value"),

@@ -21,7 +21,7 @@ from weatherstream.functions.clock import (
 from weatherstream.functions.weather import condition_label, temperature_band
 from weatherstream.operators.dedupe import keep_last
 from weatherstream.operators.envelopes import decode, well_formed_readings
-from weatherstream.plans.merging import INCREMENTS, add_totals
+from weatherstream.plans.merging import INCREMENTS, add_totals, plus
 from weatherstream.schemas import MESSAGE_POSITION, SENDING_ORDER
 from weatherstream.scratch import cached
 from weatherstream.sources.tables import Layout, Partition, Table, by_day
@@ -171,7 +171,7 @@ def country_weather(
     messages: DataFrame, cities: DataFrame, countries: Table, progress: Progress
 ) -> StreamingQuery:
     """Keep hourly weather per country; readings that match no city get a null country."""
-    totals = dict.fromkeys(["readings", "wet_readings", "temp_sum", "temp_count"], F.sum)
+    totals = dict.fromkeys(["readings", "wet_readings", "temp_sum", "temp_count"], plus)
     key = ["country", "hour_start"]
 
     def handle(batch: MicroBatch) -> None:
