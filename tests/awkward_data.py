@@ -13,15 +13,7 @@ import pyarrow.parquet as pq
 
 from tests import builders
 from weatherstream import schemas
-
-TABLE_COLUMNS = {
-    "cities": schemas.CITY_COLUMNS,
-    "city_file_lines": schemas.CITY_LINE_COLUMNS,
-    "api_responses": schemas.CALL_COLUMNS,
-    "landing_puts": schemas.PUT_COLUMNS,
-    "topic_messages": schemas.MESSAGE_COLUMNS,
-    "weather_readings": schemas.STORED_READING_COLUMNS,
-}
+from weatherstream.sources.dataset import TABLES
 
 COMMON_NAME = "Springfield"
 ODD_NAMES = [
@@ -30,6 +22,7 @@ ODD_NAMES = [
 ]
 CENTRES = [(40, -3), (-17, 180), (89.9, 0), (-89.9, 90), (0, 0)]
 CODES = [0, 0, 1, 3, 4, 45, 46, 48, 51, 67, 68, 71, 77, 80, 99, 100, -1, None]
+EDGE_TEMPERATURES = [-10.0, 15.0, 30.0, 50.0, -999.0, 60.0]
 BROKEN_DOCUMENTS = [
     "", " ", "{}", " { } ", "[]", "null", "0", "-0.0e3", '""', "false", "true", "7", '"text"',
     "<html>", '{"city": "cut', "{'city': 'x'}", '[{"city": "x"}]', '{"city": "x"} trailing',
@@ -43,7 +36,8 @@ BROKEN_DOCUMENTS = [
 ]
 ODD_FIELDS = [
     "", '""', '"a,b"', '"a""b"', 'a"b', '"open', '"a"b', ' "a"', " 1", "+1", "-0.0000005", "1e2",
-    "999.9999995", "12.3456785", "9223372036854775807", "9223372036854775808", "1.", "x" * 51, '""""',
+    "999.9999995", "12.3456785", "9223372036854775807", "9223372036854775808", "1.",
+    "x" * 51, '""""',
 ]
 
 
@@ -61,18 +55,18 @@ def write(folder: Path, seed: int = 0) -> None:
         "weather_readings": _stored_readings(chance, cities),
     }
     for name, rows in tables.items():
-        pq.write_table(builders.arrow_table(TABLE_COLUMNS[name], rows), folder / f"{name}.parquet")
+        pq.write_table(builders.arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
 
 
 def write_empty(folder: Path) -> None:
     """Write all six tables without rows."""
-    for name, columns in TABLE_COLUMNS.items():
+    for name, columns in TABLES.items():
         pq.write_table(builders.arrow_table(columns, []), folder / f"{name}.parquet")
 
 
 def _cities(chance: random.Random) -> list[dict]:
     keys = [(COMMON_NAME, f"Land {number:02}") for number in range(50)]
-    keys += [(name, country) for name in ODD_NAMES for country in ("Land 00", "Land 01")[: len(name) % 2 + 1]]
+    keys += [(name, f"Land {n:02}") for name in ODD_NAMES for n in range(len(name) % 2 + 1)]
     keys += [(f"Town {number}", f"Land {number % 3:02}") for number in range(70)]
     rows = []
     for name, country in keys:
@@ -118,7 +112,7 @@ def _reading(chance: random.Random, place: dict, utc: datetime) -> dict:
     row = builders.reading(
         place["city"],
         utc + timedelta(seconds=offset),
-        chance.choice([round(chance.gauss(15, 2), 1)] * 40 + [-10.0, 15.0, 30.0, 50.0, -999.0, 60.0]),
+        chance.choice([round(chance.gauss(15, 2), 1)] * 40 + EDGE_TEMPERATURES),
         latitude=on_grid(place["lat"]),
         longitude=on_grid(place["lng"]),
         utc_offset_seconds=offset,
@@ -191,5 +185,6 @@ def _calls(chance: random.Random, cities: list[dict]) -> list[dict]:
             body = chance.choice([body] * 4 + [None, chance.choice(BROKEN_DOCUMENTS[:22])])
             status = chance.choice([200] * 5 + [429, 500, None])
             elapsed = chance.choice([None, -3, chance.randrange(50), chance.randrange(500_000)])
-            rows.append({**builders.call(len(rows), run_at, place, status, body), "elapsed_ms": elapsed})
+            call = builders.call(len(rows), run_at, place, status, body)
+            rows.append({**call, "elapsed_ms": elapsed})
     return rows + chance.sample(rows, 40)

@@ -87,6 +87,7 @@ def readings(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 def envelope(row: Mapping) -> str:
     """The JSON document that decodes to a reading."""
     time = row.get("event_time")
+    minute = time and time.isoformat(timespec="minutes")
     current = {name: row[name] for name in schemas.MEASURES if name in row}
     document = {
         **{name: row[name] for name in schemas.STATION_COLUMNS if name in row},
@@ -94,7 +95,7 @@ def envelope(row: Mapping) -> str:
             "temperature_2m": row.get("temperature_unit"),
             "wind_speed_10m": row.get("wind_speed_unit"),
         },
-        "current": {"time": time and time.isoformat(timespec="minutes"), "interval": 900, **current},
+        "current": {"time": minute, "interval": 900, **current},
     }
     return json.dumps(document)
 

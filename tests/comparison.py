@@ -8,15 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weatherstream.queries import plain_sql
-
-TABLES = (
-    "cities",
-    "city_file_lines",
-    "api_responses",
-    "landing_puts",
-    "topic_messages",
-    "weather_readings",
-)
+from weatherstream.sources.dataset import TABLES
 
 
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
@@ -57,6 +49,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
     assert_same(result, run_sql(plain_sql.statement(name), data_dir))
 
 
+def parquet_files(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Every write makes new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)

@@ -66,7 +66,8 @@ def match_readings(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
     shared = names.where(F.col("candidates") > 1).select("city")
     contested = lookup_join(readings, shared, ["city"], ["id"], "left_semi")
-    nearest = nearest_namesakes(contested, cities).select(*SITE, F.struct(*DETAILS).alias("nearest"))
+    details = F.struct(*DETAILS).alias("nearest")
+    nearest = nearest_namesakes(contested, cities).select(*SITE, details)
 
     named = lookup_join(readings.select("id", *SITE), names, ["city"], ["id"], "left")
     is_only = F.col("candidates") == 1

@@ -87,8 +87,9 @@ def temperature_anomalies(
         .select(*group, "normal_temp", "spread")
     )
     stored = readings.select("id", "city", "event_time", hour_of_day, celsius)
+    candidates = lookup_join(stored, normals, group, ["id"])
     return (
-        per_local_time(lookup_join(stored, normals, group, ["id"]), "celsius", "normal_temp", "spread")
+        per_local_time(candidates, "celsius", "normal_temp", "spread")
         .withColumn("z_score", z_score("celsius"))
         .where(F.abs("z_score") > z_limit)
         .withColumnRenamed("celsius", "temperature_2m")

@@ -82,4 +82,5 @@ def _per_city_row(readings: DataFrame, cities: DataFrame, *columns: Column | str
     """The last stored reading per row of `cities` and local time; namesakes stay apart."""
     timed = readings.where(F.col("event_time").isNotNull())
     matched = with_nearest_city(timed.select("id", "event_time", *SITE, *columns), cities, ["id"])
-    return keep_last(matched.drop("latitude", "longitude"), ["city", *DETAILS, "event_time"], ["id"])
+    key = ["city", *DETAILS, "event_time"]
+    return keep_last(matched.drop("latitude", "longitude"), key, ["id"])

@@ -103,7 +103,7 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
         )
         .select(F.inline("frequent"), "total_messages")
         .where(F.col("count") >= 0.75 * share * F.col("total_messages"))
-        .select(F.unhex("item").alias("msg_key"), F.col("count").alias("messages"), "total_messages")
+        .selectExpr("unhex(item) AS msg_key", "count AS messages", "total_messages")
     )
 
 

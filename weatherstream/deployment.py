@@ -24,6 +24,11 @@ class Deployment:
 
     settings: Settings
 
+    @property
+    def city_files(self) -> str:
+        """The folder into which city files are downloaded."""
+        return self.settings.path(self.settings.city_files)
+
     @property
     def cities(self) -> Table:
         """The cities table."""
@@ -34,6 +39,11 @@ class Deployment:
         """The lines of city files that could not be loaded."""
         return self.quarantine(REJECTED_LINES)
 
+    @property
+    def landing(self) -> Landing:
+        """The landing area."""
+        return Landing(self.settings.path(self.settings.landing))
+
     @property
     def readings(self) -> Table:
         """The append-only readings table."""
@@ -76,7 +86,7 @@ class Deployment:
     def collection(self) -> Collection:
         """The collection cycle."""
         return Collection(
-            Landing(self.settings.path(self.settings.landing)),
+            self.landing,
             self.table(LOOKUPS),
             self.topic,
             self.quarantine(REJECTED_OBJECTS),
@@ -85,7 +95,8 @@ class Deployment:
 
     def consumer(self, messages: DataFrame, progress: Progress) -> Consumer:
         """A consumer of the stream `messages`."""
-        return Consumer(messages, self.quarantine(REJECTED_MESSAGES), progress, self.settings.strict)
+        quarantine = self.quarantine(REJECTED_MESSAGES)
+        return Consumer(messages, quarantine, progress, self.settings.strict)
 
     def table(self, layout: Layout) -> Table:
         """A further table, under the home folder."""

@@ -26,6 +26,12 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def this_quarter_hour() -> datetime:
+    """The start of the current UTC quarter hour, which names the collection run that is due."""
+    now = utc_now()
+    return now.replace(minute=now.minute - now.minute % 15, second=0, microsecond=0)
+
+
 def wall_clock(value: datetime | str) -> Column:
     """A timestamp literal without zone."""
     return F.lit(str(value)).cast("timestamp_ntz")

@@ -1,8 +1,12 @@
 """Strict reading and small edits of JSON text."""
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weatherstream.functions.evaluation import let
 from weatherstream.schemas import Columns, struct_of
 
 _STANDARD_JSON = {
@@ -17,26 +21,13 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![-+.\deE])"
 # The JSON values that hold nothing: {}, [], null, "", false and every spelling of zero.
 _EMPTY_VALUE = rf'\{{{_SPACE}\}}|\[{_SPACE}\]|null|""|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?'
 
-
-def parse_value(text: Column, kind: str) -> Column:
-    """`text` as a value of type `kind`; null unless it is exactly one JSON value that fits.
-
-    `from_json` overlooks whatever follows the first value. So the text is parsed inside a
-    wrapper, whose end is only reached intact when nothing is left over.
-    """
-    wrapped = F.concat(F.lit('{"wrapped":['), text, F.lit(',null],"intact":true}'))
-    schema = f"wrapped array<{kind}>, intact boolean, rejected string"
-
-    def unwrap(parsed: Column) -> Column:
-        whole = parsed["intact"] & parsed["rejected"].isNull() & (F.size(parsed["wrapped"]) == 2)
-        return F.when(whole, F.get(parsed["wrapped"], 0))
-
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), unwrap), 0)
+# A field name that no document can know, and so can't imitate.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column, fields: Columns) -> Column:
-    """The named fields of a JSON object as a struct; null if the text or a field doesn't fit."""
-    return parse_value(text, struct_of(fields))
+    """A struct with the named fields of a JSON object; null if the text or a field doesn't fit."""
+    return _sole_value(text, struct_of({**fields, _SEAL: "boolean"}), lambda value: value[_SEAL])
 
 
 def is_object(text: Column) -> Column:
@@ -44,6 +35,11 @@ def is_object(text: Column) -> Column:
     return parse_object(text, {}).isNotNull()
 
 
+def is_value(text: Column) -> Column:
+    """Whether `text` is exactly one JSON value other than null."""
+    return _sole_value(text, "string", lambda value: value.contains(_SEAL)).isNotNull()
+
+
 def is_empty_document(text: Column) -> Column:
     """Whether `text` is a JSON value without content."""
     return text.rlike(rf"\A{_SPACE}(?:{_EMPTY_VALUE}){_SPACE}\z")
@@ -52,16 +48,16 @@ def is_empty_document(text: Column) -> Column:
 def string_field(text: Column, *path: str) -> Column:
     """The JSON string found at `path` in a JSON object; null for any other kind of value."""
     kind = "variant"
-    for name in reversed(path):
+    for name in reversed(path[1:]):
         kind = struct_of({name: kind})
-    value = parse_value(text, kind)
+    value = parse_object(text, {path[0]: kind})
     for name in path:
         value = value[name]
 
     def if_string(variant: Column) -> Column:
         return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
-    return F.get(F.transform(F.array(value), if_string), 0)
+    return let(value, if_string)
 
 
 def set_field(text: Column, name: str, value: Column) -> Column:
@@ -88,3 +84,19 @@ def shape_of(text: Column) -> Column:
     names_and_punctuation = rf'(?:[^"\d-]++|"{_STRING_CONTENT}"{_SPACE}:)*+'
     up_to_value = rf'\G({names_and_punctuation})(?:("){_STRING_CONTENT}(")|{_NUMBER})'
     return F.regexp_replace(text, up_to_value, "$1$2 0$3")
+
+
+def _sole_value(text: Column, kind: str, is_seal: Callable[[Column], Column]) -> Column:
+    """`text` as a value of type `kind`; null unless it is exactly one JSON value that fits.
+
+    `from_json` overlooks whatever follows the first value. So the text is put in a list before a
+    seal, which only comes second if nothing is left over.
+    """
+    listed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(listed, f"{_SEAL} array<{kind}>, rejected string", _STANDARD_JSON)
+
+    def first_if_sealed(outcome: Column) -> Column:
+        sealed = outcome["rejected"].isNull() & is_seal(F.get(outcome[_SEAL], 1))
+        return F.when(sealed, F.get(outcome[_SEAL], 0))
+
+    return let(parsed, first_if_sealed)

@@ -48,7 +48,8 @@ def train_temperature(history: DataFrame, cut_off: datetime, location: str) -> N
     change = F.col("actual_temp") - F.col("temperature_2m")
     examples = history.where(_known_before(cut_off) & (F.abs(change) <= _LARGEST_CHANGE))
     estimator = LinearRegression(solver="normal", regParam=1e-4)
-    fit_and_save(estimator, examples.select(_temperature_features(), change.alias("label")), location)
+    labelled = examples.select(_temperature_features(), change.alias("label"))
+    fit_and_save(estimator, labelled, location)
 
 
 def forecast_temperature(history: DataFrame, start: datetime, location: str) -> DataFrame:
@@ -57,7 +58,8 @@ def forecast_temperature(history: DataFrame, start: datetime, location: str) ->
     change = F.lit(0.0)
     if files.exists(history.sparkSession, location):
         model = LinearRegressionModel.load(location)
-        rows, change = model.transform(rows.select("*", _temperature_features())), F.col("prediction")
+        rows = model.transform(rows.select("*", _temperature_features()))
+        change = F.col("prediction")
     predicted = (F.col("temperature_2m") + change).alias("predicted_temp")
     return rows.select("city", "utc_time", "temperature_2m", "actual_temp", predicted)
 

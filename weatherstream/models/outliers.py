@@ -1,8 +1,9 @@
 """Score how unusual the combination of a reading's measures is.
 
-The model is a multivariate normal distribution, and the score is a Mahalanobis distance. So a
-reading stands out when its measures contradict each other, such as a felt temperature far from
-the measured one or rain without precipitation, even if each value alone is ordinary.
+The model is a multivariate normal distribution, which says what each measure should be given all
+the others. A reading scores the most standard deviations by which a measure misses that. So it
+stands out when its measures contradict each other, such as a felt temperature far from the
+measured one or strong gusts without wind, even if each value alone is ordinary.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,9 @@ MODEL = Layout(
     "usual_measures",
     {"place": "int", "measure": "string", "mean": "double", "covariance": "array<double>"},
 )
-OUTLIER_SCORE = 4.0
+
+# Precipitation has long tails: a lower limit would call heavy snowfall a fault.
+OUTLIER_SCORE = 8.0
 
 # The measure behind each feature. Wind direction is an angle, and so comes twice.
 _MEASURE_OF = [*MEASURES, "wind_direction_10m"]
@@ -65,9 +68,8 @@ class UsualMeasures:
             used = np.flatnonzero(present[rows[0]])
             precision = np.linalg.inv(self.covariance[np.ix_(used, used)])
             offsets = values[np.ix_(rows, used)] - self.mean[used]
-            surprises = offsets @ precision
-            scores[rows] = np.sqrt(np.abs((surprises * offsets).mean(axis=1)))
-            suspects[rows] = used[np.argmax(surprises**2 / np.diag(precision), axis=1)]
+            misses = np.abs(offsets @ precision) / np.sqrt(np.diag(precision))
+            scores[rows], suspects[rows] = misses.max(axis=1), used[misses.argmax(axis=1)]
         return scores, suspects
 
 
@@ -91,7 +93,7 @@ def fit(readings: DataFrame) -> UsualMeasures:
 
 
 def score(readings: DataFrame, model: UsualMeasures) -> DataFrame:
-    """Every reading with its `outlier_score`, about 1 if usual, and for outliers the suspect."""
+    """Every reading with its `outlier_score`, about 2 if usual, and for outliers the suspect."""
 
     @F.arrow_udf("score double, suspect bigint")
     def assess(features: pa.Array) -> pa.Array:

@@ -46,15 +46,17 @@ def assign_types(climates: DataFrame, centres: Table, types: int = 4) -> DataFra
     """
     climates = materialise(climates)
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
-    cities, *scales = climates.agg(F.count("*"), *moments).first()
+    scaled = {
+        name: (F.col(name) - mean) / spread if spread and spread > _LEAST_SPREAD else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, climates.agg(*moments).first())
+    }
+    # MLlib fails when asked for more clusters than there are different points.
+    clusters = climates.select(F.array(*scaled.values())).distinct().limit(types).count()
     typed = climates.withColumn("cluster_no", F.lit(0))
-    if cities > 1:
-        scaled = {
-            name: (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
-            for name, (mean, spread) in zip(FEATURES, scales)
-        }
+    if clusters > 1:
         points = climates.select("*", feature_vector(scaled))
-        model = KMeans(k=types, maxIter=50, tol=0.01, seed=0, predictionCol="cluster_no").fit(points)
+        k_means = KMeans(k=clusters, initSteps=4, maxIter=50, tol=0.01, seed=0)
+        model = k_means.setPredictionCol("cluster_no").fit(points)
         typed = model.transform(points).drop("features")
     means = [F.avg(name).alias(name) for name in FEATURES]
     centres.replace(typed.groupBy("cluster_no").agg(F.count("*").alias("cities"), *means))

@@ -17,7 +17,10 @@ _ROW_OVERHEAD_BYTES = 16
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
     """Join `facts` to `lookup`: by broadcast if it measures small, else by `spread_join`.
@@ -30,7 +33,10 @@ def lookup_join(
 
 
 def spread_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
     """A shuffled inner, left, semi or anti join in which the hot keys of `facts` are salted.
@@ -39,10 +45,10 @@ def spread_join(
     the `spread_by` columns, and only their partners in `lookup` are copied to every shard. The
     salt is a hash, so a task that runs again deals its rows the same way.
     """
-    shard_counts = _shard_counts(facts, keys)
-    if not shard_counts:
+    hot_keys = shard_counts(facts, keys)
+    if not hot_keys:
         return facts.join(lookup.hint("merge"), list(keys), how)
-    pairs = ", ".join(f"{key}L, {count}" for key, count in shard_counts.items())
+    pairs = ", ".join(f"{key}L, {count}" for key, count in hot_keys.items())
     shards = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*keys)), F.lit(1))
     dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards).cast("int"))
     same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in keys}
@@ -61,7 +67,7 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def _shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Shards by key hash, for the keys that have more rows than one task should get."""
     frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
     hashes = facts.select(F.xxhash64(*keys).alias("key"))

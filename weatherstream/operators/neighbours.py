@@ -56,10 +56,9 @@ def _with_proven_radius(
     probes: DataFrame, targets: DataFrame, count: int, keys: Sequence[str]
 ) -> DataFrame:
     """Give each probe a `_radius` that holds `count` targets, or else the whole earth."""
+    targets = targets.select(*keys, "_target", F.col("_target").alias("_at"))
     on_curve = (
-        probes.unionByName(
-            targets.select(*keys, "_target", F.col("_target").alias("_at")), allowMissingColumns=True
-        )
+        probes.unionByName(targets, allowMissingColumns=True)
         .withColumn("_curve", _z_order(F.col("_at")))
         .repartitionByRange(*keys, "_curve")
         .withColumn("_stretch", F.spark_partition_id())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from weatherstream.functions.clock import DAY, MICROS_PER_SECOND, period_no, seconds, to_micros
 from weatherstream.operators.running import Total
 
-BLOCK_SECONDS = 14 * DAY
+# A block is this many times as long as the margins that it borrows, and at least a day.
+_BLOCK_TO_MARGIN = 4
 
 
 def runs(
@@ -32,8 +33,8 @@ def runs(
     `readings`, the `same` columns and the `totals`, and describes the row after it in
     `next_time` and `next_<column>`.
 
-    Runs are found within blocks first. Only the two pieces at the edges of a block can go on in
-    another one, so only these meet the key's other blocks.
+    Runs are found within blocks of a day first. Only the two pieces at the edges of a block can
+    go on in another one, so only these meet the key's other blocks.
     """
     totals = {"readings": (F.sum, F.lit(1)), **(totals or {})}
     summed = [combine(name).alias(name) for name, (combine, _) in totals.items()]
@@ -58,7 +59,7 @@ def runs(
             *[value.alias(name) for name, (_, value) in totals.items()],
             F.col(time).alias("first_time"),
             F.col(time).alias("last_time"),
-            period_no(F.col(time), BLOCK_SECONDS).alias("_block"),
+            period_no(F.col(time), DAY).alias("_block"),
         )
         .withColumn("_edge", ~has_previous | F.lead(block).over(inside).isNull())
         .withColumn("_run", run_no(inside, has_previous))
@@ -95,6 +96,7 @@ class Surroundings:
         self._time = time
         self._before = before
         self._after = after
+        self._block_micros = max(DAY, _BLOCK_TO_MARGIN * (before + after)) * MICROS_PER_SECOND
         self._window = Window.partitionBy(*keys, "_block").orderBy("_micros")
 
     def between(self, start: int, end: int) -> WindowSpec:
@@ -117,7 +119,7 @@ class Surroundings:
 
         def block_at(offset: int) -> Column:
             moved = F.col("_micros") + offset * MICROS_PER_SECOND
-            return F.call_function("div", moved, F.lit(BLOCK_SECONDS * MICROS_PER_SECOND))
+            return F.call_function("div", moved, F.lit(self._block_micros))
 
         needed_in = F.sequence(block_at(-self._after), block_at(self._before))
         return (

@@ -23,6 +23,8 @@ from weatherstream.scratch import materialise
 DIRECT_PERIODS = 1_000
 
 _TOLERANCE = 1e-10
+# Without rounding errors one step per period is the worst case; a dozen in all is typical.
+_STEPS_PER_PERIOD = 10
 _UNITS_PER_PRODUCT = 2_000
 
 
@@ -32,7 +34,8 @@ def period_levels(cells: DataFrame) -> DataFrame:
     Gives one row per period: its `units`, their plain `mean`, and the fitted `level`.
     """
     cells = materialise(cells)
-    units = cells.groupBy("unit").agg((1 / F.count("*")).alias("share"), F.avg("value").alias("own"))
+    share = (1 / F.count("*")).alias("share")
+    units = cells.groupBy("unit").agg(share, F.avg("value").alias("own"))
     cells = lookup_join(cells, materialise(units), ["unit"], ["period"])
     periods = materialise(
         cells.groupBy("period").agg(
@@ -107,12 +110,15 @@ def _conjugate_gradients(cells: DataFrame, periods: DataFrame) -> DataFrame:
     state = with_image(periods.withColumn("direction", level))
     state = state.withColumn("residual", F.col("target") - image)
     error, keep = total(state, "residual * residual / weight"), 0.0
-    while error > good_enough:
-        state = with_image(state.withColumn("direction", residual / F.col("weight") + keep * direction))
+    for _ in range(_STEPS_PER_PERIOD * periods.count()):
+        if error <= good_enough:
+            return state.select("period", "level")
+        turned = residual / F.col("weight") + keep * direction
+        state = with_image(state.withColumn("direction", turned))
         step = error / total(state, "direction * image")
         state = state.withColumns(
             {"level": level + step * direction, "residual": residual - step * image}
         )
         previous, error = error, total(state, "residual * residual / weight")
         keep = error / previous
-    return state.select("period", "level")
+    raise ArithmeticError("the period levels did not converge")

@@ -11,7 +11,9 @@ from weatherstream.schemas import READING_LIMITS, STORED_READING_COLUMNS
 from weatherstream.sources.landing import BY_KEY_DATE, OBJECT_COLUMNS
 from weatherstream.sources.tables import Layout, Table, by_day
 
-OBJECT_ARCHIVE = Layout("landing_archive", {**OBJECT_COLUMNS, "landing_date": "date"}, [BY_KEY_DATE])
+OBJECT_ARCHIVE = Layout(
+    "landing_archive", {**OBJECT_COLUMNS, "landing_date": "date"}, [BY_KEY_DATE]
+)
 READINGS_ARCHIVE = Layout(
     "readings_archive",
     {**STORED_READING_COLUMNS, "event_date": "date"},
@@ -36,7 +38,8 @@ def readings_between(
     """The archived readings from local time `start` to before `end`; other days are not read."""
     time = F.col("event_time")
     in_days = F.col("event_date").between(start.date(), (end - datetime.resolution).date())
-    return archive.read(spark).where(in_days & (time >= wall_clock(start)) & (time < wall_clock(end)))
+    in_range = (time >= wall_clock(start)) & (time < wall_clock(end))
+    return archive.read(spark).where(in_days & in_range)
 
 
 def object_inventory(archived: DataFrame) -> DataFrame:

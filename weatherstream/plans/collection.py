@@ -56,7 +56,7 @@ class Collection:
         if self.strict:
             details = ["run_at", "city", "country", "cause"]
             fail_on_first(lookups.failures(outcomes), "city without weather", details)
-        answers = outcomes.where(F.col("cause").isNull())
+        answers = lookups.answers(outcomes)
         self.landing.put(answers.withColumns({"load_no": load_no(), "put_id": F.col("request_id")}))
         self.lookups.replace(outcomes)
 

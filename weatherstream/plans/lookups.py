@@ -63,6 +63,12 @@ def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> Data
     )
 
 
+def answers(lookups: DataFrame) -> DataFrame:
+    """The lookups that got usable weather."""
+    answered = lookups.where(F.col("cause").isNull())
+    return answered.select("run_at", *CITY_KEY, "request_id", "object_key", "body_text")
+
+
 def failures(lookups: DataFrame) -> DataFrame:
     """The lookups that got no usable weather."""
     failed = lookups.where(F.col("cause").isNotNull())

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from weatherstream.errors import EmptyKeyList, fail_on_first
 from weatherstream.functions.evaluation import once
-from weatherstream.functions.json_text import is_empty_document, parse_value, string_field
+from weatherstream.functions.json_text import is_empty_document, is_value, string_field
+from weatherstream.functions.object_keys import object_key
 from weatherstream.operators.joins import spread_join
 from weatherstream.scratch import materialise
 from weatherstream.sources.tables import Layout, Table
@@ -27,10 +28,22 @@ def assess_objects(objects: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("city").isNotNull(), PUBLISHABLE)
         .when(is_empty_document(body), EMPTY)
-        .when(parse_value(body, "string").isNull(), "not_json")
+        .when(~is_value(body), "not_json")
         .otherwise("no_city")
     )
-    return objects.withColumn("city", once(string_field(body, "city"))).withColumn("verdict", verdict)
+    named = objects.withColumn("city", once(string_field(body, "city")))
+    return named.withColumn("verdict", verdict)
+
+
+def audit(objects: DataFrame) -> DataFrame:
+    """Each object's `verdict`, the key that its city and time call for, and whether it has it."""
+    observed_time = string_field(F.col("body_text"), "current", "time")
+    return (
+        assess_objects(objects)
+        .withColumn("expected_key", object_key(F.col("city"), observed_time))
+        .select("object_key", "put_id", "verdict", "expected_key")
+        .withColumn("misfiled", F.col("expected_key") != F.col("object_key"))
+    )
 
 
 def publish(

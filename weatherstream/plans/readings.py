@@ -77,8 +77,8 @@ def compact_days(spark: SparkSession, readings: Table, days: Sequence[date]) ->
     No consumer may write to those days meanwhile, or have an unfinished batch for them.
     """
     for day in days:
-        readings.partition(day).rewrite(
-            spark, lambda rows: rows.withColumn("load_id", F.lit("compacted"))
+        readings.rewrite_partition(
+            spark, day, lambda rows: rows.withColumn("load_id", F.lit("compacted"))
         )
 
 

@@ -18,12 +18,14 @@ from weatherstream.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (dashboards, cities, collection, topic, readings, weather, streams, predictions)
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: member
-        for module in (dashboards, cities, collection, topic, readings, weather, streams, predictions)
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -5,9 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from weatherstream.analytics import geography, quality
 from weatherstream.plans.cities import check_lines, load_new_cities, refresh_cities
 from weatherstream.queries.sandbox import sandbox
+from weatherstream.schemas import CITY_COLUMNS
+from weatherstream.sources.city_files import parse_lines
 from weatherstream.sources.dataset import Dataset
 
 
+def cities_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record of the city files with its typed columns, to preview a load."""
+    records = parse_lines(Dataset(spark, data_dir).city_lines())
+    return records.where("reason IS NULL").select("file_id", "line_no", *CITY_COLUMNS)
+
+
 def cities_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the new cities of the downloaded files to a copy of the cities table."""
     data, site = Dataset(spark, data_dir), sandbox(spark, "cities-ingest")

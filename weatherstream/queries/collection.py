@@ -18,6 +18,12 @@ from weatherstream.sources.landing import current_objects
 SECOND_LOAD_FROM = datetime(2025, 10, 26, 1)
 
 
+def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's own answer in every recorded run, before namesakes compete for a landing key."""
+    data = Dataset(spark, data_dir)
+    return lookups.answers(lookups.look_up(data.cities(), data.service(), data.runs()))
+
+
 def weather_fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every city in every recorded run, land the answers, and read the landing area."""
     data, collection = Dataset(spark, data_dir), sandbox(spark, "fetch").collection
@@ -37,6 +43,11 @@ def weather_lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.failures(lookups.look_up(data.cities(), data.service(), data.runs()))
 
 
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed object would be published, and lies under the key its content names."""
+    return publishing.audit(current_objects(Dataset(spark, data_dir).puts()))
+
+
 def landing_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current object of every entry in the recorded key lists."""
     puts, site = Dataset(spark, data_dir).puts(), sandbox(spark, "publish")
@@ -72,7 +83,7 @@ def city_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_put_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recorded puts to a landing area in two loads, and read back what it holds."""
-    puts, landing = Dataset(spark, data_dir).puts(), sandbox(spark, "landing").collection.landing
+    puts, landing = Dataset(spark, data_dir).puts(), sandbox(spark, "landing").landing
     early = F.col("put_at") < wall_clock(SECOND_LOAD_FROM)
     for load_no, part in enumerate([early, ~early], start=1):
         landing.put(puts.where(part).withColumn("load_no", F.lit(load_no)))

@@ -20,7 +20,8 @@ SECOND_INSTALMENT_FROM = datetime(2025, 10, 27)
 def readings_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the readings into a clean copy and a quarantine, and list the impossible values."""
     site = sandbox(spark, "range-check")
-    clean, quarantine = site.table(upkeep.CLEAN_READINGS), site.quarantine(upkeep.IMPOSSIBLE_READINGS)
+    clean = site.table(upkeep.CLEAN_READINGS)
+    quarantine = site.quarantine(upkeep.IMPOSSIBLE_READINGS)
     upkeep.split_impossible(Dataset(spark, data_dir).readings(), clean, quarantine)
     return upkeep.impossible_values(quarantine.read(spark))
 

@@ -8,4 +8,6 @@ FROM ${per_local_time}
 WINDOW series AS (PARTITION BY city ORDER BY event_time),
     last_hour AS (series RANGE INTERVAL '00:59:59.999999' PRECEDING),
     last_day AS (series RANGE INTERVAL '23:59:59.999999' PRECEDING),
-    three_hours_ago AS (series RANGE BETWEEN INTERVAL 3 HOUR PRECEDING AND INTERVAL 3 HOUR PRECEDING)
+    three_hours_ago AS (
+        series RANGE BETWEEN INTERVAL 3 HOUR PRECEDING AND INTERVAL 3 HOUR PRECEDING
+    )

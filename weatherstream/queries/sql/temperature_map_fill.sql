@@ -9,7 +9,8 @@ USING KEY (event_date, cell_y, cell_x) AS (
     SELECT event_date, cell_y, cell_x, avg(temperature), fill_round + 1
     FROM (
         SELECT * REPLACE (
-            (cell_y + move // 3 - 1)::INT AS cell_y, (cell_x + move % 3 + 1439)::INT % 1440 AS cell_x
+            (cell_y + move // 3 - 1)::INT AS cell_y,
+            (cell_x + move % 3 + 1439)::INT % 1440 AS cell_x
         )
         FROM (SELECT *, unnest(range(9)) AS move FROM filled WHERE fill_round < 6)
     ) ANTI JOIN recurring.filled USING (event_date, cell_y, cell_x)

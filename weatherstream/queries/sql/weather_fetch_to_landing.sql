@@ -1,4 +1,3 @@
-SELECT 'landing/' || city || '/' || file_name AS object_key, city, run_at, request_id,
-    regexp_replace(body_text, '\}\s*$', ',') || '"city":' || to_json(city) || '}' AS body_text
-FROM cities JOIN ${answers} USING (lat, lng)
+SELECT object_key, city, run_at, request_id, body_text
+FROM ${city_answers}
 QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY run_at DESC, request_id DESC) = 1

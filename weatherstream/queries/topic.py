@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.analytics import operations, sketches
+from weatherstream.operators.envelopes import storable_readings
 from weatherstream.queries.sandbox import sandbox
 from weatherstream.sources.dataset import Dataset
 from weatherstream.streaming.consumer import REJECTED_MESSAGES
 
 
+def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading of every storable message with its position, to trace a row to its source."""
+    return storable_readings(Dataset(spark, data_dir).messages().drop("msg_key"))
+
+
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that a strict consumer would fail on, with the reason."""
     quarantine = sandbox(spark, "topic-check").quarantine(REJECTED_MESSAGES)

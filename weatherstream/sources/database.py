@@ -27,6 +27,12 @@ _DERBY_REPLACE_ALL = (
 )
 _DERBY_DROPPED = "08006"
 
+# No log file in the working folder, and ids in ranges so that writers don't queue for them.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.language.sequence.preallocator": "100000",
+}
+
 
 @dataclass(frozen=True)
 class ReadingsDatabase:
@@ -132,8 +138,8 @@ def in_process_database(spark: SparkSession) -> Iterator[ReadingsDatabase]:
     """
     if not is_single_process(spark):
         raise RuntimeError("an in-process database needs a local session; configure a JDBC URL")
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _DERBY_PROPERTIES.items():
+        spark._jvm.java.lang.System.setProperty(name, value)
     address = f"jdbc:derby:memory:weather_{uuid.uuid4().hex}"
     database = ReadingsDatabase(f"{address};create=true")
     database.create(spark)

@@ -86,7 +86,7 @@ class Landing:
     def drop_replaced(self, spark: SparkSession, days: Sequence[date]) -> None:
         """Rewrite `days` with their current objects only, in few files."""
         for day in days:
-            self._table.partition(day).rewrite(spark, _newest)
+            self._table.rewrite_partition(spark, day, _newest)
 
 
 def _newest(versions: DataFrame) -> DataFrame:

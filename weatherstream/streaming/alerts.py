@@ -46,7 +46,8 @@ def band_changes(messages: DataFrame, alerts: Table, progress: Progress) -> Stre
     feed = ["partition_no", "city"]
     readings = (
         well_formed_readings(messages)
-        .withColumns({"utc_time": utc_time(), "new_band": temperature_band(F.col("temperature_2m"))})
+        .withColumn("utc_time", utc_time())
+        .withColumn("new_band", temperature_band(F.col("temperature_2m")))
         .where(F.col("utc_time") <= F.col("sent_at"))
         .select(*_LAST_ACCEPTED.columns)
         .dropna()

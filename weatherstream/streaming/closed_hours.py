@@ -3,7 +3,6 @@
 Messages must arrive in the order in which they were sent.
 """
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +51,8 @@ def close_hours(
     # Messages that aren't counted have no observation, but they still move the clock.
     observation = F.when(plausible & in_time, F.struct("city", "utc_hour", "utc_time"))
     version = F.struct(*SENDING_ORDER, "temperature_2m", "precipitation")
-    ends = files.stream_parquet(messages.sparkSession, _end_marks(progress), "sent_at timestamp_ntz")
+    spark = messages.sparkSession
+    ends = files.stream_parquet(spark, _end_marks(progress), "sent_at timestamp_ntz")
     last_versions = (
         decoded.select("sent_at", observation.alias("observation"), version.alias("version"))
         .unionByName(ends, allowMissingColumns=True)
@@ -79,8 +79,8 @@ def close_hours(
 
     too_late = decoded.where(plausible & ~in_time).select(*LATE_MESSAGES.columns)
     return (
-        start(last_versions, summarise, replace(progress, checkpoint=f"{progress.checkpoint}/hours")),
-        start(too_late, divert, replace(progress, checkpoint=f"{progress.checkpoint}/late")),
+        start(last_versions, summarise, progress.part("hours")),
+        start(too_late, divert, progress.part("late")),
     )
 
 

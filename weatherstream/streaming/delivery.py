@@ -82,12 +82,13 @@ def _matched(puts: DataFrame, messages: DataFrame, within_seconds: int) -> DataF
         [F.desc("time"), "sign"],
         from_here_on,
     )
+    in_time = F.col("next_sent") <= deadline
     per_moment = (
         walked.where(F.col("sign") != 0)
         .groupBy(*moment)
         .agg(
             F.coalesce(F.sum(F.col("sign") * F.col("later")), F.lit(0)).alias("messages"),
-            F.min(F.when(F.col("next_sent") <= deadline, F.col("next_sent"))).alias("first_sent_at"),
+            F.min(F.when(in_time, F.col("next_sent"))).alias("first_sent_at"),
         )
     )
     delay = ((F.col("first_sent_at") - F.col("at")) * 1000).cast("bigint")

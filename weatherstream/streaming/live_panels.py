@@ -4,6 +4,8 @@ Every well-formed message counts, repeated and late ones too, so results don't d
 order or the batches in which messages arrive.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,16 +106,17 @@ def hourly_chart(messages: DataFrame, chart: Table, progress: Progress) -> Strea
 def sliding_gauge(messages: DataFrame, gauge: Table, progress: Progress) -> StreamingQuery:
     """Keep the mean temperature of the hour up to every UTC quarter hour, with its range."""
     first_end = next_period_no(utc_time(), QUARTER_HOUR)
-    windows = (
+    last_end = first_end + (HOUR // QUARTER_HOUR - 1)
+    hours = (
         well_formed_readings(messages)
         .where(F.col("temperature_2m").isNotNull())
-        .withColumn("end_no", F.explode(F.sequence(first_end, first_end + HOUR // QUARTER_HOUR - 1)))
+        .withColumn("end_no", F.explode(F.sequence(first_end, last_end)))
         .groupBy("end_no")
         .agg(F.count("*").alias("readings"), F.avg("temperature_2m").alias("avg_temp"))
         .withColumn("window_end", period_start(F.col("end_no"), QUARTER_HOUR))
         .withColumn("band", temperature_band(F.round("avg_temp", 6)))
     )
-    return start(windows, lambda batch: gauge.upsert(batch.rows, ["window_end"]), progress, "update")
+    return start(hours, lambda batch: gauge.upsert(batch.rows, ["window_end"]), progress, "update")
 
 
 def conditions_pie(messages: DataFrame, pie: Table, progress: Progress) -> StreamingQuery:
@@ -168,9 +171,15 @@ def current_weather(messages: DataFrame, current: Table, progress: Progress) ->
 
 
 def country_weather(
-    messages: DataFrame, cities: DataFrame, countries: Table, progress: Progress
+    messages: DataFrame,
+    read_cities: Callable[[], DataFrame],
+    countries: Table,
+    progress: Progress,
 ) -> StreamingQuery:
-    """Keep hourly weather per country; readings that match no city get a null country."""
+    """Keep hourly weather per country; readings that match no city get a null country.
+
+    Cities are read anew for each batch, so loading more of them needs no restart.
+    """
     totals = dict.fromkeys(["readings", "wet_readings", "temp_sum", "temp_count"], plus)
     key = ["country", "hour_start"]
 
@@ -183,14 +192,13 @@ def country_weather(
         )
         with cached(per_site):
             increment = (
-                with_nearest_city(per_site, cities, ["hour_start"], "left")
+                with_nearest_city(per_site, read_cities(), ["hour_start"], "left")
                 .groupBy(*key)
                 .agg(*[F.sum(name).alias(name) for name in totals])
             )
             mean = {"avg_temp": F.try_divide("temp_sum", "temp_count")}
             add_totals(countries, increment, batch.load_id, key, totals, mean)
 
-    readings = well_formed_readings(messages).select(
-        *SITE, hour_start(F.col("event_time")).alias("hour_start"), "temperature_2m", "precipitation"
-    )
+    hour = hour_start(F.col("event_time")).alias("hour_start")
+    readings = well_formed_readings(messages).select(*SITE, hour, "temperature_2m", "precipitation")
     return start(readings, handle, progress)

@@ -57,7 +57,8 @@ def track_events(
         if not events.exists(batch.spark):
             events.replace(_events_of(new, max_pause))
             return
-        events.upsert(_revised(new, history, standing(events.read(batch.spark)), max_pause), _EVENT_KEY)
+        stored = standing(events.read(batch.spark))
+        events.upsert(_revised(new, history, stored, max_pause), _EVENT_KEY)
 
     return start(wet, handle, progress)
 

@@ -22,6 +22,10 @@ class Progress:
     checkpoint: str
     trigger_seconds: int | None = 10
 
+    def part(self, name: str) -> "Progress":
+        """The progress of one of a job's several queries."""
+        return Progress(f"{self.checkpoint}/{name}", self.trigger_seconds)
+
 
 # Starts a job that keeps one table current from a stream of messages.
 TopicJob = Callable[[DataFrame, Table, Progress], StreamingQuery]
@@ -49,7 +53,8 @@ class MicroBatch:
         """The rows that the previous batch saved with `carry_over`."""
         if self.number == 0:
             return state.no_rows(self.spark)
-        return self.spark.read.schema(ddl(state.columns)).parquet(self._slot(state, self.number - 1))
+        previous = self._slot(state, self.number - 1)
+        return self.spark.read.schema(ddl(state.columns)).parquet(previous)
 
     def carry_over(self, rows: DataFrame, state: Layout) -> DataFrame:
         """Save `rows` for the next batch, and return them as saved.
@@ -84,3 +89,14 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{progress.trigger_seconds} seconds")
     return writer.option("checkpointLocation", progress.checkpoint).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
