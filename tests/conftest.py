@@ -1,7 +1,8 @@
 """Fixtures for all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -47,9 +48,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+def limit_broadcasts(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Sets the session's broadcast threshold for the length of a test."""
+    before = spark.conf.get(joins.BROADCAST_SETTING)
+    yield partial(spark.conf.set, joins.BROADCAST_SETTING)
+    spark.conf.set(joins.BROADCAST_SETTING, before)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch, limit_broadcasts: Callable[[int], None]) -> None:
     """Lower the size limits, so that a few rows take the ways that are meant for very many."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    limit_broadcasts(-1)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 50)
     monkeypatch.setattr(two_way_fit, "DIRECT_PERIODS", 0)

@@ -2,9 +2,11 @@
 
 import json
 
-from tests.builders import NOON, envelope, frame, reading
+from tests.builders import NOON, envelope, frame, message, reading
+from tests.comparison import tuples
+from weatherstream.analytics.operations import schema_drift
 from weatherstream.operators.envelopes import decode
-from weatherstream.schemas import MEASURES, READING_COLUMNS
+from weatherstream.schemas import MEASURES, MESSAGE_COLUMNS, READING_COLUMNS
 
 
 def decoded(spark, *values):
@@ -55,3 +57,14 @@ def test_reasons(spark):
         b'{"city": "\xff"}': "not_json_object",
     }
     assert dict(zip(expected, [row["reason"] for row in decoded(spark, *expected)])) == expected
+
+
+def test_drift_takes_the_last_of_repeated_names_and_decodes_escapes(spark):
+    document = b'{"\\u0063ity": 1, "city": "0", "current": {"a": null, "a": [1], "0": {"b": 1}}}'
+    drift = schema_drift(frame(spark, MESSAGE_COLUMNS, [message(1, NOON, document)]))
+    assert tuples(drift.select("section", "field_name", "json_type", "declared")) == [
+        ("current", "0", "object", False),
+        ("current", "a", "array", False),
+        ("top", "city", "string", True),
+        ("top", "current", "object", True),
+    ]

@@ -52,10 +52,10 @@ def test_rankings_are_cut_before_the_shuffle(data, plan_of):
     assert "row_number(), 10, Partial" in plan_of(city_weather.daily_extremes(data.readings()))
 
 
-def test_a_lookup_is_broadcast_only_up_to_the_limit(data, plan_of, monkeypatch):
+def test_a_lookup_is_broadcast_only_up_to_the_limit(data, plan_of, limit_broadcasts):
     size = joins.measured_bytes(data.cities())
     for limit, strategy in ((size, "BroadcastHashJoin"), (size - 1, "SortMergeJoin")):
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        limit_broadcasts(limit)
         joined = joins.lookup_join(data.readings(), data.cities(), ["city"], ["id"])
         assert strategy in plan_of(joined)
 

@@ -46,7 +46,7 @@ def disagreements(
         .where(F.col("neighbours") >= min_neighbours)
         .where(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")) > tolerance)
     )
-    return lookup_join(readings.select("id", "city"), flagged, ["id"], ["id"])
+    return lookup_join(readings.select("id", "city"), flagged, ["id"], ["id"]).distinct()
 
 
 def estimate_missing_cities(

@@ -1,5 +1,6 @@
 """The whole chain as one job, from city files to the dashboard."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,22 @@ from weatherstream.plans.cities import load_new_cities
 from weatherstream.sources import files
 from weatherstream.sources.service import WeatherService
 
+_log = logging.getLogger(__name__)
+
 
 def run_chain(
-    site: Deployment, lines: DataFrame, service: WeatherService, runs: DataFrame, name: str
+    site: Deployment,
+    read_city_lines: Callable[[], DataFrame],
+    service: WeatherService,
+    runs: DataFrame,
+    name: str,
 ) -> list[str]:
     """Run all stages in order, each on what the one before wrote, and list those that ran.
 
     A finished stage leaves a mark under `name`. Calling again with that name after a stop
     continues with the first stage that has none.
     """
-    spark, collection = lines.sparkSession, site.collection
+    spark, collection = runs.sparkSession, site.collection
 
     def consume() -> None:
         consumer = site.consumer(site.topic.stream(spark), site.progress("readings"))
@@ -28,7 +35,7 @@ def run_chain(
 
     stages: dict[str, Callable[[], object]] = {
         "cities": lambda: load_new_cities(
-            lines, site.cities, site.rejected_lines, site.settings.strict
+            read_city_lines(), site.cities, site.rejected_lines, site.settings.strict
         ),
         "fetch": lambda: collection.fetch(site.cities.read(spark), service, runs),
         "publish": lambda: collection.publish_answered(runs),
@@ -39,6 +46,7 @@ def run_chain(
     for stage, run in stages.items():
         finished = site.settings.path(f"progress/chain/{name}/{stage}")
         if not files.exists(spark, finished):
+            _log.info("chain %s: starting stage %s", name, stage)
             run()
             files.write_note(spark, finished, str(utc_now()))
             ran.append(stage)

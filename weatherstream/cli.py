@@ -4,6 +4,7 @@ Locations and connections come from `WEATHERSTREAM_*` variables. A job that fail
 process with a non-zero status, and can be run again.
 """
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments` name, by default those of the process."""
     options = vars(_parser().parse_args(arguments))
     name, run = options.pop("command"), options.pop("run")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     run(build_session(f"weatherstream {name}"), Deployment(Settings.from_env()), **options)
 
 

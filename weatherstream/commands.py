@@ -148,7 +148,8 @@ def chain(spark: SparkSession, site: Deployment, run_at: Times, replay: str | No
     """Run everything from city files to dashboard, skipping stages that these runs finished."""
     times = _run_times(run_at)
     name = f"{times[0]:%Y-%m-%dT%H-%M}-{hashlib.sha256(str(times).encode()).hexdigest()[:8]}"
-    lines, service = read_lines(spark, site.city_files), _service(spark, site, times, replay)
+    lines = partial(read_lines, spark, site.city_files)
+    service = _service(spark, site, times, replay)
     stages = run_chain(site, lines, service, runs_at(spark, times), name)
     print("stages run:", ", ".join(stages) or "none")
 

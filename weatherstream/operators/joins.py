@@ -1,19 +1,21 @@
 """Equi-joins that hold up when one key owns a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SHARD = 50_000
 
 # Four shards per core leave room for stragglers without copying the other side too often.
 _SHARDS_PER_CORE = 4
 _ROW_OVERHEAD_BYTES = 16
+_BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def lookup_join(
@@ -25,9 +27,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts` to `lookup`: by broadcast if it measures small, else by `spread_join`.
 
-    `lookup` is read once more to measure it, so it should be stored, cached or materialised.
+    The limit is the session's broadcast threshold. `lookup` is read once more to measure it, so
+    it should be stored, cached or materialised.
     """
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
+    limit = _broadcast_limit(facts.sparkSession)
+    if limit >= 0 and measured_bytes(lookup) <= limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
     return spread_join(facts, lookup, keys, spread_by, how)
 
@@ -60,11 +64,7 @@ def spread_join(
 
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory `rows` take, counted from the data and not from statistics."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
-    for field in rows.schema:
-        if not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
 
 
 def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -75,3 +75,19 @@ def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     cores = facts.sparkSession.sparkContext.defaultParallelism
     per_shard = max(MIN_ROWS_PER_SHARD, total / (_SHARDS_PER_CORE * cores))
     return {key: math.ceil(rows / per_shard) for key, rows in candidates if rows > per_shard}
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _BYTES_PER_UNIT[unit]
+
+
+def _bytes_of(row: Column, schema: T.StructType) -> Column:
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema))
+    for field in schema:
+        if isinstance(field.dataType, T.StructType):
+            size += _bytes_of(row[field.name], field.dataType)
+        elif not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+            size += F.coalesce(F.octet_length(row[field.name].cast("string")), F.lit(0))
+    return size

@@ -69,7 +69,7 @@ def city_files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the city files and recorded calls, and chart its readings by hour."""
     data, site = Dataset(spark, data_dir), sandbox(spark, "chain")
     site.cities.append(data.cities())
-    run_chain(site, data.city_lines(), data.service(), data.runs(), "recorded")
+    run_chain(site, data.city_lines, data.service(), data.runs(), "recorded")
     return (
         site.readings.read(spark)
         .groupBy(hour_start(F.col("event_time")).alias("time"))

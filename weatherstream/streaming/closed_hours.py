@@ -35,13 +35,19 @@ _END_OF_TIME = datetime(9999, 12, 31)
 
 
 def close_hours(
-    messages: DataFrame, closed: Table, late: Table, progress: Progress, wait_seconds: int = HOUR
+    messages: DataFrame,
+    closed: Table,
+    late: Table,
+    progress: Progress,
+    wait_seconds: int = HOUR,
+    disorder_seconds: int = 600,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the summary and, beside it, the query that diverts messages that are too late.
 
     An hour takes messages until `wait_seconds` after its end. That is decided by each message's
     `sent_at`, not by the watermark, which trails the latest `sent_at` by at least the wait and
-    so only releases hours that nothing can join any more.
+    so only releases hours that nothing can join any more. It trails by `disorder_seconds` more,
+    for topic partitions that are read a little behind the others.
     """
     decoded = decode(messages).withColumn("utc_time", utc_time())
     decoded = decoded.withColumn("utc_hour", hour_start(F.col("utc_time")))
@@ -57,7 +63,7 @@ def close_hours(
         decoded.select("sent_at", observation.alias("observation"), version.alias("version"))
         .unionByName(ends, allowMissingColumns=True)
         .withColumn("clock", instant(F.coalesce("observation.utc_time", "sent_at")))
-        .withWatermark("clock", f"{wait_seconds} seconds")
+        .withWatermark("clock", f"{wait_seconds + disorder_seconds} seconds")
         .groupBy(F.window("clock", "1 hour"), "observation")
         .agg(F.max("version").alias("version"))
     )

@@ -1,5 +1,7 @@
 """What all streaming jobs share: saved progress, micro-batches and state between them."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from weatherstream.schemas import ddl
 from weatherstream.sources.tables import Layout, Table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -81,7 +85,10 @@ def start(
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query id lasts as long as the checkpoint, so a fresh start gets new load ids.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         handle(MicroBatch(rows, number, f"{query_id}-{number}", progress.checkpoint))
+        seconds = time.monotonic() - started
+        _log.info("batch %d of %s took %.1f s", number, progress.checkpoint, seconds)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     if progress.trigger_seconds is None:
