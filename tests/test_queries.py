@@ -14,6 +14,7 @@ QUERIES = all_queries()
 SIZE_DEPENDENT = [
     "city_agglomerations",
     "city_name_conflicts",
+    "landing_backfill",
     "landing_publish",
     "missing_city_estimates",
     "nearest_cities",

@@ -16,7 +16,7 @@ from weatherstream.sources.database import in_process_database
 from weatherstream.sources.dataset import Dataset
 from weatherstream.streaming import alerts, closed_hours, delivery, live_panels, rain_events
 from weatherstream.streaming.consumer import REJECTED_MESSAGES
-from weatherstream.streaming.runner import await_all
+from weatherstream.streaming.runner import Progress, await_all
 
 INSTALMENTS = 3
 
@@ -50,7 +50,9 @@ class Rig:
 
 
 def add_file(folder, rows):
-    pq.write_table(rows, f"{folder}/{len(list(Path(folder).iterdir()))}.parquet")
+    hidden_until_whole = Path(folder, "_incoming")
+    pq.write_table(rows, hidden_until_whole)
+    hidden_until_whole.rename(f"{folder}/{len(list(Path(folder).iterdir()))}.parquet")
 
 
 def in_order(rows, order=SENDING_ORDER, cuts=(0.3, 0.6)):
@@ -150,6 +152,27 @@ def test_deliveries_when_the_streams_overtake_each_other(spark, site, rig, log,
     assert_matches_sql(table.read(spark), "stream_landing_delivery", awkward_dir)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, site, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
+    rig = Rig(spark, site)
+    for offset in range(3):
+        rig.send(message(offset, NOON, reading("A", NOON)))
+    rig.consumer.append_to(site.readings).awaitTermination()
+    assert site.readings.read(spark).select("load_id").distinct().count() == 3
+
+
+def test_a_running_consumer_takes_up_new_messages(spark, site, rig):
+    progress = Progress(rig.progress.checkpoint, trigger_seconds=1)
+    query = site.consumer(rig.messages, progress).append_to(site.readings)
+    try:
+        for offset in (1, 2):
+            rig.send(message(offset, NOON, reading("A", NOON)))
+            query.processAllAvailable()
+            assert site.readings.read(spark).count() == offset
+    finally:
+        query.stop()
+
+
 def test_a_strict_consumer_fails_on_the_first_bad_message(spark, strict_site):
     rig = Rig(spark, strict_site)
     # The two broken values are made up.

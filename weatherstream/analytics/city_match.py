@@ -21,6 +21,9 @@ DETAILS = ("country", "admin_name", "population")
 # A site is compared with each of its namesakes up to this many; beyond, a spatial search runs.
 FEW_NAMESAKES = 32
 
+# Stands for both coordinates of any position that isn't valid, because null can't be joined on.
+_NOWHERE = 999.0
+
 
 def nearest_namesakes(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """For each site of `readings`, the details of the nearest city with exactly its name.
@@ -59,25 +62,29 @@ def match_readings(readings: DataFrame, cities: DataFrame) -> DataFrame:
     `only`: one city has the name. `nearest`: several have, and this is the closest. `ambiguous`:
     several have, and no distance can be taken. `unknown`: none has.
     """
+    position = [
+        F.when(valid_coordinates(), F.col(name)).otherwise(_NOWHERE).alias(name)
+        for name in ("latitude", "longitude")
+    ]
+    placed = readings.select("id", "city", *position)
+    matches = materialise(_match_sites(materialise(placed.select(*SITE).distinct()), cities))
+    kind = F.coalesce("match_kind", F.lit("unknown")).alias("match_kind")
+    return lookup_join(placed, matches, SITE, ["id"], "left").select("id", "city", kind, *DETAILS)
+
+
+def _match_sites(sites: DataFrame, cities: DataFrame) -> DataFrame:
+    """The `match_kind` and details of the sites whose name is listed."""
+    is_only = F.col("is_only")
     names = materialise(
         cities.groupBy("city").agg(
-            F.count("*").alias("candidates"), F.min(F.struct(*DETAILS)).alias("first")
+            (F.count("*") == 1).alias("is_only"), F.min(F.struct(*DETAILS)).alias("first")
         )
     )
-    shared = names.where(F.col("candidates") > 1).select("city")
-    contested = lookup_join(readings, shared, ["city"], ["id"], "left_semi")
-    details = F.struct(*DETAILS).alias("nearest")
-    nearest = nearest_namesakes(contested, cities).select(*SITE, details)
-
-    named = lookup_join(readings.select("id", *SITE), names, ["city"], ["id"], "left")
-    is_only = F.col("candidates") == 1
-    kind = (
-        F.when(F.col("candidates").isNull(), "unknown")
-        .when(is_only, "only")
-        .when(F.col("nearest").isNotNull(), "nearest")
-        .otherwise("ambiguous")
-    )
-    chosen = F.when(is_only, F.col("first")).otherwise(F.col("nearest"))
-    return lookup_join(named, nearest, SITE, ["id"], "left").select(
-        "id", "city", kind.alias("match_kind"), *[chosen[name].alias(name) for name in DETAILS]
+    nearest = nearest_namesakes(sites, cities).select(*SITE, F.struct(*DETAILS).alias("nearest"))
+    kind = F.when(is_only, "only").when(F.col("nearest").isNull(), "ambiguous").otherwise("nearest")
+    return (
+        lookup_join(sites, names, ["city"], SITE)
+        .join(nearest, list(SITE), "left")
+        .withColumn("chosen", F.when(is_only, F.col("first")).otherwise(F.col("nearest")))
+        .select(*SITE, kind.alias("match_kind"), "chosen.*")
     )

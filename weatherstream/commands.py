@@ -19,6 +19,7 @@ from weatherstream.analytics import (
     panels,
     quality,
     regions,
+    repeats,
     sketches,
     timelines,
 )
@@ -69,6 +70,8 @@ REPORTS = {
         quality.measure_profile,
         quality.coverage,
         quality.name_conflicts,
+        repeats.revisions,
+        repeats.chart_bias,
         upkeep.impossible_values,
         operations.lag_report,
         operations.schema_drift,

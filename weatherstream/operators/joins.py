@@ -4,13 +4,14 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SHARD = 50_000
+MAX_ROWS_PER_SHARD = 20_000_000
 
 # Four shards per core leave room for stragglers without copying the other side too often.
 _SHARDS_PER_CORE = 4
@@ -30,8 +31,7 @@ def lookup_join(
     The limit is the session's broadcast threshold. `lookup` is read once more to measure it, so
     it should be stored, cached or materialised.
     """
-    limit = _broadcast_limit(facts.sparkSession)
-    if limit >= 0 and measured_bytes(lookup) <= limit:
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return spread_join(facts, lookup, keys, spread_by, how)
 
@@ -62,6 +62,18 @@ def spread_join(
     return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those `rows`, one per key, whose key doesn't occur in `known`.
+
+    If the rows are few, `known` is only scanned for their keys and not shuffled. `rows` are read
+    several times, so they should be cached.
+    """
+    known, wanted = known.select(*keys), rows.select(*keys)
+    if _fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows.join(known.distinct(), list(keys), "left_anti")
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory `rows` take, counted from the data and not from statistics."""
     return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
@@ -73,14 +85,15 @@ def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     hashes = facts.select(F.xxhash64(*keys).alias("key"))
     total, candidates = hashes.agg(F.count("*"), frequent).first()
     cores = facts.sparkSession.sparkContext.defaultParallelism
-    per_shard = max(MIN_ROWS_PER_SHARD, total / (_SHARDS_PER_CORE * cores))
+    per_shard = min(max(total / (_SHARDS_PER_CORE * cores), MIN_ROWS_PER_SHARD), MAX_ROWS_PER_SHARD)
     return {key: math.ceil(rows / per_shard) for key, rows in candidates if rows > per_shard}
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get(BROADCAST_SETTING).strip().lower()
+def _fits_broadcast(rows: DataFrame) -> bool:
+    setting = rows.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTES_PER_UNIT[unit]
+    limit = int(number) * _BYTES_PER_UNIT[unit]
+    return limit >= 0 and measured_bytes(rows) <= limit
 
 
 def _bytes_of(row: Column, schema: T.StructType) -> Column:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weatherstream.analytics import panels
+from weatherstream.analytics import panels, repeats
 from weatherstream.plans import dashboard
 from weatherstream.queries.sandbox import sandbox
 from weatherstream.sources.dataset import Dataset
@@ -50,6 +50,11 @@ def temp_rain_per_utc_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.temp_rain_per_utc_hour(Dataset(spark, data_dir).readings())
 
 
+def dashboard_repeat_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly chart with and without repeated rows, to show how far they inflate it."""
+    return repeats.chart_bias(Dataset(spark, data_dir).readings())
+
+
 def current_city_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest weather of every listed city, and whether it is stale."""
     data = Dataset(spark, data_dir)

@@ -17,5 +17,9 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for a query."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """`text` with the shared subqueries filled in."""
     return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{statement('shared/' + part[1])})", text)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherstream.analytics import quality, sketches
+from weatherstream.analytics import quality, repeats, sketches
 from weatherstream.functions.clock import wall_clock
 from weatherstream.plans import archives, hourly_rollup
 from weatherstream.plans import readings as upkeep
@@ -33,6 +33,11 @@ def readings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.read(spark)
 
 
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations stored with differing values, which removing repeats would hide."""
+    return repeats.revisions(Dataset(spark, data_dir).readings())
+
+
 def readings_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading on UTC and in metric units."""
     return quality.normalised(Dataset(spark, data_dir).readings())

@@ -51,16 +51,19 @@ class Dataset:
         return _on_all_cores(self._read("landing_puts"), "put_id")
 
     def put_stream(self) -> DataFrame:
-        """The writes to the landing area, as a stream."""
-        return self._stream("landing_puts", "put_id")
+        """The writes to the landing area, as a stream that keeps their order."""
+        return self._stream("landing_puts", ["put_id"], keep_order=True)
 
     def messages(self) -> DataFrame:
         """The topic's log."""
         return _on_all_cores(self._read("topic_messages"), "partition_no", "offset_no")
 
-    def message_stream(self) -> DataFrame:
-        """The topic's log, as a stream."""
-        return self._stream("topic_messages", "partition_no", "offset_no")
+    def message_stream(self, keep_order: bool = False) -> DataFrame:
+        """The topic's log, as a stream.
+
+        Recorded files can hold their rows in any order, so `keep_order` means a single batch.
+        """
+        return self._stream("topic_messages", ["partition_no", "offset_no"], keep_order)
 
     def readings(self) -> DataFrame:
         """The stored readings, with their ids."""
@@ -72,8 +75,9 @@ class Dataset:
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
 
-    def _stream(self, table: str, *row_key: str) -> DataFrame:
-        stream = files.stream_parquet(self.spark, self._location(table), schemas.ddl(TABLES[table]))
+    def _stream(self, table: str, row_key: Sequence[str], keep_order: bool) -> DataFrame:
+        location, schema = self._location(table), schemas.ddl(TABLES[table])
+        stream = files.stream_parquet(self.spark, location, schema, all_at_once=keep_order)
         return _dealt_out(stream, row_key) if _leaves_cores_idle(self._read(table)) else stream
 
 

@@ -5,6 +5,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -44,17 +46,21 @@ def read_note(spark: SparkSession, location: str) -> str | None:
 
 
 def stream_parquet(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, location: str, schema: str, all_at_once: bool = False
 ) -> DataFrame:
-    """Read a growing folder of Parquet files, or a single file, as a stream, oldest first."""
+    """Read a growing folder of Parquet files, or a single file, as a stream, oldest first.
+
+    A backlog comes in batches of a size that suits the cluster, unless `all_at_once` is set.
+    """
     make_folder(spark, location)
     system, path = _resolve(spark, location)
     if system.getFileStatus(path).isFile():
         # The file source takes folders and patterns only.
         location = f"{path.getParent().toString()}/{{{path.getName()}}}"
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not all_at_once:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return reader.parquet(location)
 
 

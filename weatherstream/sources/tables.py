@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherstream.operators.joins import without_known
 from weatherstream.schemas import Columns, ddl
 from weatherstream.scratch import cached
 from weatherstream.sources import files
@@ -145,8 +146,7 @@ class Table:
             self.append(rows)
             return
         with cached(rows):
-            stored_keys = self.read_around(rows).select(*keys).distinct()
-            self.append(rows.join(stored_keys, list(keys), "left_anti"))
+            self.append(without_known(rows, self.read_around(rows), keys))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows`, replacing stored rows with the same key; null is a key like any other."""

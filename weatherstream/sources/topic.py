@@ -91,7 +91,6 @@ class FolderTopic:
 
     location: str
     partitions: int = 12
-    files_per_batch: int | None = None
 
     def publish(self, records: DataFrame) -> None:
         """Append `records` under offsets that are higher than all earlier ones."""
@@ -122,9 +121,8 @@ class FolderTopic:
         return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.location)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages so far and all later ones, file by file."""
-        schema = ddl(MESSAGE_COLUMNS)
-        return files.stream_parquet(spark, self.location, schema, self.files_per_batch)
+        """The messages so far and all later ones, oldest file first."""
+        return files.stream_parquet(spark, self.location, ddl(MESSAGE_COLUMNS))
 
 
 def _utc_wall_clock(moment: Column) -> Column:

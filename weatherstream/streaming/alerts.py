@@ -35,6 +35,7 @@ _LAST_SEEN = Layout(
     "last_seen", {"msg_key": "binary", "last_seen": "timestamp_ntz", "silent": "boolean"}
 )
 _OFFSET_BLOCK_BITS = 16
+_BEFORE_ALL = -(2**63)
 
 
 def band_changes(messages: DataFrame, alerts: Table, progress: Progress) -> StreamingQuery:
@@ -54,7 +55,8 @@ def band_changes(messages: DataFrame, alerts: Table, progress: Progress) -> Stre
     )
 
     def handle(batch: MicroBatch) -> None:
-        known = batch.rows.unionByName(batch.carried_over(_LAST_ACCEPTED))
+        before = batch.carried_over(_LAST_ACCEPTED).withColumn("offset_no", F.lit(_BEFORE_ALL))
+        known = batch.rows.unionByName(before)
         with cached(keep_first(known, [*feed, "utc_time"], ["offset_no"])) as first_copies:
             block = F.shiftright("offset_no", _OFFSET_BLOCK_BITS)
             latest_before = {"before": (F.max, F.struct("utc_time", "new_band"))}

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weatherstream.errors import fail_on_first
 from weatherstream.operators.dedupe import keep_first
 from weatherstream.operators.envelopes import decode, is_observation, is_storable
+from weatherstream.operators.joins import without_known
 from weatherstream.schemas import (
     MESSAGE_COLUMNS,
     MESSAGE_POSITION,
@@ -58,13 +59,12 @@ class Consumer:
 
         def store(batch: MicroBatch, rows: DataFrame) -> None:
             observations = rows.where(is_observation())
-            seen = readings.read_around(observations).where(F.col("load_id") != batch.load_id)
-            if remember is not None:
-                first_sent = rows.agg(F.min("sent_at")).scalar()
-                seen = seen.where(F.col("sent_at") >= first_sent - F.lit(remember))
-            seen_keys = seen.select(*OBSERVATION_KEY).distinct()
-            firsts = keep_first(observations, OBSERVATION_KEY, SENDING_ORDER)
-            batch.append_once(firsts.join(seen_keys, list(OBSERVATION_KEY), "left_anti"), readings)
+            with cached(keep_first(observations, OBSERVATION_KEY, SENDING_ORDER)) as firsts:
+                seen = readings.read_around(firsts).where(F.col("load_id") != batch.load_id)
+                if remember is not None:
+                    first_sent = rows.agg(F.min("sent_at")).scalar()
+                    seen = seen.where(F.col("sent_at") >= first_sent - F.lit(remember))
+                batch.append_once(without_known(firsts, seen, OBSERVATION_KEY), readings)
 
         readings.create(self.messages.sparkSession)
         return self._start(store)
