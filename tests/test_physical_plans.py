@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -64,3 +65,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, data):
     lineage = scratch.materialise(data.cities()).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
     assert scratch.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

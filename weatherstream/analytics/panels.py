@@ -119,13 +119,16 @@ def conditions_history(readings: DataFrame) -> DataFrame:
     time = F.col("event_time")
     counts = (
         readings.where(time.isNotNull())
-        .groupBy("event_time", condition_label().alias("condition_label"))
+        .groupBy(
+            clock.next_period_no(time, HOUR).alias("first_pie"),
+            (clock.period_no(time, HOUR) + PIE_HOURS).alias("last_pie"),
+            condition_label().alias("condition_label"),
+        )
         .agg(F.count("*").alias("readings"))
     )
-    pies = F.sequence(clock.next_period_no(time, HOUR), clock.period_no(time, HOUR) + PIE_HOURS)
     whole_pie = F.sum("readings").over(Window.partitionBy("as_of"))
     return (
-        counts.withColumn("hour_no", F.explode(pies))
+        counts.withColumn("hour_no", F.explode(F.sequence("first_pie", "last_pie")))
         .groupBy(clock.period_start(F.col("hour_no"), HOUR).alias("as_of"), "condition_label")
         .agg(F.sum("readings").alias("readings"))
         .withColumn("share", F.col("readings") / whole_pie)

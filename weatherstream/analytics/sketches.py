@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.operators import bloom
 from weatherstream.operators.envelopes import is_observation, well_formed_readings
+from weatherstream.operators.frequent import frequent_items
 from weatherstream.schemas import OBSERVATION_KEY
 from weatherstream.scratch import materialise
 from weatherstream.sources.tables import Layout
@@ -94,16 +95,12 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with 40 / `share` counters overcounts by less than a tenth of
     `share`, so cutting at three quarters of it keeps both promises.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    keyed = messages.where(F.col("msg_key").isNotNull())
     return (
-        messages.where(F.col("msg_key").isNotNull())
-        .agg(
-            F.expr(f"approx_top_k(hex(msg_key), {reported}, {tracked})").alias("frequent"),
-            F.count("*").alias("total_messages"),
-        )
-        .select(F.inline("frequent"), "total_messages")
-        .where(F.col("count") >= 0.75 * share * F.col("total_messages"))
-        .selectExpr("unhex(item) AS msg_key", "count AS messages", "total_messages")
+        frequent_items(keyed, F.hex("msg_key"), math.ceil(2 / share), math.ceil(40 / share))
+        .select(F.inline("frequent"), "total")
+        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        .selectExpr("unhex(item) AS msg_key", "count AS messages", "total AS total_messages")
     )
 
 

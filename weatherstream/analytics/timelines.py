@@ -1,5 +1,7 @@
 """Each city's readings as a series in time: gaps, spells, trailing figures and resampling."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def trailing_weather(readings: DataFrame) -> DataFrame:
     later_in_day = two_days.orderBy((F.col("micros") % _DAY_MICROS).desc(), "days_back")
     later_in_day = later_in_day.rowsBetween(Window.unboundedPreceding, 0)
 
-    def halves(aggregate, column: str) -> tuple[Column, Column]:
+    def halves(aggregate: Callable[[Column], Column], column: str) -> tuple[Column, Column]:
         today, yesterday = (F.when(F.col("days_back") == back, F.col(column)) for back in (0, 1))
         return aggregate(today).over(so_far), aggregate(yesterday).over(later_in_day)
 

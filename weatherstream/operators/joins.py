@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherstream.operators.frequent import frequent_items
+
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SHARD = 50_000
@@ -81,9 +83,8 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Shards by key hash, for the keys that have more rows than one task should get."""
-    frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    hashes = facts.select(F.xxhash64(*keys).alias("key"))
-    total, candidates = hashes.agg(F.count("*"), frequent).first()
+    sketched = frequent_items(facts, F.xxhash64(*keys), MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
+    total, candidates = sketched.first() or (0, [])
     cores = facts.sparkSession.sparkContext.defaultParallelism
     per_shard = min(max(total / (_SHARDS_PER_CORE * cores), MIN_ROWS_PER_SHARD), MAX_ROWS_PER_SHARD)
     return {key: math.ceil(rows / per_shard) for key, rows in candidates if rows > per_shard}

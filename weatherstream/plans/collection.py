@@ -45,7 +45,7 @@ class Collection:
     """
 
     landing: Landing
-    lookups: Table
+    lookup_log: Table
     topic: Topic
     quarantine: Table
     strict: bool = False
@@ -58,11 +58,11 @@ class Collection:
             fail_on_first(lookups.failures(outcomes), "city without weather", details)
         answers = lookups.answers(outcomes)
         self.landing.put(answers.withColumns({"load_no": load_no(), "put_id": F.col("request_id")}))
-        self.lookups.replace(outcomes)
+        self.lookup_log.replace(outcomes)
 
     def key_list(self, runs: DataFrame) -> DataFrame:
         """The keys that `runs` landed, one entry per answered city."""
-        answered = self.lookups.read_around(runs).where(F.col("object_key").isNotNull())
+        answered = self.lookup_log.read_around(runs).where(F.col("object_key").isNotNull())
         return answered.select("run_at", "country", "object_key", load_no().alias("load_no"))
 
     def publish(self, runs: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class Collection:
         return report.withColumnRenamed("count", "messages_published").fillna(0)
 
     def _lookup_totals(self, runs: DataFrame) -> DataFrame:
-        outcomes = self.lookups.read_around(runs)
+        outcomes = self.lookup_log.read_around(runs)
         failed = F.col("object_key").isNull()
         return (
             outcomes.groupBy("run_at", "object_key")
