@@ -12,9 +12,12 @@ from tests.comparison import tuples
 from tests.faults import Stop, stopping_once
 from weatherstream import commands
 from weatherstream.cli import main, utc_moment
+from weatherstream.errors import NoModel
 from weatherstream.plans import archives, dashboard
+from weatherstream.plans.readings import import_readings
 from weatherstream.schemas import CALL_COLUMNS
 from weatherstream.settings import Settings
+from weatherstream.sources.dataset import Dataset
 from weatherstream.streaming import live_panels
 from weatherstream.streaming.consumer import Consumer
 
@@ -98,6 +101,17 @@ def test_the_chain_continues_where_it_stopped(spark, site, replay, capsys):
     assert site.readings.read(spark).count() == 2
 
 
+def test_a_model_is_trained_before_it_predicts(spark, site, replay, data_root, tmp_path):
+    as_of, output = ["--as-of", "2025-10-26T11:00"], str(tmp_path / "forecast")
+    for command in ("train", "predict"):
+        with pytest.raises(NoModel):
+            main([command, "temperature", *as_of])
+    import_readings(Dataset(spark, data_root / "sf0.001").readings(), site.readings)
+    main(["train", "temperature", *as_of])
+    main(["predict", "temperature", *as_of, "--output", output])
+    assert spark.read.parquet(output).where("predicted_temp <> temperature_2m").count() > 0
+
+
 def test_a_query_on_recorded_data(spark, data_root, capsys):
     main(["query", "conditions_last_day", str(data_root / "sf0.001")])
     assert "Partly Cloudy" in capsys.readouterr().out

@@ -58,24 +58,13 @@ def test_weather_types_are_compact(spark, data_dir):
     assert distances[np.arange(len(rows)), rows.cluster_no].sum() <= 0.7 * (points**2).sum()
 
 
-@pytest.mark.parametrize(
-    ("history", "train", "predict"),
-    [
-        (
-            next_hour.temperature_history,
-            next_hour.train_temperature,
-            next_hour.forecast_temperature,
-        ),
-        (next_hour.rain_history, next_hour.train_rain, next_hour.nowcast_rain),
-    ],
-)
-def test_later_readings_change_no_prediction(stored, tmp_path, history, train, predict):
+@pytest.mark.parametrize("name", next_hour.FORECASTERS)
+def test_later_readings_change_no_prediction(stored, tmp_path, name):
     now, model = wall_clock(CUT_OFF + timedelta(hours=6)), str(tmp_path / "model")
-    everything, so_far = history(stored), history(stored.where(utc_time() <= now))
-    train(everything, CUT_OFF, model)
-    outcomes = ["actual_temp", "wet_next"]
-    with_hindsight = predict(everything, CUT_OFF, model).where(F.col("utc_time") <= now)
-    assert_same(with_hindsight.drop(*outcomes), predict(so_far, CUT_OFF, model).drop(*outcomes))
+    forecaster, outcomes = next_hour.FORECASTERS[name], ["actual_temp", "wet_next"]
+    with_hindsight = forecaster.backtest(stored, CUT_OFF, model).where(F.col("utc_time") <= now)
+    at_the_time = forecaster.predict_from(stored.where(utc_time() <= now), CUT_OFF, model)
+    assert_same(with_hindsight.drop(*outcomes), at_the_time.drop(*outcomes))
 
 
 def test_the_weather_code_changes_no_prediction(stored, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs give the result of plain SQL however they are batched, stopped and repeated."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, arrow_table, at, message, reading
-from tests.comparison import assert_matches_sql, tuples
+from tests.comparison import assert_matches_sql, assert_same, tuples
+from weatherstream.plans.hourly_rollup import HOURLY_ROLLUP, add_messages
+from weatherstream.plans.readings import KEYED_READINGS, merge_messages
 from weatherstream.schemas import MESSAGE_COLUMNS, PUT_COLUMNS, READING_COLUMNS, SENDING_ORDER, ddl
 from weatherstream.sources import files
 from weatherstream.sources.database import in_process_database
 from weatherstream.sources.dataset import Dataset
-from weatherstream.streaming import alerts, closed_hours, delivery, live_panels, rain_events
+from weatherstream.streaming import alerts, closed_hours, delivery, live_panels, merges, rain_events
 from weatherstream.streaming.consumer import REJECTED_MESSAGES
 from weatherstream.streaming.runner import Progress, await_all
 
@@ -111,6 +114,20 @@ def test_consumers(spark, site, rig, log, awkward_dir, name, method):
     assert rejected.count() == rejected.distinct().count() > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "layout", "merge_at_once"),
+    [
+        (merges.hourly_rollup, HOURLY_ROLLUP, partial(add_messages, increment_id="all")),
+        (merges.keyed_readings, KEYED_READINGS, merge_messages),
+    ],
+)
+def test_merging_batch_by_batch(spark, site, rig, log, tmp_path, job, layout, merge_at_once):
+    table, expected = site.table(layout), layout.under(str(tmp_path))
+    rig.run_with_mishaps(in_order(log), lambda: [job(rig.messages, table, rig.progress)])
+    merge_at_once(site.topic.read(spark), expected)
+    assert_same(table.read(spark).drop("increments"), expected.read(spark).drop("increments"))
+
+
 def test_country_weather(spark, site, rig, log, awkward_dir):
     cities, table = Dataset(spark, awkward_dir).cities, site.table(live_panels.COUNTRY_WEATHER)
     rig.run_with_mishaps(

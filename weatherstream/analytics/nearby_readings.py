@@ -68,6 +68,8 @@ def estimate_missing_cities(
         cities.where(geo.valid_coordinates("lat", "lng"))
         .select(*CITY_KEY, "lat", "lng", *_patch(centre, radius_m))
         .select(*CITY_KEY, "lat", "lng", _own_area())
+        # Each city becomes a row per hour, so even a table of one split needs all cores.
+        .repartition(cities.sparkSession.sparkContext.defaultParallelism, *CITY_KEY)
     )
     reported = usable.select("city", utc_time().alias("utc_time")).distinct()
     missing = materialise(

@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 
 from weatherstream import commands
 from weatherstream.deployment import Deployment
+from weatherstream.models.next_hour import FORECASTERS
 from weatherstream.queries.catalogue import all_queries
 from weatherstream.session import build_session
 from weatherstream.settings import Settings
@@ -54,6 +55,7 @@ def _parser() -> ArgumentParser:
     database = option("--from-database", "read the relational table", action="store_true")
     output = option("--output", "a new Parquet folder; without it the first rows are printed")
     refresh = option("--refresh", "also apply corrections to stored cities", action="store_true")
+    model = option("model", "what is predicted", choices=FORECASTERS)
     sink = option("--into", "where readings go", choices=commands.SINKS, default="table")
 
     command(commands.load_cities, refresh)
@@ -65,6 +67,8 @@ def _parser() -> ArgumentParser:
     command(commands.chain, runs, replay)
     command(commands.live, drain).add_argument("job", choices=commands.LIVE_JOBS)
     command(commands.report, as_of, database, output).add_argument("name", choices=commands.REPORTS)
+    command(commands.train, model, as_of)
+    command(commands.predict, model, as_of, output)
     command(commands.backfill, days)
     command(commands.compact, days)
     command(commands.archive, days)

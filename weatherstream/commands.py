@@ -2,6 +2,7 @@
 
 import hashlib
 import inspect
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -25,17 +26,21 @@ from weatherstream.analytics import (
 )
 from weatherstream.chain import run_chain
 from weatherstream.deployment import Deployment
+from weatherstream.errors import NoModel
 from weatherstream.functions.clock import this_quarter_hour, wall_clock
+from weatherstream.models.next_hour import FORECASTERS
 from weatherstream.plans import archives
 from weatherstream.plans import readings as upkeep
 from weatherstream.plans.cities import load_new_cities, refresh_cities
 from weatherstream.plans.dashboard import refresh as refresh_panels
+from weatherstream.plans.hourly_rollup import HOURLY_ROLLUP
 from weatherstream.plans.lookups import runs_at
 from weatherstream.queries.catalogue import all_queries
+from weatherstream.sources import files
 from weatherstream.sources.city_files import read_lines
 from weatherstream.sources.landing import read_object_files
 from weatherstream.sources.service import RecordedService, WeatherService
-from weatherstream.streaming import alerts, closed_hours, live_panels, rain_events
+from weatherstream.streaming import alerts, closed_hours, live_panels, merges, rain_events
 from weatherstream.streaming.runner import await_all
 
 Times = Sequence[datetime] | None
@@ -51,6 +56,8 @@ _TOPIC_JOBS = {
     "rain_events": (rain_events.track_events, rain_events.RAIN_EVENTS),
     "band_changes": (alerts.band_changes, alerts.BAND_CHANGES),
     "silences": (alerts.silent_keys, alerts.SILENCES),
+    "hourly_rollup": (merges.hourly_rollup, HOURLY_ROLLUP),
+    "keyed_readings": (merges.keyed_readings, upkeep.KEYED_READINGS),
 }
 LIVE_JOBS = (*_TOPIC_JOBS, "country_weather", "closed_hours")
 
@@ -73,6 +80,7 @@ REPORTS = {
         repeats.revisions,
         repeats.chart_bias,
         upkeep.impossible_values,
+        upkeep.without_repeats,
         operations.lag_report,
         operations.schema_drift,
         sketches.hot_keys,
@@ -190,6 +198,29 @@ def report(
     _deliver(REPORTS[name](**{parameter: inputs[parameter]() for parameter in wanted}), output)
 
 
+def train(spark: SparkSession, site: Deployment, model: str, as_of: datetime | None) -> None:
+    """Learn a next-hour model from the stored readings, and make it the current one."""
+    forecaster, folder = FORECASTERS[model], site.models(model)
+    history = forecaster.history(_readings(spark, site))
+    version = uuid.uuid4().hex
+    forecaster.train(history, as_of or this_quarter_hour(), f"{folder}/{version}")
+    if not files.exists(spark, f"{folder}/{version}"):
+        raise NoModel(f"there are no readings to learn the {model} model from")
+    files.write_note(spark, f"{folder}/current", version)
+
+
+def predict(
+    spark: SparkSession, site: Deployment, model: str, as_of: datetime | None, output: str | None
+) -> None:
+    """Predict an hour ahead for the readings of this quarter hour, with the current model."""
+    folder, start = site.models(model), as_of or this_quarter_hour()
+    version = files.read_note(spark, f"{folder}/current")
+    if not version:
+        raise NoModel(f"the {model} model has not been trained")
+    readings = _readings(spark, site)
+    _deliver(FORECASTERS[model].predict_from(readings, start, f"{folder}/{version}"), output)
+
+
 def backfill(spark: SparkSession, site: Deployment, days: Sequence[date]) -> None:
     """Store the readings that were landed but never came through the topic."""
     quarantine = site.quarantine(upkeep.UNUSABLE_OBJECTS)
@@ -233,7 +264,7 @@ def _service(
     return RecordedService(spark.read.parquet(replay).where(of_these_runs))
 
 
-def _readings(spark: SparkSession, site: Deployment, from_database: bool) -> DataFrame:
+def _readings(spark: SparkSession, site: Deployment, from_database: bool = False) -> DataFrame:
     if from_database:
         return site.database.read(spark)
     return upkeep.with_ids(site.readings.read(spark))

@@ -106,6 +106,10 @@ class Deployment:
         """A table of input that was set aside."""
         return layout.under(self.settings.path("quarantine"))
 
+    def models(self, name: str) -> str:
+        """The folder of a model's saved versions."""
+        return self.settings.path(f"models/{name}")
+
     def progress(self, job: str, continuous: bool = False) -> Progress:
         """The saved progress of a streaming job, which either keeps running or drains the topic."""
         trigger_seconds = self.settings.trigger_seconds if continuous else None

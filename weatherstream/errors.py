@@ -14,6 +14,10 @@ class EmptyKeyList(ValueError):
     """Publishing was asked for, but no landed object was named."""
 
 
+class NoModel(LookupError):
+    """A model is needed that has not been, or could not be, trained."""
+
+
 def fail_on_first(rejects: DataFrame, what: str, details: Sequence[str]) -> None:
     """Raise `RejectedInput` for the first of `rejects` in the order of `details`, if any."""
     as_text = [F.col(name).cast("string") for name in details]

@@ -5,6 +5,8 @@ look backward only. Without a saved model they predict that the weather stays as
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,6 +26,9 @@ from weatherstream.sources import files
 # Larger changes within an hour are sensor spikes, in °C.
 _LARGEST_CHANGE = 5
 
+# Features look back a day, and a local clock is less than a day behind UTC.
+_LOOK_BACK = timedelta(days=2)
+
 
 def temperature_history(readings: DataFrame) -> DataFrame:
     """Trusted temperatures with their recent past, yesterday's course and the `actual_temp`."""
@@ -93,6 +98,32 @@ def nowcast_rain(history: DataFrame, start: datetime, location: str) -> DataFram
     return rows.select("city", "utc_time", "wet_next", chance.alias("probability"))
 
 
+@dataclass(frozen=True)
+class Forecaster:
+    """The steps of one model: gather its history, train and save it, predict from it."""
+
+    history: Callable[[DataFrame], DataFrame]
+    train: Callable[[DataFrame, datetime, str], None]
+    predict: Callable[[DataFrame, datetime, str], DataFrame]
+
+    def backtest(self, readings: DataFrame, cut_off: datetime, location: str) -> DataFrame:
+        """Train on the time before `cut_off`, and predict the rest from the saved model."""
+        history = self.history(readings)
+        self.train(history, cut_off, location)
+        return self.predict(history, cut_off, location)
+
+    def predict_from(self, readings: DataFrame, start: datetime, location: str) -> DataFrame:
+        """Predict from `start` on, reading only as far back as the features look."""
+        recent = readings.where(F.col("event_time") >= wall_clock(start - _LOOK_BACK))
+        return self.predict(self.history(recent), start, location)
+
+
+FORECASTERS = {
+    "temperature": Forecaster(temperature_history, train_temperature, forecast_temperature),
+    "rain": Forecaster(rain_history, train_rain, nowcast_rain),
+}
+
+
 def _known_before(cut_off: datetime) -> Column:
     return F.col("utc_time") < wall_clock(cut_off - timedelta(seconds=HOUR))
 

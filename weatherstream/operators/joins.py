@@ -12,7 +12,7 @@ from weatherstream.operators.frequent import frequent_items
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MAX_HOT_KEYS = 1_000
-MIN_ROWS_PER_SHARD = 50_000
+MIN_ROWS_PER_SHARD = 5_000
 MAX_ROWS_PER_SHARD = 20_000_000
 
 # Four shards per core leave room for stragglers without copying the other side too often.

@@ -19,6 +19,7 @@ READINGS_ARCHIVE = Layout(
     {**STORED_READING_COLUMNS, "event_date": "date"},
     [by_day("event_time", "event_date")],
     READING_LIMITS,
+    lanes=4,
 )
 
 

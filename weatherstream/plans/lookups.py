@@ -11,7 +11,6 @@ from weatherstream.functions.evaluation import once
 from weatherstream.functions.json_text import set_field, string_field
 from weatherstream.functions.object_keys import object_key
 from weatherstream.operators.joins import lookup_join, spread_join
-from weatherstream.operators.running import with_row_numbers
 from weatherstream.schemas import CITY_KEY
 from weatherstream.scratch import materialise
 from weatherstream.sources.service import HTTP_OK, REQUEST_KEY, WeatherService
@@ -26,13 +25,14 @@ def runs_at(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
 def plan_requests(cities: DataFrame, runs: DataFrame) -> DataFrame:
     """The work list: one request for every city in each of the distinct `runs`.
 
-    Each city is given the run numbers, and looks up their times.
+    The runs are hashed to as many slots as there are runs, and each city looks in every slot.
     """
-    day = F.col("run_at").cast("date")
-    numbered = materialise(with_row_numbers(runs, [], day, ["run_at"], "run_no"))
-    run_numbers = F.sequence(F.lit(1), F.lit(max(numbered.count(), 1)).cast("bigint"))
-    wanted = cities.select(*CITY_KEY, "lat", "lng", F.explode(run_numbers).alias("run_no"))
-    return lookup_join(wanted, numbered, ["run_no"], CITY_KEY).drop("run_no")
+    runs = materialise(runs)
+    slots = F.lit(max(runs.count(), 1))
+    slotted = runs.withColumn("slot", F.pmod(F.hash("run_at"), slots))
+    every_slot = F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")
+    wanted = cities.select(*CITY_KEY, "lat", "lng", every_slot)
+    return lookup_join(wanted, slotted, ["slot"], CITY_KEY).drop("slot")
 
 
 def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ READINGS = Layout(
     [by_day("event_time", "event_date"), BY_LOAD],
     packed=False,
 )
-KEYED_READINGS = Layout("keyed_readings", READING_COLUMNS, [by_day("event_time")])
+KEYED_READINGS = Layout("keyed_readings", READING_COLUMNS, [by_day("event_time")], lanes=4)
 UNIQUE_READINGS = Layout(
     "unique_readings", {**STORED_READING_COLUMNS, "copies": "bigint"}, packed=False
 )

@@ -15,18 +15,14 @@ CUT_OFF = datetime(2025, 10, 25)
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature one hour ahead, beside what it turned out to be."""
-    history = next_hour.temperature_history(Dataset(spark, data_dir).readings())
-    model = scratch_folder(spark, "temperature-model")
-    next_hour.train_temperature(history, CUT_OFF, model)
-    return next_hour.forecast_temperature(history, CUT_OFF, model)
+    readings, model = Dataset(spark, data_dir).readings(), scratch_folder(spark, "forecast-model")
+    return next_hour.FORECASTERS["temperature"].backtest(readings, CUT_OFF, model)
 
 
 def rain_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's chance of precipitation one hour ahead, beside whether it came."""
-    history = next_hour.rain_history(Dataset(spark, data_dir).readings())
-    model = scratch_folder(spark, "rain-model")
-    next_hour.train_rain(history, CUT_OFF, model)
-    return next_hour.nowcast_rain(history, CUT_OFF, model)
+    readings, model = Dataset(spark, data_dir).readings(), scratch_folder(spark, "rain-model")
+    return next_hour.FORECASTERS["rain"].backtest(readings, CUT_OFF, model)
 
 
 def condition_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ class Layout:
     A table with text `limits` is declared in the session's catalog, which enforces them.
 
     Writes to a `packed` table shuffle their rows into few files of even size. Tables whose rows
-    arrive in suitable portions anyway go without that shuffle.
+    arrive in suitable portions anyway go without that shuffle. Spark judges size by compressed
+    bytes, which understates a partition full of copies; `lanes` divides each one beforehand.
     """
 
     name: str
@@ -59,6 +60,7 @@ class Layout:
     partitions: Sequence[Partition] = ()
     limits: Mapping[str, int] = field(default_factory=dict)
     packed: bool = True
+    lanes: int = 1
 
     def at(self, location: str) -> "Table":
         """The table with this layout in the folder `location`."""
@@ -94,9 +96,8 @@ class Table:
 
     def create(self, spark: SparkSession) -> None:
         """Create the table if it is absent; text limits become VARCHAR types."""
-        if not self.layout.limits:
-            files.make_folder(spark, self.location)
-        elif not spark.catalog.tableExists(self.sql_name):
+        files.make_folder(spark, self.location)
+        if self.layout.limits and not spark.catalog.tableExists(self.sql_name):
             self._declare(spark)
 
     def exists(self, spark: SparkSession) -> bool:
@@ -234,7 +235,7 @@ class Table:
             + (f"PARTITIONED BY ({folders}) " if folders else "")
             + f"LOCATION '{location}'"
         )
-        if folders and self.exists(spark):
+        if folders and files.children(spark, self.location):
             spark.catalog.recoverPartitions(self.sql_name)
 
     def _scan(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -251,12 +252,16 @@ class Table:
         typed = [f"CAST(`{name}` AS {kind})" for name, kind in layout.stored_columns.items()]
         return rows.selectExpr(*typed)
 
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition or lane in one task, and split large ones over many."""
+        if self.layout.lanes == 1:
+            return rows.hint("rebalance", *self._partition_names)
+        laned = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(self.layout.lanes)))
+        return laned.hint("rebalance", *self._partition_names, "_lane").drop("_lane")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows, folders = self._as_stored(rows), self._partition_names
-        if self.layout.packed:
-            # This gathers small partitions in one task each, and splits large ones over many.
-            rows = rows.hint("rebalance", *folders)
-        writer = rows.write.mode(mode)
+        writer = (self._packed(rows) if self.layout.packed else rows).write.mode(mode)
         if self.layout.limits:
             self.create(rows.sparkSession)
             writer.insertInto(self.sql_name)

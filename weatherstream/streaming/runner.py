@@ -76,7 +76,7 @@ class MicroBatch:
 
 def start(
     stream: DataFrame,
-    handle: Callable[[MicroBatch], None],
+    handle: Callable[[MicroBatch], object],
     progress: Progress,
     output_mode: str = "append",
 ) -> StreamingQuery:
