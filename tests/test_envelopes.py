@@ -1,12 +1,25 @@
 """Decoding envelopes. The flawed documents are made up for the tests."""
 
 import json
+import random
+
+import pytest
 
 from tests.builders import NOON, envelope, frame, message, reading
 from tests.comparison import tuples
 from weatherstream.analytics.operations import schema_drift
 from weatherstream.operators.envelopes import decode
-from weatherstream.schemas import MEASURES, MESSAGE_COLUMNS, READING_COLUMNS
+from weatherstream.schemas import (
+    ENVELOPE_SECTIONS,
+    MEASURES,
+    MESSAGE_COLUMNS,
+    READING_COLUMNS,
+    STATION_COLUMNS,
+)
+
+DECLARED = {**STATION_COLUMNS, **ENVELOPE_SECTIONS}
+SCALARS = [None, True, 0, -(2**31), 2**31, 10**30, 1.0, -2.5e-7, "", "7", "Infinity", "é"]
+CONTAINERS = [[], [1], [[]], [{"is_day": 1}], {}, {"is_day": "x"}, {"a": {"current": 1}}]
 
 
 def decoded(spark, *values):
@@ -59,6 +72,33 @@ def test_reasons(spark):
     assert dict(zip(expected, [row["reason"] for row in decoded(spark, *expected)])) == expected
 
 
+def fits(value, kind):
+    if value is None or kind == "string":
+        return True
+    if kind == "int":
+        return type(value) is int and -(2**31) <= value < 2**31
+    if kind == "double":
+        return type(value) in (int, float)
+    return isinstance(value, dict) and all(fits(value.get(name), kind[name]) for name in kind)
+
+
+def test_any_value_in_any_field_is_judged_like_plain_python_does(spark):
+    chance, documents = random.Random(7), []
+    for _ in range(5000):
+        document = json.loads(envelope(reading("A", NOON)))
+        sections = [(document[name], fields) for name, fields in ENVELOPE_SECTIONS.items()]
+        for holder, fields in chance.choices([(document, DECLARED), *sections], k=2):
+            holder[chance.choice([*fields, "extra"])] = chance.choice(SCALARS + CONTAINERS)
+        documents.append(document)
+    for document, row in zip(documents, decoded(spark, *map(json.dumps, documents))):
+        assert row["well_formed"] == fits(document, DECLARED), document
+        if row["well_formed"]:
+            sent = [(document["current"] or {}).get(name) for name in MEASURES]
+            assert [row[name] for name in MEASURES] == pytest.approx(sent)
+        else:
+            assert row["reason"] == "wrong_type"
+
+
 def test_drift_takes_the_last_of_repeated_names_and_decodes_escapes(spark):
     document = b'{"\\u0063ity": 1, "city": "0", "current": {"a": null, "a": [1], "0": {"b": 1}}}'
     drift = schema_drift(frame(spark, MESSAGE_COLUMNS, [message(1, NOON, document)]))

@@ -126,28 +126,25 @@ def _not_cleared(
     """
     sites = sites.select("*", *_patch(F.col("at"), radius_m), F.floor("celsius").alias("degree"))
     patch, area = ["utc_time", *geo.AXES], ["utc_time", "area"]
-    histogram = materialise(sites.groupBy(*patch, "degree").count())
+    by_degree = Window.partitionBy(*area).orderBy("degree")
 
-    def beyond_tolerance(order: Column) -> Column:
-        window = Window.partitionBy(*area).orderBy(order)
-        return F.sum("count").over(window.rangeBetween(Window.unboundedPreceding, -tolerance))
+    def up_to(degrees_warmer: int) -> Column:
+        frame = by_degree.rangeBetween(Window.unboundedPreceding, degrees_warmer)
+        return F.sum("count").over(frame)
 
-    against = F.greatest(beyond_tolerance(F.asc("degree")), beyond_tolerance(F.desc("degree")))
+    colder, warmer = up_to(-tolerance), up_to(Window.unboundedFollowing) - up_to(tolerance - 1)
     contested = materialise(
-        histogram.select("utc_time", "degree", "count", _areas_in_reach())
+        sites.select("utc_time", "degree", _areas_in_reach())
         .groupBy(*area, "degree")
-        .agg(F.sum("count").alias("count"))
-        .select(*area, "degree", against.alias("against"))
+        .count()
+        .select(*area, "degree", F.greatest(colder, warmer).alias("against"))
         .where(2 * F.col("against") >= min_neighbours)
     )
-    sure_neighbours = F.sum("count").over(Window.partitionBy(*patch)) - 1
-    bars = histogram.select(*patch, "degree", _own_area(), sure_neighbours.alias("sure"))
-    doubted = materialise(
-        lookup_join(bars, contested, [*area, "degree"], geo.AXES)
-        .where(2 * F.col("against") >= F.col("sure"))
-        .select(*patch, "degree")
-    )
-    return lookup_join(sites, doubted, doubted.columns, ["id"], "left_semi")
+    sure_neighbours = F.col("count") - 1
+    crowds = materialise(sites.groupBy(*patch).count().where(sure_neighbours > min_neighbours))
+    doubted = lookup_join(sites.select("*", _own_area()), contested, [*area, "degree"], ["id"])
+    cleared = (2 * F.col("against") < sure_neighbours).eqNullSafe(True)
+    return lookup_join(doubted, crowds, patch, ["id"], "left").where(~cleared)
 
 
 def _patch(point: Column, radius_m: float) -> Sequence[Column]:
