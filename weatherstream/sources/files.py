@@ -14,6 +14,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system, so that it means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     system, path = _resolve(spark, folder)
