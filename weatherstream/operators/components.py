@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
 Tasks contract their share of the edges in memory, and the much smaller graph that joins their
-results is treated the same way (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Edges
-are dealt out by ranges of node numbers, so if neighbours have close numbers, two passes do.
+results is treated the same way, until no edge is left (local contraction; Łącki, Mirrokni and
+Włodarczyk, 2018). Edges are dealt out by ranges of node numbers, so if neighbours have close
+numbers, few passes do.
 """
 
 import math
@@ -18,7 +19,6 @@ from weatherstream.operators.joins import lookup_join
 from weatherstream.scratch import materialise
 
 MAX_EDGES_PER_TASK = 500_000
-MIN_EDGES_PER_TASK = 50_000
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -26,38 +26,38 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     Nodes are 64-bit numbers, and edges are undirected pairs `a`, `b`.
     """
-    labels = _labels(edges, depth=0).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    labels = _labels(edges, depth=0)
+    if labels is None:
+        return rows.withColumn("component", F.col(node))
+    labelled = rows.join(labels.withColumnRenamed("node", node), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _labels(edges: DataFrame, depth: int) -> DataFrame:
+def _labels(edges: DataFrame, depth: int) -> DataFrame | None:
+    """The `component` of each `node` of `edges`, or None if there is nothing left to join."""
     edges = materialise(edges.select("a", "b"))
-    tasks = _task_count(edges)
-    if tasks > 1:
-        # With both directions, a task sees all neighbours of the nodes in its range.
-        edges = edges.union(edges.select("b", "a"))
-    shares = edges.repartitionByRange(tasks, "a", "b")
-    roots = materialise(shares.mapInArrow(partial(_local_roots, depth), "node long, root long"))
-    if tasks == 1:
-        return roots.withColumnRenamed("root", "component")
-
-    # A node that several tasks saw ties their roots together.
-    parents = materialise(roots.groupBy("node").agg(F.min("root").alias("parent")))
-    ties = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
-    joined = _labels(ties.selectExpr("root AS a", "parent AS b").distinct(), depth + 1)
+    count = edges.count()
+    if not count:
+        return None
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count / MAX_EDGES_PER_TASK))
+    # With both directions, a task sees all neighbours of the nodes in its range.
+    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+    roots = shares.mapInArrow(partial(_local_roots, depth), "node long, root long")
+
+    # A node has at most one root per task. If it has several, it ties them together.
+    by_node = materialise(roots.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    parents = by_node.withColumn("parent", F.array_min("roots"))
+    ties = parents.select(F.explode("roots").alias("a"), F.col("parent").alias("b"))
+    joined = _labels(ties.where("a != b").distinct(), depth + 1)
+    if joined is None:
+        return parents.select("node", F.col("parent").alias("component"))
     joined = materialise(joined.withColumnRenamed("node", "parent"))
-    return lookup_join(parents, joined, ["parent"], ["node"], "left").select(
+    return lookup_join(parents.drop("roots"), joined, ["parent"], ["node"], "left").select(
         "node", F.coalesce("component", "parent").alias("component")
     )
 
 
-def _task_count(edges: DataFrame) -> int:
-    """One task per core, as far as that gives each a worthwhile share that fits in memory."""
-    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
-    share = min(max(count / cores, MIN_EDGES_PER_TASK), MAX_EDGES_PER_TASK)
-    return max(1, math.ceil(count / share))
-
-
 def _local_roots(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name one root for each component of a task's edges."""
     parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
