@@ -1,6 +1,6 @@
 """Find benchmark items inside training documents, with built-in Spark functions only.
 
-Windows about as long as the items slide over every document and get a SimHash of their words.
+Windows about as long as the items slide over every document and get a SimHash fingerprint.
 An index of Hamming blocks finds every window of an item whose fingerprint lies within a radius.
 Each such hit aligns the item with a passage of its own length, and the exact weighted similarity
 of their shingles decides. The corpus is only scanned; just the hits and their texts are shuffled.
@@ -37,7 +37,7 @@ class LeakRule:
 
     similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 9
+    radius: int = 11
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -45,9 +45,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     `similarity` is that of the best passage, or 0. Words are runs of letters and digits in
     lower case, and texts of any length are searched whole. A null or empty text is clean. Every
-    row is judged by its own text, also if its id is null or repeated. An item without words
-    matches nothing, one shorter than a shingle only verbatim; items with the same words go by
-    their smallest `item_id`, and one without id contaminates but isn't listed. An empty
+    row is judged by its own text, also if its id is null or repeated. An item of fewer than two
+    words matches nothing, one shorter than a shingle only verbatim; items with the same words go
+    by their smallest `item_id`, and one without id contaminates but isn't listed. An empty
     benchmark leaves all documents clean. Other columns are ignored.
     """
     keyed = texts_of(docs).select("doc_id", _text_key().alias("text_key"))
@@ -88,7 +88,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items: their `words`, a number `item` and their `item_id`."""
     distinct = (
         benchmark.select("item_id", _words().alias("words"))
-        .where(F.size("words") > 0)
+        .where(F.size("words") > 1)
         .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
     )

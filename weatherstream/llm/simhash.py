@@ -1,8 +1,10 @@
 """SimHash fingerprints of sliding windows, and their Hamming blocks, in Spark expressions.
 
-Bit i of a fingerprint is set if most words of the window have bit i set in their hash. The 63
-counters this takes are packed into seven longs of nine 7-bit lanes, so one addition counts nine
-bits at once. Words are tallied in chunks, and a window adds up a few neighbouring chunks.
+A text's features are its pairs of consecutive words; single words wouldn't do, since the most
+frequent ones make unrelated windows alike. Bit i of a fingerprint is set if most features of the
+window have bit i set in their hash. The 63 counters this takes are packed into seven longs of
+nine 7-bit lanes, so one addition counts nine bits at once. Features are tallied in chunks, and a
+window adds up a few neighbouring chunks.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 BITS = 63
 MAX_CHUNKS = 6
-MAX_STRIDE = 16
+# Each stride, and how many words a passage must have to get it.
+STRIDES = {2: 8, 4: 12, 8: 32, 16: 64}
 
 _LANE_BITS = 7
 _LANES = range(_LANE_BITS)
@@ -27,9 +30,9 @@ def window_shape(n_words: Column) -> tuple[Column, Column]:
     the passage lies in a text, one window falls wholly inside it.
     """
     stride = F.lit(1)
-    for power in range(1, MAX_STRIDE.bit_length()):
-        stride = F.when(n_words + 1 >= 4 << power, 1 << power).otherwise(stride)
-    return stride, F.least(F.floor((n_words + 1) / stride).cast("int") - 1, F.lit(MAX_CHUNKS))
+    for longer, least_words in STRIDES.items():
+        stride = F.when(n_words >= least_words, longer).otherwise(stride)
+    return stride, F.least(F.floor(n_words / stride).cast("int") - 1, F.lit(MAX_CHUNKS))
 
 
 def window_fingerprints(texts: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
@@ -39,7 +42,8 @@ def window_fingerprints(texts: DataFrame, shapes: list[tuple[int, int]]) -> Data
     """
     carried = [name for name in texts.columns if name != "words"]
     stride, longest = min(shapes)[0], max(shapes)[0]
-    hashed = texts.selectExpr(*carried, "transform(words, word -> xxhash64(word)) AS hashes")
+    pairs = f"transform({_below('size(words) - 1')}, i -> xxhash64(words[i], words[i + 1]))"
+    hashed = texts.selectExpr(*carried, f"{pairs} AS hashes")
     tallied = hashed.withColumn(f"tallies_{stride}", _tallies("hashes", stride, _bits_of_hash))
     while stride < longest:
         doubled = _tallies(f"tallies_{stride}", 2, _lane_of_tally)
@@ -48,10 +52,16 @@ def window_fingerprints(texts: DataFrame, shapes: list[tuple[int, int]]) -> Data
 
     listed = ", ".join(f"struct({each} AS stride, {chunks} AS chunks)" for each, chunks in shapes)
     by_stride = " ".join(f"WHEN {each} THEN tallies_{each}" for each in dict(shapes))
+    nothing = f"struct({', '.join(f'0L AS lane_{lane}' for lane in _LANES)})"
+    members = {
+        f"chunk_{j}": F.expr(f"if({j} < chunks, tallies[first + {j}], {nothing})")
+        for j in range(MAX_CHUNKS)
+    }
     return (
         tallied.selectExpr("*", f"inline(array({listed}))")
         .withColumn("tallies", F.expr(f"CASE stride {by_stride} END"))
         .withColumn("first", F.explode(F.expr(_below("size(tallies) - chunks + 1"))))
+        .withColumns(members)
         .selectExpr(*carried, "stride", "chunks", "first * stride AS start", _majority())
     )
 
@@ -65,14 +75,16 @@ def with_block_keys(windows: DataFrame, blocks: int, flips: int) -> DataFrame:
     """
     variants = []
     for block in range(blocks):
-        low, high = BITS * block // blocks, BITS * (block + 1) // blocks
+        low = BITS * block // blocks
+        width = BITS * (block + 1) // blocks - low
         for count in range(flips + 1):
-            for flipped in combinations(range(low, high), count):
-                mask, flip = (1 << high) - (1 << low), sum(1 << bit for bit in flipped)
-                variants.append(f"struct({mask}L AS mask, {flip}L AS flip)")
+            for flipped in combinations(range(width), count):
+                flip = sum(1 << bit for bit in flipped)
+                variants.append(f"struct({low} AS low, {2**width - 1}L AS mask, {flip}L AS flip)")
     varied = windows.selectExpr("*", f"inline(array({', '.join(variants)}))")
-    key = F.expr("xxhash64((fingerprint ^ flip) & mask, mask, stride, chunks)")
-    return varied.withColumn("key", key).drop("mask", "flip")
+    value = "(shiftright(fingerprint, low) & mask) ^ flip"
+    key = F.expr(f"shiftleft({value}, 14) | shiftleft(low, 8) | shiftleft(stride, 3) | chunks")
+    return varied.withColumn("key", key).drop("low", "mask", "flip")
 
 
 def _tallies(source: str, group: int, term: Callable[[str, int], str]) -> Column:
@@ -97,12 +109,10 @@ def _majority() -> str:
     bias = f"({2**top - 1} - shiftright(stride * chunks, 1)) * {_ONE_PER_LANE}L"
     bits = []
     for lane in _LANES:
-        counts = " + ".join(
-            f"(tallies[first + least({j}, chunks - 1)].lane_{lane} & if({j} < chunks, -1L, 0L))"
-            for j in range(MAX_CHUNKS)
-        )
+        counts = " + ".join(f"chunk_{j}.lane_{lane}" for j in range(MAX_CHUNKS))
         bits.append(f"shiftright(({counts} + {bias}) & {_ONE_PER_LANE << top}L, {top - lane})")
-    return f"{' | '.join(bits)} AS fingerprint"
+    # If it could be null, Catalyst would compute it a second time to filter before a join.
+    return f"coalesce({' | '.join(bits)}, 0L) AS fingerprint"
 
 
 def _below(limit: str, step: int = 1) -> str:
