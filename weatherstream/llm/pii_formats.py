@@ -157,7 +157,7 @@ class SocialSecurityNumber(Format):
 
 
 class Card(Format):
-    """A card number that passes the Luhn check. It keeps its first digit and passes again."""
+    """A payment card's number. It keeps its first digit, 2 to 6, and passes the Luhn check."""
 
     name = "card"
     pattern = (
@@ -166,7 +166,7 @@ class Card(Format):
     parts = r"(\d)(.*)(\d)"
 
     def is_valid(self, value: Column) -> Column:
-        return (self._luhn_sum(value) % 10 == 0) & value.rlike("^[2-9]")
+        return (self._luhn_sum(value) % 10 == 0) & value.rlike("^[2-6]")
 
     def write(self, value: Column, digits: Column) -> Column:
         def checked(body: Column) -> Column:

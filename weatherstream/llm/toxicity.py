@@ -94,10 +94,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
     def keep_clean(batches: Batches) -> Batches:
         for batch in batches:
-            judged = model.judge(text.as_py() or "" for text in batch["text"])
+            judged = model.judge(text.as_py() or "" for text in batch["row"].field("text"))
             yield batch.filter(pa.array([score < threshold for score, _ in judged], pa.bool_()))
 
-    return docs.mapInArrow(keep_clean, docs.schema)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(keep_clean, rows.schema).select("row.*")
 
 
 def _cues(word: str) -> list[str]:
