@@ -42,14 +42,14 @@ def _labels(edges: DataFrame, depth: int) -> DataFrame | None:
     cores = edges.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(count / MAX_EDGES_PER_TASK))
     # With both directions, a task sees all neighbours of the nodes in its range.
-    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+    shares = edges.union(edges.select("b", "a")).coalesce(tasks).repartitionByRange(tasks, "a", "b")
     roots = shares.mapInArrow(partial(_local_roots, depth), "node long, root long")
 
     # A node has at most one root per task. If it has several, it ties them together.
-    by_node = materialise(roots.groupBy("node").agg(F.collect_set("root").alias("roots")))
-    parents = by_node.withColumn("parent", F.array_min("roots"))
+    by_node = roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
+    parents = materialise(by_node.coalesce(tasks)).withColumn("parent", F.array_min("roots"))
     ties = parents.select(F.explode("roots").alias("a"), F.col("parent").alias("b"))
-    joined = _labels(ties.where("a != b").distinct(), depth + 1)
+    joined = _labels(ties.where("a != b").distinct().coalesce(tasks), depth + 1)
     if joined is None:
         return parents.select("node", F.col("parent").alias("component"))
     joined = materialise(joined.withColumnRenamed("node", "parent"))
