@@ -4,11 +4,15 @@ Taking each unit's mean out leaves a linear system with one unknown per period.
 solutions, since a constant can move between levels and offsets. The wanted one has offsets that
 add up to zero within each connected set of units, which fixes a weighted sum of that set's
 levels, each period weighing the sum of 1 / (the unit's periods) over its units. The weighted
-period means have exactly that sum, and both solvers only take steps that keep it, so the
+period means have exactly that sum, and conjugate gradients only take steps that keep it, so the
 connected sets never have to be found.
+
+The system's matrix is never formed. The cells are grouped by unit once, and each step is one pass
+over those groups. Only vectors with one number per period leave the tasks; a century of hours
+makes 7 MB, however many units there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,16 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherstream.operators.joins import lookup_join
 from weatherstream.scratch import materialise
 
-# Up to this many periods the system's matrix (8 MB) is formed in one pass and solved directly.
-DIRECT_PERIODS = 1_000
-
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-11
 # Without rounding errors one step per period is the worst case; a dozen in all is typical.
 _STEPS_PER_PERIOD = 10
-_UNITS_PER_PRODUCT = 2_000
 
 
 def period_levels(cells: DataFrame) -> DataFrame:
@@ -33,92 +32,73 @@ def period_levels(cells: DataFrame) -> DataFrame:
 
     Gives one row per period: its `units`, their plain `mean`, and the fitted `level`.
     """
-    cells = materialise(cells)
-    share = (1 / F.count("*")).alias("share")
-    units = cells.groupBy("unit").agg(share, F.avg("value").alias("own"))
-    cells = lookup_join(cells, materialise(units), ["unit"], ["period"])
-    periods = materialise(
-        cells.groupBy("period").agg(
+    by_unit = materialise(
+        cells.groupBy("unit").agg(
+            F.collect_list(F.struct("period", "value")).alias("cells"),
+            (1 / F.count("*")).alias("share"),
+            F.avg("value").alias("own"),
+        )
+    )
+    periods = (
+        by_unit.select("share", "own", F.inline("cells"))
+        .groupBy("period")
+        .agg(
             F.count("*").alias("units"),
             F.avg("value").alias("mean"),
             F.sum(F.col("value") - F.col("own")).alias("target"),
             F.sum("share").alias("weight"),
-            (F.sum(F.col("share") * F.col("value")) / F.sum("share")).alias("level"),
+            (F.sum(F.col("share") * F.col("value")) / F.sum("share")).alias("start"),
         )
-    )
-    solve = _solve_directly if periods.count() <= DIRECT_PERIODS else _conjugate_gradients
-    levels = solve(cells.select("unit", "period", "share"), periods)
-    return periods.select("period", "units", "mean").join(levels, "period")
-
-
-def _solve_directly(cells: DataFrame, periods: DataFrame) -> DataFrame:
-    known = periods.toArrow().sort_by("period")
-    numbers, units, target, weight, start = (
-        known[name].to_numpy() for name in ("period", "units", "target", "weight", "level")
-    )
-    overlaps = (
-        cells.groupBy("unit")
-        .agg(F.collect_list("period").alias("periods"))
-        .select("periods")
-        .mapInArrow(partial(_overlaps, numbers), "entry long, overlap double")
-        .groupBy("entry")
-        .agg(F.sum("overlap").alias("overlap"))
         .toArrow()
+        .sort_by("period")
     )
-    system = np.diag(units.astype(float))
-    system.flat[overlaps["entry"].to_numpy()] -= overlaps["overlap"].to_numpy()
-    scale = weight**-0.5
-    shortest_step, *_ = np.linalg.lstsq(
-        system * np.outer(scale, scale), scale * (target - system @ start), rcond=1e-11
+    numbers, units, target, weight, start = (
+        periods[name].to_numpy() for name in ("period", "units", "target", "weight", "start")
     )
-    solution = pa.table({"period": numbers, "level": start + scale * shortest_step})
-    return cells.sparkSession.createDataFrame(solution)
-
-
-def _overlaps(numbers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every two periods: the summed shares of this task's units that report in both."""
-    total = np.zeros((len(numbers), len(numbers)))
-    for batch in batches:
-        for start in range(0, len(batch), _UNITS_PER_PRODUCT):
-            lists = batch["periods"].slice(start, _UNITS_PER_PRODUCT)
-            lengths = lists.value_lengths().to_numpy()
-            present = np.zeros((len(lists), len(numbers)))
-            columns = np.searchsorted(numbers, lists.flatten().to_numpy())
-            present[np.repeat(np.arange(len(lists)), lengths), columns] = 1
-            total += present.T @ (present / lengths[:, None])
-    entries = np.flatnonzero(total)
-    yield pa.record_batch({"entry": entries, "overlap": total.flat[entries]})
 
+    def times_matrix(vector: np.ndarray) -> np.ndarray:
+        pull = partial(_pulls, numbers, vector)
+        pulls = by_unit.select("cells.period").mapInArrow(pull, "place long, pull double")
+        summed = pulls.groupBy("place").sum("pull").toArrow().sort_by("place")
+        return units * vector - summed["sum(pull)"].to_numpy()
 
-def _conjugate_gradients(cells: DataFrame, periods: DataFrame) -> DataFrame:
-    """Iterate with all vectors as tables, preconditioned by the period weights."""
-
-    def with_image(state: DataFrame) -> DataFrame:
-        """Add the system's matrix times the column `direction`."""
-        spread = lookup_join(cells, state.select("period", "direction"), ["period"], ["unit"])
-        pulls = materialise(spread.groupBy("unit").agg(F.avg("direction").alias("pull")))
-        pulled = lookup_join(cells, pulls, ["unit"], ["period"])
-        sums = pulled.groupBy("period").agg(F.sum("pull").alias("pull"))
-        image = F.col("units") * F.col("direction") - F.col("pull")
-        return materialise(state.join(sums, "period").withColumn("image", image).drop("pull"))
+    good_enough = _TOLERANCE**2 * (units**2.0 / weight).sum()
+    levels = _conjugate_gradients(times_matrix, target, weight, start, good_enough)
+    solution = periods.select(["period", "units", "mean"]).append_column("level", pa.array(levels))
+    return cells.sparkSession.createDataFrame(solution)
 
-    def total(state: DataFrame, expression: str) -> float:
-        return state.selectExpr(f"sum({expression})").first()[0]
 
-    level, residual, direction, image = map(F.col, ("level", "residual", "direction", "image"))
-    good_enough = _TOLERANCE**2 * total(periods, "units * units / weight")
-    state = with_image(periods.withColumn("direction", level))
-    state = state.withColumn("residual", F.col("target") - image)
-    error, keep = total(state, "residual * residual / weight"), 0.0
-    for _ in range(_STEPS_PER_PERIOD * periods.count()):
+def _pulls(
+    numbers: np.ndarray, vector: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each period, the sum over a task's units in it of their means of `vector`."""
+    total = np.zeros(len(numbers))
+    for batch in batches:
+        lengths = batch["period"].value_lengths().to_numpy()
+        unit = np.repeat(np.arange(len(lengths)), lengths)
+        places = np.searchsorted(numbers, batch["period"].flatten().to_numpy())
+        means = np.bincount(unit, vector[places]) / lengths
+        total += np.bincount(places, means[unit], len(numbers))
+    yield pa.record_batch({"place": np.arange(len(numbers)), "pull": total})
+
+
+def _conjugate_gradients(
+    times_matrix: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    weight: np.ndarray,
+    start: np.ndarray,
+    good_enough: float,
+) -> np.ndarray:
+    """Solve for `target` from `start` on, preconditioned by `weight`."""
+    levels, residual = start, target - times_matrix(start)
+    direction = residual / weight
+    error = residual @ direction
+    for _ in range(_STEPS_PER_PERIOD * len(start) + 1):
         if error <= good_enough:
-            return state.select("period", "level")
-        turned = residual / F.col("weight") + keep * direction
-        state = with_image(state.withColumn("direction", turned))
-        step = error / total(state, "direction * image")
-        state = state.withColumns(
-            {"level": level + step * direction, "residual": residual - step * image}
-        )
-        previous, error = error, total(state, "residual * residual / weight")
-        keep = error / previous
+            return levels
+        image = times_matrix(direction)
+        step = error / (direction @ image)
+        levels, residual = levels + step * direction, residual - step * image
+        previous, error = error, residual @ (residual / weight)
+        direction = residual / weight + error / previous * direction
     raise ArithmeticError("the period levels did not converge")
