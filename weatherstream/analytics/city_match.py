@@ -6,7 +6,7 @@ choice is made once per site, a distinct name and pair of coordinates, and not p
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherstream.functions.geo import great_circle_m, valid_coordinates
@@ -18,9 +18,6 @@ from weatherstream.scratch import materialise
 SITE = ("city", "latitude", "longitude")
 DETAILS = ("country", "admin_name", "population")
 
-# A site is compared with each of its namesakes up to this many; beyond, a spatial search runs.
-FEW_NAMESAKES = 32
-
 # Stands for both coordinates of any position that isn't valid, because null can't be joined on.
 _NOWHERE = 999.0
 
@@ -32,20 +29,8 @@ def nearest_namesakes(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """
     sites = materialise(readings.where(valid_coordinates()).select(*SITE).distinct())
     located = cities.where(valid_coordinates("lat", "lng")).select("city", "lat", "lng", *DETAILS)
-    place = F.row_number().over(Window.partitionBy("city").orderBy("country"))
-    first_few = materialise(
-        located.withColumn("place", place).where(F.col("place") <= FEW_NAMESAKES + 1)
-    )
-    pairs = lookup_join(sites, first_few.drop("place"), ["city"], SITE).withColumn(
-        "distance", great_circle_m("latitude", "longitude", "lat", "lng")
-    )
-
-    common = first_few.where(F.col("place") > FEW_NAMESAKES).select("city")
-    if not common.isEmpty():
-        probes = lookup_join(sites, common, ["city"], SITE, "left_semi")
-        namesakes = lookup_join(located, common, ["city"], ["country"], "left_semi")
-        targets = materialise(keep_first(namesakes, ["city", "lat", "lng"], ["country"]))
-        pairs = pairs.unionByName(nearest_candidates(probes, targets, 1, ["city"]))
+    targets = materialise(keep_first(located, ["city", "lat", "lng"], ["country"]))
+    pairs = nearest_candidates(sites, targets, 1, ["city"])
     return materialise(keep_first(pairs, SITE, ["distance", "country"]).select(*SITE, *DETAILS))
 
 
