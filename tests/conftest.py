@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from weatherstream.deployment import Deployment
-from weatherstream.operators import components, joins, two_way_fit
+from weatherstream.operators import components, joins
 from weatherstream.session import build_session
 from weatherstream.settings import Settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with clock changes, where any dependence on the zone shows."""
+    """A session and a JVM in a zone with clock changes, where any dependence on it shows."""
     session = build_session(
         "weatherstream-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Madrid",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.ui.showConsoleProgress": "false",
@@ -61,7 +62,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, limit_broadcasts: Callable[[int
     limit_broadcasts(-1)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 50)
-    monkeypatch.setattr(two_way_fit, "DIRECT_PERIODS", 0)
+    monkeypatch.setattr(joins, "PAIRS_PER_SHARD", 20)
 
 
 @pytest.fixture

@@ -46,6 +46,15 @@ def test_only_hot_keys_are_salted(skewed, as_if_large, monkeypatch):
     assert list(joins.shard_counts(skewed, ["key"]).values()) == [2]
 
 
+def test_a_key_with_many_pairs_is_shared_among_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_SHARD", 20_000)
+    other = skewed.withColumnRenamed("row", "other")
+    pairs = joins.pair_join(skewed, other, ["key"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == skewed.join(other, "key").count()
+    assert max(per_task) <= sum(per_task) / spark.sparkContext.defaultParallelism
+
+
 def test_row_numbers_run_on_across_blocks(skewed):
     numbered = with_row_numbers(skewed, ["key"], F.floor(F.col("row") / 70), ["row"], "number")
     seen = Counter()
@@ -100,22 +109,27 @@ def test_components_of_long_chains_and_stars(spark, as_if_large):
     assert sorted(sorted(row.nodes) for row in groups) == sorted(map(sorted, wanted))
 
 
-@pytest.mark.parametrize("direct_periods", [1000, 0])
-def test_both_solvers_find_the_constrained_least_squares_fit(spark, monkeypatch, direct_periods):
-    monkeypatch.setattr(two_way_fit, "DIRECT_PERIODS", direct_periods)
+@pytest.mark.parametrize(
+    "connected_sets",
+    [
+        [{0: [0, 1, 2], 1: [2, 3], 2: [0], 3: [1, 3]}, {4: [4, 5], 5: [5]}, {6: [6]}],
+        [{unit: range(70 * unit, 70 * unit + 500) for unit in range(12)}],
+    ],
+)
+def test_the_constrained_least_squares_fit(spark, connected_sets):
     chance = random.Random(5)
-    connected_sets = [{0: [0, 1, 2], 1: [2, 3], 2: [0], 3: [1, 3]}, {4: [4, 5], 5: [5]}, {6: [6]}]
     cells = [
         (unit, period, chance.uniform(-20, 40))
         for units in connected_sets
         for unit, periods in units.items()
         for period in periods
     ]
-    unknown = np.eye(14)
-    equations = [unknown[period] + unknown[7 + unit] for unit, period, _ in cells]
-    equations += [sum(unknown[7 + unit] for unit in units) for units in connected_sets]
+    periods = 1 + max(period for _, period, _ in cells)
+    level, offset = np.split(np.eye(periods + sum(map(len, connected_sets))), [periods])
+    equations = [level[period] + offset[unit] for unit, period, _ in cells]
+    equations += [sum(offset[unit] for unit in units) for units in connected_sets]
     targets = [value for *_, value in cells] + [0] * len(connected_sets)
-    wanted = np.linalg.lstsq(np.array(equations), np.array(targets))[0][:7]
+    wanted = np.linalg.lstsq(np.array(equations), np.array(targets))[0][:periods]
 
     rows = frame(spark, {"unit": "int", "period": "bigint", "value": "double"}, cells)
     levels = tuples(two_way_fit.period_levels(rows).select("period", "level"))

@@ -12,6 +12,7 @@ QUERIES = all_queries()
 
 # The queries that change their plan when the data outgrows a broadcast or a single task.
 SIZE_DEPENDENT = [
+    "cities_ingest",
     "city_agglomerations",
     "city_name_conflicts",
     "landing_backfill",
@@ -19,12 +20,18 @@ SIZE_DEPENDENT = [
     "missing_city_estimates",
     "nearest_cities",
     "neighbour_temperature_check",
+    "population_weighted_weather",
     "rain_systems",
+    "reading_revisions",
     "readings_city_match",
+    "region_daily_rollup",
+    "stream_country_weather",
+    "stream_dedupe",
     "stream_landing_delivery",
     "temperature_anomalies",
     "topic_quarantine",
     "weather_fetch_to_landing",
+    "weather_lookup",
     "weather_lookup_failures",
 ]
 

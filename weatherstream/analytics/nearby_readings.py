@@ -1,7 +1,8 @@
 """Check and estimate temperatures from the readings taken around them at the same moment.
 
 Both jobs first narrow down, from counts per grid cube, which few places need to meet their
-neighbours at all. Only those are joined with the readings of the cubes in their reach.
+neighbours at all. Only those are joined with the readings of the cubes in their reach, and the
+searches in a crowded cube are shared among all cores.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from weatherstream.analytics.observations import per_site
 from weatherstream.functions import geo
 from weatherstream.functions.clock import hour_start, utc_time
 from weatherstream.functions.weather import trusted_celsius
-from weatherstream.operators.joins import lookup_join
+from weatherstream.operators.joins import lookup_join, pair_join
 from weatherstream.schemas import CITY_KEY
 from weatherstream.scratch import materialise
 
@@ -24,6 +25,7 @@ STANDARD_LAPSE_PER_M = 0.0065
 # An area is a cube of twice the radius, so the reach of a point touches eight at most.
 _PATCHES_PER_RADIUS = 2
 _PATCHES_PER_AREA = 4
+_BINS_PER_DEGREE = 16
 
 
 def disagreements(
@@ -36,16 +38,11 @@ def disagreements(
     sea_level = trusted_celsius() + STANDARD_LAPSE_PER_M * F.col("elevation")
     sites = _sites(readings, sea_level)
     suspects = _not_cleared(sites, radius_m, tolerance, min_neighbours).selectExpr(
-        "id AS suspect", "utc_time", "at AS centre", "celsius AS sea_level_temp"
-    )
-    flagged = materialise(
-        _within_reach(materialise(suspects), sites, radius_m)
-        .where(F.col("id") != F.col("suspect"))
-        .groupBy(F.col("suspect").alias("id"), "utc_time", "sea_level_temp")
-        .agg(F.median("celsius").alias("neighbour_median"), F.count("*").alias("neighbours"))
-        .where(F.col("neighbours") >= min_neighbours)
-        .where(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")) > tolerance)
+        "id AS suspect", "utc_time", "at.*", "celsius AS sea_level_temp"
     )
+    compared = _with_neighbour_medians(materialise(suspects), sites, radius_m, min_neighbours)
+    flagged = compared.where(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")) > tolerance)
+    flagged = materialise(flagged.withColumnRenamed("suspect", "id"))
     return lookup_join(readings.select("id", "city"), flagged, ["id"], ["id"]).distinct()
 
 
@@ -80,7 +77,8 @@ def estimate_missing_cities(
 
     # Cities on the same point share one search.
     search = ["lat", "lng", "utc_time"]
-    searches = materialise(missing.select(*search).distinct().withColumn("centre", centre))
+    axes = [centre[axis].alias(axis) for axis in geo.AXES]
+    searches = materialise(missing.select(*search).distinct().select("*", *axes))
     km = F.greatest(geo.arc_of_chord(F.col("chord_m")) / 1000, F.lit(1.0))
     weight = F.col("weight")
     estimates = materialise(
@@ -104,13 +102,48 @@ def _sites(readings: DataFrame, celsius: Column) -> DataFrame:
     return materialise(kept.select("id", "utc_time", "celsius", position))
 
 
-def _within_reach(searches: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """Each search with the `sites` of its `utc_time` that lie within reach of its `centre`."""
-    centre, at, side = F.col("centre"), F.col("at"), 2 * radius_m
+def _with_neighbour_medians(
+    suspects: DataFrame, sites: DataFrame, radius_m: float, min_neighbours: int
+) -> DataFrame:
+    """The suspects with enough `neighbours`, and their exact `neighbour_median`.
+
+    No suspect's neighbours are ever held or sorted as a whole. They are counted by narrow bins
+    of temperature, and only those in the bins of the two middle ranks are looked at again.
+    """
+    sites = sites.withColumn("bin", F.floor(F.col("celsius") * _BINS_PER_DEGREE))
+    own, count, below = Window.partitionBy("suspect"), F.col("count"), F.col("below")
+    # The ranks after `below`, up to `below + count`, include a middle one.
+    in_middle = F.col("neighbours").between(2 * below, 2 * (below + count))
+
+    def counted(searches: DataFrame, by: str, *same: str) -> DataFrame:
+        pairs = _within_reach(searches, sites, radius_m, same).where("id != suspect")
+        return pairs.groupBy(*searches.columns, by).count()
+
+    middle_bins = (
+        counted(suspects, "bin")
+        .withColumn("neighbours", F.sum(count).over(own))
+        .withColumn("below", F.sum(count).over(own.orderBy("bin")) - count)
+        .where(in_middle & (F.col("neighbours") >= min_neighbours))
+    )
+    colder = F.min(below).over(own) + F.sum(count).over(own.orderBy("celsius")) - count
+    return (
+        counted(materialise(middle_bins.drop("count")), "celsius", "bin")
+        .withColumn("below", colder)
+        .where(in_middle)
+        .groupBy("suspect", "utc_time", "sea_level_temp")
+        .agg(F.avg("celsius").alias("neighbour_median"), F.max("neighbours").alias("neighbours"))
+    )
+
+
+def _within_reach(
+    searches: DataFrame, sites: DataFrame, radius_m: float, same: Sequence[str] = ()
+) -> DataFrame:
+    """Each search with the `sites` in reach of its x, y and z, at its time and equal in `same`."""
+    centre, at, side = F.struct(*geo.AXES), F.col("at"), 2 * radius_m
     searches = searches.withColumn("area", F.explode(geo.cubes_around(centre, radius_m, side)))
     sites = sites.withColumn("area", geo.cube_of(at, side))
     return (
-        lookup_join(sites, searches, ["utc_time", "area"], ["id"])
+        pair_join(searches, sites, ["utc_time", "area", *same])
         .withColumn("chord_m", geo.chord_m(centre, at))
         .where(F.col("chord_m") <= geo.chord_of_arc(radius_m))
     )

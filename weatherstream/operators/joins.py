@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherstream.operators.frequent import frequent_items
+from weatherstream.scratch import materialise
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SHARD = 5_000
 MAX_ROWS_PER_SHARD = 20_000_000
+PAIRS_PER_SHARD = 1_000_000
 
 # Four shards per core leave room for stragglers without copying the other side too often.
 _SHARDS_PER_CORE = 4
@@ -44,18 +46,23 @@ def spread_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled inner, left, semi or anti join in which the hot keys of `facts` are salted.
 
     One extra pass over the key columns finds the hot keys. Their rows are dealt to shards by
     the `spread_by` columns, and only their partners in `lookup` are copied to every shard. The
     salt is a hash, so a task that runs again deals its rows the same way.
+
+    That pass can go over `skewed_like` instead: a cheaper table with some of the key columns,
+    which has as many rows for their values as `facts` has for a whole key.
     """
-    hot_keys = shard_counts(facts, keys)
+    skewed = facts.select(*keys) if skewed_like is None else skewed_like
+    hot_keys, key_hash = shard_counts(skewed, skewed.columns), F.xxhash64(*skewed.columns)
     if not hot_keys:
         return facts.join(lookup.hint("merge"), list(keys), how)
     pairs = ", ".join(f"{key}L, {count}" for key, count in hot_keys.items())
-    shards = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*keys)), F.lit(1))
+    shards = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), key_hash), F.lit(1))
     dealt = facts.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), shards).cast("int"))
     same_types = {name: F.col(name).cast(facts.schema[name].dataType) for name in keys}
     copied = lookup.withColumns(same_types).withColumn(
@@ -64,6 +71,31 @@ def spread_join(
     return dealt.join(copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides; each side is read twice.
+
+    Few rows can then make very many pairs, which neither their size nor their number shows. So
+    the pairs are counted first. The `left` rows of a key are dealt to as many shards as its pairs
+    call for, and its `right` rows are copied to each. Keys without partners aren't shuffled.
+    """
+    keys, spark = list(keys), left.sparkSession
+    most = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    counts = [side.groupBy(*keys).count().toDF(*keys, n) for side, n in ((left, "l"), (right, "r"))]
+    shards = F.least(F.ceil(F.col("l") / PAIRS_PER_SHARD * F.col("r")), "l", F.lit(most))
+    plan = materialise(counts[0].join(counts[1], keys).select(*keys, shards.alias("_shards")))
+    extra = plan.agg(F.sum(F.col("_shards") - 1)).first()[0] or 0
+    # With spare partitions, few shards hash to the same one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 4 * min(extra, most)
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        planned = lookup_join(side, plan, keys, side.columns).withColumn("_shard", shard)
+        return planned.drop("_shards").repartition(tasks, *keys, "_shard")
+
+    dealt = sharded(left, F.pmod(F.xxhash64(*left.columns), "_shards"))
+    copied = sharded(right, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_shard"]).drop("_shard")
+
+
 def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those `rows`, one per key, whose key doesn't occur in `known`.
 
