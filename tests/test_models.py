@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same
+from weatherstream.errors import NoModel
 from weatherstream.functions.clock import utc_time, wall_clock
 from weatherstream.functions.weather import CONDITION_CODES
 from weatherstream.models import conditions, next_hour, outliers, weather_types
@@ -75,7 +76,27 @@ def test_the_weather_code_changes_no_prediction(stored, tmp_path):
     assert_same(blind.drop("condition_label"), seeing.drop("condition_label"))
 
 
-def test_contradictions_between_ordinary_values_are_outliers(stored):
+def test_a_missing_model_is_an_error(spark, stored, tmp_path):
+    nowhere = str(tmp_path / "mistyped")
+    attempts = [
+        lambda: conditions.predict(stored, nowhere),
+        lambda: next_hour.FORECASTERS["rain"].predict_from(stored, CUT_OFF, nowhere),
+        lambda: next_hour.FORECASTERS["temperature"].predict_from(stored, CUT_OFF, nowhere),
+        lambda: outliers.fit(stored.limit(0)).save(spark, outliers.MODEL.at(nowhere)),
+        lambda: outliers.UsualMeasures.load(spark, outliers.MODEL.at(nowhere)),
+    ]
+    for attempt in attempts:
+        with pytest.raises(NoModel):
+            attempt()
+
+
+@pytest.mark.parametrize(
+    "kept_where",
+    [{}, {"showers": "false"}, {"pressure_msl": "id % 2 = 0", "wind_gusts_10m": "id % 2 = 1"}],
+)
+def test_contradictions_between_ordinary_values_are_outliers(stored, kept_where):
+    for measure, condition in kept_where.items():
+        stored = stored.withColumn(measure, F.when(F.expr(condition), F.col(measure)))
     held_out = F.col("event_time") >= wall_clock(CUT_OFF)
     model, usual = outliers.fit(stored.where(~held_out)), stored.where(held_out)
     # A made-up sensor fault that every range check would pass.

@@ -18,12 +18,11 @@ from weatherstream.functions.weather import (
     to_celsius,
     to_kmh,
 )
-from weatherstream.models.training import feature_vector, fit_and_save
+from weatherstream.models.training import feature_vector, fit_and_save, is_fitted
 from weatherstream.scratch import materialise
-from weatherstream.sources import files
 
 _LABELS = list(CONDITION_CODES)
-_UNTRAINED_GUESS = "Partly Cloudy"
+_BASELINE_GUESS = "Partly Cloudy"
 
 # Lies below every real value, so that one split sets missing measures apart.
 _MISSING = -1_000.0
@@ -62,8 +61,8 @@ def train(readings: DataFrame, cut_off: datetime, location: str) -> None:
 
 def predict(readings: DataFrame, location: str) -> DataFrame:
     """Each reading's `condition_label` beside the saved tree's `predicted_label`."""
-    predicted = F.lit(_UNTRAINED_GUESS)
-    if files.exists(readings.sparkSession, location):
+    predicted = F.lit(_BASELINE_GUESS)
+    if is_fitted(readings.sparkSession, location):
         tree = DecisionTreeClassificationModel.load(location)
         features = feature_vector(_rounded_measures())
         readings = tree.transform(readings.select("id", "weathercode", features))

@@ -1,7 +1,7 @@
 """Predict each city's temperature and chance of precipitation one hour ahead.
 
 Both models learn from readings whose outcome was known before a cut-off, and their features
-look backward only. Without a saved model they predict that the weather stays as it is.
+look backward only. With nothing to learn from, they predict that the weather stays as it is.
 """
 
 import math
@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 from weatherstream.analytics.observations import per_utc_time
 from weatherstream.functions.clock import DAY, HOUR, QUARTER_HOUR, to_seconds, wall_clock
 from weatherstream.functions.weather import trusted_celsius
-from weatherstream.models.training import bounded, feature_vector, fit_and_save
+from weatherstream.models.training import bounded, feature_vector, fit_and_save, is_fitted
 from weatherstream.operators.series import Surroundings
 from weatherstream.scratch import materialise
-from weatherstream.sources import files
 
 # Larger changes within an hour are sensor spikes, in °C.
 _LARGEST_CHANGE = 5
 
 # Features look back a day, and a local clock is less than a day behind UTC.
-_LOOK_BACK = timedelta(days=2)
+LOOK_BACK = timedelta(days=2)
 
 
 def temperature_history(readings: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def forecast_temperature(history: DataFrame, start: datetime, location: str) ->
     """The saved model's `predicted_temp` for every reading from `start` on."""
     rows = history.where(F.col("utc_time") >= wall_clock(start))
     change = F.lit(0.0)
-    if files.exists(history.sparkSession, location):
+    if is_fitted(history.sparkSession, location):
         model = LinearRegressionModel.load(location)
         rows = model.transform(rows.select("*", _temperature_features()))
         change = F.col("prediction")
@@ -92,7 +91,7 @@ def nowcast_rain(history: DataFrame, start: datetime, location: str) -> DataFram
     """The saved model's `probability` of precipitation for every reading from `start` on."""
     rows = history.where(F.col("utc_time") >= wall_clock(start))
     chance = _is_wet("precipitation")
-    if files.exists(history.sparkSession, location):
+    if is_fitted(history.sparkSession, location):
         rows = LogisticRegressionModel.load(location).transform(rows.select("*", _rain_features()))
         chance = vector_to_array(F.col("probability"))[1]
     return rows.select("city", "utc_time", "wet_next", chance.alias("probability"))
@@ -114,7 +113,7 @@ class Forecaster:
 
     def predict_from(self, readings: DataFrame, start: datetime, location: str) -> DataFrame:
         """Predict from `start` on, reading only as far back as the features look."""
-        recent = readings.where(F.col("event_time") >= wall_clock(start - _LOOK_BACK))
+        recent = readings.where(F.col("event_time") >= wall_clock(start - LOOK_BACK))
         return self.predict(self.history(recent), start, location)
 
 

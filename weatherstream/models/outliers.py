@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherstream.errors import NoModel
 from weatherstream.functions.weather import OTHER_CONDITION, condition_label, to_celsius, to_kmh
 from weatherstream.schemas import MEASURES
 from weatherstream.sources.tables import Layout, Table
@@ -39,13 +40,20 @@ _LARGEST_VALUE = 1e6
 
 @dataclass(frozen=True)
 class UsualMeasures:
-    """Means and covariances of the features."""
+    """Means and covariances of the features. One that was never seen has NaN as its mean."""
 
     mean: np.ndarray
     covariance: np.ndarray
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no measure was seen at all, so that every reading scores 0."""
+        return bool(np.isnan(self.mean).all())
+
     def save(self, spark: SparkSession, table: Table) -> None:
-        """Write the model to a `MODEL` table."""
+        """Write the model to a `MODEL` table, unless it has learned nothing."""
+        if self.is_empty:
+            raise NoModel("there are no measures to learn the outlier model from")
         columns = [range(_WIDTH), _MEASURE_OF, self.mean, self.covariance.tolist()]
         table.replace(spark.createDataFrame(pa.table(dict(zip(MODEL.columns, columns)))))
 
@@ -53,15 +61,17 @@ class UsualMeasures:
     def load(cls, spark: SparkSession, table: Table) -> "UsualMeasures":
         """Read a saved model."""
         rows = sorted(table.read(spark).collect())
+        if not rows:
+            raise NoModel(f"there is no outlier model at {table.location}")
         return cls(np.array([row.mean for row in rows]), np.array([row.covariance for row in rows]))
 
     def assess(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's score, and the feature that the row's other features explain worst.
 
-        Missing features are left out of the distribution instead of being guessed.
+        Missing and unseen features are left out of the distribution instead of being guessed.
         """
         scores, suspects = np.zeros(len(values)), np.zeros(len(values), dtype=int)
-        present = ~np.isnan(values)
+        present = ~np.isnan(values - self.mean)
         patterns = present @ (1 << np.arange(_WIDTH))
         for pattern in np.unique(patterns[patterns > 0]):
             rows = np.flatnonzero(patterns == pattern)
@@ -74,7 +84,10 @@ class UsualMeasures:
 
 
 def fit(readings: DataFrame) -> UsualMeasures:
-    """Fit on all readings, then again without those that the previous fit calls outliers."""
+    """Fit on all readings, then again without those that the previous fit calls outliers.
+
+    Each mean and covariance comes from the readings that have its measures.
+    """
     features, model = readings.select(_features()), None
     for _ in range(1 + _REFITS):
         sums = (
@@ -82,13 +95,10 @@ def fit(readings: DataFrame) -> UsualMeasures:
             .groupBy("entry")
             .sum("total")
         )
-        moments = np.zeros((_WIDTH + 1, _WIDTH + 1))
+        moments = np.zeros((3, _WIDTH, _WIDTH))
         for entry, total in sums.collect():
             moments.flat[entry] = total
-        moments /= max(moments[0, 0], 1)
-        mean = moments[0, 1:]
-        covariance = moments[1:, 1:] - np.outer(mean, mean)
-        model = UsualMeasures(mean, covariance + _ROUNDING_VARIANCE * np.eye(_WIDTH))
+        model = _from_moments(*moments)
     return model
 
 
@@ -134,13 +144,20 @@ def _matrix(features: pa.Array) -> np.ndarray:
 def _moments(
     previous: UsualMeasures | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count, sums and sums of products of a task's complete and usual rows."""
-    total = np.zeros((_WIDTH + 1, _WIDTH + 1))
+    """For every two features: count, sum and sum of products of the usual rows that have both."""
+    total = np.zeros((3, _WIDTH, _WIDTH))
     for batch in batches:
         values = _matrix(batch["features"])
-        values = values[~np.isnan(values).any(axis=1)]
         if previous is not None:
             values = values[previous.assess(values)[0] <= OUTLIER_SCORE]
-        with_ones = np.column_stack([np.ones(len(values)), values])
-        total += with_ones.T @ with_ones
+        present, filled = 1.0 - np.isnan(values), np.nan_to_num(values)
+        total += [present.T @ present, filled.T @ present, filled.T @ filled]
     yield pa.record_batch({"entry": np.arange(total.size), "total": total.ravel()})
+
+
+def _from_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> UsualMeasures:
+    means = sums / np.maximum(counts, 1)
+    # Covariances from different rows can contradict each other, which shows as negative variances.
+    variances, axes = np.linalg.eigh(products / np.maximum(counts, 1) - means * means.T)
+    covariance = axes * (np.abs(variances) + _ROUNDING_VARIANCE) @ axes.T
+    return UsualMeasures(np.where(np.diag(counts) > 0, np.diag(means), np.nan), covariance)

@@ -4,9 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherstream.errors import NoModel
+from weatherstream.sources import files
+
 
 def bounded(value: Column | str, low: float, high: float, default: float = 0.0) -> Column:
     """`value` forced into a range, or `default` if it is null, so that stand-ins can't dominate."""
@@ -21,6 +24,15 @@ def feature_vector(features: Mapping[str, Column]) -> Column:
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, location: str) -> None:
-    """Fit on `examples` and save the model to a new `location`; without examples, save nothing."""
-    if not examples.isEmpty():
+    """Fit on `examples` and save the model to a new `location`; without any, save a baseline."""
+    if examples.isEmpty():
+        files.write_note(examples.sparkSession, f"{location}/baseline", "no examples to learn from")
+    else:
         estimator.fit(examples).save(location)
+
+
+def is_fitted(spark: SparkSession, location: str) -> bool:
+    """Whether `fit_and_save` saved a fitted model there and not a baseline; raises if neither."""
+    if not files.exists(spark, location):
+        raise NoModel(f"there is no model at {location}")
+    return not files.exists(spark, f"{location}/baseline")

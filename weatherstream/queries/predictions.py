@@ -43,5 +43,8 @@ def reading_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how unusual each reading's combination of measures is, and the likely fault."""
     readings = Dataset(spark, data_dir).readings()
     saved = sandbox(spark, "outliers").table(outliers.MODEL)
-    outliers.fit(readings).save(spark, saved)
-    return outliers.score(readings, outliers.UsualMeasures.load(spark, saved))
+    model = outliers.fit(readings)
+    if not model.is_empty:
+        model.save(spark, saved)
+        model = outliers.UsualMeasures.load(spark, saved)
+    return outliers.score(readings, model)
