@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,11 +122,13 @@ def name_conflicts(cities: DataFrame) -> DataFrame:
 
 
 def _folded(name: Column) -> Column:
-    """A name in lower case and Unicode form NFC; Spark has no function for the latter."""
+    """A name in lower case and Unicode form NFC. Only names beyond ASCII need Python for that."""
 
     @F.arrow_udf("string")
     def fold(names: pa.Array) -> pa.Array:
-        folded = [unicodedata.normalize("NFC", text.lower()) for text in names.to_pylist()]
-        return pa.array(folded, pa.string())
+        given = names.drop_null().to_pylist()
+        folded = [unicodedata.normalize("NFC", text.lower()) for text in given]
+        return pc.replace_with_mask(names, names.is_valid(), pa.array(folded, names.type))
 
-    return fold(F.trim(name))
+    name = F.trim(name)
+    return F.coalesce(fold(F.when(F.octet_length(name) > F.length(name), name)), F.lower(name))
