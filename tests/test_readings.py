@@ -63,6 +63,32 @@ def test_the_latest_message_overrules_earlier_ones_and_backfills(spark):
     assert per_local_time(stored, "temperature_2m").first().temperature_2m == 3
 
 
+def test_a_revision_wins_after_its_key_moved_to_another_partition(spark):
+    versions = [
+        reading("A", NOON, 1, partition_no=0, offset_no=900, sent_at=at(1)),
+        reading("A", NOON, 2, partition_no=5, offset_no=3, sent_at=at(30)),
+    ]
+    stored = upkeep.with_ids(frame(spark, upkeep.READINGS.columns, versions))
+    assert per_local_time(stored, "temperature_2m").first().temperature_2m == 2
+
+
+def test_replayed_rows_without_a_city_all_stay(spark):
+    position = {"partition_no": 0, "offset_no": 1, "sent_at": NOON}
+    loads = ["first", "replay", "compacted", "compacted"]
+    replays = [reading(None, NOON, **position, load_id=load) for load in loads]
+    kept = upkeep.without_repeats(upkeep.with_ids(frame(spark, upkeep.READINGS.columns, replays)))
+    assert tuples(kept.select("copies")) == [(1,)] * 4
+    assert kept.select("id").distinct().count() == 3
+
+
+def test_an_older_message_in_a_later_merge_changes_nothing(spark, site):
+    keyed = site.table(upkeep.KEYED_READINGS)
+    for minutes, action in ((30, "inserted"), (1, "kept")):
+        sent = [message(100 - minutes, at(minutes), reading("A", NOON, minutes))]
+        report = upkeep.merge_messages(frame(spark, MESSAGE_COLUMNS, sent), keyed)
+        assert tuples(report.select("temperature_2m", "action")) == [(30, action)]
+
+
 def test_a_range_read_of_the_archive_opens_only_its_days(spark, site):
     archive = site.table(archives.READINGS_ARCHIVE)
     times = (at(-1), NOON, at(720), None)

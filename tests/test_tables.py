@@ -9,7 +9,13 @@ import pytest
 from tests.builders import at, frame
 from tests.comparison import parquet_files, tuples
 from tests.faults import Stop, stopping_once
-from weatherstream.plans.merging import INCREMENTS, add_totals, plus, upsert_with_report
+from weatherstream.plans.merging import (
+    INCREMENTS,
+    IncrementId,
+    add_totals,
+    plus,
+    upsert_with_report,
+)
 from weatherstream.sources.tables import Layout, Table, by_day
 
 COLUMNS = {"key": "string", "time": "timestamp_ntz", "value": "bigint"}
@@ -37,6 +43,16 @@ def test_replacing_leaves_other_partitions_alone(spark, table):
     assert tuples(table.read(spark)) == [*STORED[1:], ("z", TODAY, 9)]
 
 
+def test_reading_from_a_day_on_lists_no_other_folder(spark, table):
+    recent = table.read_from(spark, TOMORROW.date())
+    assert tuples(recent) == [STORED[1]] and len(recent.inputFiles()) == 1
+
+
+def test_deleting_can_empty_a_partition(spark, table):
+    table.delete(frame(spark, COLUMNS, [STORED[0], STORED[2]]), ["key"])
+    assert tuples(table.read(spark)) == [STORED[1]]
+
+
 def test_only_missing_keys_are_inserted(spark, table):
     for _ in range(2):
         table.insert_missing(frame(spark, COLUMNS, [("c", None, 9), ("d", TODAY, 4)]), ["key"])
@@ -87,11 +103,12 @@ def test_text_limits_are_enforced_in_code_points(spark, tmp_path):
 def test_an_increment_counts_once(spark, tmp_path):
     table = replace(DAILY, columns={**COLUMNS, **INCREMENTS}).under(str(tmp_path))
     increments = {
-        "first": [("a", TODAY, 1), ("b", TODAY, None), (None, None, 5)],
-        "second": [("a", TODAY, 10), ("c", TODAY, 7), (None, None, None)],
+        1: [("a", TODAY, 1), ("b", TODAY, None), (None, None, 5)],
+        2: [("a", TODAY, 10), ("c", TODAY, 7), (None, None, None)],
     }
-    for name in ("first", "second", "second", "first"):
-        rows = frame(spark, COLUMNS, increments[name])
-        add_totals(table, rows, name, ["key", "time"], {"value": plus}, {})
+    for number in (1, 2, 2, 1):
+        rows = frame(spark, COLUMNS, increments[number])
+        add_totals(table, rows, IncrementId("job", number), ["key", "time"], {"value": plus}, {})
+    assert all(len(row.increments) == 1 for row in table.read(spark).collect())
     totals = tuples(table.read(spark).select("key", "value"))
     assert totals == [(None, 5), ("a", 11), ("b", None), ("c", 7)]

@@ -1,12 +1,14 @@
 """Long-term copies of landed objects and readings, divided by day."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import wall_clock
+from weatherstream.plans.readings import POSITION_ID
 from weatherstream.schemas import READING_LIMITS, STORED_READING_COLUMNS
 from weatherstream.sources.landing import BY_KEY_DATE, OBJECT_COLUMNS
 from weatherstream.sources.tables import Layout, Table, by_day
@@ -21,6 +23,8 @@ READINGS_ARCHIVE = Layout(
     READING_LIMITS,
     lanes=4,
 )
+# The same for the consumer's own table, whose ids are made from positions in the topic.
+CONSUMED_ARCHIVE = replace(READINGS_ARCHIVE, columns=READINGS_ARCHIVE.columns | {"id": POSITION_ID})
 
 
 def archive_days(rows: DataFrame, archive: Table, days: Sequence[date] | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import hour_start
 from weatherstream.operators.envelopes import is_observation, storable_readings
-from weatherstream.plans.merging import INCREMENTS, add_totals, plus
+from weatherstream.plans.merging import INCREMENTS, IncrementId, add_totals, plus
 from weatherstream.sources.tables import Layout, Table, by_day
 
 FIGURES = {
@@ -38,15 +38,15 @@ _TOTALS = {
 
 def add_stored_readings(readings: DataFrame, rollup: Table) -> None:
     """Start the summary from the readings table; this is the only time it is read."""
-    _add(readings, rollup, "stored", are_new=False)
+    _add(readings, rollup, IncrementId("stored"), are_new=False)
 
 
-def add_messages(messages: DataFrame, rollup: Table, increment_id: str) -> None:
+def add_messages(messages: DataFrame, rollup: Table, increment_id: IncrementId) -> None:
     """Add the readings of `messages`, rewriting only their days. Each id counts once."""
     _add(storable_readings(messages), rollup, increment_id, are_new=True)
 
 
-def _add(readings: DataFrame, rollup: Table, increment_id: str, are_new: bool) -> None:
+def _add(readings: DataFrame, rollup: Table, increment_id: IncrementId, are_new: bool) -> None:
     increment = (
         readings.where(is_observation())
         .groupBy("city", hour_start(F.col("event_time")).alias("hour_start"))

@@ -1,38 +1,55 @@
 """Merges into keyed tables that give the same table however often they are repeated."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherstream.sources.tables import Table
 
-# The column in which a row of totals names the increments that it contains.
-INCREMENTS = {"increments": "array<string>"}
+# The column in which a row of totals notes the last increment that it got from each source.
+INCREMENTS = {"increments": "map<string, bigint>"}
 
 
-def upsert_with_report(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+class IncrementId(NamedTuple):
+    """Names an increment. Those of one `source` are first applied in the order of `number`."""
+
+    source: str
+    number: int = 0
+
+
+def upsert_with_report(
+    table: Table, source: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> DataFrame:
     """Let each `source` row replace or join the table, and return the table with what happened.
 
     `action` is `inserted`, `updated`, `unchanged` (equal on both sides) or `kept` (not in the
-    source); `changed_columns` names what an update changed. Partitions without source rows are
-    neither shuffled nor rewritten.
+    source, or older there by the `version` columns); `changed_columns` names what an update
+    changed. Partitions without source rows are neither shuffled nor rewritten.
     """
     values = [name for name in table.layout.columns if name not in keys]
+    compared = [name for name in values if name not in version]
     old, new = F.col("old"), F.col("new")
+
+    def part(row: Column, names: Sequence[str]) -> Column:
+        return F.struct(*[row[name].alias(name) for name in names])
+
+    is_outdated = old.isNotNull() & (part(new, version) < part(old, version))
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
-        .when(old == new, "unchanged")
+        .when(part(old, compared) == part(new, compared), "unchanged")
         .otherwise("updated")
     )
-    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in values]
-    changed_columns = F.when(old != new, F.concat_ws(",", *differing))
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in compared]
+    changed_columns = F.when(action == "updated", F.concat_ws(",", *differing))
 
     def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return (
             stored.select(*keys, F.struct(*values).alias("old"))
             .join(changes.select(*keys, F.struct(*values).alias("new")), list(keys), "full")
+            .withColumn("new", F.when(~is_outdated, new))
             .withColumn("row", F.coalesce(new, old))
             .withColumns({"action": action, "changed_columns": changed_columns})
             .select(*keys, "row.*", "action", "changed_columns")
@@ -51,7 +68,7 @@ def plus(a: Column, b: Column) -> Column:
 def add_totals(
     table: Table,
     increment: DataFrame,
-    increment_id: str,
+    increment_id: IncrementId,
     keys: Sequence[str],
     totals: Mapping[str, Callable[[Column, Column], Column]],
     derived: Mapping[str, Column],
@@ -59,11 +76,14 @@ def add_totals(
     """Fold an `increment`, one row per key, into a table of running `totals`.
 
     Each total comes with the function that combines its stored and its new value. A stored row
-    lists the increments that it contains, so one that is applied again, in whole or in part,
+    notes how far it has come, so an increment that is applied again, in whole or in part,
     counts once. `derived` columns are recomputed from the new totals.
     """
-    is_counted = F.array_contains("increments", increment_id).eqNullSafe(True)
-    listed = F.array_append(F.coalesce("increments", F.array()), increment_id)
+    source, number = map(F.lit, increment_id)
+    is_counted = (F.try_element_at("increments", source) >= number).eqNullSafe(True)
+    own = F.create_map(source, number.cast("bigint"))
+    others = F.map_filter("increments", lambda other, _: other != source)
+    listed = F.coalesce(F.map_concat(others, own), own)
     folded = {
         **{name: F.coalesce(name, f"new.{name}") for name in keys},
         **{name: combine(F.col(name), F.col("new")[name]) for name, combine in totals.items()},

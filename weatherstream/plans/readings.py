@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherstream.functions.clock import to_micros, wall_clock
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
 from weatherstream.operators.dedupe import keep_last
 from weatherstream.operators.envelopes import decode, is_observation, storable_readings
@@ -32,7 +33,9 @@ READINGS = Layout(
     [by_day("event_time", "event_date"), BY_LOAD],
     packed=False,
 )
-KEYED_READINGS = Layout("keyed_readings", READING_COLUMNS, [by_day("event_time")], lanes=4)
+KEYED_READINGS = Layout(
+    "keyed_readings", {**READING_COLUMNS, **MESSAGE_POSITION}, [by_day("event_time")], lanes=4
+)
 UNIQUE_READINGS = Layout(
     "unique_readings", {**STORED_READING_COLUMNS, "copies": "bigint"}, packed=False
 )
@@ -40,7 +43,9 @@ CLEAN_READINGS = Layout("clean_readings", STORED_READING_COLUMNS, packed=False)
 IMPOSSIBLE_READINGS = Layout("impossible_readings", STORED_READING_COLUMNS)
 UNUSABLE_OBJECTS = Layout("unusable_objects", {**OBJECT_COLUMNS, "reason": "string"})
 
-_MAX_TOPIC_PARTITIONS = 1 << 14
+POSITION_ID = "decimal(38,0)"
+# Its digits: microseconds since 1970, partition, offset, and a hash of the load.
+_POSITION_DIGITS = "%d%04d%013d%05d"
 _NOT_NEGATIVE = (0, float("inf"))
 
 # The least and greatest value that each measure can physically have.
@@ -63,12 +68,19 @@ POSSIBLE_RANGES = {
 def with_ids(readings: DataFrame) -> DataFrame:
     """The rows of a `READINGS` table with the `id` by which reports tell the last revision.
 
-    Ids rise with the offset in a topic partition, and the replays of a message share its id.
+    Ids rise with `sent_at`, then partition, then offset. They are computed from the row alone,
+    which takes a wide decimal but no sort. Replays of a message differ in the last digits, which
+    come from their load; once compaction has made them equal in every column, so are their ids.
     Rows that didn't come through the topic get negative ids, so that any message overrules them.
     """
-    from_position = F.col("offset_no") * _MAX_TOPIC_PARTITIONS + F.col("partition_no")
-    from_content = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*READING_COLUMNS), 1))
-    return readings.withColumn("id", F.coalesce(from_position, from_content))
+    micros = to_micros(F.col("sent_at")) - to_micros(wall_clock("1970-01-01"))
+    load = F.pmod(F.xxhash64("load_id"), F.lit(100_000))
+    position = [F.greatest(micros, F.lit(0)), "partition_no", "offset_no", load]
+    from_content = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*READING_COLUMNS, "load_id"), 1))
+    digits = F.when(F.col("offset_no").isNull(), from_content.cast("string")).otherwise(
+        F.format_string(_POSITION_DIGITS, *position)
+    )
+    return readings.withColumn("id", digits.cast(POSITION_ID))
 
 
 def compact_days(spark: SparkSession, readings: Table, days: Sequence[date]) -> None:
@@ -108,9 +120,9 @@ def without_repeats(readings: DataFrame) -> DataFrame:
 
     A row that lacks either can't be a repeat of anything, and stays.
     """
-    alone = readings.withColumn("alone", F.when(~is_observation(), F.col("id")))
-    kept = keep_last(alone, [*OBSERVATION_KEY, "alone"], ["id"], F.count("*").alias("copies"))
-    return kept.drop("alone")
+    copies = F.count("*").alias("copies")
+    alone = readings.where(~is_observation()).withColumn("copies", F.lit(1))
+    return keep_last(readings.where(is_observation()), OBSERVATION_KEY, ["id"], copies).union(alone)
 
 
 def backfill(objects: DataFrame, readings: Table, quarantine: Table) -> DataFrame:
@@ -143,19 +155,28 @@ def import_readings(stored: DataFrame, readings: Table, load_id: str = "import")
 
 def build_keyed_table(stored: DataFrame, keyed: Table) -> None:
     """Write the last stored row of every observation to a `KEYED_READINGS` table."""
-    keyed.replace(keep_last(stored.where(is_observation()), OBSERVATION_KEY, ["id"]))
+    last = keep_last(stored.where(is_observation()), OBSERVATION_KEY, ["id"])
+    keyed.replace(_without_position(last))
 
 
 def merge_messages(messages: DataFrame, keyed: Table) -> DataFrame:
-    """Merge the last message of every observation into `keyed`, and report on each row."""
+    """Merge the last message of every observation into `keyed`, and report on each row.
+
+    A stored row stays if it came from a later message, so batches may come in any order.
+    """
     observations = storable_readings(messages.drop("msg_key")).where(is_observation())
     newest = keep_last(observations, OBSERVATION_KEY, SENDING_ORDER)
-    return upsert_with_report(keyed, newest, OBSERVATION_KEY).drop("changed_columns")
+    report = upsert_with_report(keyed, newest, OBSERVATION_KEY, SENDING_ORDER)
+    return report.drop("changed_columns", *MESSAGE_POSITION)
 
 
 def _as_load(rows: DataFrame, load_id: str) -> DataFrame:
-    no_position = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_POSITION.items()}
-    return rows.withColumns({**no_position, "load_id": F.lit(load_id)})
+    return _without_position(rows).withColumn("load_id", F.lit(load_id))
+
+
+def _without_position(rows: DataFrame) -> DataFrame:
+    nulls = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_POSITION.items()}
+    return rows.withColumns(nulls)
 
 
 def _is_impossible(measure: str) -> Column:

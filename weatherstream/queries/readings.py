@@ -9,6 +9,7 @@ from weatherstream.analytics import quality, repeats, sketches
 from weatherstream.functions.clock import wall_clock
 from weatherstream.plans import archives, hourly_rollup
 from weatherstream.plans import readings as upkeep
+from weatherstream.plans.merging import IncrementId
 from weatherstream.queries.sandbox import sandbox
 from weatherstream.sources.dataset import Dataset
 from weatherstream.sources.landing import current_objects
@@ -71,8 +72,8 @@ def hourly_rollup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = sandbox(spark, "rollup").table(hourly_rollup.HOURLY_ROLLUP)
     hourly_rollup.add_stored_readings(data.readings(), rollup)
     early = F.col("sent_at") < wall_clock(SECOND_INSTALMENT_FROM)
-    hourly_rollup.add_messages(data.messages().where(early), rollup, "first")
-    hourly_rollup.add_messages(data.messages().where(~early), rollup, "second")
+    hourly_rollup.add_messages(data.messages().where(early), rollup, IncrementId("topic", 1))
+    hourly_rollup.add_messages(data.messages().where(~early), rollup, IncrementId("topic", 2))
     return rollup.read(spark).select(*hourly_rollup.FIGURES)
 
 

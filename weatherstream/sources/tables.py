@@ -6,6 +6,7 @@ A table has one writer at a time. Readers need nothing but a Parquet reader.
 import hashlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,12 @@ class Table:
         wanted = {f"{self.location}/{self._folder_name(value)}" for value in values}
         return self._scan(spark, [folder for folder in wanted if files.exists(spark, folder)])
 
+    def read_from(self, spark: SparkSession, day: date) -> DataFrame:
+        """The rows of `day` and later in a table divided by day; others aren't even listed."""
+        dated = self._folder_names(spark) - {self._folder_name(None)}
+        wanted = [name for name in dated if name >= self._folder_name(day)]
+        return self._scan(spark, [f"{self.location}/{name}" for name in wanted])
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those top-level partitions into which `rows` fall."""
         spark = rows.sparkSession
@@ -126,9 +133,8 @@ class Table:
         if not self.layout.partitions:
             return self.layout.no_rows(spark)
         touched = {self._folder_name(value) for value in self._touched_by(rows)}
-        prefix = f"{self.layout.partitions[0].name}="
-        stored = {name for name in files.children(spark, self.location) if name.startswith(prefix)}
-        return self._scan(spark, [f"{self.location}/{name}" for name in stored - touched])
+        others = self._folder_names(spark) - touched
+        return self._scan(spark, [f"{self.location}/{name}" for name in others])
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`."""
@@ -159,6 +165,13 @@ class Table:
 
         self.merge(rows, overlay)
 
+    def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the stored rows with the keys of `rows`, rewriting their partitions in turn."""
+        for value in self._touched_by(rows):
+            self.rewrite_partition(
+                rows.sparkSession, value, lambda stored: stored.join(rows, list(keys), "left_anti")
+            )
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
@@ -224,6 +237,10 @@ class Table:
     def _folder_name(self, value: object) -> str:
         return f"{self.layout.partitions[0].name}={_NULL_PARTITION if value is None else value}"
 
+    def _folder_names(self, spark: SparkSession) -> set[str]:
+        prefix = self._folder_name("")
+        return {name for name in files.children(spark, self.location) if name.startswith(prefix)}
+
     def _declare(self, spark: SparkSession) -> None:
         limited = {name: f"varchar({limit})" for name, limit in self.layout.limits.items()}
         columns = ddl({**self.layout.stored_columns, **limited})
