@@ -1,13 +1,19 @@
 """The relational readings table, in a database inside the test's own process."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import NOON, reading, readings
-from tests.comparison import assert_same
+from tests.builders import NOON, at, reading, readings
+from tests.comparison import assert_same, tuples
+from weatherstream.deployment import Deployment
+from weatherstream.plans import dashboard
+from weatherstream.plans.cities import load_new_cities
+from weatherstream.schemas import CITY_KEY
 from weatherstream.sources.database import ReadingsDatabase, in_process_database
+from weatherstream.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -27,6 +33,41 @@ def test_rows_come_back_unchanged_and_repeats_get_new_ids(spark, database):
     assert database.read(spark).select("id").distinct().count() == 8
 
 
+def test_wall_clock_times_survive_the_clock_changes_of_the_jvm(spark, database):
+    assert spark._jvm.java.util.TimeZone.getDefault().getID() == "Europe/Madrid"
+    times = [datetime(2025, 3, 30, 2, 30), *[datetime(2025, 10, 26, hour, 30) for hour in range(3)]]
+    database.append(readings(spark, [reading("A", time) for time in times]))
+    assert tuples(database.read(spark).select("event_time")) == [(time,) for time in times]
+    as_text = 'SELECT CAST("event_time" AS VARCHAR(19)) AS stored FROM "weather_readings"'
+    assert tuples(database.query(spark, as_text)) == [(str(time),) for time in times]
+    assert database.read(spark, since=times[2]).count() == 2
+
+
+def test_panels_summed_in_the_database_equal_those_of_spark(spark, database, tmp_path):
+    minutes = [-3000, -1441, -1440, -61, -60, -59.99, 0, 0, 500]
+    rows = [reading("A", at(n), n, weathercode=int(n) % 4, precipitation=0.5) for n in minutes]
+    stored = readings(spark, [*rows, reading("B", NOON, None), {}])
+    database.append(stored)
+    folders = str(tmp_path / "inside"), str(tmp_path / "outside")
+    dashboard.refresh_from_database(spark, database, folders[0], NOON)
+    dashboard.refresh(stored, folders[1], NOON)
+    assert_same(*[dashboard.read_stacked(spark, folder) for folder in folders])
+
+
+def test_the_city_list_can_be_a_database_table(spark, site, database, awkward_dir, tmp_path):
+    settings = replace(site.settings, jdbc_url=database.url, jdbc_cities_table="cities")
+    relational = Deployment(replace(settings, home=str(tmp_path / "relational")))
+    data, reports = Dataset(spark, awkward_dir), []
+    for each in (site, relational):
+        each.cities.create(spark)
+        each.cities.insert_missing(data.cities(), CITY_KEY)
+        for _ in range(2):
+            load_new_cities(data.city_lines(), each.cities, each.rejected_lines)
+        reports.append(each.collection.cycle(each.cities.read(spark), data.service(), data.runs()))
+    assert_same(relational.cities.read(spark), site.cities.read(spark))
+    assert_same(*reports)
+
+
 @pytest.mark.parametrize("name", ["x" * 256, "😀" * 256])
 def test_the_table_refuses_over_long_text(spark, database, name):
     with pytest.raises(Py4JJavaError):
@@ -35,6 +76,9 @@ def test_the_table_refuses_over_long_text(spark, database, name):
 
 
 def test_the_postgresql_table_generates_ids_and_limits_texts():
-    [statement] = ReadingsDatabase("jdbc:postgresql://db.invalid/weather").create_statements()
+    database = ReadingsDatabase("jdbc:postgresql://db.invalid/weather")
+    [statement] = database.create_statements()
+    assert '"event_time" TIMESTAMP,' in statement
+    assert database.options()["stringtype"] == "unspecified"
     assert '"id" BIGINT GENERATED ALWAYS AS IDENTITY' in statement
     assert '"city" VARCHAR(255)' in statement

@@ -9,7 +9,7 @@ from weatherstream.plans.collection import LOOKUPS, Collection
 from weatherstream.plans.publishing import REJECTED_OBJECTS
 from weatherstream.plans.readings import READINGS
 from weatherstream.settings import Settings
-from weatherstream.sources.database import ReadingsDatabase
+from weatherstream.sources.database import CitiesDatabase, ReadingsDatabase
 from weatherstream.sources.landing import Landing
 from weatherstream.sources.service import LiveService
 from weatherstream.sources.tables import Layout, Table
@@ -30,8 +30,10 @@ class Deployment:
         return self.settings.path(self.settings.city_files)
 
     @property
-    def cities(self) -> Table:
-        """The cities table."""
+    def cities(self) -> Table | CitiesDatabase:
+        """The city list: in the database if a table there is named, else in files."""
+        if self.settings.jdbc_cities_table:
+            return CitiesDatabase(table=self.settings.jdbc_cities_table, **self._connection)
         return CITIES.at(self.settings.path(self.settings.cities_table))
 
     @property
@@ -73,14 +75,7 @@ class Deployment:
     @property
     def database(self) -> ReadingsDatabase:
         """The relational readings table."""
-        settings = self.settings
-        return ReadingsDatabase(
-            settings.jdbc_url,
-            settings.jdbc_table,
-            settings.jdbc_user,
-            settings.jdbc_password,
-            settings.jdbc_connections,
-        )
+        return ReadingsDatabase(table=self.settings.jdbc_table, **self._connection)
 
     @property
     def collection(self) -> Collection:
@@ -114,3 +109,8 @@ class Deployment:
         """The saved progress of a streaming job, which either keeps running or drains the topic."""
         trigger_seconds = self.settings.trigger_seconds if continuous else None
         return Progress(self.settings.path(f"progress/{job}"), trigger_seconds)
+
+    @property
+    def _connection(self) -> dict[str, object]:
+        names = ("url", "user", "password", "connections")
+        return {name: getattr(self.settings, f"jdbc_{name}") for name in names}

@@ -9,6 +9,7 @@ from weatherstream.plans.merging import upsert_with_report
 from weatherstream.schemas import CITY_COLUMNS, CITY_KEY, CITY_LIMITS, CITY_LINE_COLUMNS
 from weatherstream.scratch import cached
 from weatherstream.sources.city_files import parse_lines
+from weatherstream.sources.database import CitiesDatabase
 from weatherstream.sources.tables import Layout, Table
 
 CITIES = Layout("cities", CITY_COLUMNS, limits=CITY_LIMITS)
@@ -16,7 +17,7 @@ REJECTED_LINES = Layout("rejected_city_lines", {**CITY_LINE_COLUMNS, "reason": "
 
 
 def load_new_cities(
-    lines: DataFrame, cities: Table, quarantine: Table, strict: bool = False
+    lines: DataFrame, cities: Table | CitiesDatabase, quarantine: Table, strict: bool = False
 ) -> None:
     """Add the first valid line of every city that the table lacks; stored rows never change.
 

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherstream.analytics.panels import in_last_day, in_last_hour
+from weatherstream.analytics.panels import GAUGE_SPAN, PIE_SPAN, in_last_day, in_last_hour
 from weatherstream.functions.clock import day_start, hour_start, utc_now
 from weatherstream.functions.weather import condition_label
 from weatherstream.scratch import materialise
+from weatherstream.sources.database import ReadingsDatabase
 from weatherstream.sources.tables import Layout
 
 AREA = Layout("area", {"date": "timestamp_ntz", "total_records": "bigint"}, packed=False)
@@ -35,18 +36,30 @@ def refresh(readings: DataFrame, folder: str, as_of: datetime | None = None) ->
     can't disagree even while the readings table grows.
     """
     as_of = as_of or utc_now()
-    summary = materialise(
-        readings.groupBy(
-            hour_start(F.col("event_time")).alias("time"),
-            in_last_hour(as_of).alias("on_gauge"),
-            F.when(in_last_day(as_of), condition_label()).alias("condition_label"),
-        ).agg(
-            F.count("*").alias("rows"),
-            F.sum("temperature_2m").alias("temp_sum"),
-            F.count("temperature_2m").alias("temp_count"),
-            F.sum("precipitation").alias("precipitation"),
-        )
+    summary = readings.groupBy(
+        hour_start(F.col("event_time")).alias("time"),
+        in_last_hour(as_of).alias("on_gauge"),
+        F.when(in_last_day(as_of), condition_label()).alias("condition_label"),
+    ).agg(
+        F.count("*").alias("rows"),
+        F.sum("temperature_2m").alias("temp_sum"),
+        F.count("temperature_2m").alias("temp_count"),
+        F.sum("precipitation").alias("precipitation"),
     )
+    _write_panels(materialise(summary), folder)
+
+
+def refresh_from_database(
+    spark: SparkSession, database: ReadingsDatabase, folder: str, as_of: datetime | None = None
+) -> None:
+    """Like `refresh`, with the hourly summary computed inside the database."""
+    as_of = as_of or utc_now()
+    totals = database.hourly_totals(spark, as_of - GAUGE_SPAN, as_of - PIE_SPAN)
+    summary = totals.withColumn("condition_label", F.when(F.col("in_pie"), condition_label()))
+    _write_panels(materialise(summary), folder)
+
+
+def _write_panels(summary: DataFrame, folder: str) -> None:
     mean = F.try_divide(F.sum("temp_sum"), F.sum("temp_count"))
     per_day = summary.groupBy(day_start(F.col("time")).alias("date"))
     per_label = summary.where(F.col("condition_label").isNotNull()).groupBy("condition_label")

@@ -13,7 +13,8 @@ class Settings:
     """Everything that differs between installations.
 
     Each field is read from the variable `WEATHERSTREAM_<FIELD>`. Relative locations lie under
-    `home`. Without `kafka_servers` the topic is a folder of that name.
+    `home`. Without `kafka_servers` the topic is a folder of that name. With `jdbc_cities_table`
+    the city list is that table of the database, and not a table of files.
     """
 
     home: str = "weather-data"
@@ -29,6 +30,7 @@ class Settings:
 
     jdbc_url: str = "jdbc:postgresql://localhost:5432/weather_db"
     jdbc_table: str = "weather_readings"
+    jdbc_cities_table: str = ""
     jdbc_user: str = ""
     jdbc_password: str = field(default="", repr=False)
     jdbc_connections: int = 8

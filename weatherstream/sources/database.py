@@ -1,23 +1,45 @@
-"""The readings table in a relational database: PostgreSQL, or Derby inside the Spark process."""
+"""Tables in a relational database: PostgreSQL, or Derby inside the Spark process.
+
+Times travel as ISO text in both directions. JDBC's own timestamps pass through the JVM's time
+zone, which moves wall-clock times around its clock changes.
+"""
 
 import uuid
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weatherstream.schemas import READING_COLUMNS, READING_LIMITS
-from weatherstream.scratch import is_single_process
+from weatherstream.operators.joins import without_known
+from weatherstream.schemas import (
+    CITY_COLUMNS,
+    CITY_KEY,
+    CITY_LIMITS,
+    READING_COLUMNS,
+    READING_LIMITS,
+    STORED_READING_COLUMNS,
+)
+from weatherstream.scratch import cached, is_single_process, materialise
 
 _CONNECTOR_CLASSES = {
     "postgresql": "org.postgresql.Driver",
     "derby": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
 }
-_SQL_TYPES = {"double": "DOUBLE PRECISION", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_SQL_TYPES = {
+    "double": "DOUBLE PRECISION",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "decimal(9,6)": "DECIMAL(9,6)",
+    "timestamp_ntz": "TIMESTAMP",
+}
 _ROWS_PER_TRIP = 5_000
+_TIME_AS_TEXT = 'CAST("event_time" AS VARCHAR(26))'
 
 # Derby measures text in UTF-16 units. This function lets a constraint count code points.
 _DERBY_REPLACE_ALL = (
@@ -35,22 +57,19 @@ _DERBY_PROPERTIES = {
 
 
 @dataclass(frozen=True)
-class ReadingsDatabase:
-    """A table with a generated `id` and the 27 reading columns, reached over JDBC."""
+class DatabaseTable(ABC):
+    """A table that is reached over JDBC, by at most `connections` connections at a time."""
 
     url: str
-    table: str = "weather_readings"
+    table: str
     user: str = ""
     password: str = field(default="", repr=False)
     connections: int = 8
 
     def create_statements(self) -> list[str]:
         """The SQL that creates the table."""
-        columns = ['"id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY']
-        for name, kind in READING_COLUMNS.items():
-            columns.append(f'"{name}" {_SQL_TYPES.get(kind) or self._text_type(name)}')
-        create = f"CREATE TABLE {self._quoted} ({', '.join(columns)})"
-        if self._vendor == "derby":
+        create = f"CREATE TABLE {self._quoted} ({', '.join(self._definitions())})"
+        if self._is_derby:
             return [_DERBY_REPLACE_ALL.format(name=self._replace_all), create]
         return [create]
 
@@ -62,32 +81,41 @@ class ReadingsDatabase:
             for statement in self.create_statements():
                 connection.createStatement().execute(statement)
 
-    def append(self, readings: DataFrame) -> None:
-        """Insert `readings` over at most `connections` connections, one transaction each."""
-        writer = readings.select(*READING_COLUMNS).write.format("jdbc").mode("append")
-        writer.options(
-            **self._options(),
-            dbtable=self._quoted,
-            numPartitions=self.connections,
-            batchsize=_ROWS_PER_TRIP,
-        ).save()
+    def options(self) -> dict[str, str]:
+        """Options of Spark's JDBC source and sink."""
+        options = {
+            "url": self.url,
+            "driver": _CONNECTOR_CLASSES.get(self._vendor),
+            "user": self.user,
+            "password": self.password,
+            # Lets PostgreSQL read text that is bound to a timestamp column as a time.
+            "stringtype": "unspecified" if self._vendor == "postgresql" else None,
+        }
+        return {name: value for name, value in options.items() if value}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table, read in parallel by ranges of `id`."""
-        options = {**self._options(), "preferTimestampNTZ": "true", "fetchsize": _ROWS_PER_TRIP}
-        bounds = f'SELECT MIN("id") AS low, MAX("id") AS high FROM {self._quoted}'
-        low, high = spark.read.format("jdbc").options(**options, query=bounds).load().first()
-        if low is not None:
-            options.update(partitionColumn="id", lowerBound=low, upperBound=high)
-            options.update(numPartitions=self.connections)
+    def query(self, spark: SparkSession, statement: str, **options: object) -> DataFrame:
+        """The result of a SELECT that runs in the database."""
+        reader = spark.read.format("jdbc").options(**self.options(), fetchsize=_ROWS_PER_TRIP)
         # Derby can't compare CLOBs, so its filters are left to Spark.
-        options["pushDownPredicate"] = self._vendor != "derby"
-        return spark.read.format("jdbc").options(**options, dbtable=self._quoted).load()
+        reader = reader.options(**options, pushDownPredicate=not self._is_derby)
+        return reader.option("dbtable", f"({statement}) AS result").load()
+
+    @abstractmethod
+    def _definitions(self) -> list[str]:
+        """The table's columns and constraints."""
+
+    def _insert(self, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").mode("append").options(**self.options())
+        writer.save(dbtable=self._quoted, numPartitions=self.connections, batchsize=_ROWS_PER_TRIP)
 
     @property
     def _vendor(self) -> str:
         return self.url.split(":")[1]
 
+    @property
+    def _is_derby(self) -> bool:
+        return self._vendor == "derby"
+
     @property
     def _quoted(self) -> str:
         return f'"{self.table}"'
@@ -96,26 +124,22 @@ class ReadingsDatabase:
     def _replace_all(self) -> str:
         return f'"{self.table}_replace_all"'
 
-    def _text_type(self, column: str) -> str:
-        limit = READING_LIMITS[column]
-        if self._vendor != "derby":
-            return f"VARCHAR({limit})"
+    def _column(self, name: str, kind: str, limit: int | None, is_key: bool = False) -> str:
+        if not self._is_derby:
+            return f'"{name}" {f"VARCHAR({limit})" if limit else _SQL_TYPES[kind]}'
+        if kind == "timestamp_ntz":
+            # Even inside Derby, a timestamp passes through the JVM's zone on its way to text.
+            return f'"{name}" CLOB(26)'
+        if not limit:
+            return f'"{name}" {_SQL_TYPES[kind]}'
         # Spark sends Derby null texts as CLOB, which a VARCHAR column refuses.
-        text = f'CAST("{column}" AS VARCHAR({2 * limit}))'
+        text = f'CAST("{name}" AS VARCHAR({2 * limit}))'
         return (
-            f'CLOB({2 * limit}) CHECK (LENGTH("{column}") <= {limit} '
+            f'"{name}" {"VARCHAR" if is_key else "CLOB"}({2 * limit}) '
+            f'CHECK (LENGTH("{name}") <= {limit} '
             f"OR LENGTH({self._replace_all}({text}, '.', 'x')) <= {limit})"
         )
 
-    def _options(self) -> dict[str, str]:
-        options = {
-            "url": self.url,
-            "driver": _CONNECTOR_CLASSES.get(self._vendor),
-            "user": self.user,
-            "password": self.password,
-        }
-        return {name: value for name, value in options.items() if value}
-
     @contextmanager
     def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
         java = spark._jvm
@@ -130,6 +154,101 @@ class ReadingsDatabase:
             connection.close()
 
 
+@dataclass(frozen=True)
+class ReadingsDatabase(DatabaseTable):
+    """The readings: a generated `id` and the 27 reading columns."""
+
+    table: str = "weather_readings"
+
+    def append(self, readings: DataFrame) -> None:
+        """Insert `readings`, with one transaction per connection."""
+        as_text = readings.withColumn("event_time", F.col("event_time").cast("string"))
+        self._insert(as_text.select(*READING_COLUMNS))
+
+    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """The table, or its rows from local time `since` on, read in parallel by ranges of `id`."""
+        rows = self._quoted + (f" WHERE {self._time} >= '{since}'" if since else "")
+        bounds = f'SELECT MIN("id") AS low, MAX("id") AS high FROM {rows}'
+        low, high = self.query(spark, bounds).first()
+        columns = {name: f'"{name}"' for name in STORED_READING_COLUMNS}
+        columns["event_time"] = f'{_TIME_AS_TEXT} AS "event_time"'
+        return self.query(
+            spark,
+            f"SELECT {', '.join(columns.values())} FROM {rows}",
+            partitionColumn="id",
+            lowerBound=low or 0,
+            upperBound=high or 0,
+            numPartitions=self.connections,
+        ).withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+
+    def hourly_totals(
+        self, spark: SparkSession, gauge_after: datetime, pie_from: datetime
+    ) -> DataFrame:
+        """Counts and sums that the database computes in one statement; no reading is fetched.
+
+        Rows are grouped by local hour `time`, `weathercode`, and whether they are later than
+        `gauge_after` (`on_gauge`) and not earlier than `pie_from` (`in_pie`).
+        """
+        groups = '"time", "weathercode", "on_gauge", "in_pie"'
+        statement = f"""
+            SELECT {groups}, COUNT(*) AS "rows", SUM("temperature_2m") AS "temp_sum",
+                COUNT("temperature_2m") AS "temp_count", SUM("precipitation") AS "precipitation"
+            FROM (
+                SELECT SUBSTR({_TIME_AS_TEXT}, 1, 13) AS "time",
+                    CASE WHEN {self._time} > '{gauge_after}' THEN 1 ELSE 0 END AS "on_gauge",
+                    CASE WHEN {self._time} >= '{pie_from}' THEN 1 ELSE 0 END AS "in_pie",
+                    "weathercode", "temperature_2m", "precipitation"
+                FROM {self._quoted}
+            ) AS readings
+            GROUP BY {groups}"""
+        kinds = {"time": "timestamp_ntz", "on_gauge": "boolean", "in_pie": "boolean"}
+        typed = {name: F.col(name).cast(kind) for name, kind in kinds.items()}
+        return self.query(spark, statement).withColumns(typed)
+
+    @property
+    def _time(self) -> str:
+        """`event_time` in a form that compares with ISO text."""
+        return _TIME_AS_TEXT if self._is_derby else '"event_time"'
+
+    def _definitions(self) -> list[str]:
+        columns = [
+            self._column(name, kind, READING_LIMITS.get(name))
+            for name, kind in READING_COLUMNS.items()
+        ]
+        return ['"id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY', *columns]
+
+
+@dataclass(frozen=True)
+class CitiesDatabase(DatabaseTable):
+    """The city list, keyed by city and country. It can stand in for the file table."""
+
+    table: str = "cities"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All cities as of now, fetched once however often they are used."""
+        typed = [F.col(name).cast(kind) for name, kind in CITY_COLUMNS.items()]
+        cities = self.query(spark, f"SELECT * FROM {self._quoted}").select(*typed)
+        return materialise(cities.hint("rebalance"))
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add those `rows` whose key is not stored yet; doing so again adds nothing."""
+        with cached(rows):
+            new = without_known(rows, self.read(rows.sparkSession), keys)
+            self._insert(new.select(*CITY_COLUMNS))
+
+    def _definitions(self) -> list[str]:
+        columns = [
+            self._column(name, kind, CITY_LIMITS.get(name), is_key=name in CITY_KEY)
+            for name, kind in CITY_COLUMNS.items()
+        ]
+        key = [f'"{name}"' for name in CITY_KEY]
+        if self._is_derby:
+            # Derby ignores trailing blanks when it compares, so the lengths join the key.
+            columns += [f'{n}_length INT GENERATED ALWAYS AS (LENGTH("{n}"))' for n in CITY_KEY]
+            key += [f"{name}_length" for name in CITY_KEY]
+        return [*columns, f"PRIMARY KEY ({', '.join(key)})"]
+
+
 @contextmanager
 def in_process_database(spark: SparkSession) -> Iterator[ReadingsDatabase]:
     """A new Derby database in this process's memory, which is gone after the block.
