@@ -3,9 +3,10 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import NOON
-from tests.comparison import tuples
+from tests.builders import NOON, frame, message
+from tests.comparison import parquet_files, tuples
 from weatherstream.deployment import Deployment
+from weatherstream.schemas import MESSAGE_COLUMNS
 from weatherstream.settings import Settings
 from weatherstream.sources.topic import FolderTopic, from_kafka
 
@@ -24,6 +25,30 @@ def test_offsets_are_unique_and_rise_and_a_key_keeps_its_partition(spark, tmp_pa
     assert len({(row.msg_key, row.partition_no) for row in log}) == 7
 
 
+def test_publishing_reads_no_old_message(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(records(spark, "first"))
+    contents = {file: file.read_bytes() for file in parquet_files(topic.location)}
+    # The files are ruined on purpose: opening one would fail the job.
+    for file in contents:
+        file.write_text("ruined")
+    topic.publish(records(spark, "second"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert topic.read(spark).select("offset_no").distinct().count() == 100
+
+
+def test_publishing_continues_after_mirrored_messages(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    ends = topic.watch_ends(spark)
+    topic.publish(records(spark, "first"))
+    assert max(ends().values()) < 1000
+    topic.append(frame(spark, MESSAGE_COLUMNS, [message(1000, NOON, b"mirrored")]))
+    assert ends()[0] == 1000
+    topic.publish(records(spark, "second"))
+    assert topic.read(spark).where("offset_no > 1000").count() == 50
+
+
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Py4JJavaError):

@@ -9,7 +9,7 @@ from weatherstream.errors import EmptyKeyList, fail_on_first
 from weatherstream.functions.clock import to_micros
 from weatherstream.plans import lookups, publishing
 from weatherstream.scratch import materialise
-from weatherstream.sources.landing import Landing
+from weatherstream.sources.landing import Landing, as_loaded
 from weatherstream.sources.service import WeatherService
 from weatherstream.sources.tables import Layout, Partition, Table
 from weatherstream.sources.topic import Topic
@@ -50,8 +50,8 @@ class Collection:
     quarantine: Table
     strict: bool = False
 
-    def fetch(self, cities: DataFrame, service: WeatherService, runs: DataFrame) -> None:
-        """Ask `service` for every city, land the answers and record each lookup's outcome."""
+    def fetch(self, cities: DataFrame, service: WeatherService, runs: DataFrame) -> DataFrame:
+        """Ask `service` for every city, land the answers, and record and return the outcomes."""
         outcomes = materialise(lookups.look_up(cities, service, runs))
         if self.strict:
             details = ["run_at", "city", "country", "cause"]
@@ -59,49 +59,54 @@ class Collection:
         answers = lookups.answers(outcomes)
         self.landing.put(answers.withColumns({"load_no": load_no(), "put_id": F.col("request_id")}))
         self.lookup_log.replace(outcomes)
-
-    def key_list(self, runs: DataFrame) -> DataFrame:
-        """The keys that `runs` landed, one entry per answered city."""
-        answered = self.lookup_log.read_around(runs).where(F.col("object_key").isNotNull())
-        return answered.select("run_at", "country", "object_key", load_no().alias("load_no"))
+        return outcomes.select(*LOOKUPS.columns)
 
     def publish(self, runs: DataFrame) -> DataFrame:
         """Publish each run's objects as they stood at its end; the service is not called."""
-        key_list = self.key_list(runs)
-        objects, version = self.landing.as_loaded(key_list), ["object_key", "load_no"]
-        return publishing.publish(
-            key_list, objects, self.topic, self.quarantine, self.strict, on=version
-        )
+        outcomes = self.lookup_log.read_around(runs)
+        return self._publish(outcomes, self.landing.versions(outcomes), may_be_none=False)
 
     def publish_answered(self, runs: DataFrame) -> DataFrame:
         """Like `publish`, except that runs without any answer only fail in strict mode."""
-        try:
-            return self.publish(runs)
-        except EmptyKeyList:
-            if self.strict:
-                raise
-            return self.key_list(runs)
+        outcomes = self.lookup_log.read_around(runs)
+        return self._publish(outcomes, self.landing.versions(outcomes), may_be_none=not self.strict)
 
     def cycle(self, cities: DataFrame, service: WeatherService, runs: DataFrame) -> DataFrame:
         """Fetch and publish, and report per run how many cities, objects and messages it had."""
         runs = materialise(runs)
-        self.fetch(cities, service, runs)
-        sent = self.publish_answered(runs).groupBy("run_at").count()
-        report = runs.join(self._lookup_totals(runs), "run_at", "left").join(sent, "run_at", "left")
-        return report.withColumnRenamed("count", "messages_published").fillna(0)
-
-    def _lookup_totals(self, runs: DataFrame) -> DataFrame:
-        outcomes = self.lookup_log.read_around(runs)
-        failed = F.col("object_key").isNull()
-        return (
-            outcomes.groupBy("run_at", "object_key")
-            .agg(F.count("*").alias("cities"))
-            .join(self.landing.first_loads(outcomes), "object_key", "left")
-            .groupBy("run_at")
-            .agg(
-                F.sum("cities").alias("cities_asked"),
-                F.sum(F.when(failed, F.col("cities"))).alias("cities_failed"),
-                F.count("object_key").alias("objects_written"),
-                F.count_if(F.col("first_load") == load_no()).alias("objects_new"),
+        outcomes = self.fetch(cities, service, runs)
+        versions = self.landing.versions(outcomes)
+        sent = self._publish(outcomes, versions, may_be_none=not self.strict)
+        published = sent.groupBy("run_at").agg(F.count("*").alias("messages_published"))
+        report = runs.join(_lookup_totals(outcomes, versions), "run_at", "left")
+        return report.join(published, "run_at", "left").fillna(0)
+
+    def _publish(self, outcomes: DataFrame, versions: DataFrame, may_be_none: bool) -> DataFrame:
+        answered = outcomes.where(F.col("object_key").isNotNull())
+        key_list = answered.select("run_at", "country", "object_key", load_no().alias("load_no"))
+        objects, version = as_loaded(versions, key_list), ["object_key", "load_no"]
+        try:
+            return publishing.publish(
+                key_list, objects, self.topic, self.quarantine, self.strict, on=version
             )
+        except EmptyKeyList:
+            if may_be_none:
+                return key_list
+            raise
+
+
+def _lookup_totals(outcomes: DataFrame, versions: DataFrame) -> DataFrame:
+    first_loads = versions.groupBy("object_key").agg(F.min("load_no").alias("first_load"))
+    failed = F.col("object_key").isNull()
+    return (
+        outcomes.groupBy("run_at", "object_key")
+        .agg(F.count("*").alias("cities"))
+        .join(first_loads, "object_key", "left")
+        .groupBy("run_at")
+        .agg(
+            F.sum("cities").alias("cities_asked"),
+            F.sum(F.when(failed, F.col("cities"))).alias("cities_failed"),
+            F.count("object_key").alias("objects_written"),
+            F.count_if(F.col("first_load") == load_no()).alias("objects_new"),
         )
+    )

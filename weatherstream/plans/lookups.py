@@ -10,9 +10,9 @@ from weatherstream.functions.clock import wall_clock
 from weatherstream.functions.evaluation import once
 from weatherstream.functions.json_text import set_field, string_field
 from weatherstream.functions.object_keys import object_key
-from weatherstream.operators.joins import lookup_join, spread_join
+from weatherstream.operators.dedupe import keep_first
+from weatherstream.operators.joins import spread_join
 from weatherstream.schemas import CITY_KEY
-from weatherstream.scratch import materialise
 from weatherstream.sources.service import HTTP_OK, REQUEST_KEY, WeatherService
 
 
@@ -25,14 +25,12 @@ def runs_at(spark: SparkSession, times: Sequence[datetime]) -> DataFrame:
 def plan_requests(cities: DataFrame, runs: DataFrame) -> DataFrame:
     """The work list: one request for every city in each of the distinct `runs`.
 
-    The runs are hashed to as many slots as there are runs, and each city looks in every slot.
+    The runs travel as one array; a year of them takes 280 kB.
     """
-    runs = materialise(runs)
-    slots = F.lit(max(runs.count(), 1))
-    slotted = runs.withColumn("slot", F.pmod(F.hash("run_at"), slots))
-    every_slot = F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")
-    wanted = cities.select(*CITY_KEY, "lat", "lng", every_slot)
-    return lookup_join(wanted, slotted, ["slot"], CITY_KEY).drop("slot")
+    times = runs.agg(F.collect_list("run_at")).scalar()
+    return cities.select(*CITY_KEY, "lat", "lng", times.alias("run_at")).withColumn(
+        "run_at", F.explode("run_at")
+    )
 
 
 def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> DataFrame:
@@ -51,7 +49,8 @@ def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> Data
         .when(F.col("last_status") == HTTP_OK, "bad_body")
         .otherwise("http_error")
     )
-    return spread_join(requests, per_place, REQUEST_KEY, CITY_KEY, "left").select(
+    places = cities.select("lat", "lng")
+    return spread_join(requests, per_place, REQUEST_KEY, CITY_KEY, "left", places).select(
         "run_at",
         *CITY_KEY,
         F.coalesce("calls", F.lit(0)).alias("calls"),
@@ -79,15 +78,11 @@ def _calls_per_place(calls: DataFrame) -> DataFrame:
     """Per run and coordinates: the number of calls, how the last ended, and the first answer."""
     succeeded = F.col("http_status") == HTTP_OK
     observed_time = F.when(succeeded, string_field(F.col("body_text"), "current", "time"))
-    answer_id = F.when(F.col("observed_time").isNotNull(), F.col("request_id"))
-    return (
-        calls.withColumn("observed_time", once(observed_time))
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.count_distinct("request_id").alias("calls"),
-            F.max_by("http_status", "request_id").alias("last_status"),
-            F.min(answer_id).alias("request_id"),
-            F.min_by("observed_time", answer_id).alias("observed_time"),
-            F.min_by("body_text", answer_id).alias("body_text"),
-        )
+    # Counting distinct calls takes two shuffles, which the bodies needn't join.
+    attempts = calls.groupBy(*REQUEST_KEY).agg(
+        F.count_distinct("request_id").alias("calls"),
+        F.max_by("http_status", "request_id").alias("last_status"),
     )
+    timed = calls.withColumn("observed_time", once(observed_time)).dropna(subset="observed_time")
+    usable = timed.select(*REQUEST_KEY, "request_id", "observed_time", "body_text")
+    return attempts.join(keep_first(usable, REQUEST_KEY, ["request_id"]), list(REQUEST_KEY), "left")

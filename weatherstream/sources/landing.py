@@ -69,19 +69,9 @@ class Landing:
         wanted = keys.select("object_key").distinct()
         return _newest(self._table.read_around(keys).join(wanted, "object_key", "left_semi"))
 
-    def as_loaded(self, entries: DataFrame) -> DataFrame:
-        """One object per `object_key` and `load_no`, among them those that `entries` name.
-
-        Other days are not listed, and Parquet statistics skip the files of other loads.
-        """
-        first, last = entries.agg(F.min("load_no"), F.max("load_no")).first()
-        loaded = self._table.read_around(entries).where(F.col("load_no").between(first, last))
-        return keep_last(loaded, ["object_key", "load_no"], ["put_id"])
-
-    def first_loads(self, keys: DataFrame) -> DataFrame:
-        """The `first_load` that wrote each key, for all keys of the days that `keys` name."""
-        versions = self._table.read_around(keys)
-        return versions.groupBy("object_key").agg(F.min("load_no").alias("first_load"))
+    def versions(self, keys: DataFrame) -> DataFrame:
+        """All versions of all objects of the days that `keys` name; no other day is listed."""
+        return self._table.read_around(keys)
 
     def drop_replaced(self, spark: SparkSession, days: Sequence[date]) -> None:
         """Rewrite `days` with their current objects only, in few files."""
@@ -89,5 +79,15 @@ class Landing:
             self._table.rewrite_partition(spark, day, _newest)
 
 
+def as_loaded(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """One of `versions` per `object_key` and `load_no`, among them those that `entries` name.
+
+    Parquet statistics skip the files of other loads.
+    """
+    first, last = entries.agg(F.min("load_no"), F.max("load_no")).first()
+    loaded = versions.where(F.col("load_no").between(first, last))
+    return keep_last(loaded, ["object_key", "load_no"], ["put_id"])
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     return keep_last(versions, ["object_key"], ["load_no", "put_id"])

@@ -4,18 +4,22 @@ Both give messages with `partition_no`, `offset_no`, `sent_at` (UTC), `msg_key`
 and both take records with a binary `key` and `value`.
 """
 
+from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherstream.functions.clock import utc_now, wall_clock
+from weatherstream.functions.clock import HOUR, utc_now, wall_clock
 from weatherstream.schemas import MESSAGE_COLUMNS, ddl
 from weatherstream.sources import files
 
 # How many values `monotonically_increasing_id` reserves for each task.
 _ROW_IDS_PER_TASK = 1 << 33
+# A file becomes visible when its job ends, which can be this long after it was written.
+_LONGEST_WRITE = HOUR
 
 
 class Topic(Protocol):
@@ -30,6 +34,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest one."""
 
+    def watch_ends(self, spark: SparkSession) -> Callable[[], dict[int, int]]:
+        """A cheap way to ask, again and again, for the last offset in each partition."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -73,6 +80,21 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.reader_options())
         return from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
 
+    def watch_ends(self, spark: SparkSession) -> Callable[[], dict[int, int]]:
+        """Asks the brokers for the end offsets; no message is fetched."""
+        kafka = spark._jvm.org.apache.kafka
+
+        def ends() -> dict[int, int]:
+            raw = kafka.common.serialization.ByteArrayDeserializer()
+            settings = {"bootstrap.servers": self.servers}
+            with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+                numbers = [info.partition() for info in consumer.partitionsFor(self.name)]
+                parts = [kafka.common.TopicPartition(self.name, number) for number in numbers]
+                first, beyond = consumer.beginningOffsets(parts), consumer.endOffsets(parts)
+                return {p.partition(): beyond[p] - 1 for p in parts if beyond[p] > first[p]}
+
+        return ends
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
@@ -93,19 +115,22 @@ class FolderTopic:
     partitions: int = 12
 
     def publish(self, records: DataFrame) -> None:
-        """Append `records` under offsets that are higher than all earlier ones."""
+        """Append `records` under offsets that are higher than all earlier ones.
+
+        The offsets are reserved in a note beside the messages, so no old message is read.
+        """
         spark = records.sparkSession
-        next_offset = 0
-        if files.exists(spark, self.location):
-            next_offset = self.read(spark).agg(F.max("offset_no") + 1).first()[0] or 0
         # Tasks take offsets in turn, which keeps them unique and close together without a sort.
         tasks = max(1, records.rdd.getNumPartitions())
         row_in_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK
-        offset = row_in_task * tasks + F.spark_partition_id() + next_offset
-        self.append(
-            records.coalesce(tasks).select(
+        place = row_in_task * tasks + F.spark_partition_id()
+        placed = records.coalesce(tasks).withColumn("place", place)
+        next_offset, needed = self._next_offset(spark), placed.agg(F.max("place") + 1).first()[0]
+        files.write_note(spark, self._offset_note, str(next_offset + (needed or 0)))
+        self._write(
+            placed.select(
                 F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition_no"),
-                offset.alias("offset_no"),
+                (F.col("place") + next_offset).alias("offset_no"),
                 wall_clock(utc_now()).alias("sent_at"),
                 F.col("key").alias("msg_key"),
                 F.col("value").alias("msg_value"),
@@ -114,7 +139,8 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Append messages that have their position already, as when mirroring another topic."""
-        messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(self.location)
+        files.write_note(messages.sparkSession, self._offset_note, "")
+        self._write(messages)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -124,6 +150,38 @@ class FolderTopic:
         """The messages so far and all later ones, oldest file first."""
         return files.stream_parquet(spark, self.location, ddl(MESSAGE_COLUMNS))
 
+    def watch_ends(self, spark: SparkSession) -> Callable[[], dict[int, int]]:
+        """Reads the positions of all files at first, and then only those of recent ones."""
+        known: dict[int, int] = {}
+        newest, written = 0, F.col("_metadata.file_modification_time")
+
+        def ends() -> dict[int, int]:
+            nonlocal newest
+            since = F.timestamp_seconds(F.lit(newest - _LONGEST_WRITE))
+            by_partition = self.read(spark).where(written >= since).groupBy("partition_no")
+            found = by_partition.agg(F.max("offset_no"), F.unix_seconds(F.max(written))).collect()
+            for partition, offset, time in found:
+                known[partition] = max(offset, known.get(partition, offset))
+                newest = max(newest, time)
+            return dict(known)
+
+        return ends
+
+    @property
+    def _offset_note(self) -> str:
+        return f"{self.location}/_next_offset"
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """From the note, or from the messages if something other than `publish` wrote last."""
+        if noted := files.read_note(spark, self._offset_note):
+            return int(noted)
+        if not files.exists(spark, self.location):
+            return 0
+        return self.read(spark).agg(F.max("offset_no") + 1).first()[0] or 0
+
+    def _write(self, messages: DataFrame) -> None:
+        messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(self.location)
+
 
 def _utc_wall_clock(moment: Column) -> Column:
     return wall_clock("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
