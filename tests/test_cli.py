@@ -88,7 +88,7 @@ def test_upkeep_after_a_run_that_was_never_published(spark, site, replay, tmp_pa
     main(["fetch", *replay])
     for command in ("backfill", "compact", "archive"):
         main([command, *DAY])
-    archived = site.table(archives.READINGS_ARCHIVE).read(spark)
+    archived = site.table(archives.CONSUMED_ARCHIVE).read(spark)
     assert tuples(archived.select("city")) == [("A",), ("B",), ("C",)]
     assert site.table(archives.OBJECT_ARCHIVE).read(spark).count() == 3
 

@@ -5,21 +5,31 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import NOON, arrow_table, at, message, reading
-from tests.comparison import assert_matches_sql, assert_same, tuples
+from tests.comparison import assert_matches_sql, assert_same, parquet_files, tuples
+from weatherstream import commands
 from weatherstream.plans.hourly_rollup import HOURLY_ROLLUP, add_messages
 from weatherstream.plans.readings import KEYED_READINGS, merge_messages
 from weatherstream.schemas import MESSAGE_COLUMNS, PUT_COLUMNS, READING_COLUMNS, SENDING_ORDER, ddl
 from weatherstream.sources import files
 from weatherstream.sources.database import in_process_database
 from weatherstream.sources.dataset import Dataset
-from weatherstream.streaming import alerts, closed_hours, delivery, live_panels, merges, rain_events
+from weatherstream.streaming import (
+    alerts,
+    closed_hours,
+    delivery,
+    live_panels,
+    merges,
+    rain_events,
+    runner,
+)
 from weatherstream.streaming.consumer import REJECTED_MESSAGES
-from weatherstream.streaming.runner import Progress, await_all
+from weatherstream.streaming.runner import Progress
 
 INSTALMENTS = 3
 
@@ -40,10 +50,10 @@ class Rig:
         """Restart for each instalment, and once more as if the second had not been committed."""
         for number, instalment in enumerate(instalments, start=1):
             add_file(self.site.topic.location, instalment)
-            await_all(*start())
+            start().awaitTermination()
             if number == 2:
                 self._forget_last_commits()
-                await_all(*start())
+                start().awaitTermination()
 
     def _forget_last_commits(self):
         for log in Path(self.progress.checkpoint).rglob("commits"):
@@ -97,8 +107,10 @@ TOPIC_JOBS = {
 def test_live_tables(spark, site, rig, log, awkward_dir, name):
     job, layout, split = TOPIC_JOBS[name]
     table = site.table(layout)
-    rig.run_with_mishaps(split(log), lambda: [job(rig.messages, table, rig.progress)])
-    result = table.read(spark).drop("sent_at")
+    rig.run_with_mishaps(split(log), lambda: job(rig.messages, table, rig.progress))
+    result = table.read(spark)
+    if layout is live_panels.CURRENT_WEATHER:
+        result = live_panels.latest_per_city(result).drop("sent_at")
     if layout is rain_events.RAIN_EVENTS:
         result = rain_events.standing(result)
     assert_matches_sql(result, f"stream_{name}", awkward_dir)
@@ -108,7 +120,7 @@ def test_live_tables(spark, site, rig, log, awkward_dir, name):
     ("name", "method"), [("stream_readings", "append_to"), ("stream_dedupe", "append_new_to")]
 )
 def test_consumers(spark, site, rig, log, awkward_dir, name, method):
-    rig.run_with_mishaps(in_order(log), lambda: [getattr(rig.consumer, method)(site.readings)])
+    rig.run_with_mishaps(in_order(log), lambda: getattr(rig.consumer, method)(site.readings))
     assert_matches_sql(site.readings.read(spark).select(*READING_COLUMNS), name, awkward_dir)
     rejected = site.quarantine(REJECTED_MESSAGES).read(spark)
     assert rejected.count() == rejected.distinct().count() > 0
@@ -117,22 +129,35 @@ def test_consumers(spark, site, rig, log, awkward_dir, name, method):
 @pytest.mark.parametrize(
     ("job", "layout", "merge_at_once"),
     [
-        (merges.hourly_rollup, HOURLY_ROLLUP, partial(add_messages, increment_id="all")),
+        (merges.hourly_rollup, HOURLY_ROLLUP, partial(add_messages, increment_id=("all", 0))),
         (merges.keyed_readings, KEYED_READINGS, merge_messages),
     ],
 )
 def test_merging_batch_by_batch(spark, site, rig, log, tmp_path, job, layout, merge_at_once):
     table, expected = site.table(layout), layout.under(str(tmp_path))
-    rig.run_with_mishaps(in_order(log), lambda: [job(rig.messages, table, rig.progress)])
+    rig.run_with_mishaps(in_order(log), lambda: job(rig.messages, table, rig.progress))
     merge_at_once(site.topic.read(spark), expected)
     assert_same(table.read(spark).drop("increments"), expected.read(spark).drop("increments"))
 
 
+def test_a_batch_rewrites_no_current_weather_but_for_the_bucket_in_turn(spark, site, monkeypatch):
+    monkeypatch.setattr(live_panels, "BATCHES_PER_COMPACTION", 3)
+    rig, table, stored = Rig(spark, site), site.table(live_panels.CURRENT_WEATHER), []
+    for minutes in range(3):
+        rig.send(*[message(n, at(minutes), reading(f"C{n}", at(minutes))) for n in range(80)])
+        live_panels.current_weather(rig.messages, table, rig.progress).awaitTermination()
+        stored.append(parquet_files(table.location))
+    assert stored[0] < stored[1]
+    assert {file.parent.name for file in stored[1] - stored[2]} == {"bucket=1"}
+    latest = live_panels.latest_per_city(table.read(spark))
+    assert tuples(latest.select("utc_time")) == [(at(2),)] * 80
+
+
 def test_country_weather(spark, site, rig, log, awkward_dir):
     cities, table = Dataset(spark, awkward_dir).cities, site.table(live_panels.COUNTRY_WEATHER)
     rig.run_with_mishaps(
         out_of_order(log),
-        lambda: [live_panels.country_weather(rig.messages, cities, table, rig.progress)],
+        lambda: live_panels.country_weather(rig.messages, cities, table, rig.progress),
     )
     figures = table.read(spark).select(*live_panels.COUNTRY_FIGURES)
     assert_matches_sql(figures, "stream_country_weather", awkward_dir)
@@ -147,12 +172,71 @@ def test_closed_hours_are_final(spark, site, rig, log, awkward_dir):
     rig.run_with_mishaps(in_order(log), start)
     before_the_end = set(tuples(closed.read(spark)))
     closed_hours.end_stream(spark, rig.progress)
-    await_all(*start())
+    start().awaitTermination()
     assert set() < before_the_end < set(tuples(closed.read(spark)))
     assert_matches_sql(closed.read(spark), "stream_closed_city_hours", awkward_dir)
     assert late.read(spark).count() == late.read(spark).distinct().count() > 0
 
 
+@pytest.fixture
+def backlog_by_partition(site, data_root, monkeypatch):
+    """Stores a recorded topic so that each batch reads other partitions from start to end."""
+    monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
+    log = pq.read_table(data_root / "sf0.01/topic_messages.parquet").sort_by("sent_at")
+    Path(site.topic.location).mkdir(parents=True)
+    for group in range(4):
+        in_group = pc.equal(pc.bit_wise_and(log["partition_no"], 3), group)
+        add_file(site.topic.location, log.filter(in_group))
+    return data_root / "sf0.01"
+
+
+def test_hours_wait_for_partitions_that_are_read_later(spark, site, backlog_by_partition):
+    closed = site.table(closed_hours.CLOSED_HOURS)
+    commands.live(spark, site, "closed_hours", drain=True)
+    assert not closed.read(spark).isEmpty()
+    closed_hours.end_stream(spark, site.progress("closed_hours"))
+    commands.live(spark, site, "closed_hours", drain=True)
+    assert tuples(closed.read(spark).selectExpr("count(*)", "sum(readings)")) == [(943, 3039)]
+    assert_matches_sql(closed.read(spark), "stream_closed_city_hours", backlog_by_partition)
+
+
+def test_unread_partitions_raise_no_alerts(spark, site, backlog_by_partition):
+    commands.live(spark, site, "silences", drain=True)
+    raised = site.table(alerts.SILENCES).read(spark)
+    assert_matches_sql(raised, "stream_silent_cities", backlog_by_partition)
+
+
+def test_a_message_for_a_closed_hour_is_set_aside(spark, site, rig):
+    closed, late = site.table(closed_hours.CLOSED_HOURS), site.table(closed_hours.LATE_MESSAGES)
+    first = [message(0, at(1), reading("A", NOON)), message(1, at(180), reading("A", at(180)))]
+    for arrivals in (first, [message(0, at(16), reading("B", at(15)), partition_no=1)]):
+        rig.send(*arrivals)
+        closed_hours.close_hours(rig.messages, closed, late, rig.progress).awaitTermination()
+    assert tuples(closed.read(spark)) == [("A", NOON, 1, 10, None)]
+    assert tuples(late.read(spark).select("city", "utc_time")) == [("B", at(15))]
+
+
+def test_a_false_alert_is_withdrawn(spark, site, rig):
+    table = site.table(alerts.SILENCES)
+    for name, minutes, expected in (("A", 0, []), ("B", 70, [(b"A", NOON, None)]), ("A", 30, [])):
+        rig.send(message(minutes, at(minutes), reading(name, NOON), partition_no=ord(name)))
+        alerts.silent_keys(rig.messages, table, rig.progress).awaitTermination()
+        assert tuples(table.read(spark)) == expected
+
+
+def test_a_recorded_log_is_played_in_order_and_in_several_batches(spark, site, data_root):
+    data, batches = Dataset(spark, data_root / "sf0.01"), []
+    topic = data.message_replay()
+
+    def note(batch):
+        batches.append(tuples(batch.rows.select(*SENDING_ORDER)))
+
+    while topic.release():
+        runner.start(topic.stream, note, site.progress("job")).awaitTermination()
+    assert len(batches) >= 3
+    assert sum(batches, []) == tuples(data.messages().select(*SENDING_ORDER))
+
+
 def test_deliveries_when_the_streams_overtake_each_other(spark, site, rig, log, awkward_dir):
     folder, table = site.settings.path("puts"), site.table(delivery.DELIVERIES)
     puts = files.stream_parquet(spark, folder, ddl(PUT_COLUMNS))
@@ -164,7 +248,7 @@ def test_deliveries_when_the_streams_overtake_each_other(spark, site, rig, log,
             yield some_messages
 
     rig.run_with_mishaps(
-        instalments(), lambda: [delivery.track_deliveries(puts, rig.messages, table, rig.progress)]
+        instalments(), lambda: delivery.track_deliveries(puts, rig.messages, table, rig.progress)
     )
     assert_matches_sql(table.read(spark), "stream_landing_delivery", awkward_dir)
 

@@ -27,12 +27,14 @@ from weatherstream.analytics import (
 from weatherstream.chain import run_chain
 from weatherstream.deployment import Deployment
 from weatherstream.errors import NoModel
-from weatherstream.functions.clock import this_quarter_hour, wall_clock
-from weatherstream.models.next_hour import FORECASTERS
+from weatherstream.functions.clock import this_quarter_hour, utc_now, wall_clock
+from weatherstream.models.next_hour import FORECASTERS, LOOK_BACK
+from weatherstream.models.training import is_fitted
 from weatherstream.plans import archives
 from weatherstream.plans import readings as upkeep
 from weatherstream.plans.cities import load_new_cities, refresh_cities
 from weatherstream.plans.dashboard import refresh as refresh_panels
+from weatherstream.plans.dashboard import refresh_from_database
 from weatherstream.plans.hourly_rollup import HOURLY_ROLLUP
 from weatherstream.plans.lookups import runs_at
 from weatherstream.queries.catalogue import all_queries
@@ -41,7 +43,6 @@ from weatherstream.sources.city_files import read_lines
 from weatherstream.sources.landing import read_object_files
 from weatherstream.sources.service import RecordedService, WeatherService
 from weatherstream.streaming import alerts, closed_hours, live_panels, merges, rain_events
-from weatherstream.streaming.runner import await_all
 
 Times = Sequence[datetime] | None
 
@@ -55,11 +56,10 @@ _TOPIC_JOBS = {
     "current_weather": (live_panels.current_weather, live_panels.CURRENT_WEATHER),
     "rain_events": (rain_events.track_events, rain_events.RAIN_EVENTS),
     "band_changes": (alerts.band_changes, alerts.BAND_CHANGES),
-    "silences": (alerts.silent_keys, alerts.SILENCES),
     "hourly_rollup": (merges.hourly_rollup, HOURLY_ROLLUP),
     "keyed_readings": (merges.keyed_readings, upkeep.KEYED_READINGS),
 }
-LIVE_JOBS = (*_TOPIC_JOBS, "country_weather", "closed_hours")
+LIVE_JOBS = (*_TOPIC_JOBS, "country_weather", "closed_hours", "silences")
 
 # Each report is given the tables that its parameters name.
 REPORTS = {
@@ -108,10 +108,14 @@ REPORTS = {
         maps.lapse_rates,
     )
 }
+# How far back those reports look that need only recent days.
+_REPORT_SPANS = {"avg_temp_last_hour": panels.GAUGE_SPAN, "conditions_last_day": panels.PIE_SPAN}
 
 
 def load_cities(spark: SparkSession, site: Deployment, refresh: bool) -> None:
     """Load the downloaded city files into the cities table."""
+    if refresh and site.settings.jdbc_cities_table:
+        raise ValueError("cities in a database are only added, never refreshed")
     load = refresh_cities if refresh else load_new_cities
     load(read_lines(spark, site.city_files), site.cities, site.rejected_lines, site.settings.strict)
 
@@ -152,7 +156,10 @@ def dashboard(
     spark: SparkSession, site: Deployment, as_of: datetime | None, from_database: bool
 ) -> None:
     """Refresh the tables of the four dashboard panels."""
-    refresh_panels(_readings(spark, site, from_database), site.dashboard, as_of)
+    if from_database:
+        refresh_from_database(spark, site.database, site.dashboard, as_of)
+    else:
+        refresh_panels(site.readings.read(spark), site.dashboard, as_of)
 
 
 def chain(spark: SparkSession, site: Deployment, run_at: Times, replay: str | None) -> None:
@@ -170,13 +177,18 @@ def live(spark: SparkSession, site: Deployment, job: str, drain: bool) -> None:
     messages, progress = site.topic.stream(spark), site.progress(job, not drain)
     if job == "closed_hours":
         closed, late = site.table(closed_hours.CLOSED_HOURS), site.table(closed_hours.LATE_MESSAGES)
-        await_all(*closed_hours.close_hours(messages, closed, late, progress))
+        ends = site.topic.watch_ends(spark)
+        running = closed_hours.close_hours(messages, closed, late, progress, ends)
+    elif job == "silences":
+        table, ends = site.table(alerts.SILENCES), site.topic.watch_ends(spark)
+        running = alerts.silent_keys(messages, table, progress, ends)
     elif job == "country_weather":
         cities, table = partial(site.cities.read, spark), site.table(live_panels.COUNTRY_WEATHER)
-        await_all(live_panels.country_weather(messages, cities, table, progress))
+        running = live_panels.country_weather(messages, cities, table, progress)
     else:
         start, layout = _TOPIC_JOBS[job]
-        await_all(start(messages, site.table(layout), progress))
+        running = start(messages, site.table(layout), progress)
+    running.awaitTermination()
 
 
 def report(
@@ -188,8 +200,9 @@ def report(
     output: str | None,
 ) -> None:
     """Run a report on the installation's own tables."""
+    since = (as_of or utc_now()) - _REPORT_SPANS[name] if name in _REPORT_SPANS else None
     inputs = {
-        "readings": lambda: _readings(spark, site, from_database),
+        "readings": lambda: _readings(spark, site, from_database, since),
         "cities": lambda: site.cities.read(spark),
         "messages": lambda: site.topic.read(spark),
         "as_of": lambda: as_of,
@@ -204,7 +217,7 @@ def train(spark: SparkSession, site: Deployment, model: str, as_of: datetime | N
     history = forecaster.history(_readings(spark, site))
     version = uuid.uuid4().hex
     forecaster.train(history, as_of or this_quarter_hour(), f"{folder}/{version}")
-    if not files.exists(spark, f"{folder}/{version}"):
+    if not is_fitted(spark, f"{folder}/{version}"):
         raise NoModel(f"there are no readings to learn the {model} model from")
     files.write_note(spark, f"{folder}/current", version)
 
@@ -217,7 +230,7 @@ def predict(
     version = files.read_note(spark, f"{folder}/current")
     if not version:
         raise NoModel(f"the {model} model has not been trained")
-    readings = _readings(spark, site)
+    readings = _readings(spark, site, since=start - LOOK_BACK)
     _deliver(FORECASTERS[model].predict_from(readings, start, f"{folder}/{version}"), output)
 
 
@@ -237,7 +250,7 @@ def compact(spark: SparkSession, site: Deployment, days: Sequence[date]) -> None
 def archive(spark: SparkSession, site: Deployment, days: Sequence[date]) -> None:
     """Copy days of the landing area and the readings table to their archives."""
     readings = upkeep.with_ids(site.readings.read_partitions(spark, days))
-    archives.archive_days(readings, site.table(archives.READINGS_ARCHIVE))
+    archives.archive_days(readings, site.table(archives.CONSUMED_ARCHIVE))
     archives.archive_days(site.landing.objects(spark, days), site.table(archives.OBJECT_ARCHIVE))
 
 
@@ -264,10 +277,16 @@ def _service(
     return RecordedService(spark.read.parquet(replay).where(of_these_runs))
 
 
-def _readings(spark: SparkSession, site: Deployment, from_database: bool = False) -> DataFrame:
+def _readings(
+    spark: SparkSession,
+    site: Deployment,
+    from_database: bool = False,
+    since: datetime | None = None,
+) -> DataFrame:
     if from_database:
-        return site.database.read(spark)
-    return upkeep.with_ids(site.readings.read(spark))
+        return site.database.read(spark, since)
+    table = site.readings
+    return upkeep.with_ids(table.read_from(spark, since.date()) if since else table.read(spark))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

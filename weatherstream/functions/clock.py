@@ -87,11 +87,6 @@ def utc_time() -> Column:
     return F.col("event_time") - seconds(F.col("utc_offset_seconds"))
 
 
-def instant(utc: Column) -> Column:
-    """A UTC wall-clock time as the zoned type that watermarks need, in whole seconds."""
-    return F.timestamp_seconds(to_seconds(utc) - to_seconds(wall_clock("1970-01-01")))
-
-
 def parse_local_minute(text: Column) -> Column:
     """The time that `text` spells as exactly `yyyy-MM-ddTHH:mm`, else null."""
     return F.when(text.rlike(_LOCAL_MINUTE), text.try_cast("timestamp_ntz"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weatherstream import schemas
 from weatherstream.sources import files
+from weatherstream.sources.replay import Replay
 from weatherstream.sources.service import RecordedService
 
 TABLES = {
@@ -50,20 +51,25 @@ class Dataset:
         """The writes to the landing area."""
         return _on_all_cores(self._read("landing_puts"), "put_id")
 
-    def put_stream(self) -> DataFrame:
-        """The writes to the landing area, as a stream that keeps their order."""
-        return self._stream("landing_puts", ["put_id"], keep_order=True)
+    def put_replay(self) -> Replay:
+        """The writes to the landing area, to be played in the order of their times."""
+        return Replay(self._read("landing_puts"), ["put_at", "put_id"])
 
     def messages(self) -> DataFrame:
         """The topic's log."""
         return _on_all_cores(self._read("topic_messages"), "partition_no", "offset_no")
 
-    def message_stream(self, keep_order: bool = False) -> DataFrame:
-        """The topic's log, as a stream.
+    def message_stream(self) -> DataFrame:
+        """The topic's log, as a stream in no particular order."""
+        table = "topic_messages"
+        stream = files.stream_parquet(self.spark, self._location(table), schemas.ddl(TABLES[table]))
+        if _leaves_cores_idle(self._read(table)):
+            return _dealt_out(stream, ["partition_no", "offset_no"])
+        return stream
 
-        Recorded files can hold their rows in any order, so `keep_order` means a single batch.
-        """
-        return self._stream("topic_messages", ["partition_no", "offset_no"], keep_order)
+    def message_replay(self, order: Sequence[str] = schemas.SENDING_ORDER) -> Replay:
+        """The topic's log, to be played in the given `order`."""
+        return Replay(self._read("topic_messages"), order)
 
     def readings(self) -> DataFrame:
         """The stored readings, with their ids."""
@@ -75,11 +81,6 @@ class Dataset:
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table))
 
-    def _stream(self, table: str, row_key: Sequence[str], keep_order: bool) -> DataFrame:
-        location, schema = self._location(table), schemas.ddl(TABLES[table])
-        stream = files.stream_parquet(self.spark, location, schema, all_at_once=keep_order)
-        return _dealt_out(stream, row_key) if _leaves_cores_idle(self._read(table)) else stream
-
 
 def _on_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
     """Parsing text costs far more than moving it, so a table of very few splits is dealt out."""

@@ -28,6 +28,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file in a folder whose name matches the glob `pattern`."""
+    system, path = _resolve(spark, f"{folder}/{pattern}")
+    return {status.getPath().getName(): status.getLen() for status in system.globStatus(path)}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another location on its file system."""
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless something of that name exists."""
     system, path = _resolve(spark, folder)
@@ -51,22 +64,22 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: str, all_at_once: bool = False
-) -> DataFrame:
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch takes on this cluster."""
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
+def stream_parquet(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read a growing folder of Parquet files, or a single file, as a stream, oldest first.
 
-    A backlog comes in batches of a size that suits the cluster, unless `all_at_once` is set.
+    A backlog comes in batches of at most `batch_bytes`.
     """
     make_folder(spark, location)
     system, path = _resolve(spark, location)
     if system.getFileStatus(path).isFile():
         # The file source takes folders and patterns only.
         location = f"{path.getParent().toString()}/{{{path.getName()}}}"
-    reader = spark.readStream.schema(schema)
-    if not all_at_once:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.parquet(location)
 
 

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherstream.functions.clock import HOUR, period_no, seconds, utc_time
+from weatherstream.functions.clock import HOUR, period_no, seconds, utc_time, wall_clock
 from weatherstream.functions.weather import temperature_band
 from weatherstream.operators.dedupe import keep_first, keep_last
 from weatherstream.operators.envelopes import well_formed_readings
 from weatherstream.operators.running import with_earlier_totals
 from weatherstream.operators.series import runs
+from weatherstream.schemas import MESSAGE_POSITION
 from weatherstream.scratch import cached
 from weatherstream.sources.tables import BY_LOAD, Layout, Table, by_day
 from weatherstream.streaming.runner import MicroBatch, Progress, start
+from weatherstream.streaming.topic_clock import TopicEnds, advance_clock
 
 _BANDED_READING = {
     "partition_no": "int",
@@ -31,6 +33,7 @@ SILENCES = Layout(
 )
 
 _LAST_ACCEPTED = Layout("last_accepted", {**_BANDED_READING, "new_band": "string"})
+# Each key's last time up to the clock, and any later ones; for these `silent` is null.
 _LAST_SEEN = Layout(
     "last_seen", {"msg_key": "binary", "last_seen": "timestamp_ntz", "silent": "boolean"}
 )
@@ -73,34 +76,44 @@ def band_changes(messages: DataFrame, alerts: Table, progress: Progress) -> Stre
 
 
 def silent_keys(
-    messages: DataFrame, alerts: Table, progress: Progress, patience_seconds: int = HOUR
+    messages: DataFrame,
+    alerts: Table,
+    progress: Progress,
+    ends: TopicEnds = dict,
+    patience_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Open an alert when a key sends nothing for longer than the patience; close it on return.
 
-    Messages must arrive in the order in which they were sent. Time is told by the messages of
-    all keys, not by the machine's clock, so a replay raises the same alerts.
+    Time is told by the topic's clock, not by the machine's, so a replay raises the same alerts.
+    With the topic's `ends`, that clock waits for partitions with unread messages. An alert is
+    withdrawn if the key's next message turns out to have been sent in time.
     """
     alert_key = ["msg_key", "last_seen"]
-    is_open = F.col("resumed_at").isNull()
+    sent_at, is_open = F.col("sent_at"), F.col("resumed_at").isNull()
 
     def handle(batch: MicroBatch) -> None:
+        clock = wall_clock(advance_clock(batch, batch.rows, ends).after)
         before = batch.carried_over(_LAST_SEEN)
         # No silence fits inside a period as long as the patience, so its two ends stand for it.
         signs_of_life = (
-            batch.rows.union(before.select(*alert_key))
-            .groupBy("msg_key", period_no(F.col("sent_at"), patience_seconds))
+            batch.rows.select("msg_key", "sent_at")
+            .dropna()
+            .union(before.select(*alert_key))
+            .groupBy("msg_key", period_no(sent_at, patience_seconds))
             .agg(F.array_distinct(F.array(F.min("sent_at"), F.max("sent_at"))).alias("ends"))
             .select("msg_key", F.explode("ends").alias("sent_at"))
         )
-        pauses = runs(signs_of_life, ["msg_key"], "sent_at", max_step=patience_seconds).selectExpr(
-            "msg_key", "last_time AS last_seen", "next_time AS resumed_at"
-        )
+        ahead = signs_of_life.where(sent_at > clock).toDF(*alert_key)
+        pauses = runs(
+            signs_of_life.where(sent_at <= clock), ["msg_key"], "sent_at", max_step=patience_seconds
+        ).selectExpr("msg_key", "last_time AS last_seen", "next_time AS resumed_at")
         with cached(pauses):
-            clock = pauses.agg(F.max("last_seen")).scalar()
             silent = F.col("last_seen") + seconds(patience_seconds) < clock
-            now = batch.carry_over(pauses.where(is_open).withColumn("silent", silent), _LAST_SEEN)
+            last = pauses.where(is_open).withColumn("silent", silent)
+            now = batch.carry_over(last.unionByName(ahead, allowMissingColumns=True), _LAST_SEEN)
             opened = now.where("silent").join(before.where("silent"), alert_key, "left_anti")
             changed = pauses.where(~is_open).unionByName(opened, allowMissingColumns=True)
-            alerts.upsert(changed.where(F.col("msg_key").isNotNull()), alert_key)
+            alerts.upsert(changed, alert_key)
+            alerts.delete(before.where("silent").join(pauses, alert_key, "left_anti"), alert_key)
 
-    return start(messages.select("msg_key", "sent_at"), handle, progress)
+    return start(messages.select("msg_key", *MESSAGE_POSITION), handle, progress)

@@ -1,20 +1,23 @@
 """One final summary per city and UTC hour, written after a fixed wait and never revised.
 
-Messages must arrive in the order in which they were sent.
+Each partition must arrive about in the order of sending, but one may be far ahead of another.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherstream.functions.clock import HOUR, hour_start, instant, seconds, utc_time, wall_clock
+from weatherstream.functions.clock import HOUR, hour_start, seconds, utc_time, wall_clock
+from weatherstream.operators.dedupe import keep_last
 from weatherstream.operators.envelopes import decode
-from weatherstream.schemas import MESSAGE_COLUMNS, SENDING_ORDER
+from weatherstream.schemas import MESSAGE_COLUMNS, MESSAGE_POSITION, SENDING_ORDER
+from weatherstream.scratch import cached
 from weatherstream.sources import files
 from weatherstream.sources.tables import BY_LOAD, Layout, Table
 from weatherstream.streaming.runner import MicroBatch, Progress, start
+from weatherstream.streaming.topic_clock import TopicEnds, advance_clock
 
 CLOSED_HOURS = Layout(
     "closed_hours",
@@ -31,6 +34,17 @@ LATE_MESSAGES = Layout(
     "late_messages", {**MESSAGE_COLUMNS, "city": "string", "utc_time": "timestamp_ntz"}, [BY_LOAD]
 )
 
+# The last version of each observation whose hour is still open.
+_OPEN = Layout(
+    "open_hours",
+    {
+        "city": "string",
+        "utc_time": "timestamp_ntz",
+        "temperature_2m": "double",
+        "precipitation": "double",
+        **MESSAGE_POSITION,
+    },
+)
 _END_OF_TIME = datetime(9999, 12, 31)
 
 
@@ -39,59 +53,52 @@ def close_hours(
     closed: Table,
     late: Table,
     progress: Progress,
+    ends: TopicEnds = dict,
     wait_seconds: int = HOUR,
     disorder_seconds: int = 600,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the summary and, beside it, the query that diverts messages that are too late.
+) -> StreamingQuery:
+    """Append each hour to `closed` once, and the messages that are too late for it to `late`.
 
-    An hour takes messages until `wait_seconds` after its end. That is decided by each message's
-    `sent_at`, not by the watermark, which trails the latest `sent_at` by at least the wait and
-    so only releases hours that nothing can join any more. It trails by `disorder_seconds` more,
-    for topic partitions that are read a little behind the others.
+    An hour takes the messages sent until `wait_seconds` after its end. It is closed and forgotten
+    when the topic's clock has passed that time by `disorder_seconds`. With the topic's `ends`,
+    that clock waits for partitions with unread messages. Should a message still come for a
+    closed hour, it goes to `late` as well, so none is lost without a trace.
     """
-    decoded = decode(messages).withColumn("utc_time", utc_time())
-    decoded = decoded.withColumn("utc_hour", hour_start(F.col("utc_time")))
-    plausible = F.col("city").isNotNull() & (F.col("utc_time") <= F.col("sent_at"))
-    in_time = F.col("sent_at") < F.col("utc_hour") + seconds(HOUR + wait_seconds)
+    utc_hour = hour_start(F.col("utc_time"))
+    deadline = utc_hour + seconds(HOUR + wait_seconds)
+
+    def is_closed_at(clock: datetime) -> Column:
+        return deadline <= wall_clock(clock) - seconds(disorder_seconds)
+
+    def handle(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            clock = advance_clock(batch, rows, ends)
+            plausible = rows.where(F.col("utc_time") <= F.col("sent_at")).dropna(subset="city")
+            too_late = (F.col("sent_at") >= deadline) | is_closed_at(clock.before)
+            batch.append_once(plausible.where(too_late), late)
+
+            in_time = plausible.where(~too_late).select(*_OPEN.columns)
+            versions = in_time.union(batch.carried_over(_OPEN))
+            with cached(keep_last(versions, ["city", "utc_time"], SENDING_ORDER)) as kept:
+                due = is_closed_at(clock.after)
+                hours = kept.where(due).groupBy("city", utc_hour.alias("utc_hour"))
+                summaries = hours.agg(
+                    F.count("*").alias("readings"),
+                    F.avg("temperature_2m").alias("avg_temp"),
+                    F.sum("precipitation").alias("precipitation_sum"),
+                )
+                batch.append_once(summaries, closed)
+                batch.carry_over(kept.where(~due), _OPEN)
 
-    # Messages that aren't counted have no observation, but they still move the clock.
-    observation = F.when(plausible & in_time, F.struct("city", "utc_hour", "utc_time"))
-    version = F.struct(*SENDING_ORDER, "temperature_2m", "precipitation")
     spark = messages.sparkSession
-    ends = files.stream_parquet(spark, _end_marks(progress), "sent_at timestamp_ntz")
-    last_versions = (
-        decoded.select("sent_at", observation.alias("observation"), version.alias("version"))
-        .unionByName(ends, allowMissingColumns=True)
-        .withColumn("clock", instant(F.coalesce("observation.utc_time", "sent_at")))
-        .withWatermark("clock", f"{wait_seconds + disorder_seconds} seconds")
-        .groupBy(F.window("clock", "1 hour"), "observation")
-        .agg(F.max("version").alias("version"))
-    )
-
-    def summarise(batch: MicroBatch) -> None:
-        hours = (
-            batch.rows.where(F.col("observation").isNotNull())
-            .groupBy("observation.city", "observation.utc_hour")
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("version.temperature_2m").alias("avg_temp"),
-                F.sum("version.precipitation").alias("precipitation_sum"),
-            )
-        )
-        batch.append_once(hours, closed)
-
-    def divert(batch: MicroBatch) -> None:
-        batch.append_once(batch.rows, late)
-
-    too_late = decoded.where(plausible & ~in_time).select(*LATE_MESSAGES.columns)
-    return (
-        start(last_versions, summarise, progress.part("hours")),
-        start(too_late, divert, progress.part("late")),
-    )
+    marks = files.stream_parquet(spark, _end_marks(progress), "sent_at timestamp_ntz")
+    decoded = decode(messages).withColumn("utc_time", utc_time())
+    decoded = decoded.select(*(LATE_MESSAGES.columns | _OPEN.columns))
+    return start(decoded.unionByName(marks, allowMissingColumns=True), handle, progress)
 
 
 def end_stream(spark: SparkSession, progress: Progress) -> None:
-    """Declare that the next batch is the last, so that it closes all hours that are still open."""
+    """Declare that no more is sent, so that all hours close once the topic is read to its end."""
     mark = spark.range(0, 1, 1, 1).select(wall_clock(_END_OF_TIME).alias("sent_at"))
     mark.write.mode("append").parquet(_end_marks(progress))
 

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherstream.functions.clock import MINUTE, QUARTER_HOUR, period_no, seconds
-from weatherstream.operators.envelopes import is_observation, well_formed_readings
+from weatherstream.functions.clock import MINUTE, QUARTER_HOUR, period_no, seconds, wall_clock
+from weatherstream.operators.envelopes import decode, is_observation, well_formed_readings
 from weatherstream.operators.joins import spread_join
 from weatherstream.operators.running import with_earlier_totals
-from weatherstream.schemas import OBSERVATION_KEY
+from weatherstream.schemas import MESSAGE_POSITION, OBSERVATION_KEY
 from weatherstream.scratch import cached
 from weatherstream.sources.tables import Layout, Table, by_day
 from weatherstream.streaming.runner import MicroBatch, Progress, start
+from weatherstream.streaming.topic_clock import BEFORE_ALL, TopicEnds, advance_clock
 
 _PUT = {"put_id": "bigint", "city": "string", "event_time": "timestamp_ntz"}
 DELIVERIES = Layout(
@@ -33,31 +34,34 @@ def track_deliveries(
     messages: DataFrame,
     deliveries: Table,
     progress: Progress,
+    ends: TopicEnds = dict,
     within_seconds: int = QUARTER_HOUR,
 ) -> StreamingQuery:
     """Keep one row per put with the messages of its observation that followed it in time.
 
     Each stream must arrive in the order of its own times, but either may run ahead. A put is
-    listed at once and updated until the topic has passed its deadline.
+    listed at once and updated until the topic's clock has passed its deadline. With the topic's
+    `ends`, that clock waits for partitions with unread messages.
     """
     is_put, at, window = F.col("put_id").isNotNull(), F.col("at"), seconds(within_seconds)
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows.unionByName(batch.carried_over(_WAITING))) as events:
+        with cached(batch.rows) as rows:
+            topic_clock = wall_clock(advance_clock(batch, rows.where(~is_put), ends).after)
+            events = rows.where(is_observation()).select(*_WAITING.columns)
+            events = events.union(batch.carried_over(_WAITING))
             matched = _matched(events.where(is_put), events.where(~is_put), within_seconds)
             deliveries.upsert(matched, ["put_id"])
 
             # Everything up to the earlier of the two clocks has arrived on both streams.
-            put_clock, topic_clock = (F.max(F.when(side, at)) for side in (is_put, ~is_put))
-            both_started = put_clock.isNotNull() & topic_clock.isNotNull()
-            settled = events.agg(F.when(both_started, F.least(put_clock, topic_clock))).scalar()
-            done = (at + window < settled).eqNullSafe(True)
-            batch.carry_over(events.where(~done), _WAITING)
+            put_clock = F.coalesce(F.max(at), wall_clock(BEFORE_ALL))
+            settled = events.where(is_put).agg(F.least(put_clock, topic_clock)).scalar()
+            batch.carry_over(events.where(at + window >= settled), _WAITING)
 
     landed = well_formed_readings(puts, "body_text").withColumnRenamed("put_at", "at")
-    sent = well_formed_readings(messages).select(*OBSERVATION_KEY, F.col("sent_at").alias("at"))
+    sent = decode(messages).select(*OBSERVATION_KEY, *MESSAGE_POSITION, F.expr("sent_at AS at"))
     events = landed.select(*_WAITING.columns).unionByName(sent, allowMissingColumns=True)
-    return start(events.where(is_observation()), handle, progress)
+    return start(events, handle, progress)
 
 
 def _matched(puts: DataFrame, messages: DataFrame, within_seconds: int) -> DataFrame:

@@ -30,6 +30,7 @@ from weatherstream.sources.tables import Layout, Partition, Table, by_day
 from weatherstream.streaming.runner import MicroBatch, Progress, start
 
 _CITY_BUCKETS = 8
+BATCHES_PER_COMPACTION = 8
 
 HOURLY_CHART = Layout(
     "hourly_chart",
@@ -49,6 +50,7 @@ SLIDING_GAUGE = Layout(
 CONDITIONS_PIE = Layout(
     "conditions_pie", {"condition_label": "string", "city_count": "bigint", "city_names": "bigint"}
 )
+# A city can have several versions here until its bucket is compacted; see `latest_per_city`.
 CURRENT_WEATHER = Layout(
     "current_weather",
     {
@@ -155,7 +157,9 @@ def conditions_pie(messages: DataFrame, pie: Table, progress: Progress) -> Strea
 def current_weather(messages: DataFrame, current: Table, progress: Progress) -> StreamingQuery:
     """Keep each city's latest observation. Readings from the future are clock errors.
 
-    New rows compete with the stored ones, so even a replay from the start sets no city back.
+    A batch only appends a version for each of its own cities. Versions compete when they are
+    read, so even a replay from the start sets no city back. Every few batches, the next bucket in
+    turn is rewritten without its outdated versions.
     """
     plausible = (
         well_formed_readings(messages)
@@ -164,10 +168,18 @@ def current_weather(messages: DataFrame, current: Table, progress: Progress) ->
         .select(*CURRENT_WEATHER.columns)
     )
 
-    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return keep_last(stored.unionByName(new), ["city"], ["utc_time", *SENDING_ORDER])
+    def handle(batch: MicroBatch) -> None:
+        current.append(latest_per_city(batch.rows))
+        turn, since = divmod(batch.number + 1, BATCHES_PER_COMPACTION)
+        if since == 0:
+            current.rewrite_partition(batch.spark, turn % _CITY_BUCKETS, latest_per_city)
+
+    return start(plausible, handle, progress)
+
 
-    return start(plausible, lambda batch: current.merge(batch.rows, latest), progress)
+def latest_per_city(versions: DataFrame) -> DataFrame:
+    """The one row per city that counts among those of a `CURRENT_WEATHER` table."""
+    return keep_last(versions, ["city"], ["utc_time", *SENDING_ORDER])
 
 
 def country_weather(
@@ -197,7 +209,7 @@ def country_weather(
                 .agg(*[F.sum(name).alias(name) for name in totals])
             )
             mean = {"avg_temp": F.try_divide("temp_sum", "temp_count")}
-            add_totals(countries, increment, batch.load_id, key, totals, mean)
+            add_totals(countries, increment, batch.increment_id, key, totals, mean)
 
     hour = hour_start(F.col("event_time")).alias("hour_start")
     readings = well_formed_readings(messages).select(*SITE, hour, "temperature_2m", "precipitation")

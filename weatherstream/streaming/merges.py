@@ -11,9 +11,11 @@ from weatherstream.streaming.runner import Progress, start
 
 def hourly_rollup(messages: DataFrame, rollup: Table, progress: Progress) -> StreamingQuery:
     """Keep the summary per city and hour current; a batch that runs again counts once."""
-    return start(messages, lambda batch: add_messages(batch.rows, rollup, batch.load_id), progress)
+    return start(
+        messages, lambda batch: add_messages(batch.rows, rollup, batch.increment_id), progress
+    )
 
 
 def keyed_readings(messages: DataFrame, keyed: Table, progress: Progress) -> StreamingQuery:
-    """Keep one reading per city and local time; a later batch replaces what an earlier one sent."""
+    """Keep one reading per city and local time; the message that was sent last wins."""
     return start(messages, lambda batch: merge_messages(batch.rows, keyed), progress)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weatherstream.functions.clock import MINUTE, seconds, utc_time
+from weatherstream.functions.clock import DAY, MINUTE, seconds, utc_time
 from weatherstream.operators.envelopes import well_formed_readings
 from weatherstream.operators.series import runs
 from weatherstream.scratch import materialise
@@ -35,6 +35,8 @@ _WET_READINGS = Layout(
     {"city": "string", "utc_time": "timestamp_ntz", "precipitation": "double"},
     [by_day("utc_time")],
 )
+# How many midnights the longest event spans, and thus how far back one can have begun.
+_LONGEST = Layout("longest_event", {"days": "int"}, packed=False)
 _EVENT_KEY = ["city", "first_time"]
 
 
@@ -54,11 +56,14 @@ def track_events(
         new = materialise(_wettest_copies(batch.rows))
         history.merge(new, lambda stored, rows: _wettest_copies(stored.unionByName(rows)))
         events.recover(batch.spark)
-        if not events.exists(batch.spark):
-            events.replace(_events_of(new, max_pause))
-            return
-        stored = standing(events.read(batch.spark))
-        events.upsert(_revised(new, history, stored, max_pause), _EVENT_KEY)
+        longest = batch.carried_over(_LONGEST) if batch.number else _spans(events.read(batch.spark))
+        if events.exists(batch.spark):
+            stored = standing(_events_near(new, events, longest, max_pause))
+            changed = materialise(_revised(new, history, stored, max_pause))
+        else:
+            changed = materialise(_events_of(new, max_pause))
+        batch.carry_over(longest.union(_spans(changed)).agg(F.max("days").alias("days")), _LONGEST)
+        events.upsert(changed, _EVENT_KEY)
 
     return start(wet, handle, progress)
 
@@ -68,6 +73,17 @@ def standing(events: DataFrame) -> DataFrame:
     return events.where(~F.col("absorbed")).drop("absorbed")
 
 
+def _spans(events: DataFrame) -> DataFrame:
+    return events.select(F.datediff("last_time", "first_time").alias("days"))
+
+
+def _events_near(new: DataFrame, events: Table, longest: DataFrame, max_pause: int) -> DataFrame:
+    """The events of those days on which one that reaches a `new` reading can have begun."""
+    time, reach = F.col("utc_time"), DAY * (longest.agg(F.max("days")).first()[0] or 0)
+    days = _city_days(new, time - seconds(reach + max_pause), time + seconds(max_pause))
+    return events.read_around(days.select(F.col("day").alias("first_time")))
+
+
 def _revised(new: DataFrame, history: Table, stored: DataFrame, max_pause: int) -> DataFrame:
     """The events that touch a city's day near a `new` reading, rebuilt from the history."""
     pause, time = seconds(max_pause), F.col("utc_time")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weatherstream.plans.merging import IncrementId
 from weatherstream.schemas import ddl
 from weatherstream.sources.tables import Layout, Table
 
@@ -26,10 +27,6 @@ class Progress:
     checkpoint: str
     trigger_seconds: int | None = 10
 
-    def part(self, name: str) -> "Progress":
-        """The progress of one of a job's several queries."""
-        return Progress(f"{self.checkpoint}/{name}", self.trigger_seconds)
-
 
 # Starts a job that keeps one table current from a stream of messages.
 TopicJob = Callable[[DataFrame, Table, Progress], StreamingQuery]
@@ -41,9 +38,20 @@ class MicroBatch:
 
     rows: DataFrame
     number: int
-    load_id: str
+    # It lasts as long as the checkpoint, so a fresh start gets a new one.
+    query_id: str
     checkpoint: str
 
+    @property
+    def load_id(self) -> str:
+        """The name of this batch's folder in a table divided by load."""
+        return f"{self.query_id}-{self.number}"
+
+    @property
+    def increment_id(self) -> IncrementId:
+        """The name of this batch in a table of running totals."""
+        return IncrementId(self.query_id, self.number)
+
     @property
     def spark(self) -> SparkSession:
         """The session in which the batch runs."""
@@ -83,10 +91,9 @@ def start(
     """Run `handle` on each micro-batch of `stream`. Its errors stop the query and reach callers."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # The query id lasts as long as the checkpoint, so a fresh start gets new load ids.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         started = time.monotonic()
-        handle(MicroBatch(rows, number, f"{query_id}-{number}", progress.checkpoint))
+        handle(MicroBatch(rows, number, query_id, progress.checkpoint))
         seconds = time.monotonic() - started
         _log.info("batch %d of %s took %.1f s", number, progress.checkpoint, seconds)
 
@@ -96,14 +103,3 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{progress.trigger_seconds} seconds")
     return writer.option("checkpointLocation", progress.checkpoint).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all `queries` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
