@@ -8,7 +8,7 @@ logistic curve over that number and the text's length gives the document's score
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -27,7 +27,7 @@ from weatherstream.llm.storage import stored
 MAX_CUES = 20_000
 
 _WORD = re.compile(r"\w+")
-_PREFIX_LENGTHS = (3, 5, 7)
+_PREFIX_LENGTHS = (3, 4, 5, 7)
 _MIN_CUE_PRECISION = 0.6
 _CHARS_PER_CHAIN = 1_000_000
 _WORDS_PER_STRETCH = 16
@@ -167,30 +167,34 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 
 def _toxic_cues(sample: DataFrame) -> frozenset[str]:
-    """Cues of mostly toxic documents, and of more than chance explains among so many cues."""
-    documents, toxic_documents = sample.agg(F.count("*"), F.count_if("toxic")).first()
-    share = (toxic_documents + 0.5) / (documents + 1)
+    """Cues of mostly toxic documents, and more so than chance explains among so many cues."""
+    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counts = map_rows(sample, _count_cues, "cue string, toxic long, clean long").groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = stored(counts.where("toxic > 1"), "toxicity-cues")
+    counts = stored(counts.agg(*totals).where("toxic + clean > 1"), "toxicity-cues")
+    tested, all_toxic, all_clean = counts.agg(F.count("*"), *totals).fillna(0).first()
+    share = (all_toxic + 0.5) / (all_toxic + all_clean + 1)
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - share))).otherwise(0.0)
     log_ratio = toxic * F.log(precision / share) + against
     telling = counts.where(precision >= max(_MIN_CUE_PRECISION, share))
-    telling = telling.where(log_ratio >= math.log(counts.count() + 1))
+    telling = telling.where(log_ratio >= math.log(tested + 1))
     best = telling.orderBy(log_ratio.desc(), "cue").limit(MAX_CUES)
     return frozenset(row.cue for row in best.collect())
 
 
 def _count_cues(sample: Rows) -> Rows:
-    cues_of = lru_cache(2**15)(_cues)
-    for bundle in bundles(sample, lambda row: len(row[0]), 2 * _CHARS_PER_CHAIN):
-        counts = {True: Counter(), False: Counter()}
+    """How often each cue is in toxic and in clean documents; a word counts once in each."""
+    for bundle in bundles(sample, lambda row: len(row[0]), 8 * _CHARS_PER_CHAIN):
+        words, cues = defaultdict(Counter), defaultdict(Counter)
         for text, toxic in bundle:
-            counts[toxic].update(set(chained.from_iterable(map(cues_of, set(_WORD.findall(text))))))
-        for cue in counts[True].keys() | counts[False].keys():
-            yield cue, counts[True][cue], counts[False][cue]
+            words[toxic].update(set(_WORD.findall(text.lower())))
+        for toxic, counts in words.items():
+            for word, count in counts.items():
+                for cue in _cues(word):
+                    cues[toxic][cue] += count
+        for cue in cues[True].keys() | cues[False].keys():
+            yield cue, cues[True][cue], cues[False][cue]
 
 
 def _labelled_tokens(
