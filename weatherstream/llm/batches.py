@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches that tasks receive and return."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, TypeVar
 
@@ -54,6 +55,13 @@ def bundles(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> I
         yield bundle
 
 
+def in_slices(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of about `size` bytes at most, judged by their mean size."""
+    for batch in batches:
+        rows = max(1, math.ceil(len(batch) / (1 + batch.nbytes // size)))
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def spans_to_indices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions `start, start + 1, ...` of the given spans, one span after the other."""
     before = np.cumsum(lengths) - lengths

@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from weatherstream.llm.batches import Batches, Rows, map_batches, spans_to_indices
+from weatherstream.llm.batches import Batches, Rows, in_slices, map_batches, spans_to_indices
 
 Encoded = Iterator[tuple[int | None, np.ndarray]]
 
+_BYTES_PER_STEP = 8 * 2**20
 _WORDS_PER_CALL = 500
 _REMEMBERED_BYTES = 64 * 2**20
 # A Unicode noncharacter. As an added token it keeps words apart that are encoded in one call.
@@ -51,7 +52,7 @@ class Encoder:
     def encode(self, batches: Batches) -> Encoded:
         """Each row's `doc_id` and the ids of its `text`, followed by the end id."""
         end = np.array([self.end_id], np.uint32)
-        for batch in batches:
+        for batch in in_slices(batches, _BYTES_PER_STEP):
             texts = batch["text"]
             if self.by_words and not pc.match_substring_regex(texts, _SEPARATOR).true_count:
                 encoded = self._known_words.encode(texts)
@@ -107,7 +108,9 @@ class _KnownWords:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the new ones among distinct `words`, and give the place of each word."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        met_again = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met_again.drop_null().to_numpy()] = pc.indices_nonzero(met_again.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         parts = [self._ids]
