@@ -101,7 +101,7 @@ def test_ids_beyond_16_bits(spark, tmp_path):
 def test_no_documents_make_an_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), corpus.storage_encoder(), str(tmp_path))
     assert read_token_store(spark, str(tmp_path)).isEmpty()
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_token_store(documents(spark, [(1, "x")]), corpus.storage_encoder(), str(tmp_path))
 
 

@@ -17,7 +17,7 @@ from weatherstream.llm.batches import Rows, map_rows, texts_of
 from weatherstream.llm.storage import new_file, open_seekable, task_count, write_table
 from weatherstream.llm.token_file import TokenFileReader, TokenFileWriter
 from weatherstream.llm.tokens import Encoded, Encoder, map_encoded
-from weatherstream.sources.files import qualified
+from weatherstream.sources.files import exists, qualified
 
 _FILES = (
     "task int, number int, file string, first_doc_id long, last_doc_id long, "
@@ -37,6 +37,8 @@ def write_token_store(
     documents make a store without files.
     """
     folder = qualified(docs.sparkSession, folder)
+    if exists(docs.sparkSession, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} holds a token store already")
     in_order = (
         texts_of(docs)
         .where(F.col("doc_id").isNotNull())
