@@ -61,14 +61,19 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """`docs` with one row for each group of near duplicates, and all their columns.
 
-    Of rows that share the id that stays, the one with the smallest hash does. Rows without id
-    all stay.
+    Rows that share an id go or stay together, and of those that also share their text only one
+    stays. Rows without id all stay.
     """
-    kept = near_duplicate_groups(docs, minhash).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
-    one_each = rows.groupBy("doc_id").agg(F.min_by("row", F.hash(F.to_json("row"))).alias("row"))
-    without_id = docs.where(F.col("doc_id").isNull())
-    return one_each.join(kept, "doc_id", "left_semi").select("row.*").union(without_id)
+    copies = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+    groups = near_duplicate_groups(docs, minhash).join(copies, "doc_id", "left")
+    special = stored(groups.where("NOT kept OR count > 1").select("doc_id", "kept"), "removals")
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = keyed_join(rows, special, ["doc_id"], ["row.text"], "left_anti")
+    repeated = keyed_join(rows, special.where("kept"), ["doc_id"], ["row.text"], "left_semi")
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    one_each = repeated.groupBy("doc_id", "row.text").agg(first)
+    return single.select("row.*").union(one_each.select("row.*"))
 
 
 def _sketch(minhash: MinHash, docs: Rows) -> Rows:
