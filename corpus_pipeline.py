@@ -3,8 +3,13 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all
 that the stage before it kept. All but the last return rows with the columns of `docs`, whatever
 these are. An empty table passes through every stage as an empty table.
+
+Usage: spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from weatherstream.llm.decontamination import drop_leaks
 from weatherstream.llm.near_duplicates import drop_near_duplicates
 from weatherstream.llm.pseudonyms import pseudonymised_text
 from weatherstream.llm.storage import stored
+from weatherstream.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +34,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles are at least 80 % alike.
 
-    One row stays of those that share an id. Rows without id or without words all stay.
+    One row stays of those with the same id and text. Rows without id or without words all stay.
     """
     return drop_near_duplicates(docs)
 
@@ -67,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus, and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder")
+    options = parser.parse_args(arguments)
+    placements = run(build_session("corpus pipeline"), options.corpus)
+    packing.assemble(placements).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
