@@ -27,7 +27,8 @@ LOG = [
 
 
 def events(spark, rows):
-    columns = "conv_id long, turn int, message_id int, seq long, kind string, role string, text string"
+    numbers = "conv_id long, turn int, message_id int, seq long"
+    columns = f"{numbers}, kind string, role string, text string"
     return with_clashing_columns(spark.createDataFrame(rows[::-1], columns))
 
 

@@ -44,7 +44,10 @@ def plain_score(row, counts, order, leave_out_own):
 
 def assert_scores(found, rows, counts, order, leave_out_own):
     expected = ordered(plain_score(row, counts, order, leave_out_own) for row in rows)
-    assert ordered(found.collect()) == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert ordered(found.collect()) == [
+        tuple(pytest.approx(each, rel=1e-9) if isinstance(each, float) else each for each in row)
+        for row in expected
+    ]
 
 
 @pytest.mark.parametrize("order", [1, 4])

@@ -41,7 +41,7 @@ def test_declared_lengths_and_sloppy_header_lines(version):
 def test_reading_goes_on_after_damage():
     good = record(2, "http://a.invalid/", b"fine")
     impossible = record(2, "http://a.invalid/", b"x", date="19961399000000")
-    damaged = b"noise\nmore noise\n" + good + good.replace(b"fine", b"fire") + impossible + good[:-3]
+    damaged = b"noise\nnoise\n" + good + good.replace(b"fine", b"fire") + impossible + good[:-3]
     assert [getattr(each, "problem", None) for each in parsed(arc_file(2) + damaged)] == [
         None,
         "not a version 2 header line",
@@ -63,7 +63,7 @@ def test_a_changed_warc_record_is_refused():
 def crawl(tmp_path):
     folder = tmp_path / "old crawl"
     (folder / "more").mkdir(parents=True)
-    copies = [(f"http://copy.invalid/{n}", HTTP + DECOY, f"{2000 + n}0101000000") for n in range(30)]
+    copies = [(f"http://copy.invalid/{n}", HTTP + DECOY, f"{2000 + n}0101") for n in range(30)]
     others = [("http://a.invalid/é x", HTTP + b"z" * 3_000_000), ("ftp://a.invalid/f", DECOY)]
     empty = [("http://empty.invalid/", HTTP)] * 2
     (folder / "a.arc").write_bytes(arc_file(1, *copies[15:], *others) + b"noise\n")

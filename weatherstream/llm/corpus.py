@@ -1,5 +1,6 @@
 """A corpus as a folder of Parquet tables, and the settings with which its jobs run."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ KEY_VARIABLE = "WEATHERSTREAM_PSEUDONYM_KEY"
 _TRIAL_KEY = "a public key for trial runs"
 _FOLDS = 5
 
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of the corpus in `folder`."""
@@ -36,4 +39,7 @@ def training_encoder() -> Encoder:
 
 def pseudonym_key() -> str:
     """The key from the environment. Without one, anybody can undo the pseudonyms."""
-    return os.environ.get(KEY_VARIABLE) or _TRIAL_KEY
+    if key := os.environ.get(KEY_VARIABLE):
+        return key
+    _log.warning("%s is not set, so the pseudonyms protect nothing", KEY_VARIABLE)
+    return _TRIAL_KEY

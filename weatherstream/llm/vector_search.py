@@ -183,10 +183,10 @@ def _top_k(
 def _usable(vectors: DataFrame) -> DataFrame:
     # NaN counts as larger than every number.
     lowest, highest = F.array_min("embedding"), F.array_max("embedding")
-    finite_and_not_zero = (lowest > -math.inf) & (highest < math.inf) & ((lowest < 0) | (highest > 0))
+    finite, not_zero = (lowest > -math.inf) & (highest < math.inf), (lowest < 0) | (highest > 0)
     complete = F.forall("embedding", F.isnotnull)
     own_columns = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return own_columns.where(F.col("vec_id").isNotNull() & finite_and_not_zero & complete)
+    return own_columns.where(F.col("vec_id").isNotNull() & finite & not_zero & complete)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
