@@ -15,6 +15,10 @@ def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
+def signed(bits):
+    return sum(-(1 << 63) if bit == 63 else 1 << bit for bit in bits)
+
+
 def shingles(words):
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
@@ -44,32 +48,35 @@ def plain_leaks(rows, items):
 
 
 def test_a_fingerprint_is_the_majority_of_its_features(spark):
-    texts = spark.range(1).select(F.lit(prose(1, 130).split()).alias("words"))
+    texts = spark.range(1).select(F.lit(prose(1, 60).split() + ["same"] * 70).alias("words"))
     pairs = "transform(sequence(0, 128), i -> xxhash64(words[i], words[i + 1]))"
-    hashes, shapes = texts.selectExpr(pairs).first()[0], [(1, 1), (1, 5), (4, 3), (16, 6)]
+    hashes = texts.selectExpr(pairs).first()[0]
+    shapes = [simhash.Shape(width, 1 + width // 4) for width in range(1, simhash.MAX_WIDTH + 1)]
 
     def majority(some):
-        return sum((2 * sum(h >> bit & 1 for h in some) > len(some)) << bit for bit in range(63))
+        bits = [2 * sum(each >> bit & 1 for each in some) > len(some) for bit in range(64)]
+        return signed(bit for bit in range(64) if bits[bit])
 
     assert ordered(simhash.window_fingerprints(texts, shapes).collect()) == ordered(
-        (stride, chunks, start, majority(hashes[start : start + stride * chunks]))
-        for stride, chunks in shapes
-        for start in range(0, len(hashes) - stride * chunks + 1, stride)
+        (width, start, majority(hashes[start : start + width]))
+        for width, stride in shapes
+        for start in range(0, len(hashes) - width + 1, stride)
     )
 
 
-def test_all_fingerprints_within_the_radius_share_a_key(spark):
+@pytest.mark.parametrize(("blocks", "flips"), [(4, 2), (6, 1)])
+def test_all_fingerprints_within_the_radius_share_a_key(spark, blocks, flips):
     chance = random.Random(1)
-    flips = [sum(1 << bit for bit in chance.sample(range(63), 11)) for _ in range(2000)]
-    rows = [(n, 4, 3, chance.getrandbits(63), flipped) for n, flipped in enumerate(flips)]
-    one = spark.createDataFrame(rows, "n int, stride int, chunks int, fingerprint long, bits long")
+    rows = [(n, 9, *(signed(chance.sample(range(64), k)) for k in (32, 11))) for n in range(500)]
+    one = spark.createDataFrame(rows, "n int, width int, fingerprint long, bits long")
     other = one.withColumn("fingerprint", F.expr("fingerprint ^ bits"))
-    met = simhash.with_block_keys(one, 6, 0).join(simhash.with_block_keys(other, 6, 1), ["n", "key"])
+    indexed = simhash.with_block_keys(other, blocks, flips)
+    met = simhash.with_block_keys(one, blocks, 0).join(indexed, ["n", "key"])
     assert met.select("n").distinct().count() == len(rows)
 
 
 def test_items_of_all_lengths_at_all_places_in_several_scans(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 20_000)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 150_000)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
     template = prose(50, 40)
     items = [(n, prose(100 + n, n)) for n in (2, 4, 7, 8, 11, 12, 16, 31, 32, 63, 64, 300)]

@@ -1,6 +1,6 @@
 """Find benchmark items inside training documents, with built-in Spark functions only.
 
-Windows about as long as the items slide over every document and get a SimHash fingerprint.
+Windows sized to fit inside the items slide over every document and get a SimHash fingerprint.
 An index of Hamming blocks finds every window of an item whose fingerprint lies within a radius.
 Each such hit aligns the item with a passage of its own length, and the exact weighted similarity
 of their shingles decides. The corpus is only scanned; just the hits and their texts are shuffled.
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from weatherstream.functions.evaluation import once
 from weatherstream.llm.batches import texts_of
 from weatherstream.llm.lookups import keyed_join
-from weatherstream.llm.simhash import window_fingerprints, window_shape, with_block_keys
+from weatherstream.llm.simhash import Shape, shapes_for, window_fingerprints, with_block_keys
 from weatherstream.llm.storage import stored
 
 # At 40 bytes a row, the most that is broadcast at once. A larger index takes several scans.
 MAX_INDEX_ROWS = 2_000_000
 
-_FLIPS_PER_BLOCK = 1
 _PASSAGE = ["text_key", "item", "start"]
 
 
@@ -32,12 +31,14 @@ class LeakRule:
 
     Their weighted Jaccard similarity over runs of `shingle_words` words must reach `similarity`.
     A shingle weighs its occurrences, divided by the number of items that have it, so that wording
-    common to many items counts little. Windows within `radius` of 63 bits are compared.
+    common to many items counts little. Windows within `radius` of 64 bits are compared. The index
+    cuts fingerprints into two or more `blocks`; fewer make it larger and more selective.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 11
+    blocks: int = 4
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -71,7 +72,7 @@ def _leaking_texts(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Dat
     """`text_key`, `item_ids` and `similarity` of each distinct text that holds an item."""
     items = _items(benchmark)
     texts = texts_of(docs).withColumn("text_key", _text_key())
-    hits = stored(_hits(texts, items, rule.radius), "benchmark-hits")
+    hits = stored(_hits(texts, items, rule), "benchmark-hits")
     similarities = _similarities(_passages(texts, hits), items, rule.shingle_words)
     leaks = (
         similarities.where(F.col("similarity") >= rule.similarity)
@@ -95,39 +96,41 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return stored(distinct.withColumn("item", F.xxhash64("words")), "benchmark-items")
 
 
-def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _hits(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """For each `text_key` with a window near an item's: the `places` where items would lie."""
-    stride, chunks = window_shape(F.size("words"))
-    shaped = items.withColumns({"own_stride": stride, "own_chunks": chunks})
-    shapes = sorted(map(tuple, shaped.select("own_stride", "own_chunks").distinct().collect()))
-    shapes = shapes or [(1, 1)]
-    blocks = radius // (_FLIPS_PER_BLOCK + 1) + 1
-    index = with_block_keys(_item_windows(shaped, shapes), blocks, _FLIPS_PER_BLOCK)
+    lengths = items.select(F.size("words")).distinct().collect()
+    shapes = shapes_for([length for (length,) in lengths] or [2])
+    index = with_block_keys(_item_windows(items, shapes), rule.blocks, rule.radius // rule.blocks)
     index = index.select("key", "item", "length", "offset", F.col("fingerprint").alias("wanted"))
     index = stored(index, "benchmark-index")
 
     windows = window_fingerprints(texts.select("text_key", _words().alias("words")), shapes)
-    probes = with_block_keys(windows, blocks, flips=0)
+    probes = with_block_keys(windows, rule.blocks, flips=0)
     scans = max(1, math.ceil(index.count() / MAX_INDEX_ROWS))
     scan = F.pmod(F.xxhash64("key", "item", "offset"), F.lit(scans))
     found = (probes.join(F.broadcast(index.where(scan == each)), "key") for each in range(scans))
     place = F.struct("item", (F.col("start") - F.col("offset")).alias("start"), "length")
     return (
         reduce(DataFrame.union, found)
-        .where(F.expr("bit_count(fingerprint ^ wanted)") <= radius)
+        .where(F.expr("bit_count(fingerprint ^ wanted)") <= rule.radius)
         .groupBy("text_key")
         .agg(F.collect_set(place).alias("places"))
     )
 
 
-def _item_windows(items: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """Each item's windows at every `offset`, since a document's may begin at any of its words."""
-    shifted = items.withColumn("phase", F.explode(F.sequence(F.lit(0), F.col("own_stride") - 1)))
-    rest = F.slice("words", F.col("phase") + 1, F.size("words"))
-    shifted = shifted.withColumns({"length": F.size("words"), "words": rest})
+def _item_windows(items: DataFrame, shapes: list[Shape]) -> DataFrame:
+    """The largest windows that suit each item, at every `offset` where a document's may begin."""
+    length = F.size("words")
+    suitable = (F.when(length >= shape.least_words, F.lit(list(shape))) for shape in shapes[::-1])
+    width, stride = (F.col("shape")[field] for field in range(2))
+    shifted = (
+        items.select("item", "words", length.alias("length"), F.coalesce(*suitable).alias("shape"))
+        .withColumn("phase", F.explode(F.sequence(F.lit(0), stride - 1)))
+        .withColumn("words", F.slice("words", F.col("phase") + 1, length))
+    )
     return (
         window_fingerprints(shifted, shapes)
-        .where("stride = own_stride AND chunks = own_chunks")
+        .where(F.col("width") == width)
         .withColumn("offset", F.col("phase") + F.col("start"))
     )
 

@@ -2,118 +2,130 @@
 
 A text's features are its pairs of consecutive words; single words wouldn't do, since the most
 frequent ones make unrelated windows alike. Bit i of a fingerprint is set if most features of the
-window have bit i set in their hash. The 63 counters this takes are packed into seven longs of
-nine 7-bit lanes, so one addition counts nine bits at once. Features are tallied in chunks, and a
-window adds up a few neighbouring chunks.
+window have bit i set in their hash. All 64 counts are taken at once by a tree of bitwise adders,
+which Spark compiles to about five machine instructions per feature.
 """
 
-from collections.abc import Callable
-from itertools import combinations
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import combinations, count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 63
-MAX_CHUNKS = 6
-# Each stride, and how many words a passage must have to get it.
-STRIDES = {2: 8, 4: 12, 8: 32, 16: 64}
+BITS = 64
+MAX_WIDTH = 48
 
-_LANE_BITS = 7
-_LANES = range(_LANE_BITS)
-_ONE_PER_LANE = sum(1 << bit for bit in range(0, BITS, _LANE_BITS))
+_SIZE_STEP = 1.5
+_COUNTER_BITS = MAX_WIDTH.bit_length()
+_FEATURES_PER_METHOD = 24
 
 
-def window_shape(n_words: Column) -> tuple[Column, Column]:
-    """The stride in words and the length in strides of the windows that suit a passage.
+class Shape(NamedTuple):
+    """Windows of `width` features that start at every `stride`-th word."""
+
+    width: int
+    stride: int
+
+    @property
+    def least_words(self) -> int:
+        """Wherever a passage of this many words lies in a text, a window falls wholly inside."""
+        return self.width + self.stride
 
-    It is the longest window that, moving by its stride, can't step over the passage: wherever
-    the passage lies in a text, one window falls wholly inside it.
-    """
-    stride = F.lit(1)
-    for longer, least_words in STRIDES.items():
-        stride = F.when(n_words >= least_words, longer).otherwise(stride)
-    return stride, F.least(F.floor(n_words / stride).cast("int") - 1, F.lit(MAX_CHUNKS))
 
+def shapes_for(lengths: Iterable[int]) -> list[Shape]:
+    """Rising shapes for passages of these `lengths` in words; similar lengths share one."""
+    shapes: list[Shape] = []
+    for length in sorted(lengths):
+        if not shapes or length >= _SIZE_STEP * shapes[-1].least_words:
+            width = min(3 * length // 4, MAX_WIDTH)
+            shapes.append(Shape(width, min(length - width, MAX_WIDTH // 3)))
+            if width == MAX_WIDTH:
+                break
+    return shapes
 
-def window_fingerprints(texts: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+
+def window_fingerprints(texts: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """One row for each window of each of the `shapes` over the array `words`.
 
-    `words` is replaced by `stride`, `chunks`, the window's first word `start` and `fingerprint`.
+    `words` is replaced by the window's `width`, its first word `start` and its `fingerprint`.
     """
     carried = [name for name in texts.columns if name != "words"]
-    stride, longest = min(shapes)[0], max(shapes)[0]
     pairs = f"transform({_below('size(words) - 1')}, i -> xxhash64(words[i], words[i + 1]))"
-    hashed = texts.selectExpr(*carried, f"{pairs} AS hashes")
-    tallied = hashed.withColumn(f"tallies_{stride}", _tallies("hashes", stride, _bits_of_hash))
-    while stride < longest:
-        doubled = _tallies(f"tallies_{stride}", 2, _lane_of_tally)
-        stride *= 2
-        tallied = tallied.withColumn(f"tallies_{stride}", doubled)
-
-    listed = ", ".join(f"struct({each} AS stride, {chunks} AS chunks)" for each, chunks in shapes)
-    by_stride = " ".join(f"WHEN {each} THEN tallies_{each}" for each in dict(shapes))
-    nothing = f"struct({', '.join(f'0L AS lane_{lane}' for lane in _LANES)})"
-    members = {
-        f"chunk_{j}": F.expr(f"if({j} < chunks, tallies[first + {j}], {nothing})")
-        for j in range(MAX_CHUNKS)
-    }
-    return (
-        tallied.selectExpr("*", f"inline(array({listed}))")
-        .withColumn("tallies", F.expr(f"CASE stride {by_stride} END"))
-        .withColumn("first", F.explode(F.expr(_below("size(tallies) - chunks + 1"))))
-        .withColumns(members)
-        .selectExpr(*carried, "stride", "chunks", "first * stride AS start", _majority())
+    listed = ", ".join(f"struct({width} AS width, {stride} AS stride)" for width, stride in shapes)
+    starts = _below("size(hashes) - width + 1", "stride")
+    windows = (
+        texts.selectExpr(*carried, f"{pairs} AS hashes")
+        .selectExpr("*", f"inline(array({listed}))")
+        .selectExpr(*carried, "hashes", "width", f"explode({starts}) AS start")
     )
+    return _with_majority(windows).select(*carried, "width", "start", "fingerprint")
 
 
 def with_block_keys(windows: DataFrame, blocks: int, flips: int) -> DataFrame:
     """A row with a `key` for each block of `fingerprint` and each way to flip up to `flips` bits.
 
     If two fingerprints differ in fewer than `blocks * (flips + 1)` bits, some block differs in
-    at most `flips`, so the keys of one without flips meet those of the other. Keys also depend
-    on `stride` and `chunks`, since only windows of one shape are comparable.
+    at most `flips`, so the keys of one without flips meet those of the other. Keys also hold the
+    `width`, since only windows of one shape are comparable.
     """
     variants = []
     for block in range(blocks):
         low = BITS * block // blocks
-        width = BITS * (block + 1) // blocks - low
-        for count in range(flips + 1):
-            for flipped in combinations(range(width), count):
-                flip = sum(1 << bit for bit in flipped)
-                variants.append(f"struct({low} AS low, {2**width - 1}L AS mask, {flip}L AS flip)")
+        bits = [1 << bit for bit in range(BITS * (block + 1) // blocks - low)]
+        for flipped in (each for n in range(flips + 1) for each in combinations(bits, n)):
+            variants.append(f"struct({low} AS low, {sum(bits)}L AS mask, {sum(flipped)}L AS flip)")
     varied = windows.selectExpr("*", f"inline(array({', '.join(variants)}))")
     value = "(shiftright(fingerprint, low) & mask) ^ flip"
-    key = F.expr(f"shiftleft({value}, 14) | shiftleft(low, 8) | shiftleft(stride, 3) | chunks")
+    key = F.expr(f"shiftleft({value}, 12) | shiftleft(low, 6) | width")
     return varied.withColumn("key", key).drop("low", "mask", "flip")
 
 
-def _tallies(source: str, group: int, term: Callable[[str, int], str]) -> Column:
-    """Sums of `group` consecutive elements of the array `source`, lane by lane."""
-    members = [f"{source}[i + {j}]" if j else f"{source}[i]" for j in range(group)]
-    sums = [f"{' + '.join(term(m, lane) for m in members)} AS lane_{lane}" for lane in _LANES]
-    firsts = _below(f"size({source}) - {group - 1}", step=group)
-    return F.expr(f"transform({firsts}, i -> struct({', '.join(sums)}))")
-
-
-def _bits_of_hash(word_hash: str, lane: int) -> str:
-    return f"(shiftright({word_hash}, {lane}) & {_ONE_PER_LANE}L)"
+def _with_majority(windows: DataFrame) -> DataFrame:
+    """Add `fingerprint`: the bits that are set in over half of `width` `hashes` from `start` on.
 
-
-def _lane_of_tally(tally: str, lane: int) -> str:
-    return f"{tally}.lane_{lane}"
-
-
-def _majority() -> str:
-    """The window's fingerprint: a bias makes each counter above half carry into its top bit."""
-    top = _LANE_BITS - 1
-    bias = f"({2**top - 1} - shiftright(stride * chunks, 1)) * {_ONE_PER_LANE}L"
-    bits = []
-    for lane in _LANES:
-        counts = " + ".join(f"chunk_{j}.lane_{lane}" for j in range(MAX_CHUNKS))
-        bits.append(f"shiftright(({counts} + {bias}) & {_ONE_PER_LANE << top}L, {top - lane})")
-    # If it could be null, Catalyst would compute it a second time to filter before a join.
-    return f"coalesce({' | '.join(bits)}, 0L) AS fingerprint"
-
-
-def _below(limit: str, step: int = 1) -> str:
+    Digit d of all 64 counters is one long. The counters start so high that a majority carries
+    into their top digit.
+    """
+    kept, top = windows.columns, _COUNTER_BITS - 1
+    bias = f"{2**top - 1} - shiftright(width, 1)"
+    digits = [f"if(getbit({bias}, {digit}) = 1, -1L, 0L)" for digit in range(_COUNTER_BITS)]
+    for first in range(0, MAX_WIDTH, _FEATURES_PER_METHOD):
+        terms = [[digit] for digit in digits]
+        terms[0] += [
+            f"if({place} < width, coalesce(get(hashes, start + {place}), 0L), 0L)"
+            for place in range(first, first + _FEATURES_PER_METHOD)
+        ]
+        windows, sums = _added_up(windows, kept, terms)
+        digits = [f"digit_{digit}" for digit in range(_COUNTER_BITS)]
+        # A generator starts a new method in Spark's code. The JVM won't compile very long ones.
+        named = ", ".join(f"{total} AS {name}" for total, name in zip(sums, digits))
+        windows = windows.selectExpr(*kept, f"inline(array(struct({named})))")
+    return windows.withColumn("fingerprint", F.col(digits[top]))
+
+
+def _added_up(
+    rows: DataFrame, kept: Sequence[str], terms: list[list[str]]
+) -> tuple[DataFrame, list[str]]:
+    """Reduce the `terms` of each digit to one, by layers of adders that each take three to two."""
+    names = (f"term_{number}" for number in count())
+    while any(len(own) > 1 for own in terms):
+        columns = [{next(names): term for term in own} for own in terms]
+        layer = reduce(operator.or_, columns)
+        rows = rows.selectExpr(*kept, *(f"{term} AS {name}" for name, term in layer.items()))
+        terms = [[] for _ in range(len(columns) + 1)]
+        for digit, own in enumerate(map(list, columns)):
+            own += ["0L"] * (len(own) == 2)
+            while len(own) >= 3:
+                a, b, c, *own = own
+                terms[digit].append(f"{a} ^ {b} ^ {c}")
+                terms[digit + 1].append(f"({a} & {b}) | (({a} | {b}) & {c})")
+            terms[digit] += own
+        terms.pop()
+    return rows, [own[0] for own in terms]
+
+
+def _below(limit: str, step: str = "1") -> str:
     return f"if({limit} > 0, sequence(0, {limit} - 1, {step}), array())"
