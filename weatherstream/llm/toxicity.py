@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.llm.batches import Batches, Rows, bundles, map_rows, texts_of
 from weatherstream.llm.crf import FEATURE_SLOTS, Chain, Crf
+from weatherstream.llm.sampling import bounded_sample
 from weatherstream.llm.storage import stored
 
 MAX_CUES = 20_000
@@ -144,14 +145,13 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """`text` and `toxic` of the sampled documents, with one example for a group of copies."""
-    chosen = (
+    labelled = (
         labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
     )
+    chosen = bounded_sample(labelled, max_documents, "doc_id", labels.count())
     # Near copies mostly agree in the words that hash lowest. Counted one by one, the copies of
     # a toxic document would make all its words look toxic.
     hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))

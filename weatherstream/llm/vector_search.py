@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.llm.batches import Batches
 from weatherstream.llm.hamming_index import Hasher, MultiIndex, RadiusRule
+from weatherstream.llm.sampling import bounded_sample
 from weatherstream.llm.storage import stored
 
 QUERIES_PER_BLOCK = 20_000
@@ -50,7 +51,7 @@ def build_index(
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == length)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = bounded_sample(usable, sample_rows, "vec_id", count).toArrow()
     hasher = Hasher.fit(_matrix(sample, length), bits)
 
     def add_codes(batches: Batches) -> Batches:
