@@ -116,8 +116,9 @@ def _with_neighbour_medians(
     in_middle = F.col("neighbours").between(2 * below, 2 * (below + count))
 
     def counted(searches: DataFrame, by: str, *same: str) -> DataFrame:
-        pairs = _within_reach(searches, sites, radius_m, same).where("id != suspect")
-        return pairs.groupBy(*searches.columns, by).count()
+        key = ["suspect", *same]
+        pairs = _within_reach(searches.select(*key, "utc_time", *geo.AXES), sites, radius_m, same)
+        return pairs.where("id != suspect").groupBy(*key, by).count().join(searches, key)
 
     middle_bins = (
         counted(suspects, "bin")

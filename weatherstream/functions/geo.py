@@ -45,7 +45,8 @@ def position(lat: str, lng: str) -> Column:
 
 def chord_m(a: Column, b: Column) -> Column:
     """The straight distance between two positions, which rises with the great-circle one."""
-    return F.sqrt(sum(F.pow(a[axis] - b[axis], 2) for axis in AXES))
+    gaps = [a[axis] - b[axis] for axis in AXES]
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
 def chord_of_arc(metres: float) -> float:

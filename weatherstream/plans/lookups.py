@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import wall_clock
@@ -56,12 +56,16 @@ def look_up(cities: DataFrame, service: WeatherService, runs: DataFrame) -> Data
         F.coalesce("calls", F.lit(0)).alias("calls"),
         "last_status",
         cause.alias("cause"),
-        "request_id",
-        object_key(F.col("city"), F.col("observed_time")).alias("object_key"),
-        set_field(F.col("body_text"), "city", F.col("city")).alias("body_text"),
+        *_answer_columns(),
     )
 
 
+def answers_in(calls: DataFrame, cities: DataFrame) -> DataFrame:
+    """The `answers` that a log of `calls` holds for `cities`, found without a work list."""
+    answered = spread_join(cities, _first_answers(calls), ["lat", "lng"], CITY_KEY)
+    return answered.select("run_at", *CITY_KEY, *_answer_columns())
+
+
 def answers(lookups: DataFrame) -> DataFrame:
     """The lookups that got usable weather."""
     answered = lookups.where(F.col("cause").isNull())
@@ -76,13 +80,24 @@ def failures(lookups: DataFrame) -> DataFrame:
 
 def _calls_per_place(calls: DataFrame) -> DataFrame:
     """Per run and coordinates: the number of calls, how the last ended, and the first answer."""
-    succeeded = F.col("http_status") == HTTP_OK
-    observed_time = F.when(succeeded, string_field(F.col("body_text"), "current", "time"))
     # Counting distinct calls takes two shuffles, which the bodies needn't join.
     attempts = calls.groupBy(*REQUEST_KEY).agg(
         F.count_distinct("request_id").alias("calls"),
         F.max_by("http_status", "request_id").alias("last_status"),
     )
-    timed = calls.withColumn("observed_time", once(observed_time)).dropna(subset="observed_time")
-    usable = timed.select(*REQUEST_KEY, "request_id", "observed_time", "body_text")
-    return attempts.join(keep_first(usable, REQUEST_KEY, ["request_id"]), list(REQUEST_KEY), "left")
+    return attempts.join(_first_answers(calls).hint("merge"), list(REQUEST_KEY), "left")
+
+
+def _first_answers(calls: DataFrame) -> DataFrame:
+    observed_time = once(string_field(F.col("body_text"), "current", "time")).alias("observed_time")
+    succeeded = calls.where(F.col("http_status") == HTTP_OK)
+    usable = succeeded.select(*REQUEST_KEY, "request_id", "body_text", observed_time)
+    return keep_first(usable.dropna(subset="observed_time"), REQUEST_KEY, ["request_id"])
+
+
+def _answer_columns() -> list[Column]:
+    return [
+        F.col("request_id"),
+        object_key(F.col("city"), F.col("observed_time")).alias("object_key"),
+        set_field(F.col("body_text"), "city", F.col("city")).alias("body_text"),
+    ]

@@ -21,7 +21,7 @@ SECOND_LOAD_FROM = datetime(2025, 10, 26, 1)
 def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's own answer in every recorded run, before namesakes compete for a landing key."""
     data = Dataset(spark, data_dir)
-    return lookups.answers(lookups.look_up(data.cities(), data.service(), data.runs()))
+    return lookups.answers_in(data.service().calls, data.cities())
 
 
 def weather_fetch_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
