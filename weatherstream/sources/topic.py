@@ -118,6 +118,7 @@ class FolderTopic:
         """Append `records` under offsets that are higher than all earlier ones.
 
         The offsets are reserved in a note beside the messages, so no old message is read.
+        `records` are read twice, so they should be stored or materialised.
         """
         spark = records.sparkSession
         # Tasks take offsets in turn, which keeps them unique and close together without a sort.
