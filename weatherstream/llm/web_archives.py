@@ -75,7 +75,8 @@ def convert_archives(
     captures = stored(list_captures(spark, arc_folder), "arc-captures")
     revisits = _revisits(captures, precedence, min_revisit_bytes)
     every_file = captures.select("file").distinct()
-    orders = every_file.unionByName(revisits, allowMissingColumns=True)
+    # Unless these few rows are stored first, Spark may merge their partitions into one task.
+    orders = stored(every_file.unionByName(revisits, allowMissingColumns=True), "arc-orders")
     orders = orders.repartition(task_count(spark), "file").sortWithinPartitions("file", "offset")
     convert = partial(_convert_files, files.qualified(spark, warc_folder), gzip_level)
     return stored(map_rows(orders, convert, _REPORT), "arc-conversion")
