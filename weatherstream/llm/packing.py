@@ -2,10 +2,11 @@
 
 Pieces are dealt to partitions of bounded size, and each is packed by best-fit decreasing. A
 dual-feasible-function bound certifies its number of sequences. A partition with a gap to its
-bound hands over the pieces of its unfilled sequences, a certified one only those of its
-emptiest. What several partitions hand over forms a partition of the next level, which is
-certified in turn and packed again if it has a gap. Each level is a fraction of the one before,
-and only lengths take part: token ids move once, when the sequences are assembled.
+bound hands over the pieces of all its unfilled sequences. A certified one has free room too, if
+only from rounding up, and hands over the emptiest sequences, which hold most of it. What several
+partitions hand over forms a partition of the next level, which is certified in turn and packed
+again if it has a gap. Each level has an eighth of the partitions of the one before, and only
+lengths take part, no token ids.
 """
 
 import math
@@ -23,6 +24,7 @@ from weatherstream.llm.storage import stored
 from weatherstream.llm.tokens import Encoded, Encoder, map_encoded
 
 _PARTITIONS_PER_EXCHANGE = 8
+_ROOM_OFFERED_WHEN_CERTIFIED = 0.95
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED = (
     "partition long, item long, length long, sequence_id long, offset long, "
@@ -138,9 +140,10 @@ def _repack(items: pd.DataFrame, capacity: int, most_handed_over: int) -> pd.Dat
 
     by_sequence = items.groupby("sequence_id")["length"]
     loads = by_sequence.agg(["sum", "size"]).sort_values("sum", kind="stable")
-    unfilled = loads[loads["sum"] < capacity]
-    affordable = np.searchsorted(unfilled["size"].cumsum(), most_handed_over, side="right")
-    offered = unfilled.index[: max(1, affordable) if count > bound else 1]
+    room = capacity - loads["sum"]
+    wanted = room.sum() * (1 if count > bound else _ROOM_OFFERED_WHEN_CERTIFIED)
+    rooms_before, items_before = (each.cumsum() - each for each in (room, loads["size"]))
+    offered = loads.index[(rooms_before < wanted) & (items_before < most_handed_over)]
     return items[["partition", "item", "length", "sequence_id"]].assign(
         offset=by_sequence.cumsum() - items["length"],
         handed_over=items["sequence_id"].isin(offered),
