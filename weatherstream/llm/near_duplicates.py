@@ -13,7 +13,7 @@ full sets of shingles. A tile returns fewer links than it has documents.
 """
 
 from collections import defaultdict
-from functools import cache, partial
+from functools import lru_cache, partial
 from itertools import groupby, product
 from operator import itemgetter
 
@@ -28,8 +28,10 @@ from weatherstream.llm.minhash import SIGNATURE_TYPE, MinHash
 from weatherstream.llm.storage import stored, task_count
 from weatherstream.operators.components import with_components
 
-TILE_SIDE = 256
+TILE_SIDE = 128
 
+# A set of shingles takes some forty times the memory of its text.
+_CHARS_KEPT_AS_SETS = 2_000_000
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 # In a tile, a member that `asks` is compared with the members of other groups that don't.
 # Two `outsider`s meet both ways round, and a pair may meet in each `band`; one meeting is enough.
@@ -192,8 +194,9 @@ def _spanning_links(minhash: MinHash, members: list[tuple]) -> Rows:
     for _, doc_id, component, _, text in members:
         texts[doc_id].add(text)
         component_of[doc_id] = joined_to[component] = component
+    longest = max(len(text) for *_, text in members)
 
-    @cache
+    @lru_cache(2 + _CHARS_KEPT_AS_SETS // longest)
     def sets_of(doc_id: int) -> list[set]:
         return [minhash.shingles(text) for text in texts[doc_id]]
 
