@@ -19,8 +19,8 @@ from weatherstream.llm.lookups import keyed_join
 from weatherstream.llm.simhash import Shape, shapes_for, window_fingerprints, with_block_keys
 from weatherstream.llm.storage import stored
 
-# At 40 bytes a row, the most that is broadcast at once. A larger index takes several scans.
-MAX_INDEX_ROWS = 2_000_000
+# The most that is broadcast at once, some 200 MB in memory. A larger index takes several scans.
+MAX_INDEX_ROWS = 1_000_000
 
 _PASSAGE = ["text_key", "item", "start"]
 
@@ -38,7 +38,7 @@ class LeakRule:
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 11
-    blocks: int = 4
+    blocks: int = 6
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
