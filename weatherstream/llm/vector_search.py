@@ -157,8 +157,9 @@ def _top_k(
     blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
     asked = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each(index.shards))
     held = index.entries.withColumn("block", _each(blocks))
+    task, tasks = F.col("shard") * blocks + F.col("block"), index.shards * blocks
     held, asked = (
-        side.repartition(index.shards * blocks, "shard", "block").groupBy("shard", "block")
+        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task")
         for side in (held, asked)
     )
 
