@@ -13,7 +13,6 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
