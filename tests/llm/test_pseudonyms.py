@@ -22,6 +22,10 @@ VALID = {
     "29.02.2024": "date",
     "02/29/2024": "date",
     "123-45-6789": "ssn",
+    "DE89370400440532013000": "iban",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034 EUR": "iban",
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
@@ -37,6 +41,11 @@ def passes_luhn(number):
     return sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
 
 
+def passes_modulo_97(iban):
+    turned = (iban[4:] + iban[:4]).replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in turned)) % 97 == 1
+
+
 def layout(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", text)))
 
@@ -63,6 +72,8 @@ def test_each_kind_keeps_its_layout_and_equal_values_stay_linked(spark):
     assert together.text == " or ".join(new.values())
     assert (invalid.text, invalid.pii_kinds) == (INVALID, [])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
+    assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
+    assert new["BE68 5390 0754 7034 EUR"].endswith(" EUR")
     assert new["+1 (202) 555-0143"] == "+1 ({}) {}-{}".format(*new["202-555-0143"].split("-"))
     day = date.fromisoformat(new["2024-02-29"])
     assert (new["29.02.2024"], new["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
@@ -82,6 +93,15 @@ def test_pseudonyms_are_valid_and_distinct(spark):
         assert ip_address(address) and not re.search(r"^(000|666|9)|-00-|0000$", ssn)
 
 
+def test_only_valid_bank_accounts_change_and_they_stay_valid(spark):
+    accounts = [f"NL{check:02} TEST 0000 0000 {n:02}" for check in range(2, 99) for n in range(30)]
+    pairs = zip(accounts, (row.text for row in rewritten(spark, accounts)))
+    changed = {old: new for old, new in pairs if old != new}
+    assert list(changed) == list(filter(passes_modulo_97, accounts))
+    assert len(set(changed.values())) == 30
+    assert all(new.startswith("NL") and passes_modulo_97(new) for new in changed.values())
+
+
 def test_odd_rows_make_an_exact_round_trip(spark):
     hostile = "a" * 50_000 + " " + "1" * 50_000 + " " + "a." * 20_000
     rows = [*ODD_DOCUMENTS, (20, f"{prose(1, 30_000)}\n😀 " + "\n".join(VALID)), (21, hostile)]

@@ -15,6 +15,25 @@ _FIRST_DAY = "1900-01-01"
 # Their product is the number of days from 1900 to 2099.
 _DAY_RADICES = (17, 4297)
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+# Countries by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+}
 
 
 class Format:
@@ -156,6 +175,38 @@ class SocialSecurityNumber(Format):
         return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
+class BankAccount(Format):
+    """An IBAN in capitals, with or without blanks. It keeps its country and passes modulo 97."""
+
+    name = "iban"
+    pattern = r"(?<!\w)(?=[A-Z][A-Z]\d\d)(?:{})(?!\w)".format(
+        "|".join(
+            rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+            for length, countries in _IBAN_COUNTRIES.items()
+        )
+    )
+    alphabets = (_DIGITS, _LETTERS)
+    parts = r"(....)(.*)()"
+
+    def is_valid(self, value: Column) -> Column:
+        return F.substring(value, 3, 2) == self._check_digits(value)
+
+    def write(self, value: Column, digits: Column) -> Column:
+        unchecked = super().write(value, digits)
+        return let(unchecked, lambda new: F.overlay(new, self._check_digits(new), 3))
+
+    @staticmethod
+    def _check_digits(value: Column) -> Column:
+        """What makes the account, followed by country and check digits, leave 1 modulo 97."""
+
+        def append(remainder: Column, symbol: Column) -> Column:
+            return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+        turned = F.regexp_replace(value, r"^(..)..(.*)$", "$2 $1 00")
+        symbols = F.regexp_extract_all(turned, F.lit(r"\w"), 0)
+        return F.format_string("%02d", 98 - F.aggregate(symbols, F.lit(0), append))
+
+
 class Card(Format):
     """A payment card's number. It keeps its first digit, 2 to 6, and passes the Luhn check."""
 
@@ -199,7 +250,16 @@ class Phone(Format):
         return ~value.startswith("+0")
 
 
-FORMATS = (Email(), Secret(), Address(), Date(), SocialSecurityNumber(), Card(), Phone())
+FORMATS = (
+    Email(),
+    Secret(),
+    Address(),
+    Date(),
+    SocialSecurityNumber(),
+    BankAccount(),
+    Card(),
+    Phone(),
+)
 
 
 def interleave(between: Column, values: Column) -> Column:
