@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_DOCUMENTS, documents, ordered, prose, with_clashing_columns
@@ -49,6 +50,17 @@ def test_spans_are_found_to_the_end_of_long_and_odd_texts(spark, model):
     assert ordered(toxicity.drop_toxic(docs, model).collect()) == ordered(clean.collect())
 
 
+def test_a_saved_model_judges_exactly_alike(spark, model, tmp_path):
+    location, texts = str(tmp_path / "model"), ["", prose(1, 50), f"{prose(2, 50)} {INSULT}"]
+    with pytest.raises(AnalysisException):
+        toxicity.ToxicityModel.load(spark, location)
+    model.save(spark, location)
+    loaded = toxicity.ToxicityModel.load(spark, location)
+    assert list(loaded.judge(texts)) == list(model.judge(texts))
+    with pytest.raises(AnalysisException):
+        model.save(spark, location)
+
+
 def test_odd_labels_and_a_crowd_of_toxic_copies_teach_only_the_insult(spark):
     rows = [(100 + n, f"{prose(n, 40)} {INSULT * (n % 5 == 0)}") for n in range(300)]
     rows += [(1000 + n, f"{prose(999, 40)} {INSULT}") for n in range(150)]

@@ -17,13 +17,13 @@ from itertools import chain as chained
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.llm.batches import Batches, Rows, bundles, map_rows, texts_of
 from weatherstream.llm.crf import FEATURE_SLOTS, Chain, Crf
 from weatherstream.llm.sampling import bounded_sample
-from weatherstream.llm.storage import stored
+from weatherstream.llm.storage import stored, write_table
 
 MAX_CUES = 20_000
 
@@ -49,6 +49,22 @@ class ToxicityModel:
             score = _logistic(np.dot(_evidence(marginals), self.curve))
             yield float(score), _spans(text, marginals >= 0.5)
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model to a new `location`, so that later loads are judged by the same one."""
+        parameters = {
+            "weights": [self.tagger.weights],
+            "transitions": [self.tagger.transitions.tolist()],
+            "curve": [self.curve],
+        }
+        write_table(spark.createDataFrame(pa.table(parameters)), location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "ToxicityModel":
+        """The model that `save` wrote. A missing one is an error."""
+        saved = spark.read.parquet(location).first()
+        tagger = Crf(np.array(saved.weights, np.float32), np.array(saved.transitions))
+        return cls(tagger, tuple(saved.curve))
+
 
 def train_tagger(examples: Sequence[tuple[Sequence[str], Sequence[bool]]]) -> Crf:
     """Fit the tagger to sequences of words, each with a toxic-or-not label per word."""
