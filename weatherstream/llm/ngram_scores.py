@@ -5,8 +5,8 @@ holds it. Documents are exploded into their n-grams, these are joined to the tab
 shard, and the scores of the words are summed per document.
 
 Documents travel in blocks of about a million words, and a block sends each of its distinct
-n-grams once, in one array per shard. A very common n-gram thus weighs no more on its shard than
-a rare one, and a shuffle carries eight bytes per n-gram instead of a row. N-grams are told apart
+n-grams once, in one array per shard. Even the most common n-gram thus reaches its shard only once
+per block, and a shuffle carries eight bytes per n-gram instead of a row. N-grams are told apart
 by 64-bit keys.
 """
 
