@@ -38,6 +38,13 @@ def test_declared_lengths_and_sloppy_header_lines(version):
     assert (first.content_type, second.content) == (sloppy[3], b"")
 
 
+@pytest.mark.parametrize(("version", "other"), [(1, 2), (2, 1)])
+def test_the_stated_version_counts_and_not_the_look_of_its_header_line(version, other):
+    opening = record(other, "filedesc://old.arc", f"{version} 0 Test\nURL ...\n".encode())
+    _, capture = parsed(opening + record(version, "http://a.invalid/", b"fine"))
+    assert (capture.content_type, capture.content) == ("text/html", b"fine")
+
+
 def test_reading_goes_on_after_damage():
     good = record(2, "http://a.invalid/", b"fine")
     impossible = record(2, "http://a.invalid/", b"x", date="19961399000000")

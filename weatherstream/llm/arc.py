@@ -65,6 +65,9 @@ def read_records(stream: BinaryIO) -> Iterator[Capture | Damage]:
             if header := _HEADER_LINES[version].fullmatch(line):
                 content = _read_up_to(stream, int(header["length"]))
                 offset, in_step = offset + len(content), True
+                # Some writers give the version block a header line of the other version.
+                if line.startswith(_VERSION_BLOCK) and content.startswith((b"1 ", b"2 ")):
+                    version = int(content[:1])
                 yield _checked(start, header.groupdict(), content)
             elif line.strip() and in_step:
                 in_step = False
