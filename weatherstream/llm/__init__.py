@@ -1,4 +1,6 @@
 """Operators that turn raw text into training data for language models.
 
+Bytes in a text that aren't UTF-8 are read as the replacement character U+FFFD.
+
 The rest of the library doesn't depend on this package.
 """

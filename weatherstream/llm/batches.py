@@ -21,8 +21,9 @@ _BYTES_PER_VALUE = 32
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text` of the documents, with a null text made empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Just `doc_id` and `text`. A null text is empty, and bytes that aren't UTF-8 are U+FFFD."""
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Rows], schema: str) -> DataFrame:

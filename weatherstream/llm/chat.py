@@ -87,7 +87,8 @@ def unescape(text: str) -> str:
 
 def _in_order(events: DataFrame, turns_per_part: int) -> DataFrame:
     numbers = [F.col(name).cast("long") for name in ("conv_id", "turn", "message_id", "seq")]
-    log = events.select(*numbers, "kind", "role", "text")
+    texts = [F.make_valid_utf8(name).alias(name) for name in ("kind", "role", "text")]
+    log = events.select(*numbers, *texts)
     part = F.expr(f"turn DIV {turns_per_part:d}").alias("part")
     log = log.select("conv_id", part, *log.columns[1:])
     by_sequence = map(F.asc_nulls_last, log.columns)

@@ -190,4 +190,4 @@ def _words() -> Column:
 
 def _text_key() -> Column:
     """Stands for a text, so that its copies are verified once and ids needn't be unique."""
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    return F.unhex(F.md5(F.make_valid_utf8(F.coalesce("text", F.lit("")))))

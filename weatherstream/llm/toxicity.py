@@ -111,7 +111,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
     def keep_clean(batches: Batches) -> Batches:
         for batch in batches:
-            judged = model.judge(text.as_py() or "" for text in batch["row"].field("text"))
+            texts = batch["row"].field("text").cast(pa.large_binary()).fill_null(b"")
+            judged = model.judge(text.as_py().decode(errors="replace") for text in texts)
             yield batch.filter(pa.array([score < threshold for score, _ in judged], pa.bool_()))
 
     rows = docs.select(F.struct("*").alias("row"))
