@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from weatherstream.deployment import Deployment
-from weatherstream.operators import components, joins
+from weatherstream.operators import components, joins, local_medians, portions
 from weatherstream.session import build_session
 from weatherstream.settings import Settings
 
@@ -63,6 +63,9 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, limit_broadcasts: Callable[[int
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 2)
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 50)
     monkeypatch.setattr(joins, "PAIRS_PER_SHARD", 20)
+    monkeypatch.setattr(local_medians, "POINTS_PER_SHARD", 3)
+    monkeypatch.setattr(local_medians, "PAIRS_PER_STEP", 20)
+    monkeypatch.setattr(portions, "BYTES_PER_TASK", 2**14)
 
 
 @pytest.fixture

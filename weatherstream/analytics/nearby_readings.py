@@ -1,13 +1,13 @@
 """Check and estimate temperatures from the readings taken around them at the same moment.
 
-Both jobs first narrow down, from counts per grid cube, which few places need to meet their
-neighbours at all. Only those are joined with the readings of the cubes in their reach, and the
-searches in a crowded cube are shared among all cores.
+The check compares readings inside overlapping tiles. The estimates first narrow down, by grid
+cube, which cities have readings in reach, and join only those with them. In both, the searches in
+a crowded place are shared among all cores.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherstream.analytics.observations import per_site
@@ -15,6 +15,7 @@ from weatherstream.functions import geo
 from weatherstream.functions.clock import hour_start, utc_time
 from weatherstream.functions.weather import trusted_celsius
 from weatherstream.operators.joins import lookup_join, pair_join
+from weatherstream.operators.local_medians import far_from_median
 from weatherstream.schemas import CITY_KEY
 from weatherstream.scratch import materialise
 
@@ -25,7 +26,6 @@ STANDARD_LAPSE_PER_M = 0.0065
 # An area is a cube of twice the radius, so the reach of a point touches eight at most.
 _PATCHES_PER_RADIUS = 2
 _PATCHES_PER_AREA = 4
-_BINS_PER_DEGREE = 16
 
 
 def disagreements(
@@ -36,13 +36,10 @@ def disagreements(
     Neighbours are the other sites within `radius_m` at the same UTC time.
     """
     sea_level = trusted_celsius() + STANDARD_LAPSE_PER_M * F.col("elevation")
-    sites = _sites(readings, sea_level)
-    suspects = _not_cleared(sites, radius_m, tolerance, min_neighbours).selectExpr(
-        "id AS suspect", "utc_time", "at.*", "celsius AS sea_level_temp"
-    )
-    compared = _with_neighbour_medians(materialise(suspects), sites, radius_m, min_neighbours)
-    flagged = compared.where(F.abs(F.col("sea_level_temp") - F.col("neighbour_median")) > tolerance)
-    flagged = materialise(flagged.withColumnRenamed("suspect", "id"))
+    sites = materialise(per_site(readings, sea_level.alias("sea_level_temp")).dropna())
+    flagged = materialise(
+        far_from_median(sites, "utc_time", "sea_level_temp", radius_m, tolerance, min_neighbours)
+    ).drop("latitude", "longitude")
     return lookup_join(readings.select("id", "city"), flagged, ["id"], ["id"]).distinct()
 
 
@@ -102,85 +99,18 @@ def _sites(readings: DataFrame, celsius: Column) -> DataFrame:
     return materialise(kept.select("id", "utc_time", "celsius", position))
 
 
-def _with_neighbour_medians(
-    suspects: DataFrame, sites: DataFrame, radius_m: float, min_neighbours: int
-) -> DataFrame:
-    """The suspects with enough `neighbours`, and their exact `neighbour_median`.
-
-    No suspect's neighbours are ever held or sorted as a whole. They are counted by narrow bins
-    of temperature, and only those in the bins of the two middle ranks are looked at again.
-    """
-    sites = sites.withColumn("bin", F.floor(F.col("celsius") * _BINS_PER_DEGREE))
-    own, count, below = Window.partitionBy("suspect"), F.col("count"), F.col("below")
-    # The ranks after `below`, up to `below + count`, include a middle one.
-    in_middle = F.col("neighbours").between(2 * below, 2 * (below + count))
-
-    def counted(searches: DataFrame, by: str, *same: str) -> DataFrame:
-        key = ["suspect", *same]
-        pairs = _within_reach(searches.select(*key, "utc_time", *geo.AXES), sites, radius_m, same)
-        return pairs.where("id != suspect").groupBy(*key, by).count().join(searches, key)
-
-    middle_bins = (
-        counted(suspects, "bin")
-        .withColumn("neighbours", F.sum(count).over(own))
-        .withColumn("below", F.sum(count).over(own.orderBy("bin")) - count)
-        .where(in_middle & (F.col("neighbours") >= min_neighbours))
-    )
-    colder = F.min(below).over(own) + F.sum(count).over(own.orderBy("celsius")) - count
-    return (
-        counted(materialise(middle_bins.drop("count")), "celsius", "bin")
-        .withColumn("below", colder)
-        .where(in_middle)
-        .groupBy("suspect", "utc_time", "sea_level_temp")
-        .agg(F.avg("celsius").alias("neighbour_median"), F.max("neighbours").alias("neighbours"))
-    )
-
-
-def _within_reach(
-    searches: DataFrame, sites: DataFrame, radius_m: float, same: Sequence[str] = ()
-) -> DataFrame:
-    """Each search with the `sites` in reach of its x, y and z, at its time and equal in `same`."""
+def _within_reach(searches: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Each search with the `sites` in reach of its x, y and z at its time."""
     centre, at, side = F.struct(*geo.AXES), F.col("at"), 2 * radius_m
     searches = searches.withColumn("area", F.explode(geo.cubes_around(centre, radius_m, side)))
     sites = sites.withColumn("area", geo.cube_of(at, side))
     return (
-        pair_join(searches, sites, ["utc_time", "area", *same])
+        pair_join(searches, sites, ["utc_time", "area"])
         .withColumn("chord_m", geo.chord_m(centre, at))
         .where(F.col("chord_m") <= geo.chord_of_arc(radius_m))
     )
 
 
-def _not_cleared(
-    sites: DataFrame, radius_m: float, tolerance: int, min_neighbours: int
-) -> DataFrame:
-    """The sites of which half the neighbours might be over `tolerance` colder, or warmer.
-
-    A histogram of the whole degrees that reach into a site's area gives an upper bound for the
-    neighbours that disagree with it. Its own patch gives a lower bound for how many it has.
-    """
-    sites = sites.select("*", *_patch(F.col("at"), radius_m), F.floor("celsius").alias("degree"))
-    patch, area = ["utc_time", *geo.AXES], ["utc_time", "area"]
-    by_degree = Window.partitionBy(*area).orderBy("degree")
-
-    def up_to(degrees_warmer: int) -> Column:
-        frame = by_degree.rangeBetween(Window.unboundedPreceding, degrees_warmer)
-        return F.sum("count").over(frame)
-
-    colder, warmer = up_to(-tolerance), up_to(Window.unboundedFollowing) - up_to(tolerance - 1)
-    contested = materialise(
-        sites.select("utc_time", "degree", _areas_in_reach())
-        .groupBy(*area, "degree")
-        .count()
-        .select(*area, "degree", F.greatest(colder, warmer).alias("against"))
-        .where(2 * F.col("against") >= min_neighbours)
-    )
-    sure_neighbours = F.col("count") - 1
-    crowds = materialise(sites.groupBy(*patch).count().where(sure_neighbours > min_neighbours))
-    doubted = lookup_join(sites.select("*", _own_area()), contested, [*area, "degree"], ["id"])
-    cleared = (2 * F.col("against") < sure_neighbours).eqNullSafe(True)
-    return lookup_join(doubted, crowds, patch, ["id"], "left").where(~cleared)
-
-
 def _patch(point: Column, radius_m: float) -> Sequence[Column]:
     index = geo.grid_index(point, radius_m / _PATCHES_PER_RADIUS)
     return [index[axis].alias(axis) for axis in geo.AXES]

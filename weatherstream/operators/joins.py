@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weatherstream.operators.frequent import frequent_items
+from weatherstream.operators.portions import measured_bytes
 from weatherstream.scratch import materialise
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -19,7 +19,6 @@ PAIRS_PER_SHARD = 1_000_000
 
 # Four shards per core leave room for stragglers without copying the other side too often.
 _SHARDS_PER_CORE = 4
-_ROW_OVERHEAD_BYTES = 16
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -108,11 +107,6 @@ def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(known.distinct(), list(keys), "left_anti")
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory `rows` take, counted from the data and not from statistics."""
-    return rows.agg(F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))).first()[0] or 0
-
-
 def shard_counts(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Shards by key hash, for the keys that have more rows than one task should get."""
     sketched = frequent_items(facts, F.xxhash64(*keys), MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
@@ -127,13 +121,3 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     limit = int(number) * _BYTES_PER_UNIT[unit]
     return limit >= 0 and measured_bytes(rows) <= limit
-
-
-def _bytes_of(row: Column, schema: T.StructType) -> Column:
-    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, T.StructType):
-            size += _bytes_of(row[field.name], field.dataType)
-        elif not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DatetimeType)):
-            size += F.coalesce(F.octet_length(row[field.name].cast("string")), F.lit(0))
-    return size
