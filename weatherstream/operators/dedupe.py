@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherstream.operators.portions import collapsed, task_count
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
@@ -23,6 +25,20 @@ def keep_last(
     return _keep(F.max_by, rows, keys, order, extras)
 
 
+def keep_last_stored(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
+) -> DataFrame:
+    """Like `keep_last`, for a stored table: a task's memory doesn't grow with the table.
+
+    The table is measured first, and a large one is dealt out before anything is sorted or grouped.
+    """
+
+    def choose(portions: DataFrame) -> DataFrame:
+        return keep_last(portions, keys, order, *extras)
+
+    return collapsed(rows, task_count(rows), keys, choose, [*keys, *order])
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
 ) -> DataFrame:

@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherstream.operators.frequent import frequent_items
-from weatherstream.operators.portions import measured_bytes
+from weatherstream.operators.portions import (
+    MAX_HOT_KEYS,
+    collapsed,
+    dealt,
+    measured_bytes,
+    task_count,
+)
 from weatherstream.scratch import materialise
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-MAX_HOT_KEYS = 1_000
 MIN_ROWS_PER_SHARD = 5_000
 MAX_ROWS_PER_SHARD = 20_000_000
 PAIRS_PER_SHARD = 1_000_000
@@ -104,6 +109,9 @@ def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
     known, wanted = known.select(*keys), rows.select(*keys)
     if _fits_broadcast(wanted):
         known = known.join(F.broadcast(wanted), list(keys), "left_semi")
+    elif tasks := task_count(rows, known):
+        known = dealt(collapsed(known, tasks, keys, DataFrame.distinct), tasks, keys)
+        return dealt(rows, tasks, keys).join(known.hint("merge"), list(keys), "left_anti")
     return rows.join(known.distinct(), list(keys), "left_anti")
 
 

@@ -5,13 +5,17 @@ so a task that sorts or groups one such piece may have to hold gigabytes.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weatherstream.operators.frequent import frequent_items
+
 BYTES_PER_TASK = 48 * 2**20
+MAX_HOT_KEYS = 1_000
 
 _ROW_OVERHEAD_BYTES = 16
 
@@ -32,6 +36,36 @@ def task_count(*tables: DataFrame) -> int | None:
     return waves * cores if waves > 1 else None
 
 
+def dealt(rows: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """`rows` shared among `tasks` by their `keys`; as they are if either is missing."""
+    return rows.repartition(tasks, *keys) if tasks and keys else rows
+
+
+def collapsed(
+    rows: DataFrame,
+    tasks: int | None,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """`aggregate(rows)`, which groups by `keys`, on even portions for that many `tasks`.
+
+    One extra pass finds the keys that would fill a task by themselves. Their rows collapse before
+    they meet: where they are read, or after being dealt out by the `spread_by` columns.
+    """
+    if not tasks:
+        return aggregate(rows)
+    key_hash = F.xxhash64(*keys)
+    sketched = frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
+    total, frequent = sketched.first() or (0, [])
+    hot_keys = [key for key, count in frequent if count > total / tasks]
+    if not hot_keys:
+        return aggregate(dealt(rows, tasks, keys))
+    is_hot = key_hash.isin(hot_keys)
+    hot = aggregate(dealt(rows.where(is_hot), tasks, spread_by))
+    return aggregate(dealt(rows.where(~is_hot), tasks, keys)).union(hot)
+
+
 def _bytes_of(row: Column, schema: T.StructType) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema))
     for field in schema:

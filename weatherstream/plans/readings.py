@@ -13,6 +13,7 @@ from weatherstream.functions.clock import to_micros, wall_clock
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
 from weatherstream.operators.dedupe import keep_last
 from weatherstream.operators.envelopes import decode, is_observation, storable_readings
+from weatherstream.operators.portions import task_count
 from weatherstream.plans.merging import upsert_with_report
 from weatherstream.schemas import (
     MESSAGE_POSITION,
@@ -149,7 +150,13 @@ def backfill(objects: DataFrame, readings: Table, quarantine: Table) -> DataFram
 
 
 def import_readings(stored: DataFrame, readings: Table, load_id: str = "import") -> None:
-    """Copy readings from another store into a `READINGS` table, as one replaceable load."""
+    """Copy readings from another store into a `READINGS` table, as one replaceable load.
+
+    Each writing task sorts its rows by day, so a large store is first cut into short spans of time.
+    """
+    if tasks := task_count(stored):
+        order = [name for name in ("event_time", "city", "id") if name in stored.columns]
+        stored = stored.repartitionByRange(tasks, *order)
     readings.replace(_as_load(stored, load_id))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherstream.functions.object_keys import key_date
-from weatherstream.operators.dedupe import keep_last
+from weatherstream.operators.dedupe import keep_last, keep_last_stored
 from weatherstream.sources.tables import Layout, Partition
 
 OBJECT_COLUMNS = {"object_key": "string", "put_id": "bigint", "body_text": "string"}
@@ -23,7 +23,7 @@ _VERSIONS = Layout("landing", {**OBJECT_COLUMNS, "load_no": "bigint"}, [BY_KEY_D
 
 def current_objects(puts: DataFrame) -> DataFrame:
     """What each key holds after a log of puts: the body of its highest `put_id`."""
-    return keep_last(puts.select(*OBJECT_COLUMNS), ["object_key"], ["put_id"])
+    return keep_last_stored(puts.select(*OBJECT_COLUMNS), ["object_key"], ["put_id"])
 
 
 def read_object_files(spark: SparkSession, bucket: str) -> DataFrame:
