@@ -55,3 +55,20 @@ def test_known_keys_are_looked_up_in_small_portions(spark, stored):
     new = joins.without_known(offered, stored, OBSERVATION_KEY)
     assert sorted(row.id for row in new.collect()) == list(range(201, 1001))
     assert largest_share(new, F.spark_partition_id()) < 0.2
+
+
+def test_repeats_are_removed_in_small_portions(stored):
+    unique = upkeep.without_repeats(stored)
+    wanted = [*[(n + 1, 1) for n in range(OBSERVATIONS)], (OBSERVATIONS + COPIES, COPIES)]
+    assert sorted(tuples(unique.select("id", "copies"))) == wanted
+    assert largest_share(unique, F.spark_partition_id()) < 0.2
+
+
+def test_the_copies_of_one_key_are_shared_among_tasks(stored):
+    def tasks_per_key(rows):
+        placed = rows.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("city").agg(F.count_distinct("task"))
+
+    tasks = dict(tuples(portions.collapsed(stored, 10, ["city"], tasks_per_key, ["id"])))
+    assert tasks.pop("Hot") == 10
+    assert set(tasks.values()) == {1}

@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "rain_systems",
     "reading_revisions",
     "readings_city_match",
+    "readings_dedupe",
     "region_daily_rollup",
     "stream_country_weather",
     "stream_dedupe",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import to_micros, wall_clock
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
-from weatherstream.operators.dedupe import keep_last
+from weatherstream.operators.dedupe import keep_last, keep_last_stored
 from weatherstream.operators.envelopes import decode, is_observation, storable_readings
 from weatherstream.operators.portions import task_count
 from weatherstream.plans.merging import upsert_with_report
@@ -123,7 +123,8 @@ def without_repeats(readings: DataFrame) -> DataFrame:
     """
     copies = F.count("*").alias("copies")
     alone = readings.where(~is_observation()).withColumn("copies", F.lit(1))
-    return keep_last(readings.where(is_observation()), OBSERVATION_KEY, ["id"], copies).union(alone)
+    last = keep_last_stored(readings.where(is_observation()), OBSERVATION_KEY, ["id"], copies)
+    return last.union(alone)
 
 
 def backfill(objects: DataFrame, readings: Table, quarantine: Table) -> DataFrame:
