@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, at, frame, reading, readings
+from tests.builders import NOON, at, frame, message, reading, readings
 from tests.comparison import tuples
 from weatherstream.operators import joins, portions
 from weatherstream.plans import readings as upkeep
-from weatherstream.schemas import OBSERVATION_KEY
+from weatherstream.schemas import MESSAGE_COLUMNS, OBSERVATION_KEY
 from weatherstream.sources.landing import OBJECT_COLUMNS, current_objects
 
 OBSERVATIONS, COPIES = 2000, 1000
@@ -72,3 +72,22 @@ def test_the_copies_of_one_key_are_shared_among_tasks(stored):
     tasks = dict(tuples(portions.collapsed(stored, 10, ["city"], tasks_per_key, ["id"])))
     assert tasks.pop("Hot") == 10
     assert set(tasks.values()) == {1}
+
+
+def test_a_keyed_table_is_built_from_small_portions(spark, site, stored):
+    keyed = site.table(upkeep.KEYED_READINGS)
+    upkeep.build_keyed_table(stored, keyed)
+    written = keyed.read(spark)
+    assert written.count() == OBSERVATIONS + 1
+    assert written.where("city = 'Hot'").first().temperature_2m == COPIES - 1
+    assert largest_share(written, F.input_file_name()) < 0.2
+
+
+def test_messages_are_merged_in_small_portions(spark, site, stored):
+    keyed = site.table(upkeep.KEYED_READINGS)
+    upkeep.build_keyed_table(stored, keyed)
+    sent = [message(n, NOON, reading(name, NOON, -1.0)) for n, name in enumerate(["Hot", "New"])]
+    report = upkeep.merge_messages(frame(spark, MESSAGE_COLUMNS, sent), keyed)
+    actions = dict(tuples(report.groupBy("action").count()))
+    assert actions == {"inserted": 1, "kept": OBSERVATIONS, "updated": 1}
+    assert len(report.inputFiles()) > 2 * spark.sparkContext.defaultParallelism

@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "reading_revisions",
     "readings_city_match",
     "readings_dedupe",
+    "readings_upsert",
     "region_daily_rollup",
     "stream_country_weather",
     "stream_dedupe",

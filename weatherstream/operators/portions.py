@@ -47,23 +47,26 @@ def collapsed(
     keys: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame],
     spread_by: Sequence[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     """`aggregate(rows)`, which groups by `keys`, on even portions for that many `tasks`.
 
     One extra pass finds the keys that would fill a task by themselves. Their rows collapse before
-    they meet: where they are read, or after being dealt out by the `spread_by` columns.
+    they meet: where they are read, or after being dealt out by the `spread_by` columns. With
+    `in_order`, each task gets a range of the other keys, which takes one more pass.
     """
     if not tasks:
         return aggregate(rows)
+    deal = DataFrame.repartitionByRange if in_order else DataFrame.repartition
     key_hash = F.xxhash64(*keys)
     sketched = frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
     total, frequent = sketched.first() or (0, [])
     hot_keys = [key for key, count in frequent if count > total / tasks]
     if not hot_keys:
-        return aggregate(dealt(rows, tasks, keys))
+        return aggregate(deal(rows, tasks, *keys))
     is_hot = key_hash.isin(hot_keys)
     hot = aggregate(dealt(rows.where(is_hot), tasks, spread_by))
-    return aggregate(dealt(rows.where(~is_hot), tasks, keys)).union(hot)
+    return aggregate(deal(rows.where(~is_hot), tasks, *keys)).union(hot)
 
 
 def _bytes_of(row: Column, schema: T.StructType) -> Column:

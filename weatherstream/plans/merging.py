@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherstream.operators.portions import dealt, task_count
 from weatherstream.sources.tables import Table
 
 # The column in which a row of totals notes the last increment that it got from each source.
@@ -46,6 +47,8 @@ def upsert_with_report(
     changed_columns = F.when(action == "updated", F.concat_ws(",", *differing))
 
     def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        tasks = task_count(stored, changes)
+        stored, changes = dealt(stored, tasks, keys), dealt(changes, tasks, keys)
         return (
             stored.select(*keys, F.struct(*values).alias("old"))
             .join(changes.select(*keys, F.struct(*values).alias("new")), list(keys), "full")

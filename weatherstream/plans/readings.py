@@ -4,7 +4,7 @@ import operator
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from weatherstream.functions.clock import to_micros, wall_clock
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
 from weatherstream.operators.dedupe import keep_last, keep_last_stored
 from weatherstream.operators.envelopes import decode, is_observation, storable_readings
-from weatherstream.operators.portions import task_count
+from weatherstream.operators.portions import collapsed, task_count
 from weatherstream.plans.merging import upsert_with_report
 from weatherstream.schemas import (
     MESSAGE_POSITION,
@@ -162,9 +162,16 @@ def import_readings(stored: DataFrame, readings: Table, load_id: str = "import")
 
 
 def build_keyed_table(stored: DataFrame, keyed: Table) -> None:
-    """Write the last stored row of every observation to a `KEYED_READINGS` table."""
-    last = keep_last(stored.where(is_observation()), OBSERVATION_KEY, ["id"])
-    keyed.replace(_without_position(last))
+    """Write the last stored row of every observation to a `KEYED_READINGS` table.
+
+    A large store is cut into short spans of time, so that one shuffle both brings the repeats
+    together and arranges the rows by day.
+    """
+    observations = stored.where(is_observation())
+    tasks = task_count(observations)
+    choose = partial(keep_last, keys=OBSERVATION_KEY, order=["id"])
+    last = collapsed(observations, tasks, ["event_time", "city"], choose, ["id"], in_order=True)
+    keyed.replace(_without_position(last), arranged=tasks is not None)
 
 
 def merge_messages(messages: DataFrame, keyed: Table) -> DataFrame:

@@ -141,10 +141,13 @@ class Table:
         self.recover(rows.sparkSession)
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions into which `rows` fall, or all of an unpartitioned table."""
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the partitions into which `rows` fall, or all of an unpartitioned table.
+
+        Rows that are `arranged` in even portions of few partitions each aren't shuffled again.
+        """
         self.recover(rows.sparkSession)
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", arranged)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose key is not stored yet; doing so again adds nothing."""
@@ -276,9 +279,10 @@ class Table:
         laned = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(self.layout.lanes)))
         return laned.hint("rebalance", *self._partition_names, "_lane").drop("_lane")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, arranged: bool = False) -> None:
         rows, folders = self._as_stored(rows), self._partition_names
-        writer = (self._packed(rows) if self.layout.packed else rows).write.mode(mode)
+        needs_packing = self.layout.packed and not arranged
+        writer = (self._packed(rows) if needs_packing else rows).write.mode(mode)
         if self.layout.limits:
             self.create(rows.sparkSession)
             writer.insertInto(self.sql_name)
