@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, frame, message, reading, readings
 from tests.comparison import tuples
+from weatherstream.analytics import observations, timelines
 from weatherstream.operators import joins, portions
 from weatherstream.plans import readings as upkeep
 from weatherstream.schemas import MESSAGE_COLUMNS, OBSERVATION_KEY
@@ -91,3 +92,15 @@ def test_messages_are_merged_in_small_portions(spark, site, stored):
     actions = dict(tuples(report.groupBy("action").count()))
     assert actions == {"inserted": 1, "kept": OBSERVATIONS, "updated": 1}
     assert len(report.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_series_are_cleared_of_repeats_in_small_portions(stored):
+    series = observations.per_utc_time(stored, "temperature_2m")
+    assert series.where("city = 'Hot'").first().temperature_2m == COPIES - 1
+    assert largest_share(series, F.spark_partition_id()) < 0.3
+
+
+def test_frozen_feeds_are_found_in_small_portions(stored):
+    frozen = timelines.frozen_feeds(stored)
+    assert [row.readings for row in frozen.collect()] == [10] * 200
+    assert largest_share(frozen, F.spark_partition_id()) < 0.4

@@ -15,6 +15,8 @@ SIZE_DEPENDENT = [
     "cities_ingest",
     "city_agglomerations",
     "city_name_conflicts",
+    "condition_spells",
+    "frozen_feeds",
     "landing_backfill",
     "landing_publish",
     "missing_city_estimates",
@@ -22,6 +24,7 @@ SIZE_DEPENDENT = [
     "neighbour_temperature_check",
     "population_weighted_weather",
     "rain_systems",
+    "reading_gaps",
     "reading_revisions",
     "readings_city_match",
     "readings_dedupe",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from weatherstream.functions.clock import utc_time
 from weatherstream.functions.geo import valid_coordinates
-from weatherstream.operators.dedupe import keep_last
+from weatherstream.operators.dedupe import keep_last, keep_last_stored
 from weatherstream.schemas import OBSERVATION_KEY
 
 
@@ -22,7 +22,7 @@ def per_utc_time(readings: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `city` and `utc_time`; the hour that clocks repeat stays two hours."""
     known = _with_utc_time(readings).where("city IS NOT NULL")
     key = ["city", "utc_time"]
-    return keep_last(known.select("id", *key, *columns), key, ["id"])
+    return keep_last_stored(known.select("id", *key, *columns), key, ["id"])
 
 
 def per_site(readings: DataFrame, *columns: Column | str) -> DataFrame:

@@ -17,6 +17,7 @@ from weatherstream.functions.clock import (
     to_micros,
 )
 from weatherstream.functions.weather import condition_label, trusted_celsius
+from weatherstream.operators.portions import task_count
 from weatherstream.operators.series import Surroundings, runs
 
 _SLOT_MICROS = QUARTER_HOUR * MICROS_PER_SECOND
@@ -26,7 +27,8 @@ _DAY_MICROS = DAY * MICROS_PER_SECOND
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """The holes in each city's quarter-hourly series, with the number of runs they miss."""
-    unbroken = runs(per_utc_time(readings), ["city"], "utc_time", max_step=QUARTER_HOUR)
+    series, tasks = per_utc_time(readings), _tasks_for(readings)
+    unbroken = runs(series, ["city"], "utc_time", max_step=QUARTER_HOUR, tasks=tasks)
     length = to_micros(F.col("next_time")) - to_micros(F.col("last_time"))
     return unbroken.where(F.col("next_time").isNotNull()).select(
         "city",
@@ -39,15 +41,16 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 def frozen_feeds(readings: DataFrame, min_readings: int = 8) -> DataFrame:
     """Stretches in which a city's temperature, pressure and wind speed didn't move at all."""
     values = ["temperature_2m", "pressure_msl", "wind_speed_10m"]
-    series = per_utc_time(readings, *values)
-    stretches = runs(series, ["city"], "utc_time", same=values, min_rows=min_readings)
+    series, tasks = per_utc_time(readings, *values), _tasks_for(readings, *values)
+    stretches = runs(series, ["city"], "utc_time", same=values, min_rows=min_readings, tasks=tasks)
     return stretches.select("city", "first_time", "last_time", "readings", *values)
 
 
 def condition_spells(readings: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     """Spells of one condition per city, and the condition that followed without a pause."""
     series = per_utc_time(readings, "weathercode").withColumn("condition_label", condition_label())
-    spells = runs(series, ["city"], "utc_time", same=["condition_label"], max_step=max_pause)
+    same, tasks = ["condition_label"], _tasks_for(readings, "weathercode")
+    spells = runs(series, ["city"], "utc_time", same=same, max_step=max_pause, tasks=tasks)
     follows_at_once = F.col("next_time") <= F.col("last_time") + seconds(max_pause)
     return spells.select(
         "city",
@@ -120,3 +123,8 @@ def resampled_temperature(readings: DataFrame, max_gap: int = 3 * HOUR) -> DataF
             "filled",
         )
     )
+
+
+def _tasks_for(readings: DataFrame, *columns: str) -> int | None:
+    """How many tasks must share the cities' series of these `columns`."""
+    return task_count(readings.select("id", "city", "event_time", *columns))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weatherstream.functions.clock import DAY, MICROS_PER_SECOND, period_no, seconds, to_micros
+from weatherstream.operators.portions import dealt
 from weatherstream.operators.running import Total
 
 # A block is this many times as long as the margins that it borrows, and at least a day.
@@ -25,6 +26,7 @@ def runs(
     max_step: int | None = None,
     totals: Mapping[str, Total] | None = None,
     min_rows: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Collapse each series into its longest runs of consecutive rows.
 
@@ -34,7 +36,8 @@ def runs(
     `next_time` and `next_<column>`.
 
     Runs are found within blocks of a day first. Only the two pieces at the edges of a block can
-    go on in another one, so only these meet the key's other blocks.
+    go on in another one, so only these meet the key's other blocks. Both steps are shared among
+    that many `tasks`, or as many as Spark chooses.
     """
     totals = {"readings": (F.sum, F.lit(1)), **(totals or {})}
     summed = [combine(name).alias(name) for name, (combine, _) in totals.items()]
@@ -52,15 +55,16 @@ def runs(
     block = F.col("_block")
     inside = Window.partitionBy(*keys, "_block").orderBy("first_time")
     has_previous = F.lag(block).over(inside).isNotNull()
+    rows = rows.select(
+        *keys,
+        *same,
+        *[value.alias(name) for name, (_, value) in totals.items()],
+        F.col(time).alias("first_time"),
+        F.col(time).alias("last_time"),
+        period_no(F.col(time), DAY).alias("_block"),
+    )
     pieces = (
-        rows.select(
-            *keys,
-            *same,
-            *[value.alias(name) for name, (_, value) in totals.items()],
-            F.col(time).alias("first_time"),
-            F.col(time).alias("last_time"),
-            period_no(F.col(time), DAY).alias("_block"),
-        )
+        dealt(rows, tasks, [*keys, "_block"])
         .withColumn("_edge", ~has_previous | F.lead(block).over(inside).isNull())
         .withColumn("_run", run_no(inside, has_previous))
         .groupBy(*keys, "_block", "_run", *same)
@@ -77,7 +81,7 @@ def runs(
         for name, source in following.items()
     }
     return (
-        pieces.withColumn("_lane", F.when(~F.col("_edge"), block))
+        dealt(pieces.withColumn("_lane", F.when(~F.col("_edge"), block)), tasks, [*keys, "_lane"])
         .withColumns({"_run": run_no(across, F.lag(block).over(across) != block), **beyond_block})
         .groupBy(*keys, "_lane", "_run", *same)
         .agg(*span, *summed, *[F.max_by(name, "last_time").alias(name) for name in following])
