@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.texts import ODD_DOCUMENTS, documents, ordered, prose, with_clashing_columns
-from weatherstream.llm import corpus, ngram_scores, queries
+from weatherstream.llm import corpus, ngram_scores, queries, storage
 
 FLUENT = [(100 + n, prose(n, 60, vocabulary=12)) for n in range(30)]
 
@@ -58,6 +58,23 @@ def test_each_document_is_scored_by_all_the_others(spark, monkeypatch, order):
     assert_scores(found, rows, plain_counts(rows, order), order, leave_out_own=True)
 
 
+def test_a_corpus_sends_its_ngrams_to_their_shards_once(spark, monkeypatch, capsys):
+    def explained_and_stored(rows, purpose):
+        rows.explain()
+        return storage.stored(rows, purpose)
+
+    monkeypatch.setattr(ngram_scores, "stored", explained_and_stored)
+    ngram_scores.score_corpus(documents(spark, FLUENT), order=3).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(shard") == 3
+
+
+@pytest.mark.parametrize("text", ["a b c a b", "a", " "])
+def test_null_and_repeated_ids_are_documents_of_their_own(spark, text):
+    rows = [(None, text), (None, None), (1, text), (1, text), (1, ""), (2, None)]
+    found = ngram_scores.score_corpus(documents(spark, rows))
+    assert_scores(found, rows, plain_counts(rows, 3), 3, leave_out_own=True)
+
+
 @pytest.mark.parametrize("training", [FLUENT, []])
 def test_a_model_scores_other_documents(spark, training):
     model = ngram_scores.count_ngrams(documents(spark, training))

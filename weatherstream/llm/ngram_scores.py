@@ -11,6 +11,7 @@ by 64-bit keys.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -45,7 +46,11 @@ class NgramModel:
 
 def count_ngrams(docs: DataFrame, order: int = 3) -> NgramModel:
     """Count all runs of up to `order` words in all `docs`. No run crosses documents."""
-    return _count(_blocks(docs), order, min_count=1)
+
+    def count_table(exploded: pa.Table) -> pa.Table:
+        return _sum_shard(exploded, min_count=1)
+
+    return NgramModel(*_count(_blocks(docs), order, count_table, _COUNTS))
 
 
 def score_documents(docs: DataFrame, model: NgramModel, backoff: float = 0.4) -> DataFrame:
@@ -59,17 +64,26 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = 0.4) ->
     any length are scored whole. Every row is a document, also if its `doc_id` is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    return _score(_blocks(docs), model, backoff, leave_out_own=False)
+    blocks = _blocks(docs)
+    return _score(blocks, _look_up(blocks, model), model.n_words, backoff, leave_out_own=False)
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Like `score_documents`, with each document scored by the counts of all the others.
 
     Its own counts are subtracted, or it would know all of its n-grams. An n-gram that occurs
-    once in the corpus then counts as 0 wherever it is looked up, and needn't be stored.
+    once in the corpus then counts as 0 wherever it is looked up, and needs no row in the tables.
+
+    The n-grams to look up are the very ones that are counted. So each shard of a count table is
+    joined to them in the task that builds it, and they are shuffled only once.
     """
+
+    def count_and_join(exploded: pa.Table) -> pa.Table:
+        return _join_shard(exploded, _sum_shard(exploded, min_count=2))
+
     blocks = _blocks(docs)
-    return _score(blocks, _count(blocks, order, min_count=2), backoff, leave_out_own=True)
+    joined, _, n_words = _count(blocks, order, count_and_join, _JOINED)
+    return _score(blocks, joined, n_words, backoff, leave_out_own=True)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -77,33 +91,39 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
-def _count(blocks: DataFrame, order: int, min_count: int) -> NgramModel:
+def _count(
+    blocks: DataFrame, order: int, count_shard: Callable[[pa.Table], pa.Table], schema: str
+) -> tuple[list[DataFrame], int, int]:
+    """One table per order with what `count_shard` returns, and the numbers of shards and words."""
     if order < 1:
         raise ValueError("order must be at least 1")
     n_words = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
     shards = max(task_count(blocks.sparkSession), math.ceil(n_words / WORDS_PER_SHARD))
-
-    def sum_shard(exploded: pa.Table) -> pa.Table:
-        return _sum_shard(exploded, min_count)
-
     tables = []
     for size in range(1, order + 1):
         explode = partial(_explode, size, shards, True)
         exploded = map_batches(blocks, explode, f"{_EXPLODED}, counts array<int>")
-        counts = exploded.groupBy("shard").applyInArrow(sum_shard, _COUNTS)
+        counts = exploded.groupBy("shard").applyInArrow(count_shard, schema)
         tables.append(stored(counts, "ngram-counts"))
-    return NgramModel(tables, shards, n_words)
+    return tables, shards, n_words
 
 
-def _score(blocks: DataFrame, model: NgramModel, backoff: float, leave_out_own: bool) -> DataFrame:
+def _look_up(blocks: DataFrame, model: NgramModel) -> list[DataFrame]:
+    """One table per order with the model's counts of the n-grams in `blocks`."""
     joined = []
-    for size in range(len(model.tables), 0, -1):
+    for size, table in enumerate(model.tables, start=1):
         exploded = map_batches(blocks, partial(_explode, size, model.shards, False), _EXPLODED)
-        by_shard = exploded.groupBy("shard").cogroup(model.tables[size - 1].groupBy("shard"))
-        found = by_shard.applyInArrow(_join_shard, _JOINED).withColumn("size", F.lit(size))
-        joined.append(stored(found, "ngram-lookups"))
-    by_block = blocks.groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
-    add_up = partial(_sum_scores, len(model.tables), model.n_words, backoff, leave_out_own)
+        by_shard = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
+        joined.append(stored(by_shard.applyInArrow(_join_shard, _JOINED), "ngram-lookups"))
+    return joined
+
+
+def _score(
+    blocks: DataFrame, joined: list[DataFrame], n_words: int, backoff: float, leave_out_own: bool
+) -> DataFrame:
+    sized = [found.withColumn("size", F.lit(size)) for size, found in enumerate(joined, start=1)]
+    by_block = blocks.groupBy("block").cogroup(reduce(DataFrame.union, sized).groupBy("block"))
+    add_up = partial(_sum_scores, len(joined), n_words, backoff, leave_out_own)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return by_block.applyInArrow(add_up, _SUMS).withColumn("perplexity", perplexity)
 
