@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, frame, message, reading, readings
 from tests.comparison import tuples
+from tests.effort import counting_reads
 from weatherstream.analytics import observations, timelines
 from weatherstream.operators import joins, portions
 from weatherstream.plans import readings as upkeep
@@ -84,6 +85,36 @@ def test_a_keyed_table_is_built_from_small_portions(spark, site, stored):
     assert largest_share(written, F.input_file_name()) < 0.2
 
 
+def test_one_pass_measures_a_store_and_finds_its_hot_keys(site, stored):
+    counted, reads = counting_reads(stored.where("city != 'Hot'"))
+    upkeep.build_keyed_table(counted, site.table(upkeep.KEYED_READINGS))
+    # The other two passes choose the spans of time and fill them.
+    assert reads() == 3 * OBSERVATIONS
+
+
+def test_that_pass_gives_the_measured_tasks_and_the_hot_key(stored):
+    hot_key = stored.where("city = 'Hot'").select(F.xxhash64(*OBSERVATION_KEY)).first()[0]
+    found = portions.tasks_and_hot_keys(stored, OBSERVATION_KEY)
+    assert found == (portions.task_count(stored), [hot_key])
+    assert portions.tasks_and_hot_keys(stored.limit(0), OBSERVATION_KEY) == (None, [])
+
+
+@pytest.mark.parametrize(
+    ("rows", "kept"),
+    [
+        ([], []),
+        ([reading(None, NOON), reading("A", None)], []),
+        ([reading("A", NOON, None, id=7), reading(None, NOON, id=7)], [("A", None, "kept")]),
+    ],
+)
+def test_a_keyed_table_holds_no_null_keys_and_no_copies(spark, site, rows, kept):
+    keyed = site.table(upkeep.KEYED_READINGS)
+    upkeep.build_keyed_table(readings(spark, rows * COPIES), keyed)
+    sent = [message(1, NOON, None), message(2, NOON, reading(None, NOON))]
+    report = upkeep.merge_messages(frame(spark, MESSAGE_COLUMNS, sent), keyed)
+    assert tuples(report.select("city", "temperature_2m", "action")) == kept
+
+
 def test_messages_are_merged_in_small_portions(spark, site, stored):
     keyed = site.table(upkeep.KEYED_READINGS)
     upkeep.build_keyed_table(stored, keyed)

@@ -74,6 +74,19 @@ def test_an_upsert_reports_on_every_row_and_rewrites_only_its_days(spark, table)
     assert parquet_files(tomorrow) == before
 
 
+def test_an_upsert_searches_for_its_days_once(spark, table, monkeypatch):
+    search, searched = Table._touched_by, []
+
+    def noted_search(self, rows):
+        searched.append(rows)
+        return search(self, rows)
+
+    monkeypatch.setattr(Table, "_touched_by", noted_search)
+    report = upsert_with_report(table, frame(spark, COLUMNS, [("a", TODAY, 9)]), ["key"])
+    assert dict(tuples(report.select("key", "action"))) == dict(a="updated", b="kept", c="kept")
+    assert len(searched) == 1
+
+
 def test_the_next_write_finishes_a_merge_that_stopped(spark, table):
     with stopping_once(Table, "_finish_swap"), pytest.raises(Stop):
         table.upsert(frame(spark, COLUMNS, [("d", TODAY, 4)]), ["key"])

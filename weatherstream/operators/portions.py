Drop two repeated scans from readings_upsert

Symptom: Merging 428,188 messages into 2,859,465 readings read 20,428,193 rows in 21 stages.
Evidence: The readings were scanned once for their size and again for their hot keys, and the 1,617,230 merged rows were read back only to list days that the merge had already found.
Fix: The pass that finds the hot keys also measures the size, and Table.merge uses its list of touched days again to return the untouched ones. Task counts and joins stay as they were.
Effect: at 1 GB of input CPU 1950 -> 1017 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 5.06 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6621 -> 4605 s, shuffle 42.03 -> 42.03 GB, spill 23.06 -> 23.05 GB, read 33.48 -> 32.92 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 924 -> 957 s, shuffle 6.44 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.90 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,18 @@ def task_count(*tables: DataFrame) -> int | None:
 
     The tables are read to measure them, so they should be stored, cached or materialised.
     """
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(measured_bytes(*tables) / (cores * BYTES_PER_TASK))
-    return waves * cores if waves > 1 else None
+    return _tasks_for(tables[0].sparkSession, measured_bytes(*tables))
+
+
+def tasks_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int | None, list[int]]:
+    """The `task_count` of `rows` and the `hot_keys` that `collapsed` needs, from a single pass."""
+    size = Observation()
+    row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema)
+    sized = rows.select(*keys, row_bytes.alias("_bytes"))
+    total, frequent = _frequent_keys(sized.observe(size, F.sum("_bytes").alias("bytes")), keys)
+    # Spark may skip a plan without rows, which then observes nothing.
+    tasks = _tasks_for(rows.sparkSession, size.get["bytes"] if total else 0)
+    return tasks, _hot_keys(total, frequent, tasks or 1)
 
 
 def dealt(rows: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
@@ -48,27 +57,44 @@ def collapsed(
     aggregate: Callable[[DataFrame], DataFrame],
     spread_by: Sequence[str] = (),
     in_order: bool = False,
+    hot_keys: list[int] | None = None,
 ) -> DataFrame:
     """`aggregate(rows)`, which groups by `keys`, on even portions for that many `tasks`.
 
-    One extra pass finds the keys that would fill a task by themselves. Their rows collapse before
-    they meet: where they are read, or after being dealt out by the `spread_by` columns. With
-    `in_order`, each task gets a range of the other keys, which takes one more pass.
+    One extra pass finds the keys that would fill a task by themselves, unless these `hot_keys` are
+    given. Their rows collapse before they meet: where they are read, or after being dealt out by
+    the `spread_by` columns. With `in_order`, each task gets a range of the other keys, which takes
+    one more pass.
     """
     if not tasks:
         return aggregate(rows)
     deal = DataFrame.repartitionByRange if in_order else DataFrame.repartition
-    key_hash = F.xxhash64(*keys)
-    sketched = frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
-    total, frequent = sketched.first() or (0, [])
-    hot_keys = [key for key, count in frequent if count > total / tasks]
+    if hot_keys is None:
+        hot_keys = _hot_keys(*_frequent_keys(rows, keys), tasks)
     if not hot_keys:
         return aggregate(deal(rows, tasks, *keys))
-    is_hot = key_hash.isin(hot_keys)
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
     hot = aggregate(dealt(rows.where(is_hot), tasks, spread_by))
     return aggregate(deal(rows.where(~is_hot), tasks, *keys)).union(hot)
 
 
+def _tasks_for(spark: SparkSession, size: int) -> int | None:
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(size / (cores * BYTES_PER_TASK))
+    return waves * cores if waves > 1 else None
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[tuple[int, int]]]:
+    """The number of `rows`, and the hashes of the most frequent keys with their counts."""
+    sketched = frequent_items(rows, F.xxhash64(*keys), MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
+    # `first` would search the shuffle partitions for this one row in several jobs.
+    return next(iter(sketched.collect()), (0, []))
+
+
+def _hot_keys(total: int, frequent: list[tuple[int, int]], tasks: int) -> list[int]:
+    return [key for key, count in frequent if count > total / tasks]
+
+
 def _bytes_of(row: Column, schema: T.StructType) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema))
     for field in schema:

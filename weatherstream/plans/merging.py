@@ -58,9 +58,8 @@ def upsert_with_report(
             .select(*keys, "row.*", "action", "changed_columns")
         )
 
-    merged = table.merge(source.select(*table.layout.columns), overlay)
-    untouched = table.read_beyond(merged).withColumn("action", F.lit("kept"))
-    return untouched.unionByName(merged, allowMissingColumns=True)
+    merged = table.merge(source.select(*table.layout.columns), overlay, with_untouched=True)
+    return merged.fillna({"action": "kept"})
 
 
 def plus(a: Column, b: Column) -> Column:

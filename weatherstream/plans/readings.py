@@ -13,7 +13,7 @@ from weatherstream.functions.clock import to_micros, wall_clock
 from weatherstream.functions.weather import CELSIUS, PLAUSIBLE_CELSIUS
 from weatherstream.operators.dedupe import keep_last, keep_last_stored
 from weatherstream.operators.envelopes import decode, is_observation, storable_readings
-from weatherstream.operators.portions import collapsed, task_count
+from weatherstream.operators.portions import collapsed, task_count, tasks_and_hot_keys
 from weatherstream.plans.merging import upsert_with_report
 from weatherstream.schemas import (
     MESSAGE_POSITION,
@@ -167,10 +167,10 @@ def build_keyed_table(stored: DataFrame, keyed: Table) -> None:
     A large store is cut into short spans of time, so that one shuffle both brings the repeats
     together and arranges the rows by day.
     """
-    observations = stored.where(is_observation())
-    tasks = task_count(observations)
+    observations, by_time = stored.where(is_observation()), ["event_time", "city"]
+    tasks, hot_keys = tasks_and_hot_keys(observations, by_time)
     choose = partial(keep_last, keys=OBSERVATION_KEY, order=["id"])
-    last = collapsed(observations, tasks, ["event_time", "city"], choose, ["id"], in_order=True)
+    last = collapsed(observations, tasks, by_time, choose, ["id"], in_order=True, hot_keys=hot_keys)
     keyed.replace(_without_position(last), arranged=tasks is not None)
 
 

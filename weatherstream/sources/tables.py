@@ -120,20 +120,21 @@ class Table:
         wanted = [name for name in dated if name >= self._folder_name(day)]
         return self._scan(spark, [f"{self.location}/{name}" for name in wanted])
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those top-level partitions into which `rows` fall."""
+    def read_around(self, rows: DataFrame, touched: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows of those top-level partitions into which `rows` fall.
+
+        `rows` are read to find these partitions, unless their values are given as `touched`.
+        """
         spark = rows.sparkSession
         if not self.layout.partitions or not self.exists(spark):
             return self.read(spark)
-        return self.read_partitions(spark, self._touched_by(rows))
+        return self.read_partitions(spark, self._touched_by(rows) if touched is None else touched)
 
-    def read_beyond(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that `read_around` leaves out."""
-        spark = rows.sparkSession
+    def read_beyond(self, spark: SparkSession, touched: Iterable[object]) -> DataFrame:
+        """The stored rows that `read_around` leaves out for these `touched` partitions."""
         if not self.layout.partitions:
             return self.layout.no_rows(spark)
-        touched = {self._folder_name(value) for value in self._touched_by(rows)}
-        others = self._folder_names(spark) - touched
+        others = self._folder_names(spark) - {self._folder_name(value) for value in touched}
         return self._scan(spark, [f"{self.location}/{name}" for name in others])
 
     def append(self, rows: DataFrame) -> None:
@@ -176,11 +177,15 @@ class Table:
             )
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        with_untouched: bool = False,
     ) -> DataFrame:
         """Rewrite the partitions that `changes` touch as `combine(stored rows, changes)`.
 
         Returns the combined rows with any extra columns; they can be read until the next merge.
+        `with_untouched` adds the rows of all other partitions, in which the extra columns are null.
         """
         spark = changes.sparkSession
         self.recover(spark)
@@ -189,7 +194,12 @@ class Table:
             self.replace(combined)
             return combined
         with cached(changes):
-            return self._swap_in(combine(self.read_around(changes), changes), _TOUCHED_PARTITIONS)
+            touched = self._touched_by(changes) if self.layout.partitions else []
+            stored = self.read_around(changes, touched)
+            combined = self._swap_in(combine(stored, changes), _TOUCHED_PARTITIONS)
+        if with_untouched:
+            return self.read_beyond(spark, touched).unionByName(combined, allowMissingColumns=True)
+        return combined
 
     def rewrite_partition(
         self, spark: SparkSession, value: object, change: Callable[[DataFrame], DataFrame]
