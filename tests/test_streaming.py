@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import NOON, arrow_table, at, message, reading
+from tests.builders import NOON, arrow_table, at, envelope, message, reading
 from tests.comparison import assert_matches_sql, assert_same, parquet_files, tuples
+from tests.effort import counting_reads
 from weatherstream import commands
 from weatherstream.plans.hourly_rollup import HOURLY_ROLLUP, add_messages
 from weatherstream.plans.readings import KEYED_READINGS, merge_messages
@@ -253,6 +254,47 @@ def test_deliveries_when_the_streams_overtake_each_other(spark, site, rig, log,
     assert_matches_sql(table.read(spark), "stream_landing_delivery", awkward_dir)
 
 
+@pytest.fixture
+def deliver(spark, site, rig):
+    """Runs a batch of made-up puts (id, minute, city) and messages, and returns all deliveries."""
+    folder, table = site.settings.path("puts"), site.table(delivery.DELIVERIES)
+    stream = files.stream_parquet(spark, folder, ddl(PUT_COLUMNS))
+
+    def run(puts, messages):
+        landed = [
+            {"put_id": put_id, "put_at": at(minute), "body_text": envelope(reading(name, NOON))}
+            for put_id, minute, name in puts
+        ]
+        add_file(folder, arrow_table(PUT_COLUMNS, landed))
+        rig.send(*messages)
+        delivery.track_deliveries(stream, rig.messages, table, rig.progress).awaitTermination()
+        return tuples(table.read(spark).select("put_id", "messages", "delay_ms"))
+
+    return run
+
+
+def test_waiting_puts_and_messages_are_read_once_per_batch(deliver, monkeypatch):
+    carried_over, reads = runner.MicroBatch.carried_over, {}
+
+    def counted(batch, state):
+        rows, reads[state.name] = counting_reads(carried_over(batch, state))
+        return rows
+
+    deliver([(1, 0, "A")], [message(0, at(1), reading("A", NOON))])
+    monkeypatch.setattr(runner.MicroBatch, "carried_over", counted)
+    assert deliver([], [message(1, at(2), reading("A", NOON))]) == [(1, 2, 60_000)]
+    assert reads["waiting"]() == 2
+
+
+def test_deliveries_of_null_cities_repeated_ids_and_messages_that_run_ahead(deliver):
+    sends = [(-1, "A"), (0, "A"), (5, None), (15, "A"), (15, "A"), (16, "A"), (40, "B")]
+    messages = [message(n, at(time), reading(name, NOON)) for n, (time, name) in enumerate(sends)]
+    assert deliver([], messages) == []
+    assert deliver([(1, 0, "A"), (1, 0, "A"), (2, 0, None)], []) == [(1, 3, 0)] * 2
+    later = deliver([(3, 30, "B"), (4, 30, "C")], [])
+    assert later == [(1, 3, 0), (1, 3, 0), (3, 1, 600_000), (4, 0, None)]
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, site, monkeypatch):
     monkeypatch.setattr(files, "BATCH_BYTES_PER_CORE", 1)
     rig = Rig(spark, site)

@@ -4,7 +4,7 @@ A stream-stream join would pair every copy of a put with every copy of its messa
 needs no pairs: the messages of a put are those from its time on, less those after its deadline.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,7 @@ DELIVERIES = Layout(
 
 # Puts and messages that may still find a partner. A message has no `put_id`.
 _WAITING = Layout("waiting", {**_PUT, "at": "timestamp_ntz"})
+_MOMENT = [*OBSERVATION_KEY, "at"]
 
 
 def track_deliveries(
@@ -46,16 +47,22 @@ def track_deliveries(
     is_put, at, window = F.col("put_id").isNotNull(), F.col("at"), seconds(within_seconds)
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            topic_clock = wall_clock(advance_clock(batch, rows.where(~is_put), ends).after)
+        arrived, waiting = batch.rows.withColumn("new", F.lit(True)), batch.carried_over(_WAITING)
+        with cached(arrived.unionByName(waiting, allowMissingColumns=True)) as rows:
+            new_messages = rows.where(F.col("new") & ~is_put)
+            topic_clock = wall_clock(advance_clock(batch, new_messages, ends).after)
             events = rows.where(is_observation()).select(*_WAITING.columns)
-            events = events.union(batch.carried_over(_WAITING))
-            matched = _matched(events.where(is_put), events.where(~is_put), within_seconds)
-            deliveries.upsert(matched, ["put_id"])
+            first_put, put_clock = _time_span(events.where(is_put))
+
+            # Messages before the first put or after the last deadline match nothing for now.
+            in_reach = events.where(at.between(first_put, put_clock + window))
+            moments = in_reach.groupBy(*_MOMENT, is_put.alias("is_put")).count()
+            with cached(moments):
+                matched = _matched(events.where(is_put), moments, within_seconds)
+                deliveries.upsert(matched, ["put_id"])
 
             # Everything up to the earlier of the two clocks has arrived on both streams.
-            put_clock = F.coalesce(F.max(at), wall_clock(BEFORE_ALL))
-            settled = events.where(is_put).agg(F.least(put_clock, topic_clock)).scalar()
+            settled = F.least(put_clock, topic_clock)
             batch.carry_over(events.where(at + window >= settled), _WAITING)
 
     landed = well_formed_readings(puts, "body_text").withColumnRenamed("put_at", "at")
@@ -64,23 +71,25 @@ def track_deliveries(
     return start(events, handle, progress)
 
 
-def _matched(puts: DataFrame, messages: DataFrame, within_seconds: int) -> DataFrame:
-    moment = [*OBSERVATION_KEY, "at"]
-    # Walking back in time, a deadline comes before the messages of its moment and a put after.
-    sends = messages.groupBy(*moment).count().withColumns({"time": F.col("at"), "sign": F.lit(0)})
+def _time_span(events: DataFrame) -> tuple[Column, Column]:
+    """The first and the last time of `events` as literals, or `BEFORE_ALL` if there are none."""
+    first, last = events.agg(F.min("at").cast("string"), F.max("at").cast("string")).first()
+    return wall_clock(first or BEFORE_ALL), wall_clock(last or BEFORE_ALL)
+
+
+def _matched(puts: DataFrame, moments: DataFrame, within_seconds: int) -> DataFrame:
+    """`moments` has the `count` of puts and that of messages at each moment, and is read twice."""
     deadline = F.col("at") + seconds(within_seconds)
-    marks = (
-        puts.select(*moment)
-        .distinct()
-        .withColumn("sign", F.explode(F.lit([-1, 1])))
-        .withColumn("time", F.when(F.col("sign") < 0, deadline).otherwise(F.col("at")))
-    )
+    # Walking back in time, a deadline comes before the messages of its moment and a put after.
+    signs = F.when(F.col("is_put"), F.lit([-1, 1])).otherwise(F.lit([0]))
+    time = F.when(F.col("sign") < 0, deadline).otherwise(F.col("at"))
+    steps = moments.withColumn("sign", F.explode(signs)).withColumn("time", time)
     from_here_on = {
-        "later": (F.sum, F.col("count")),
+        "later": (F.sum, F.when(F.col("sign") == 0, F.col("count"))),
         "next_sent": (F.min, F.when(F.col("sign") == 0, F.col("time"))),
     }
     walked = with_earlier_totals(
-        sends.unionByName(marks, allowMissingColumns=True),
+        steps,
         OBSERVATION_KEY,
         -period_no(F.col("time"), MINUTE),
         [F.desc("time"), "sign"],
@@ -89,11 +98,11 @@ def _matched(puts: DataFrame, messages: DataFrame, within_seconds: int) -> DataF
     in_time = F.col("next_sent") <= deadline
     per_moment = (
         walked.where(F.col("sign") != 0)
-        .groupBy(*moment)
+        .groupBy(*_MOMENT)
         .agg(
             F.coalesce(F.sum(F.col("sign") * F.col("later")), F.lit(0)).alias("messages"),
             F.min(F.when(in_time, F.col("next_sent"))).alias("first_sent_at"),
         )
     )
     delay = ((F.col("first_sent_at") - F.col("at")) * 1000).cast("bigint")
-    return spread_join(puts, per_moment, moment, ["put_id"]).withColumn("delay_ms", delay)
+    return spread_join(puts, per_moment, _MOMENT, ["put_id"]).withColumn("delay_ms", delay)
